@@ -2,6 +2,6 @@
 
 from weirhouse.streaming.group import StreamGroup
 from weirhouse.streaming.job import StreamJob
-from weirhouse.workspace import Workspace
+from weirhouse.workspace import Workspace, release_scratch
 
-__all__ = ["StreamGroup", "StreamJob", "Workspace"]
+__all__ = ["StreamGroup", "StreamJob", "Workspace", "release_scratch"]

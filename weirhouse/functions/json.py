@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import ArrayType, NumericType, StructField, StructType, VariantType
 
 # Standard JSON only. A time that carries no offset is UTC.
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
@@ -12,6 +12,9 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# What ``schema_of_variant`` calls JSON numbers and JSON null.
+_NUMBER_OR_NULL = "^(BIGINT|DECIMAL|DOUBLE|VOID)"
+
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text; sequences that are not UTF-8 become the replacement character."""
@@ -32,9 +35,14 @@ def format_record(record: Column) -> Column:
     return F.to_json(record, _WRITE_OPTIONS)
 
 
-def parse_array(text: Column) -> Column:
-    """The elements of a JSON array as variants; null unless the text is one well-formed array."""
-    return F.from_json(text, "array<variant>", _READ_OPTIONS)
+def parse_array(text: Column, schema: StructType) -> Column:
+    """The elements of a JSON array; null unless the text is one well-formed array.
+
+    An object becomes a struct of the schema's fields, each still a variant that knows its JSON
+    type. Any other element is null.
+    """
+    untyped = StructType([StructField(field.name, VariantType()) for field in schema])
+    return F.from_json(text, "array<variant>", _READ_OPTIONS).try_cast(ArrayType(untyped))
 
 
 def object_members(payload: Column) -> Column:
@@ -42,42 +50,39 @@ def object_members(payload: Column) -> Column:
     return F.try_parse_json(utf8_text(payload)).try_cast("map<string, variant>")
 
 
-def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'object' or 'array'; null for an absent value."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = F.create_map(
-        *(F.lit("STRING"), F.lit("string")),
-        *(F.lit("BOOLEAN"), F.lit("boolean")),
-        *(F.lit("VOID"), F.lit("null")),
-        *(F.lit("OBJECT"), F.lit("object")),
-        *(F.lit("ARRAY"), F.lit("array")),
-    )
-    return F.when(
-        value.isNotNull(), F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+def json_type(variant_schema: Column) -> Column:
+    """The JSON type of a value, from its ``schema_of_variant``."""
+    return (
+        F.when(variant_schema == "STRING", "string")
+        .when(variant_schema == "BOOLEAN", "boolean")
+        .when(variant_schema == "VOID", "null")
+        .when(variant_schema.startswith("OBJECT"), "object")
+        .when(variant_schema.startswith("ARRAY"), "array")
+        .when(variant_schema.isNotNull(), "number")
     )
 
 
-def variant_record(element: Column, schema: StructType) -> Column:
-    """Read a parsed value under a flat schema by the rules of ``parse_record``."""
+def typed_record(element: Column, schema: StructType) -> Column:
+    """An element of ``parse_array`` in the schema's types, by the rules of ``parse_record``."""
 
     def read(field: StructField) -> Column:
-        member = _member(element, field)
+        member = element[field.name]
         value = member.try_cast(field.dataType)
         if isinstance(field.dataType, NumericType):
-            value = F.when(json_type(member) == "number", value)
+            value = F.when(F.schema_of_variant(member).rlike(_NUMBER_OR_NULL), value)
         return value.alias(field.name)
 
     return F.struct(*map(read, schema))
 
 
-def conforms_to(element: Column, schema: StructType) -> Column:
-    """Whether a parsed value is an object whose fields, where present and not null, fit a schema."""
-    fits = json_type(element) == "object"
+def is_well_typed(element: Column, schema: StructType) -> Column:
+    """Whether an element of ``parse_array`` is an object whose non-null fields fit the schema."""
+    fits = element.isNotNull()
     for field in schema:
-        wanted = "number" if isinstance(field.dataType, NumericType) else "string"
-        fits &= F.coalesce(json_type(_member(element, field)).isin(wanted, "null"), F.lit(True))
-    return F.coalesce(fits, F.lit(False))
-
-
-def _member(element: Column, field: StructField) -> Column:
-    return F.try_variant_get(element, f'$["{field.name}"]', "variant")
+        member_type = F.schema_of_variant(element[field.name])
+        if isinstance(field.dataType, NumericType):
+            fits &= member_type.rlike(_NUMBER_OR_NULL)
+        else:
+            fits &= member_type.isin("STRING", "VOID")
+    # A missing field makes its test null, which only a false test outweighs.
+    return F.coalesce(fits, F.lit(True))

@@ -68,7 +68,7 @@ def _clip_in_row(counts: DataFrame, key: str, rule: ClippingRule) -> DataFrame:
         return _let(_let(mean, around), following)
 
     grouped = counts.groupBy(key).agg(
-        F.sum("n").alias("n_values"), F.array_sort(F.collect_list(F.struct("x", "n"))).alias("items")
+        F.sum("n").alias("n_values"), F.sort_array(F.collect_list(F.struct("x", "n"))).alias("items")
     )
     # Every pass but the last removes an item, so there are never more passes than items.
     last_state = F.aggregate(

@@ -12,7 +12,6 @@ from weirhouse.plans.invoices.ingestion import recorded_topic, to_bronze
 from weirhouse.plans.runs import run_with_restart
 from weirhouse.sources.base import Source
 from weirhouse.sources.recorded import recorded
-from weirhouse.sources.replay import Replay
 from weirhouse.streaming.batches import add_to_totals, cached
 from weirhouse.streaming.job import StreamJob
 from weirhouse.workspace import Workspace
@@ -117,13 +116,10 @@ def customer_totals_backfill_then_stream(spark: SparkSession, data_dir: str) ->
         backfill_totals(job, recorded_archive(spark, data_dir))
         return job
 
-    return run_with_restart(build, recorded_topic(spark, data_dir).read(), "timestamp")
+    return run_with_restart(build, recorded_topic(spark, data_dir).read(), "timestamp").read()
 
 
 def customer_totals_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invoice topic day by day, and list how each day changed the totals."""
-    with Replay(recorded_topic(spark, data_dir).read(), utc_day("timestamp")) as topic:
-        job = change_feed_job(Workspace.scratch(spark), topic)
-        for _ in topic.day_by_day():
-            job.catch_up()
-    return job.table.log().select(job.table.schema.names)
+    table = run_day_by_day(change_feed_job, recorded_topic(spark, data_dir).read(), "timestamp")
+    return table.log().select(table.schema.names)

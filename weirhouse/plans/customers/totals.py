@@ -127,7 +127,8 @@ def _totals_with_restart(spark: SparkSession, data_dir: str, upsert: bool) -> Da
     with Replay(recorded_topic(spark, data_dir).read(), utc_day("timestamp")) as topic:
         pipeline = totals_pipeline(Workspace.scratch(spark), topic, upsert)
         pipeline.reset()
-        for _ in topic.in_halves():
+        for days in topic.halves:
+            topic.release(*days)
             with pipeline:
                 pipeline.wait_until_caught_up()
     return pipeline.jobs[-1].table.read()
@@ -152,7 +153,7 @@ def invoice_files_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def totals_upsert_plain_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert running totals day by day under plain key equality."""
     messages = recorded_topic(spark, data_dir).read()
-    return run_day_by_day(plain_equality_totals_job, messages, "timestamp")
+    return run_day_by_day(plain_equality_totals_job, messages, "timestamp").read()
 
 
 def customer_month_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def invoice_decode_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invoice topic into bronze, with a stop and a restart on the way."""
     messages = recorded_topic(spark, data_dir).read()
-    return flatten_bronze(run_with_restart(ingestion_job, messages, "timestamp"))
+    return flatten_bronze(run_with_restart(ingestion_job, messages, "timestamp").read())
 
 
 def invoice_scheduled_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def field_drift(feed: Feed, messages: DataFrame) -> DataFrame:
     members = F.explode(object_members(F.col("value"))).alias("field_name", "member")
     return (
         messages.select(members)
-        .groupBy("field_name", json_type(F.col("member")).alias("json_type"))
+        .withColumn("member_schema", F.schema_of_variant("member"))
+        .groupBy("field_name", json_type(F.col("member_schema")).alias("json_type"))
         .agg(F.count("*").alias("n_messages"))
         .withColumn("in_schema", F.col("field_name").isin(feed.schema.names))
     )

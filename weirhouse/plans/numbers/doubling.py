@@ -8,13 +8,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirhouse.functions.times import utc_day
 from weirhouse.operators.projection import with_scaled
-from weirhouse.plans.runs import run_day_by_day
 from weirhouse.settings import SettingsError, from_section
 from weirhouse.sinks.csv import LOSSLESS_CSV, read_written_csv, write_csv
 from weirhouse.sources.base import Source
 from weirhouse.sources.csv import CsvFolder, PackedCsv
 from weirhouse.sources.recorded import Recording, recorded
+from weirhouse.sources.replay import Replay
 from weirhouse.storage import Folder, scratch_folder
 from weirhouse.streaming.job import StreamJob
 from weirhouse.workspace import Workspace
@@ -124,9 +125,9 @@ def csv_double_configured_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_double_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double each day's newly landed data files in a run of their own, appending to one folder."""
-
-    def build(workspace: Workspace, landed: Source) -> StreamJob:
+    with Replay(recorded(spark, data_dir, "number_files").read(), utc_day("landed_at")) as landed:
         numbers = PackedCsv(landed, DATA_FILES, WHOLE_NUMBERS, with_file_name=True)
-        return incremental_doubling_job(workspace, numbers)
-
-    return run_day_by_day(build, recorded(spark, data_dir, "number_files").read(), "landed_at")
+        job = incremental_doubling_job(Workspace.scratch(spark), numbers)
+        for _ in landed.day_by_day():
+            job.catch_up()
+    return job.table.read()

@@ -6,31 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import utc_day
-from weirhouse.sinks.table import AppendTable
+from weirhouse.operators.parallelism import spread
+from weirhouse.sinks.table import AppendTable, Table
 from weirhouse.sources.base import Source
 from weirhouse.sources.replay import Replay
+from weirhouse.streaming.group import StreamGroup
 from weirhouse.streaming.job import StreamJob
 from weirhouse.workspace import Workspace
 
 JobBuilder = Callable[[Workspace, Source], StreamJob]
 
 
-def run_day_by_day(build: JobBuilder, history: DataFrame, arrival: str) -> DataFrame:
-    """Give the job one batch per UTC day of ``arrival``, restarting it each time."""
+def play_day_by_day(job: StreamJob, replay: Replay) -> None:
+    """Give a job that reads the replay one batch per day, with a stop and a restart halfway."""
+    for days in replay.halves:
+        with StreamGroup([job]) as running:
+            for day in days:
+                replay.release(day)
+                running.wait_until_caught_up()
+
+
+def run_day_by_day(build: JobBuilder, history: DataFrame, arrival: str) -> Table:
+    """Run a job with one batch per UTC day of ``arrival``; returns its table."""
     with Replay(history, utc_day(arrival)) as replay:
         job = build(Workspace.scratch(history.sparkSession), replay)
-        for _ in replay.day_by_day():
-            job.catch_up()
-    return job.table.read()
+        play_day_by_day(job, replay)
+    return job.table
 
 
-def run_with_restart(build: JobBuilder, history: DataFrame, arrival: str) -> DataFrame:
-    """Stop the job after the earlier days of ``arrival``, and restart it for the later ones."""
+def run_with_restart(build: JobBuilder, history: DataFrame, arrival: str) -> Table:
+    """Run a job over the earlier days of ``arrival``, then anew for the rest; returns its table."""
+    workspace = Workspace.scratch(history.sparkSession)
     with Replay(history, utc_day(arrival)) as replay:
-        job = build(Workspace.scratch(history.sparkSession), replay)
-        for _ in replay.in_halves():
+        for days in replay.halves:
+            replay.release(*days)
+            job = build(workspace, replay)
             job.catch_up()
-    return job.table.read()
+    return job.table
 
 
 def load_with_restart(job: StreamJob, raw: AppendTable, history: DataFrame) -> DataFrame:
@@ -40,6 +52,6 @@ def load_with_restart(job: StreamJob, raw: AppendTable, history: DataFrame) -> D
     if first is not None:
         is_early = F.col("arrived_at") < F.timestamp_micros(F.lit((first + last) // 2))
         for part in (is_early, ~is_early):
-            raw.append(history.where(part))
+            raw.append(spread(history.where(part)))
             job.catch_up()
     return job.table.read()

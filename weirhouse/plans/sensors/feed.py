@@ -8,7 +8,7 @@ from weirhouse.functions.times import utc_day
 from weirhouse.operators.decoding import decode_messages, flatten_value
 from weirhouse.operators.windows import Windows
 from weirhouse.plans.runs import run_with_restart
-from weirhouse.schemas import RAW_MESSAGES, SENSOR
+from weirhouse.schemas import SENSOR
 from weirhouse.sinks.table import AppendTable
 from weirhouse.sources.base import Source
 from weirhouse.sources.recorded import Recording, recorded
@@ -27,7 +27,7 @@ def recorded_sensors(spark: SparkSession, data_dir: str) -> Recording:
 
 def raw_sensor_table(workspace: Workspace) -> AppendTable:
     """The table to which loaders append sensor messages."""
-    return workspace.append_table("sensor_raw", RAW_MESSAGES)
+    return workspace.raw_table("sensor_raw")
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
@@ -49,4 +49,5 @@ def typed_table_job(workspace: Workspace, sensors: Source) -> StreamJob:
 
 def sensor_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded sensor messages into the typed table, restarting midway."""
-    return run_with_restart(typed_table_job, recorded_sensors(spark, data_dir).read(), "arrived_at")
+    messages = recorded_sensors(spark, data_dir).read()
+    return run_with_restart(typed_table_job, messages, "arrived_at").read()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.json import parse_record
 from weirhouse.functions.times import shifted, utc_day
 from weirhouse.operators.windows import aggregate_windows
-from weirhouse.plans.runs import run_day_by_day
+from weirhouse.plans.runs import JobBuilder, play_day_by_day, run_day_by_day
 from weirhouse.plans.sensors.feed import (
     READINGS,
     SENSOR_LATENESS,
@@ -149,43 +149,40 @@ def _watermark_log(workspace: Workspace, name: str) -> WatermarkLog:
     return WatermarkLog(workspace, name, "CreatedTime", SENSOR_WINDOWS, SENSOR_LATENESS)
 
 
+def _run_daily(build: JobBuilder, spark: SparkSession, data_dir: str) -> Table:
+    return run_day_by_day(build, recorded_sensors(spark, data_dir).read(), "arrived_at")
+
+
 def sensor_max_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day into the summary that drops what is beyond its watermark."""
-    return run_day_by_day(drop_late_job, recorded_sensors(spark, data_dir).read(), "arrived_at")
+    return _run_daily(drop_late_job, spark, data_dir).read()
 
 
 def sensor_max_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, and list the windows that the watermark has closed."""
-    messages = recorded_sensors(spark, data_dir).read()
-    return run_day_by_day(closed_windows_job, messages, "arrived_at")
+    return _run_daily(closed_windows_job, spark, data_dir).read()
 
 
 def sensor_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, and list those that the watermark shuts out of a window."""
-    return run_day_by_day(late_readings_job, recorded_sensors(spark, data_dir).read(), "arrived_at")
+    return _run_daily(late_readings_job, spark, data_dir).read()
 
 
 def sensor_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, and report on the watermark after each day."""
-    messages = recorded_sensors(spark, data_dir).read()
-    return run_day_by_day(progress_job, messages, "arrived_at").drop("recent_times")
+    return _run_daily(progress_job, spark, data_dir).read().drop("recent_times")
 
 
 def sensor_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, then repair the summary from all of them."""
-    messages = recorded_sensors(spark, data_dir).read()
-    with Replay(messages, utc_day("arrived_at")) as sensors:
-        job = drop_late_job(Workspace.scratch(spark), sensors)
-        for _ in sensors.day_by_day():
-            job.catch_up()
-    return repair_summary(job.table, messages)
+    summary = _run_daily(drop_late_job, spark, data_dir)
+    return repair_summary(summary, recorded_sensors(spark, data_dir).read())
 
 
 def sensor_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day into the summary that is guarded against clocks running ahead."""
     with Replay(recorded_sensors(spark, data_dir).read(), utc_day("arrived_at")) as sensors:
         quarantine, summary = clock_guard_jobs(Workspace.scratch(spark), sensors).jobs
-        for _ in sensors.day_by_day():
-            summary.catch_up()
+        play_day_by_day(summary, sensors)
         quarantine.catch_up()
     return summary.table.read()

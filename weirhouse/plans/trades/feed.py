@@ -7,7 +7,7 @@ from weirhouse.functions.times import QUARTER_HOUR, on_day, utc_day
 from weirhouse.operators.decoding import decode_messages, flatten_value
 from weirhouse.operators.projection import with_sides
 from weirhouse.operators.windows import Windows
-from weirhouse.schemas import RAW_MESSAGES, TRADE
+from weirhouse.schemas import TRADE
 from weirhouse.session import report_frame
 from weirhouse.sinks.table import AppendTable
 from weirhouse.sources.recorded import Recording, recorded
@@ -25,7 +25,7 @@ def recorded_trades(spark: SparkSession, data_dir: str) -> Recording:
 
 def raw_trade_table(workspace: Workspace) -> AppendTable:
     """The table to which loaders append trade messages."""
-    return workspace.append_table("trade_raw", RAW_MESSAGES)
+    return workspace.raw_table("trade_raw")
 
 
 def decode_trades(messages: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from weirhouse.plans.trades.feed import (
 )
 from weirhouse.sources.base import Source
 from weirhouse.sources.replay import Replay
+from weirhouse.streaming.group import StreamGroup
 from weirhouse.streaming.job import StreamJob
 from weirhouse.streaming.revisions import RevisedTotals
 from weirhouse.streaming.tuning import State
@@ -162,16 +163,17 @@ def trade_summary_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     versions = [seen_on(None)]
     with Replay(recorded_trades(spark, data_dir).read(), utc_day("arrived_at")) as trades:
-        for day in trades.day_by_day():
-            summary_job(workspace, trades).catch_up()
-            versions.append(seen_on(day))
+        with StreamGroup([summary_job(workspace, trades)]) as running:
+            for day in trades.day_by_day():
+                running.wait_until_caught_up()
+                versions.append(seen_on(day))
     return reduce(DataFrame.unionByName, versions)
 
 
 def trade_summary_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trades day by day into the summary that drops what is beyond its watermark."""
     messages = recorded_trades(spark, data_dir).read()
-    return run_day_by_day(watermarked_summary_job, messages, "arrived_at")
+    return run_day_by_day(watermarked_summary_job, messages, "arrived_at").read()
 
 
 def trade_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,12 +76,14 @@ class VersionedTable(Table):
     def create_if_missing(self) -> None:
         with self._write_lock:
             matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.data.names()))
-            self._versions = [
+            stored = [
                 Version(int(match[1]), match[2] == "whole", int(match[3]), self.data / match[0])
                 for match in matches
                 if (self.data / match[0] / "_SUCCESS").exists()
             ]
-            super().create_if_missing()
+            if stored != self._versions or not self.spark.catalog.tableExists(self.sql_name):
+                self._versions = stored
+                super().create_if_missing()
 
     @abstractmethod
     def _apply(self, rows: DataFrame, batch_id: int) -> None:

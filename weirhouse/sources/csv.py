@@ -6,9 +6,9 @@ go by position. A field that is missing, empty or unreadable is null and costs n
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from weirhouse.functions.numbers import parse_as
 from weirhouse.operators.decoding import with_computed_once
@@ -19,7 +19,8 @@ from weirhouse.sources.files import matching, scanned_file_name
 # A quote inside a quoted field is doubled, as in RFC 4180. A time without an offset is UTC.
 CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
-_MISFIT = "_misfit"
+# A comma, and then either a field in quotes or everything up to the next comma.
+_COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*)'
 
 
 @dataclass(frozen=True)
@@ -88,14 +89,13 @@ def data_lines(files: DataFrame, names: list[str]) -> DataFrame:
         .select("*", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
         .where((F.col("index") > F.col("header_index")) & F.col("line").rlike(r"\S"))
     )
-    as_text = StructType([StructField(name, StringType()) for name in [*names, _MISFIT]])
-    options = {"escape": CSV_DIALECT["escape"], "columnNameOfCorruptRecord": _MISFIT}
-    return with_computed_once(lines, "fields", F.from_csv("line", as_text.toDDL(), options)).select(
+    fields = (_unquoted(F.get("parts", place)).alias(name) for place, name in enumerate(names))
+    return with_computed_once(spread(lines), "parts", _split_line(F.col("line"))).select(
         "file_name",
         (F.col("index").cast("bigint") + 1).alias("line_no"),
         "line",
-        F.col("fields").dropFields(_MISFIT).alias("fields"),
-        F.col("fields")[_MISFIT].isNull().alias("fits"),
+        F.struct(*fields).alias("fields"),
+        (F.size("parts") == len(names)).alias("fits"),
     )
 
 
@@ -104,3 +104,14 @@ def typed_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     fields = F.col("fields")
     typed = (parse_as(fields[field.name], field.dataType).alias(field.name) for field in schema)
     return lines.select("file_name", *typed)
+
+
+def _split_line(line: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.nullif(F.when(is_quoted, inner).otherwise(field), F.lit(""))

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirhouse.functions.json import conforms_to, parse_array, variant_record
+from weirhouse.functions.json import is_well_typed, parse_array, typed_record
 from weirhouse.operators.decoding import with_computed_once
+from weirhouse.operators.parallelism import spread
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -37,28 +38,28 @@ def array_records(files: DataFrame, schema: StructType, strict: bool = False) ->
 
     A field of the wrong type is null; if ``strict``, it costs the whole file instead.
     """
-    accepted = _parsed(files).where(_rejection(schema, strict).isNull())
+    accepted = _parsed(files, schema).where(_rejection(schema, strict).isNull())
     elements = accepted.select("file_name", F.posexplode("elements").alias("index", "element"))
     return elements.select(
         "file_name",
         (F.col("index") + 1).alias("position"),
-        variant_record(F.col("element"), schema).alias("record"),
+        typed_record(F.col("element"), schema).alias("record"),
     ).select("file_name", "position", "record.*")
 
 
 def rejected_arrays(files: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:
     """The files that ``array_records`` leaves out, each with its ``reason``."""
-    judged = with_computed_once(_parsed(files), "reason", _rejection(schema, strict))
+    judged = with_computed_once(_parsed(files, schema), "reason", _rejection(schema, strict))
     return judged.select("file_name", "reason").where(F.col("reason").isNotNull())
 
 
-def _parsed(files: DataFrame) -> DataFrame:
-    return with_computed_once(files, "elements", parse_array(F.col("content")))
+def _parsed(files: DataFrame, schema: StructType) -> DataFrame:
+    return with_computed_once(spread(files), "elements", parse_array(F.col("content"), schema))
 
 
 def _rejection(schema: StructType, strict: bool) -> Column:
     reason = F.when(F.col("elements").isNull(), "not_an_array")
     if strict:
-        well_typed = F.forall("elements", lambda element: conforms_to(element, schema))
+        well_typed = F.forall("elements", lambda element: is_well_typed(element, schema))
         reason = reason.when(~well_typed, "wrong_type")
     return reason

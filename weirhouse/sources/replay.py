@@ -4,12 +4,15 @@ What a watermark drops, or what a table showed on a given day, depends on where
 replay answers such questions by running the real job over the recorded days.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.operators.parallelism import SPLITTABLE_PARQUET, spread
 from weirhouse.storage import scratch_folder
 
 _DAY = "replay_day"
@@ -19,49 +22,53 @@ _EPOCH = date(1970, 1, 1).toordinal()
 class Replay:
     """A source that holds back recorded rows until their day is released.
 
-    The rows are copied once, unchanged, into one folder per day. A stream sees the days that were
-    released when it started, and takes all that is new to it as one batch. Use the replay as a
-    context manager, which removes the copy afterwards.
+    The rows are copied once, unchanged, into one folder per day. Releasing a day renames its folder
+    into the one that streams watch, so it arrives as one batch; like a checkpoint, that needs a
+    file system with atomic renames. Use the replay as a context manager, which removes the copy.
     """
 
     def __init__(self, rows: DataFrame, day: Column):
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._folder = scratch_folder(self._spark, "replay")
-        rows.withColumn(_DAY, F.unix_date(day)).write.parquet(self._folder.path, partitionBy=_DAY)
-        names = (name.partition("=") for name in self._folder.names())
-        self._days = sorted(int(number) for column, _, number in names if column == _DAY)
-        self._released = 0
-
-    def __enter__(self) -> "Replay":
+        self._released = (self._folder / "released").make()
+
+        held = self._folder / "held"
+        by_day = spread(rows.withColumn(_DAY, F.unix_date(day)))
+        by_day.write.options(**SPLITTABLE_PARQUET).parquet(held.path, partitionBy=_DAY)
+        self._held = {
+            date.fromordinal(_EPOCH + int(name.removeprefix(f"{_DAY}="))): held / name
+            for name in held.names()
+            if name.startswith(_DAY)
+        }
+        self.days = sorted(self._held)
+
+    def __enter__(self) -> Replay:
         return self
 
     def __exit__(self, *error) -> None:
         self._folder.discard()
 
     @property
-    def days(self) -> list[date]:
-        """The days that hold a row, oldest first."""
-        return [date.fromordinal(_EPOCH + number) for number in self._days]
+    def halves(self) -> tuple[list[date], list[date]]:
+        """The earlier and the later days."""
+        middle = len(self.days) // 2
+        return self.days[:middle], self.days[middle:]
+
+    def release(self, *days: date) -> None:
+        for day in days:
+            self._held.pop(day).rename(self._released / day.isoformat())
 
     def day_by_day(self) -> Iterator[date]:
-        """Release one more day at each step."""
-        for self._released, day in enumerate(self.days, start=1):
+        """Release one more day at each step, oldest first."""
+        for day in self.days:
+            self.release(day)
             yield day
 
-    def in_halves(self) -> Iterator[int]:
-        """Release the earlier half of the days, then the rest; yields how many are out."""
-        for self._released in (len(self._days) // 2, len(self._days)):
-            yield self._released
-
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._pattern())
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(self._released.path, recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).parquet(self._pattern())
-
-    def _pattern(self) -> str:
-        if not self._released:
-            return (self._folder / "nothing").make().path
-        numbers = ",".join(map(str, self._days[: self._released]))
-        return (self._folder / f"{_DAY}={{{numbers}}}").path
+        reader = self._spark.readStream.schema(self._schema)
+        return reader.parquet(self._released.path, recursiveFileLookup=True)

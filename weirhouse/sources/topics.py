@@ -24,7 +24,6 @@ _LOGIN_MODULES = {
 # What makes one message later than another.
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
 
-_REDACTED_OPTIONS = "spark.sql.redaction.options.regex"
 _ROWS_PER_TASK = 1 << 33
 
 
@@ -104,7 +103,7 @@ class KafkaTopic(Topic):
             "kafka.security.protocol": settings.security_protocol,
         }
         if settings.logs_in:
-            self._hide_login_in_plans()
+            # Spark hides option values that contain the word "password" in plans and logs.
             options["kafka.sasl.mechanism"] = settings.sasl_mechanism
             options["kafka.sasl.jaas.config"] = (
                 f"{_LOGIN_MODULES[settings.sasl_mechanism]} required "
@@ -142,11 +141,6 @@ class KafkaTopic(Topic):
         writer = messages.select("key", "value").write
         writer.save(format=self.connector, mode="append", **self.write_options())
 
-    def _hide_login_in_plans(self) -> None:
-        hidden = self.spark.conf.get(_REDACTED_OPTIONS)
-        if "jaas" not in hidden:
-            self.spark.conf.set(_REDACTED_OPTIONS, f"{hidden}|jaas")
-
 
 class FolderTopic(Topic):
     """A topic in a Parquet message log, which may hold other topics too. One sender at a time."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_this_run: set[str] = set()
+_scratch_paths: list[str] = []
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,11 @@ class Folder:
         _made_in_this_run.add(child.path)
         return child
 
+    def rename(self, target: Folder) -> None:
+        file_system, path = self._hadoop()
+        if not file_system.rename(path, target._hadoop()[1]):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def discard(self) -> bool:
         """Delete the folder if this run made it, and tell whether it did.
 
@@ -84,7 +90,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="weirhouse-"))
         root = spark.sparkContext.getCheckpointDir()
-    return Folder(spark, root).new_child(f"weirhouse-{purpose}")
+    folder = Folder(spark, root).new_child(f"weirhouse-{purpose}")
+    _scratch_paths.append(folder.path)
+    return folder
+
+
+def discard_scratch_folders(spark: SparkSession) -> None:
+    """Delete the scratch folders that this run has made so far."""
+    while _scratch_paths:
+        Folder(spark, _scratch_paths.pop()).discard()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -29,11 +29,12 @@ class State(Enum):
 def stream_settings(spark: SparkSession, state: State, checkpoint: Folder) -> dict[str, str]:
     defaults = {}
     if state is State.LARGE:
-        # Off the heap, and uploading only what a batch changed.
+        # Off the heap, uploading only what a batch changed, and not reading before each write.
         defaults[f"{_STREAMING}.stateStore.providerClass"] = (
             f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
         )
         defaults[f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+        defaults[f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows"] = "false"
     if checkpoint.uri.startswith("file:"):
         # A mounted file system renames atomically, and Hadoop keeps checksums on it already. The
         # default manager starts several helper processes there for every file that it writes.

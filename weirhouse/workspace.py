@@ -5,20 +5,25 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from weirhouse.schemas import as_struct
+from weirhouse.operators.parallelism import SPLITTABLE_PARQUET
+from weirhouse.schemas import RAW_MESSAGES, as_struct
+from weirhouse.settings import SettingsError
 from weirhouse.sinks.table import AppendTable, PartitionedTable, Table, quoted, sql_text
 from weirhouse.sinks.transactional import MergedTable, ReplacedTable
 from weirhouse.sinks.versioned import BatchLog, KeyedTable, SnapshotTable
-from weirhouse.storage import Folder, scratch_folder
+from weirhouse.storage import Folder, discard_scratch_folders, scratch_folder
 
 T = TypeVar("T", bound=Table)
 Schema = StructType | str
 UpsertedTable = KeyedTable | MergedTable
 
+_scratch_databases: list[str] = []
+
 
 class Workspace:
     """A catalog database and the shared folder below which its tables live.
@@ -42,16 +47,27 @@ class Workspace:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(self.root.path)}"
         )
+        # Jobs create and drop tables by fixed names, which must never hit somebody else's.
+        location = spark.catalog.getDatabase(quoted(database)).locationUri
+        if self.root.path not in (Folder(spark, text).uri for text in (location, unquote(location))):
+            raise SettingsError(f"database {database} belongs to {location}, not to {root}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
         """An empty workspace for one run, in the cluster's shared checkpoint folder."""
-        root = scratch_folder(spark, "workspace")
-        return cls(spark, root.path, f"weirhouse_{uuid.uuid4().hex[:12]}")
+        database = f"weirhouse_{uuid.uuid4().hex[:12]}"
+        workspace = cls(spark, scratch_folder(spark, "workspace").path, database)
+        _scratch_databases.append(database)
+        return workspace
 
     def append_table(self, name: str, schema: Schema, **layout) -> AppendTable:
         """A table that only grows, and that other streams can follow."""
-        return self._table(AppendTable, name, schema, **{"table_format": self.table_format, **layout})
+        layout.setdefault("table_format", self.table_format)
+        return self._table(AppendTable, name, schema, **layout)
+
+    def raw_table(self, name: str) -> AppendTable:
+        """A table of ``key`` and ``value`` texts, to which loaders append messages."""
+        return self.append_table(name, RAW_MESSAGES, options=SPLITTABLE_PARQUET)
 
     def replaced_table(self, name: str, schema: Schema) -> Table:
         """A table that a stream replaces whole after each batch."""
@@ -88,3 +104,10 @@ class Workspace:
         if type(table) is not kind or table.schema != schema:
             raise ValueError(f"table {name} is already declared with another kind or schema")
         return table
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove this run's scratch workspaces and folders, once the results in them have been read."""
+    while _scratch_databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {quoted(_scratch_databases.pop())} CASCADE")
+    discard_scratch_folders(spark)
