@@ -57,4 +57,5 @@ def _same(left, right) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value is None for value in row], [round(v, 5) for v in row if isinstance(v, float)]
+    rounded = [round(value, 5) for value in row if isinstance(value, float)]
+    return exact, [value is None for value in row], rounded

@@ -57,13 +57,23 @@ COLUMNS = {
 # Summer time ends within these days in the zone of the test session. One day has no arrivals.
 DAYS = [datetime(2025, 4, day, tzinfo=UTC) for day in (4, 5, 7)]
 
-CUSTOMERS = ["a", "a", "a", "A", "a ", "", None, "\u00e9", "e\u0301", "\uff5e", "\U0001f600", 'q"\\\n']
+CUSTOMERS = [
+    *("a", "a", "a", "A", "a ", "", None),
+    *("\u00e9", "e\u0301", "\uff5e", "\U0001f600", 'q"\\\n'),
+]
 INVOICE_IDS = [f"i{number}" for number in range(25)] + ["", None, "I1"]
 AMOUNTS = [10.0, 10.0, 0.1, 0.2, -10.0, 0.0, 123456789.25, None]
+READINGS = 9 * [20.0, 21.5, 19.25] + [40.0, 40.01, 41.5, 300, -999, 0.0, None, None]
 DATES = ["2025-01-31", "2025-02-28", "2025-03-08", "2025-04-07", "2025-04-06", "2025-02-06"]
-BAD_DATES = ["2025-02-29", "2025-4-7", "2025-04-07 ", "2025-04-07\n", "20250407", "0000-01-01", "", None]
+BAD_DATES = [
+    *("2025-02-29", "2025-4-7", "2025-04-07 ", "2025-04-07\n", "20250407", "0000-01-01"),
+    *("", None),
+]
 NO_OBJECTS = [None, "", " \t", "{}", "[]", "null", "7", '"text"', "plain", '[{"amount": 1}]']
-BAD_TIMES = ["", "unset", "now", "07/04/2025 10:00:00", "2025-02-30 10:00:00", "2025-04-04 25:00:00", None]
+BAD_TIMES = [
+    *("", "unset", "now"),
+    *("07/04/2025 10:00:00", "2025-02-30 10:00:00", "2025-04-04 25:00:00", None),
+]
 CSV_FIELDS = [
     *("1", "-7", "+3", "007", "", '""', '"12"', "2147483647", "2147483648", "-2147483649"),
     *("1.50", "-0.25", '"8,869"', "n/a", "#ERR", "-", "99999999999999999999", "\u0663"),
@@ -92,7 +102,9 @@ class OddHistory(random.Random):
             "invoice_files": [self._invoice_file(number) for number in range(40)],
             "invoice_messages": [self._invoice_message(offset) for offset in offsets],
             "invoice_archive": self._with_repeats([self._archived() for _ in range(200)]),
-            "prior_totals": [(name, self.choice(AMOUNTS)) for name in ("a", "a", None, None, "", "z")],
+            "prior_totals": [
+                (name, self.choice(AMOUNTS)) for name in ("a", "a", None, None, "", "z")
+            ],
             "trade_messages": self._with_repeats([self._trade() for _ in range(500)]),
             "sensor_messages": self._with_repeats([self._reading() for _ in range(500)]),
             "events": self._with_repeats([self._event() for _ in range(100)]),
@@ -159,7 +171,8 @@ class OddHistory(random.Random):
             ",".join(self.choices(fields, k=self.choice([0, 1, 2, 2, 2, 2, 2, 3])))
             for _ in range(self.choice([0, 1, 12]))
         ]
-        header = self.choice([[], ["", " "]]) + ["id,existing_column"] * self.choice([1, 1, 1, 1, 2])
+        blank_lines = self.choice([[], ["", " "]])
+        header = blank_lines + ["id,existing_column"] * self.choice([1, 1, 1, 1, 2])
         newline = self.choice(["\n", "\r\n"])
         content = newline.join(header + lines) + self.choice(["", newline]) if number else ""
         return FILE_NAMES[number % len(FILE_NAMES)].format(number), self._arrival(), content
@@ -188,8 +201,8 @@ class OddHistory(random.Random):
 
     def _archived(self) -> tuple:
         value = self.choice(18 * [self._invoice()] + [None, {}])
-        stamp = DAYS[-1] - timedelta(days=self.choice([0, 6, 7, 29, 30, 70]), hours=self.choice([0, 1]))
-        return self.choice(CUSTOMERS), value, "invoices", stamp
+        age = timedelta(days=self.choice([0, 6, 7, 29, 30, 70]), hours=self.choice([0, 1]))
+        return self.choice(CUSTOMERS), value, "invoices", DAYS[-1] - age
 
     def _trade(self) -> tuple:
         arrival = self._arrival()
@@ -204,7 +217,7 @@ class OddHistory(random.Random):
 
     def _reading(self) -> tuple:
         arrival = self._arrival()
-        value = self.choice(9 * [20.0, 21.5, 19.25] + [40.0, 40.01, 41.5, 300, -999, 0.0, None, None])
+        value = self.choice(READINGS)
         reading = {"CreatedTime": self._created(arrival), "Reading": value}
         return self.choice(CUSTOMERS), self._payload(reading), arrival
 

@@ -52,11 +52,6 @@ def amount_if(label: Column, wanted: str, amount: Column) -> Column:
     return F.when(label == wanted, amount).otherwise(0.0)
 
 
-def add_sums(left: Column, right: Column) -> Column:
-    """Add two partial sums as ``sum`` would: the result is null only if both are."""
-    return F.coalesce(left + right, left, right)
-
-
 def round_money(amount: Column | str) -> Column:
     """Round half up to cents."""
     return F.round(amount, 2)

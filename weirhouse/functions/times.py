@@ -54,6 +54,11 @@ def on_day(column: str, day: date) -> Column:
     return (F.col(column) >= midnight) & (F.col(column) < midnight + DAY)
 
 
+def parse_time(text: Column, pattern: str) -> Column:
+    """The instant that text in a pattern without a zone names in UTC; null if it does not fit."""
+    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+
+
 def parse_date(text: Column) -> Column:
     """The date that the text names, or null unless it is exactly yyyy-MM-dd and a real day."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))

@@ -1,19 +1,22 @@
 """Sigma clipping: removing each key's outliers again and again until none is left.
 
 Rows are reduced to a count per key and value first. A key with a bounded number of distinct values
-is then clipped to the end inside one row, whatever the number of passes it needs. Larger keys stay
+is then clipped to the end inside one task, whatever the number of passes it needs. Larger keys stay
 spread over the cluster and take one distributed pass at a time. Both ways are exact.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.operators.decoding import with_computed_once
+from weirhouse.operators.projection import where_present
 from weirhouse.storage import materialize
 
+_BAND = "n_values bigint, n_kept bigint, low double, mean double, high double, n_passes int"
+
 
 @dataclass(frozen=True)
 class ClippingRule:
@@ -26,73 +29,62 @@ class ClippingRule:
         if self.deviations < 1:
             raise ValueError("clipping within less than one deviation can remove every value")
 
-    def reach(self, variance: Column) -> Column:
-        return self.deviations * F.sqrt(variance) + self.slack
-
 
 def clip_outliers(
     rows: DataFrame,
     key: str,
     value: str,
     rule: ClippingRule = ClippingRule(),
-    max_values_per_row: int = 100_000,
+    max_values_per_task: int = 500_000,
 ) -> DataFrame:
-    """Per non-null key: ``n_values``, ``n_kept``, their ``low``, ``mean`` and ``high``, and
-    ``n_passes``, the number of passes that removed any. Null values are ignored."""
-    present = rows.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-    counts = present.groupBy(key, F.col(value).alias("x")).agg(F.count("*").alias("n"))
+    """Clip the non-null values of each non-null key.
+
+    Returns the key's ``n_values``, the ``n_kept`` that are left with their ``low``, ``mean`` and
+    ``high``, and ``n_passes``, the number of passes that removed any.
+    """
+    x = F.col(value).cast("double").alias("x")
+    counts = where_present(rows, key, value).groupBy(key, x).agg(F.count("*").alias("n"))
     counts = materialize(counts, "value-counts")
 
-    large_keys = counts.groupBy(key).count().where(F.col("count") > max_values_per_row)
+    large_keys = counts.groupBy(key).count().where(F.col("count") > max_values_per_task)
     if large_keys.isEmpty():
-        return _clip_in_row(counts, key, rule)
-    small = _clip_in_row(counts.join(large_keys, key, "left_anti"), key, rule)
-    large = materialize(counts.join(large_keys, key, "left_semi"), "large-keys")
-    return small.unionByName(_clip_across_cluster(large, key, rule))
-
-
-def _clip_in_row(counts: DataFrame, key: str, rule: ClippingRule) -> DataFrame:
-    def one_pass(state: Column) -> Column:
-        def around(mean: Column) -> Column:
-            variance = _weighted_sum(state.kept, lambda x: (x - mean) * (x - mean)) / state.n_kept
-            return _let(
-                rule.reach(variance),
-                lambda reach: F.filter(state.kept, lambda item: F.abs(item.x - mean) <= reach),
-            )
-
-        def following(kept: Column) -> Column:
-            removed = F.size(kept) < F.size(state.kept)
-            return _state(kept, state.n_passes + removed.cast("int"), ~removed)
-
-        mean = _weighted_sum(state.kept, lambda x: x) / state.n_kept
-        return _let(_let(mean, around), following)
-
-    grouped = counts.groupBy(key).agg(
-        F.sum("n").alias("n_values"), F.sort_array(F.collect_list(F.struct("x", "n"))).alias("items")
-    )
-    # Every pass but the last removes an item, so there are never more passes than items.
-    last_state = F.aggregate(
-        "items",
-        _state(F.col("items"), F.lit(0), F.lit(False)),
-        lambda state, _: F.when(state.settled, state).otherwise(one_pass(state)),
-    )
-    return with_computed_once(grouped, "last", last_state).select(
-        key,
-        "n_values",
-        "last.n_kept",
-        F.array_min("last.kept.x").alias("low"),
-        (_weighted_sum(F.col("last.kept"), lambda x: x) / F.col("last.n_kept")).alias("mean"),
-        F.array_max("last.kept.x").alias("high"),
-        "last.n_passes",
-    )
+        return _clip_in_task(counts, key, rule)
+    large_keys = materialize(large_keys, "large-keys")
+    small = counts.join(large_keys, key, "left_anti")
+    large = materialize(counts.join(large_keys, key, "left_semi"), "large-key-counts")
+    return _clip_in_task(small, key, rule).unionByName(_clip_across_cluster(large, key, rule))
+
+
+def _clip_in_task(counts: DataFrame, key: str, rule: ClippingRule) -> DataFrame:
+    # A local function and plain numbers travel with the task, so workers need only numpy and Arrow.
+    deviations, slack = rule.deviations, rule.slack
+
+    def clip(group: pa.Table) -> pa.Table:
+        x, n = group["x"].to_numpy(), group["n"].to_numpy()
+        n_values, n_passes = n.sum(), np.int32(0)
+        while True:
+            mean = (x * n).sum() / n.sum()
+            reach = deviations * np.sqrt(((x - mean) ** 2 * n).sum() / n.sum()) + slack
+            outlying = np.abs(x - mean) > reach
+            if not outlying.any():
+                break
+            x, n, n_passes = x[~outlying], n[~outlying], n_passes + np.int32(1)
+        band = {"n_values": n_values, "n_kept": n.sum(), "n_passes": n_passes}
+        band |= {"low": x.min(), "mean": mean, "high": x.max()}
+        return pa.table({key: group[key][:1]} | {name: np.array([band[name]]) for name in band})
+
+    return counts.groupBy(key).applyInArrow(clip, f"{counts.select(key).schema.toDDL()}, {_BAND}")
 
 
 def _clip_across_cluster(counts: DataFrame, key: str, rule: ClippingRule) -> DataFrame:
     x, n, mean, reach = F.col("x"), F.col("n"), F.col("mean"), F.col("reach")
     has_outliers = F.greatest(F.abs(F.col("low") - mean), F.abs(F.col("high") - mean)) > reach
+    stays = x.between(F.col("low"), F.col("high")) & (F.abs(x - mean) <= reach)
 
     def measure(kept: DataFrame, n_passes: int) -> DataFrame:
-        means = kept.groupBy(key).agg((F.sum(x * n) / F.sum(n)).alias("mean"))
+        # Stored first, so that Spark knows its size and need not shuffle the values to join it.
+        means = materialize(kept.groupBy(key).agg((F.sum(x * n) / F.sum(n)).alias("mean")), "means")
+        deviation = F.sqrt(F.sum((x - mean) * (x - mean) * n) / F.sum(n))
         return (
             kept.join(means, key)
             .groupBy(key, "mean")
@@ -100,7 +92,7 @@ def _clip_across_cluster(counts: DataFrame, key: str, rule: ClippingRule) -> Dat
                 F.sum(n).alias("n_kept"),
                 F.min(x).alias("low"),
                 F.max(x).alias("high"),
-                rule.reach(F.sum((x - mean) * (x - mean) * n) / F.sum(n)).alias("reach"),
+                (rule.deviations * deviation + rule.slack).alias("reach"),
             )
             .withColumn("n_passes", F.lit(n_passes))
         )
@@ -109,26 +101,7 @@ def _clip_across_cluster(counts: DataFrame, key: str, rule: ClippingRule) -> Dat
     bands = materialize(measure(counts, n_passes), "bands")
     while not bands.where(has_outliers).isEmpty():
         n_passes += 1
-        stays = x.between(F.col("low"), F.col("high")) & (F.abs(x - mean) <= reach)
         kept = counts.join(bands.where(has_outliers), key).where(stays).select(key, "x", "n")
-        bands = materialize(bands.where(~has_outliers).unionByName(measure(kept, n_passes)), "bands")
+        narrowed = bands.where(~has_outliers).unionByName(measure(kept, n_passes))
+        bands = materialize(narrowed, "bands")
     return counts.groupBy(key).agg(F.sum(n).alias("n_values")).join(bands, key).drop("reach")
-
-
-def _state(kept: Column, n_passes: Column, settled: Column) -> Column:
-    n_kept = F.aggregate(kept, F.lit(0).cast("bigint"), lambda total, item: total + item.n)
-    return F.struct(
-        kept.alias("kept"),
-        n_kept.alias("n_kept"),
-        n_passes.alias("n_passes"),
-        settled.alias("settled"),
-    )
-
-
-def _weighted_sum(items: Column, term: Callable[[Column], Column]) -> Column:
-    return F.aggregate(items, F.lit(0.0), lambda total, item: total + term(item.x) * item.n)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, not again for every item that uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.functions.json import format_record, parse_record, utf8_text
+from weirhouse.operators.parallelism import spread
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -16,8 +17,16 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Turn ``key`` into text and ``value`` into a struct. Other columns and all rows stay."""
+def decode_messages(
+    messages: DataFrame, schema: StructType, keep_as: str | None = None
+) -> DataFrame:
+    """Turn ``key`` into text and ``value`` into a struct. Other columns and all rows stay.
+
+    ``keep_as`` names a further column for the key and value as they came.
+    """
+    messages = spread(messages, "value")
+    if keep_as:
+        messages = messages.withColumn(keep_as, F.struct("key", "value"))
     keyed = messages.withColumn("key", utf8_text(F.col("key")))
     return with_computed_once(keyed, "value", parse_record(F.col("value"), schema))
 

@@ -32,12 +32,12 @@ def merge(
     """
     values = [name for name in source.columns if name not in keys]
     unique = _one_row_per_key(source, keys, values, null_safe)
-    matched = F.col("_fresh").isNotNull()
-    revised = join_on_keys(target, unique, keys, "left", null_safe).withColumns(
-        {
-            **{name: F.when(matched, F.col("_fresh")[name]).otherwise(F.col(name)) for name in values},
-            "action": F.when(matched, "updated").otherwise("kept"),
-        }
+    fresh = F.col("_fresh")
+    matched = fresh.isNotNull()
+    revised = (
+        join_on_keys(target, unique, keys, "left", null_safe)
+        .withColumns({name: F.when(matched, fresh[name]).otherwise(F.col(name)) for name in values})
+        .withColumn("action", F.when(matched, "updated").otherwise("kept"))
     )
     known_keys = target.select(*keys).distinct()
     added = join_on_keys(unique, known_keys, keys, "left_anti", null_safe).select(

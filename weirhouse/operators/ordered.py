@@ -11,29 +11,26 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from weirhouse.functions.numbers import add_sums
 from weirhouse.functions.times import micros
-from weirhouse.operators.merging import join_on_keys
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a key's rows so far, and how to combine two parts of it."""
+    """An aggregate over a key's rows so far. It must give the same for parts as for their rows."""
 
     column: str
     aggregate: Callable[[str], Column]
-    combine: Callable[[Column, Column], Column]
     includes_row: bool
 
 
 def running_sum(column: str) -> Running:
     """The sum up to and including each row."""
-    return Running(column, F.sum, add_sums, includes_row=True)
+    return Running(column, F.sum, includes_row=True)
 
 
 def earlier_max(column: str) -> Running:
     """The maximum before each row; null for the first."""
-    return Running(column, F.max, F.greatest, includes_row=False)
+    return Running(column, F.max, includes_row=False)
 
 
 def with_running(
@@ -41,59 +38,74 @@ def with_running(
 ) -> DataFrame:
     """Add a running aggregate per output name.
 
-    ``order`` must be unique within a key and block, so aggregate ties first, and ``block`` must
-    never fall as the order rises. Only one row per block passes through a window over the whole
-    key, to find what each block carries in from those before it.
+    ``order`` must be non-null and unique within a key and block, so aggregate ties first, and
+    ``block`` must never fall as the order rises. Only one row per block passes through a window
+    over the whole key. It brings what the earlier blocks add up to, and leads its own block.
     """
-    blocked = rows.withColumn("_block", block)
     block_keys = [*keys, "_block"]
-
+    terms = rows.withColumn("_block", block).withColumns(
+        {name: F.col(running.column) for name, running in outputs.items()}
+    )
+    aggregates = {name: running.aggregate(name) for name, running in outputs.items()}
     earlier_blocks = _so_far(keys, "_block", includes_row=False)
-    carried_in = (run.aggregate(name).over(earlier_blocks).alias(name) for name, run in outputs.items())
-    carried = (
-        blocked.groupBy(*block_keys)
-        .agg(*(run.aggregate(run.column).alias(name) for name, run in outputs.items()))
-        .select(*block_keys, F.struct(*carried_in).alias("_carried"))
+    leaders = (
+        terms.groupBy(*block_keys)
+        .agg(*(total.alias(name) for name, total in aggregates.items()))
+        .withColumns({name: total.over(earlier_blocks) for name, total in aggregates.items()})
     )
     within_block = {
-        name: run.aggregate(run.column).over(_so_far(block_keys, order, run.includes_row))
-        for name, run in outputs.items()
-    }
-    overall = {
-        name: run.combine(F.col("_carried")[name], F.col(name)) for name, run in outputs.items()
+        name: total.over(_so_far(block_keys, order, outputs[name].includes_row))
+        for name, total in aggregates.items()
     }
     return (
-        join_on_keys(blocked.withColumns(within_block), carried, block_keys, "inner")
-        .withColumns(overall)
-        .drop("_block", "_carried")
+        terms.unionByName(leaders, allowMissingColumns=True)
+        .withColumns(within_block)
+        .where(F.col(order).isNotNull())
+        .drop("_block")
     )
 
 
-def with_trailing_max(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta, output: str
+def new_highs(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta, min_rise: float
 ) -> DataFrame:
-    """Add the key's highest value in ``[time - span, time)``; null if there is none.
+    """The rows whose value is at least ``min_rise`` above their ``prior_max``, which is added.
+
+    That is the key's highest value in ``[time - span, time)``; a row without one is left out.
+    ``time`` must be unique within a key, and other columns are dropped.
 
-    Blocks are one span long, so that range is the end of the previous block plus the beginning of
-    the row's own. Every row is echoed one span later, which brings both parts into one block as
-    running maxima. A sliding frame would instead rescan the whole span for each row.
+    Blocks are one span long, so the range is the end of the previous block plus the beginning of
+    the row's own: two running maxima, where a sliding frame would rescan the span for each row.
+    Only the rows that pass in their own block then meet the previous block, and of that only the
+    rows that nothing later in it tops, which are echoed one span later.
     """
     width = micros(span)
-    placed = (
-        rows.withColumn("_echo", F.explode(F.lit([False, True])))
-        .withColumn("_at", F.unix_micros(time) + F.when(F.col("_echo"), width).otherwise(0))
-        .withColumn("_block", F.col("_at") - F.pmod("_at", F.lit(width)))
+    at, height, is_echo = F.col("_at"), F.col(value), F.col("_is_echo")
+    block_keys = [*keys, "_block"]
+    before = F.max(value).over(_so_far(block_keys, at, includes_row=False))
+    after = F.max(value).over(_so_far(block_keys, at.desc(), includes_row=False))
+    in_own_block = (
+        rows.select(*keys, F.unix_micros(time).alias("_at"), value)
+        .withColumn("_block", at - F.pmod(at, F.lit(width)))
+        .withColumns({"_before": before, "_after": after})
+    )
+    falls_short = F.when(is_echo, height <= F.col("_after")).otherwise(
+        height - F.col("_before") < min_rise
     )
-    block = Window.partitionBy(*keys, "_block")
-    before = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
-    from_here_on = block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, 0)
-    highest = F.greatest(
-        F.max(F.when(~F.col("_echo"), F.col(value))).over(before),
-        F.max(F.when(F.col("_echo"), F.col(value))).over(from_here_on),
+    shift = F.when(is_echo, width).otherwise(0)
+    candidates_and_echoes = (
+        in_own_block.withColumn("_is_echo", F.explode(F.lit([False, True])))
+        .where(~F.coalesce(falls_short, F.lit(False)))
+        .withColumns({"_at": at + shift, "_block": F.col("_block") + shift})
+    )
+    from_here_on = Window.partitionBy(*block_keys).orderBy(at.desc())
+    highest_echo = F.max(F.when(is_echo, height)).over(from_here_on)
+    return (
+        candidates_and_echoes.withColumn("prior_max", F.greatest("_before", highest_echo))
+        .where(~is_echo & (height - F.col("prior_max") >= min_rise))
+        .select(*keys, F.timestamp_micros(at).alias(time), value, "prior_max")
     )
-    return placed.withColumn(output, highest).where(~F.col("_echo")).select(*rows.columns, output)
 
 
-def _so_far(keys: Sequence[str], order: str, includes_row: bool) -> WindowSpec:
-    last_row = Window.currentRow if includes_row else -1
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, last_row)
+def _so_far(keys: Sequence[str], order: Column | str, includes_row: bool) -> WindowSpec:
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    return in_order.rowsBetween(Window.unboundedPreceding, 0 if includes_row else -1)

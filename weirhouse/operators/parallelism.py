@@ -1,27 +1,46 @@
 """Keeping all cores busy on rows that are cheap to store but dear to parse."""
 
+import math
+
 from pyspark.sql import DataFrame
 
-# Parquet splits between row groups only, and one of the default size holds millions of messages.
-SPLITTABLE_PARQUET = {"parquet.block.row.count.limit": "100000"}
+# Spark gives a scan task no less than this, whatever the bytes hold.
+_SMALLEST_SPLIT = 4 << 20
+_WORTH_A_TASK = 128 << 10
 
-_MIN_BYTES_PER_TASK = 256 << 10
-_MAX_BYTES_PER_CORE = 32 << 20
+_BYTES_PER_MESSAGE = 24
+_FILES_PER_CORE = 10
+_MIN_ROWS_PER_FILE = 20_000
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if the table behind them is too small to occupy them.
+def spread(rows: DataFrame, by: str, n_bytes: int | None = None) -> DataFrame:
+    """Deal rows out by a column if their ``n_bytes`` in storage would leave most cores idle.
 
-    Spark sizes tasks by compressed bytes, and a few megabytes of JSON or packed files keep one core
-    parsing while the others idle. A large table has enough splits and is never shuffled for this;
-    nor is a stream, whose size is unknown.
+    A few compressed megabytes of JSON or packed files are one scan task, and keep one core parsing
+    for seconds. A table with splits for half of the cores is never shuffled for this. Without
+    ``n_bytes`` Spark's own statistics are used; a stream has none and stays as it is.
+    """
+    if n_bytes is None:
+        if rows.isStreaming:
+            return rows
+        n_bytes = _scanned_bytes(rows)
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _WORTH_A_TASK)
+    n_splits = math.ceil(n_bytes / _SMALLEST_SPLIT)
+    return rows.repartition(n_tasks, by) if n_tasks > 2 * n_splits else rows
+
+
+def portion_settings(rows: DataFrame) -> dict[str, str]:
+    """Settings for copying rows into files that a stream will read a portion at a time.
+
+    Spark gives every file a task of its own while it has cores to spare. The limit on a file's rows
+    grows with the table, so it only cuts the files of tables whose portions would leave cores idle.
     """
-    if rows.isStreaming:
-        return rows
-    table = rows._jdf.queryExecution().analyzed().collectLeaves().head()
-    n_bytes = int(str(table.stats().sizeInBytes()))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
-    if n_tasks < 2 or n_bytes > cores * _MAX_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(n_tasks)
+    rows_per_core = _scanned_bytes(rows) // _BYTES_PER_MESSAGE // cores
+    rows_per_file = max(_MIN_ROWS_PER_FILE, rows_per_core // _FILES_PER_CORE)
+    return {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}
+
+
+def _scanned_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))

@@ -25,13 +25,6 @@ class Windows:
     def tumbling(cls, size: timedelta) -> "Windows":
         return cls(size, size)
 
-    def ends(self, instant: Column) -> Column:
-        """The ends of the windows that hold an instant, as an array; empty for null."""
-        last_start = floor_time(instant, self.slide)
-        overlap = -(-self.size // self.slide)
-        ends = [shifted(last_start, self.size - back * self.slide) for back in range(overlap)]
-        return F.filter(F.array(*ends), lambda end: end > instant)
-
 
 def aggregate_windows(
     rows: DataFrame,
@@ -48,7 +41,9 @@ def aggregate_windows(
     forget those windows, while complete keeps every row and every window.
     """
     window = F.window(time, interval_text(windows.size), interval_text(windows.slide))
-    groups = [*keys, F.col("window.start").alias("start"), F.col("window.end").alias("end")]
+    # Grouping by the start alone gives Spark a single number to hash, sort and store.
+    groups = [*keys, F.col("window.start").alias("start")]
+    measures = F.max("window.end").alias("end"), *measures
     if lateness is None:
         return rows.withColumn("window", window).groupBy(*groups).agg(*measures)
 
@@ -56,8 +51,9 @@ def aggregate_windows(
     # counts as closing just after the epoch, so that only a real watermark drops it.
     windowed = rows.withWatermark(time, interval_text(lateness)).withColumn("window", window)
     closes_at = F.greatest("window.end", F.timestamp_millis(F.lit(1)))
+    event_time_mark = windowed.schema["window"].metadata
     return (
-        windowed.select("*", closes_at.alias("closes_at", metadata=windowed.schema["window"].metadata))
+        windowed.select("*", closes_at.alias("closes_at", metadata=event_time_mark))
         .groupBy(*groups, "closes_at")
         .agg(*measures)
         .drop("closes_at")

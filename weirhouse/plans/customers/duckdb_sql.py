@@ -55,7 +55,8 @@ MERGED_TOTALS = f"""
            CASE WHEN n_rows IS NULL THEN 'kept' WHEN is_stored THEN 'updated' ELSE 'inserted' END
                AS action
     FROM (SELECT *, true AS is_stored FROM prior_totals) stored
-    FULL JOIN ({ARCHIVE_TOTALS}) fresh ON stored.customer_id IS NOT DISTINCT FROM fresh.customer_id"""
+    FULL JOIN ({ARCHIVE_TOTALS}) fresh
+        ON stored.customer_id IS NOT DISTINCT FROM fresh.customer_id"""
 
 LIFETIME_TOTALS = f"""
     WITH {ARCHIVE}, {INVOICES}

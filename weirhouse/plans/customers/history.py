@@ -1,25 +1,22 @@
-"""Totals with a past: recomputed from the archive, merged, continued, or recorded as they change."""
+"""Totals with a past: recomputed from the archive, merged, continued, or kept as they change."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.numbers import add_sums
 from weirhouse.functions.times import utc_day
-from weirhouse.operators.merging import join_on_keys, merge
+from weirhouse.operators.merging import merge
 from weirhouse.plans.customers.totals import TOTALS, totals_per_customer
 from weirhouse.plans.invoices.archive import recorded_archive
 from weirhouse.plans.invoices.ingestion import recorded_topic, to_bronze
 from weirhouse.plans.runs import run_day_by_day, run_with_restart
+from weirhouse.sinks.versioned import KeyedTable
 from weirhouse.sources.base import Source
 from weirhouse.sources.recorded import recorded
 from weirhouse.streaming.batches import add_to_totals, cached
 from weirhouse.streaming.job import StreamJob
+from weirhouse.streaming.tuning import State
 from weirhouse.workspace import Workspace
 
-CHANGES = (
-    "batch_day date, customer_id string, change string, previous_total double, total_amount double"
-)
-
 
 def recompute_totals(workspace: Workspace, bronze: DataFrame) -> DataFrame:
     """Replace the table ``customer_totals`` with counts, sum and maximum over all bronze rows."""
@@ -66,30 +63,26 @@ def _counted_totals(bronze: DataFrame, counted: str, other: str) -> DataFrame:
 
 
 def change_feed_job(workspace: Workspace, topic: Source) -> StreamJob:
-    """Record the old and new total of every customer in each batch.
+    """Store the new total of every customer in each batch; ``change_feed`` reads them.
 
-    The table's log is never folded, so it is the feed, while the table itself shows each customer's
-    last change. ``batch_day`` is the day of the customer's latest message in the batch.
+    The table's log is never folded, so it keeps the whole history while the table itself shows the
+    current totals. ``batch_day`` is the day of the customer's latest message so far.
     """
-    table = workspace.keyed_table("customer_changes", CHANGES, ["customer_id"], fold_after=None)
-
-    def record(bronze: DataFrame, batch_id: int) -> None:
-        added = totals_per_customer(bronze, utc_day(F.max("timestamp")).alias("batch_day"))
-        with cached(added):
-            known = table.lookup(added).select(
-                "customer_id",
-                F.col("total_amount").alias("previous_total"),
-                F.lit("update").alias("change"),
-            )
-            changes = join_on_keys(added, known, table.keys, "left").withColumns(
-                {
-                    "change": F.coalesce("change", F.lit("insert")),
-                    "total_amount": add_sums(F.col("previous_total"), F.col("total_amount")),
-                }
-            )
-            table.write(changes, batch_id)
-
-    return StreamJob("customer-changes", topic, to_bronze, table, on_batch=record)
+
+    def totals(messages: DataFrame) -> DataFrame:
+        batch_day = utc_day(F.max("timestamp")).alias("batch_day")
+        return totals_per_customer(to_bronze(messages), batch_day)
+
+    schema = f"batch_day date, {TOTALS}"
+    table = workspace.keyed_table("customer_changes", schema, ["customer_id"], fold_after=None)
+    return StreamJob("customer-changes", topic, totals, table, State.LARGE)
+
+
+def change_feed(totals: KeyedTable) -> DataFrame:
+    """Every change that a ``change_feed_job`` stored, with the total before and after it."""
+    previous_total = F.col("previous.total_amount").alias("previous_total")
+    changes = totals.changes()
+    return changes.select("batch_day", "customer_id", "change", previous_total, "total_amount")
 
 
 def archive_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +115,4 @@ def customer_totals_backfill_then_stream(spark: SparkSession, data_dir: str) ->
 def customer_totals_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invoice topic day by day, and list how each day changed the totals."""
     table = run_day_by_day(change_feed_job, recorded_topic(spark, data_dir).read(), "timestamp")
-    return table.log().select(table.schema.names)
+    return change_feed(table)

@@ -20,11 +20,13 @@ def money(amount: str) -> str:
 
 def valid_date(text: str) -> str:
     pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    return f"if(regexp_full_match({text}, '{pattern}') AND {text} >= '0001', try_cast({text} AS DATE), NULL)"
+    is_exact = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"if({is_exact}, try_cast({text} AS DATE), NULL)"
 
 
 def json_of_type(text: str, kind: str) -> str:
-    return f"CASE WHEN json_valid({text}) THEN if(json_type({text}) = '{kind}', {text}::JSON, NULL) END"
+    parsed = f"if(json_type({text}) = '{kind}', {text}::JSON, NULL)"
+    return f"CASE WHEN json_valid({text}) THEN {parsed} END"
 
 
 def _text_field(name: str) -> str:

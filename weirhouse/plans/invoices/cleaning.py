@@ -1,6 +1,6 @@
 """Cleaning the invoice stream of bad records, retries and outdated versions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.json import object_members
@@ -28,26 +28,31 @@ QUARANTINE = (
 
 
 def with_verdict(messages: DataFrame) -> DataFrame:
-    """Add the invoice fields, with typed dates, and the first thing wrong with them or 'ok'."""
-    decoded = decode_messages(messages.withColumn("raw", F.struct("key", "value")), INVOICE)
-    invoice = F.col("value")
-    dates = {name: parse_date(invoice[name]) for name in ("invoice_date", "due_date")}
-    has_id = F.coalesce(invoice["invoice_id"], F.lit("")) != ""
+    """Add the invoice fields, with typed dates, and the first thing wrong with them or 'ok'.
+
+    Only messages that are not ok keep their ``key`` and ``value``.
+    """
+
+    def is_empty(name: str) -> Column:
+        return F.coalesce(name, F.lit("")) == ""
+
     verdict = (
-        F.when(invoice.isNull(), "no_value")
+        F.when(F.col("is_blank"), "no_value")
         # Only the few messages without an id are parsed a second time.
-        .when(~has_id & object_members(F.col("raw.value")).isNull(), "not_json")
-        .when(~has_id, "no_invoice_id")
-        .when(F.coalesce(invoice["customer_id"], F.lit("")) == "", "no_customer")
-        .when(invoice["amount"].isNull(), "no_amount")
-        .when(dates["invoice_date"].isNull() | dates["due_date"].isNull(), "bad_date")
+        .when(is_empty("invoice_id") & object_members(F.col("raw.value")).isNull(), "not_json")
+        .when(is_empty("invoice_id"), "no_invoice_id")
+        .when(is_empty("customer_id"), "no_customer")
+        .when(F.col("amount").isNull(), "no_amount")
+        .when(F.col("invoice_date").isNull() | F.col("due_date").isNull(), "bad_date")
         .otherwise("ok")
     )
-    return decoded.select(
-        *("partition", "offset", "timestamp", "raw.*"),
-        *("value.invoice_id", "value.customer_id", "value.amount"),
-        *(day.alias(name) for name, day in dates.items()),
-        verdict.alias("verdict"),
+    return (
+        decode_messages(messages, INVOICE, keep_as="raw")
+        .select(*MESSAGE_ORDER, "raw", F.col("value").isNull().alias("is_blank"), "value.*")
+        .withColumns({name: parse_date(F.col(name)) for name in ("invoice_date", "due_date")})
+        .withColumn("verdict", verdict)
+        .withColumn("raw", F.when(F.col("verdict") != "ok", F.col("raw")))
+        .select(*MESSAGE_ORDER, *INVOICE.names, "verdict", "raw.*")
     )
 
 

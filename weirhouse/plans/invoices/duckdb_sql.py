@@ -12,7 +12,8 @@ from weirhouse.plans.duckdb_sql import (
 _FIELDS = "invoice_id, customer_id, amount, invoice_date, due_date"
 _TEXT_FIELDS = ("invoice_id", "customer_id", "invoice_date", "due_date")
 _TEXT_FIELDS_FIT = " AND ".join(
-    f"coalesce(json_type(object, '$.{name}'), 'NULL') IN ('VARCHAR', 'NULL')" for name in _TEXT_FIELDS
+    f"coalesce(json_type(object, '$.{name}'), 'NULL') IN ('VARCHAR', 'NULL')"
+    for name in _TEXT_FIELDS
 )
 
 LATEST_FIRST = "ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC"
@@ -74,7 +75,8 @@ OFFSETS_PER_RUN = f"""
     SELECT run_day, msg_partition AS "partition", min(msg_offset) AS first_offset,
            max(msg_offset) AS last_offset, count(*) AS n_messages
     FROM (SELECT msg_partition, msg_offset,
-                 min(batch_day) OVER (PARTITION BY msg_partition ORDER BY msg_offset DESC) AS run_day
+                 min(batch_day) OVER (PARTITION BY msg_partition ORDER BY msg_offset DESC)
+                     AS run_day
           FROM invoices)
     GROUP BY ALL"""
 

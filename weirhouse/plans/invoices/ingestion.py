@@ -13,6 +13,7 @@ from weirhouse.sources.base import Source
 from weirhouse.sources.recorded import recorded
 from weirhouse.sources.replay import Replay
 from weirhouse.sources.topics import Topic, TopicSettings, open_topic
+from weirhouse.storage import materialize
 from weirhouse.streaming.job import StreamJob
 from weirhouse.workspace import Workspace
 
@@ -53,7 +54,7 @@ def ingestion_job(workspace: Workspace, topic: Source) -> StreamJob:
 
 
 def scheduled_ingestion_job(workspace: Workspace, topic: Source, run_day: date) -> StreamJob:
-    """Ingestion for a scheduler's runs. Rows also record their offset and the run that took them."""
+    """Ingestion for a scheduler's runs. Rows record their offset and the run that took them."""
 
     def transform(messages: DataFrame) -> DataFrame:
         taken = messages.select("key", "value", "topic", "timestamp", "partition", "offset")
@@ -85,6 +86,8 @@ def with_available_day(messages: DataFrame) -> DataFrame:
         .groupBy("partition")
         .agg(F.collect_list(F.struct("day", "offset")).alias("day_ends"))
     )
+    # Stored first, so that Spark knows its size and need not shuffle the messages to join it.
+    day_ends = materialize(day_ends, "day-ends")
     reaching = F.filter("day_ends", lambda day_end: day_end["offset"] >= F.col("offset"))
     first_day = F.array_min(reaching)["day"].alias("available_day")
     return messages.join(day_ends, "partition").select(*messages.columns, first_day)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import utc_day
 from weirhouse.plans.invoices.ingestion import BRONZE, recorded_topic, to_bronze
+from weirhouse.plans.runs import play_days
 from weirhouse.sources.base import Source
 from weirhouse.sources.replay import Replay
 from weirhouse.streaming.batches import in_steps, store_query
@@ -41,12 +42,13 @@ def ledger_job(
     """
     detail = workspace.batch_log("invoice_detail", f"{BRONZE}, day date")
     ledger = workspace.batch_log("invoice_ledger", LEDGER)
+    steps = [detail.write, *extra_steps, store_query(LEDGER_ENTRY, ledger)]
     return StreamJob(
         "invoice-ledger",
         topic,
         lambda messages: to_bronze(messages).withColumn("day", utc_day("timestamp")),
         ledger,
-        on_batch=in_steps(BATCH_VIEW, [detail.write, *extra_steps, store_query(LEDGER_ENTRY, ledger)]),
+        on_batch=in_steps(BATCH_VIEW, steps),
         side_tables=[detail],
     )
 
@@ -75,9 +77,9 @@ def invoice_batch_callback_replay(spark: SparkSession, data_dir: str) -> DataFra
     workspace = Workspace.scratch(spark)
     with Replay(recorded_topic(spark, data_dir).read(), utc_day("timestamp")) as topic:
         job = ledger_job(workspace, topic)
-        for day in topic.day_by_day():
-            if day == topic.days[-1]:
-                crash_between_writes(workspace, topic)
-            job.catch_up()
+        play_days(job, topic, topic.days[:-1])
+        topic.release(*topic.days[-1:])
+        crash_between_writes(workspace, topic)
+        job.catch_up()
     (detail,) = job.side_tables
     return audit_ledger(job.table.read(), detail.read())

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.operators.decoding import encode_messages
-from weirhouse.plans.invoices.ingestion import decode_invoices, identified_invoices, recorded_topic
+from weirhouse.operators.decoding import decode_messages, encode_messages, flatten_value
+from weirhouse.plans.invoices.ingestion import identified_invoices, recorded_topic
 from weirhouse.schemas import INVOICE
 from weirhouse.sinks.versioned import SnapshotTable
 from weirhouse.sources.files import array_records, rejected_arrays
@@ -60,7 +60,7 @@ def publish_files(workspace: Workspace, files: DataFrame, topic: Topic) -> Recei
 
 
 def reconcile_delivery(files: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per invoice id in the files: how often it is listed there and how often it is in the topic."""
+    """Per invoice id in the files: how often it is listed there and how often the topic has it."""
     listed = array_records(files, INVOICE).where(F.col("invoice_id") != "")
     delivered = identified_invoices(messages).select("invoice_id")
     n_in_files, n_in_topic = F.col("n_in_files"), F.col("n_in_topic")
@@ -91,13 +91,14 @@ def scratch_topic(spark: SparkSession) -> Topic:
 
 def with_decoded_value(messages: DataFrame) -> DataFrame:
     """Stored messages as text, beside the fields that a consumer would decode from them."""
-    with_text = messages.withColumn("text", F.col("value").cast("string"))
-    return decode_invoices(with_text).withColumnRenamed("text", "value")
+    decoded = flatten_value(decode_messages(messages, INVOICE, keep_as="raw"))
+    return decoded.withColumn("value", F.col("raw.value").cast("string")).drop("raw")
 
 
 def _report_rejected(workspace: Workspace, files: DataFrame, strict: bool) -> int:
     table, seen = rejected_files_table(workspace), Observation()
-    table.write(rejected_arrays(files, INVOICE, strict).observe(seen, F.count("*").alias("n_files")))
+    rejected = rejected_arrays(files, INVOICE, strict)
+    table.write(rejected.observe(seen, F.count("*").alias("n_files")))
     n_files = seen.get["n_files"]
     if n_files:
         log.warning("%d invoice files were rejected; table %s lists them", n_files, table.sql_name)

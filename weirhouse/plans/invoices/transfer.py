@@ -28,8 +28,7 @@ def transfer(messages: DataFrame, destination: Topic) -> DataFrame:
 
 def confirm_delivery(sent: DataFrame, received: DataFrame) -> DataFrame:
     """Match sent and received messages by digest, so that no payload is shuffled."""
-    parts = (F.coalesce(F.md5(name), F.lit("null")) for name in ("key", "value"))
-    digest = F.unhex(F.md5(F.concat_ws("/", *parts))).alias("digest")
+    digest = F.xxhash64(F.isnull("key"), "key", F.isnull("value"), "value").alias("digest")
     outgoing = sent.groupBy("origin", digest).agg(
         F.count("*").alias("n_sent"), F.sum(F.octet_length("value")).alias("bytes_sent")
     )

@@ -36,7 +36,8 @@ def lateness_profile(
     )
 
     def n_later(column: str, minutes: int) -> Column:
-        return F.count_if(F.unix_micros(column) - F.unix_micros("created") > micros(minutes * MINUTE))
+        lag = F.unix_micros(column) - F.unix_micros("created")
+        return F.count_if(lag > micros(minutes * MINUTE))
 
     per_delay = [
         F.struct(
@@ -66,9 +67,8 @@ def hot_keys(feed: Feed, messages: DataFrame, share: float = 0.01) -> DataFrame:
         frequent_items("key", math.ceil(2 / share), count_error=share / 20).alias("candidates"),
         F.count("*").alias("feed_rows"),
     )
-    return summary.select(F.inline("candidates").alias("hot_key", "approx_rows"), "feed_rows").where(
-        F.col("approx_rows") >= reported_share * F.col("feed_rows")
-    )
+    candidates = summary.select(F.inline("candidates").alias("hot_key", "approx_rows"), "feed_rows")
+    return candidates.where(F.col("approx_rows") >= reported_share * F.col("feed_rows"))
 
 
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,8 @@ def csv_double_configured_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_double_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double each day's newly landed data files in a run of their own, appending to one folder."""
-    with Replay(recorded(spark, data_dir, "number_files").read(), utc_day("landed_at")) as landed:
+    files = recorded(spark, data_dir, "number_files").read()
+    with Replay(files, utc_day("landed_at"), spread_by="file_name") as landed:
         numbers = PackedCsv(landed, DATA_FILES, WHOLE_NUMBERS, with_file_name=True)
         job = incremental_doubling_job(Workspace.scratch(spark), numbers)
         for _ in landed.day_by_day():

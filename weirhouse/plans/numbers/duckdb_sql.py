@@ -5,7 +5,8 @@ _FIELD = '(?:"[^"]*"|[^,]*)'
 _LINES = rf"""
     all_lines AS (
         SELECT file_name, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no
-        FROM (SELECT file_name, regexp_split_to_array(content, '\r?\n') AS texts FROM number_files)),
+        FROM (SELECT file_name, regexp_split_to_array(content, '\r?\n') AS texts
+              FROM number_files)),
     lines AS (
         SELECT *,
                nullif(trim(regexp_extract(line, '^({_FIELD})', 1), '"'), '') AS first_field,

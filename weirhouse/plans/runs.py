@@ -1,12 +1,14 @@
 """Ways to run a streaming job over recorded history, each in a fresh workspace."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import utc_day
-from weirhouse.operators.parallelism import spread
+from weirhouse.operators.parallelism import portion_settings, spread
+from weirhouse.session import overridden
 from weirhouse.sinks.table import AppendTable, Table
 from weirhouse.sources.base import Source
 from weirhouse.sources.replay import Replay
@@ -17,20 +19,20 @@ from weirhouse.workspace import Workspace
 JobBuilder = Callable[[Workspace, Source], StreamJob]
 
 
-def play_day_by_day(job: StreamJob, replay: Replay) -> None:
-    """Give a job that reads the replay one batch per day, with a stop and a restart halfway."""
-    for days in replay.halves:
-        with StreamGroup([job]) as running:
-            for day in days:
-                replay.release(day)
-                running.wait_until_caught_up()
+def play_days(job: StreamJob, replay: Replay, days: Sequence[date]) -> None:
+    """Start a job that reads the replay, give it one batch per day, and stop it."""
+    with StreamGroup([job]) as running:
+        for day in days:
+            replay.release(day)
+            running.wait_until_caught_up()
 
 
 def run_day_by_day(build: JobBuilder, history: DataFrame, arrival: str) -> Table:
-    """Run a job with one batch per UTC day of ``arrival``; returns its table."""
+    """Run a job with a batch per UTC day of ``arrival``, restarting halfway; returns its table."""
     with Replay(history, utc_day(arrival)) as replay:
         job = build(Workspace.scratch(history.sparkSession), replay)
-        play_day_by_day(job, replay)
+        for days in replay.halves:
+            play_days(job, replay, days)
     return job.table
 
 
@@ -45,6 +47,12 @@ def run_with_restart(build: JobBuilder, history: DataFrame, arrival: str) -> Tab
     return job.table
 
 
+def load(raw: AppendTable, messages: DataFrame) -> None:
+    """Append recorded messages to a raw table, in enough files to occupy the stream behind it."""
+    with overridden(raw.spark, portion_settings(messages)):
+        raw.append(spread(messages, "value"))
+
+
 def load_with_restart(job: StreamJob, raw: AppendTable, history: DataFrame) -> DataFrame:
     """Load the job's raw table in two parts by ``arrived_at``, and run the job after each."""
     arrival = F.unix_micros("arrived_at")
@@ -52,6 +60,6 @@ def load_with_restart(job: StreamJob, raw: AppendTable, history: DataFrame) -> D
     if first is not None:
         is_early = F.col("arrived_at") < F.timestamp_micros(F.lit((first + last) // 2))
         for part in (is_early, ~is_early):
-            raw.append(spread(history.where(part)))
+            load(raw, history.where(part))
             job.catch_up()
     return job.table.read()

@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import QUARTER_HOUR
 from weirhouse.operators.clipping import clip_outliers
-from weirhouse.operators.ordered import with_trailing_max
+from weirhouse.operators.ordered import new_highs
 from weirhouse.operators.projection import where_present
 from weirhouse.plans.sensors.feed import decode_readings, recorded_sensors
 
 
-def spikes(readings: DataFrame, threshold: float = 20.0, span: timedelta = QUARTER_HOUR) -> DataFrame:
-    """The instants at which a sensor exceeds its maximum of the preceding span by the threshold."""
+def spikes(
+    readings: DataFrame, threshold: float = 20.0, span: timedelta = QUARTER_HOUR
+) -> DataFrame:
+    """The instants at which a sensor exceeds its maximum of the preceding span by the threshold.
+
+    The ``rise`` is judged after rounding to hundredths, so rows a hundredth short are examined too.
+    """
     instants = (
         where_present(readings, "ID", "CreatedTime", "Reading")
         .groupBy("ID", "CreatedTime")
         .agg(F.max("Reading").alias("Reading"))
     )
     return (
-        with_trailing_max(instants, ["ID"], "CreatedTime", "Reading", span, output="prior_max")
+        new_highs(instants, ["ID"], "CreatedTime", "Reading", span, min_rise=threshold - 0.01)
         .withColumn("rise", F.round(F.col("Reading") - F.col("prior_max"), 2))
         .where(F.col("rise") > threshold)
     )

@@ -36,11 +36,16 @@ def decode_readings(messages: DataFrame) -> DataFrame:
 
 
 def typed_table_job(workspace: Workspace, sensors: Source) -> StreamJob:
-    """Append every message to a typed table partitioned by the day of its reading."""
+    """Append every message to a typed table partitioned by the day of its reading.
+
+    Wrong clocks scatter a few rows over many days, for each of which every task would write a tiny
+    file. Rebalancing gathers those rows, and splits a busy day over as many tasks as it needs.
+    """
 
     def typed(messages: DataFrame) -> DataFrame:
         readings = decode_readings(messages.select("key", "value"))
-        return readings.withColumn("reading_day", utc_day("CreatedTime"))
+        dated = readings.withColumn("reading_day", utc_day("CreatedTime"))
+        return dated.hint("rebalance", "reading_day")
 
     schema = f"{READINGS}, reading_day date"
     table = workspace.append_table("sensor_readings", schema, partition_by=["reading_day"])

@@ -6,6 +6,7 @@ reading counts in those of its windows that end after the watermark.
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.json import parse_record
 from weirhouse.functions.times import shifted, utc_day
 from weirhouse.operators.windows import aggregate_windows
-from weirhouse.plans.runs import JobBuilder, play_day_by_day, run_day_by_day
+from weirhouse.plans.runs import JobBuilder, play_days, run_day_by_day
 from weirhouse.plans.sensors.feed import (
     READINGS,
     SENSOR_LATENESS,
@@ -26,7 +27,6 @@ from weirhouse.sinks.table import Table
 from weirhouse.sources.base import Source
 from weirhouse.sources.replay import Replay
 from weirhouse.storage import materialize
-from weirhouse.streaming.batches import cached
 from weirhouse.streaming.group import StreamGroup
 from weirhouse.streaming.job import StreamJob
 from weirhouse.streaming.tuning import State
@@ -101,18 +101,12 @@ def late_readings_job(workspace: Workspace, sensors: Source) -> StreamJob:
     late = workspace.batch_log(
         "sensor_late", f"{READINGS}, arrived_at timestamp, watermark timestamp, windows_missed int"
     )
-
-    def keep_late(readings: DataFrame, batch_id: int) -> None:
-        with cached(readings):
-            late.write(progress.late_rows(readings), batch_id)
-            progress.record(readings, batch_id)
-
     return StreamJob(
         "sensor-late-readings",
         sensors,
         decode_readings,
         late,
-        on_batch=keep_late,
+        on_batch=partial(progress.record_with_late_rows, late=late),
         side_tables=[progress.table],
     )
 
@@ -183,6 +177,6 @@ def sensor_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day into the summary that is guarded against clocks running ahead."""
     with Replay(recorded_sensors(spark, data_dir).read(), utc_day("arrived_at")) as sensors:
         quarantine, summary = clock_guard_jobs(Workspace.scratch(spark), sensors).jobs
-        play_day_by_day(summary, sensors)
+        play_days(summary, sensors, sensors.days)
         quarantine.catch_up()
     return summary.table.read()

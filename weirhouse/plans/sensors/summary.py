@@ -64,7 +64,8 @@ def peak_holders(messages: DataFrame) -> DataFrame:
         (-F.col("Reading")).alias("depth"), "CreatedTime", F.col("ID").isNull(), "ID"
     )
     readings = where_present(decode_readings(messages), "Reading")
-    peaks = aggregate_windows(readings, "CreatedTime", SENSOR_WINDOWS, F.min(contender).alias("peak"))
+    peak = F.min(contender).alias("peak")
+    peaks = aggregate_windows(readings, "CreatedTime", SENSOR_WINDOWS, peak)
     return peaks.select(
         "start", "end", (-F.col("peak.depth")).alias("MaxReading"), "peak.ID", "peak.CreatedTime"
     )
@@ -90,7 +91,7 @@ def active_sensors(messages: DataFrame) -> DataFrame:
 def active_sensors_job(workspace: Workspace, sensors: Source) -> StreamJob:
     schema = "start timestamp, end timestamp, n_rows bigint, approx_sensors bigint"
     table = workspace.upserted_table("active_sensors", schema, ["start"])
-    return StreamJob("active-sensors", sensors, active_sensors, table, State.LARGE)
+    return StreamJob("active-sensors", sensors, active_sensors, table, State.SKETCHES)
 
 
 def sensor_max_sliding(spark: SparkSession, data_dir: str) -> DataFrame:

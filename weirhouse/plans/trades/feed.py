@@ -77,6 +77,7 @@ def trade_table_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     table = raw_trade_table(Workspace.scratch(spark))
     messages = recorded_trades(spark, data_dir).read()
     days = sorted(day for (day,) in messages.select(utc_day("arrived_at")).distinct().collect())
-    loads = [(day, *load_and_measure(table, messages.where(on_day("arrived_at", day)))) for day in days]
+    arrivals = {day: messages.where(on_day("arrived_at", day)) for day in days}
+    loads = [(day, *load_and_measure(table, arrived)) for day, arrived in arrivals.items()]
     schema = "load_day date, n_appended bigint, n_table_rows bigint, table_value_bytes bigint"
     return report_frame(spark, loads, schema)

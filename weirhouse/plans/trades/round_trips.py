@@ -36,8 +36,8 @@ def new_round_trips(trades: DataFrame, tolerance: timedelta) -> DataFrame:
 
     def side(label: str) -> DataFrame:
         name = label.lower()
-        own_names = {"key": f"{name}_key", "CreatedTime": f"{name}_time", "is_new": f"{name}_is_new"}
-        return trades.where(F.col("Type") == label).drop("Type").withColumnsRenamed(own_names)
+        own = {"key": f"{name}_key", "CreatedTime": f"{name}_time", "is_new": f"{name}_is_new"}
+        return trades.where(F.col("Type") == label).drop("Type").withColumnsRenamed(own)
 
     pairs = join_within(
         side("BUY"), side("SELL"), ["BrokerCode", "Amount"], "buy_time", "sell_time", tolerance

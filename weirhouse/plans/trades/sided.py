@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.numbers import amount_if
-from weirhouse.functions.times import HOUR, QUARTER_HOUR
+from weirhouse.functions.times import HOUR, QUARTER_HOUR, parse_time
 from weirhouse.operators.windows import Windows, aggregate_windows
 from weirhouse.sources.base import Source
 from weirhouse.sources.recorded import recorded
@@ -20,7 +20,8 @@ from weirhouse.workspace import Workspace
 class SidedSummary:
     """Sums ``amount`` into a column ``total_<side>`` for each value of ``label`` in ``sides``.
 
-    A ``time`` column without a time zone gives windows on its own wall clock.
+    A ``time`` column without a time zone gives windows on its own wall clock. One that holds
+    text needs a ``time_pattern``, such as ``yyyy-MM-dd HH:mm:ss``.
     """
 
     time: str
@@ -28,8 +29,12 @@ class SidedSummary:
     amount: str
     sides: Sequence[str]
     windows: Windows
+    time_pattern: str | None = None
 
     def summarize(self, rows: DataFrame) -> DataFrame:
+        """One row per window that holds a row of any label, for a batch or a stream."""
+        if self.time_pattern:
+            rows = rows.withColumn(self.time, parse_time(F.col(self.time), self.time_pattern))
         totals = (
             F.sum(amount_if(F.col(self.label), side, F.col(self.amount))).alias(f"total_{side}")
             for side in self.sides

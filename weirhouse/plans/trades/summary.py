@@ -10,7 +10,7 @@ from weirhouse.functions.sketches import quantiles
 from weirhouse.functions.times import DAY, HOUR, QUARTER_HOUR, floor_time, shifted, utc_day
 from weirhouse.operators.projection import where_present
 from weirhouse.operators.windows import Windows, aggregate_windows, roll_up
-from weirhouse.plans.runs import load_with_restart, run_day_by_day
+from weirhouse.plans.runs import load, load_with_restart, run_day_by_day
 from weirhouse.plans.trades.feed import (
     TRADE_WINDOWS,
     decode_trades,
@@ -130,7 +130,7 @@ def quantiles_job(workspace: Workspace, trades: Source) -> StreamJob:
     sizes = ", ".join(f"{name} double" for name in QUANTILE_LEVELS)
     schema = f"start timestamp, end timestamp, Type string, n_trades bigint, {sizes}"
     table = workspace.upserted_table("trade_sizes", schema, ["start", "Type"])
-    return StreamJob("trade-sizes", trades, amount_quantiles, table, State.LARGE)
+    return StreamJob("trade-sizes", trades, amount_quantiles, table, State.SKETCHES)
 
 
 def trade_summary_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,8 @@ def trade_summary_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     job = summary_job(workspace)
     job.reset()
-    return load_with_restart(job, raw_trade_table(workspace), recorded_trades(spark, data_dir).read())
+    messages = recorded_trades(spark, data_dir).read()
+    return load_with_restart(job, raw_trade_table(workspace), messages)
 
 
 def trade_summary_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def trade_summary_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame
     for size in (QUARTER_HOUR, HOUR):
         job = summary_job(workspace, windows=Windows.tumbling(size))
         job.reset()
-        raw_trade_table(workspace).append(messages)
+        load(raw_trade_table(workspace), messages)
         job.catch_up()
     return job.table.read()
 

@@ -24,6 +24,10 @@ SENSOR = StructType().add("CreatedTime", "timestamp").add("Reading", "double")
 # A table of messages that have not been decoded yet.
 RAW_MESSAGES = StructType().add("key", "string").add("value", "string")
 
+# Parquet settings for such messages. Payloads hardly repeat, so a dictionary only costs time, and
+# since files split between row groups alone, one of the default size would be too much for a task.
+RAW_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.row.count.limit": "100000"}
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """Accept a schema either as a ``StructType`` or as DDL text."""

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from weirhouse.schemas import as_struct
 
@@ -30,7 +31,9 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.set(key, value)
 
 
-def report_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def report_frame(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """Turn a job's few lines of bookkeeping into a DataFrame, without starting Python workers."""
     struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

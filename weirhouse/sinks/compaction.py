@@ -35,5 +35,6 @@ def compact(
     n_tasks = plan.agg(F.sum("_n_files")).first()[0] or 1
 
     planned = join_on_keys(placed.drop("_file"), plan, ["period"], "inner")
-    target.write_grouped(planned.repartition(n_tasks, "period", F.pmod("_place", "_n_files")), "period")
+    by_file = planned.repartition(n_tasks, "period", F.pmod("_place", "_n_files"))
+    target.write_grouped(by_file, "period")
     return before

@@ -14,7 +14,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -238,6 +238,21 @@ class KeyedTable(BatchLog):
         keys = keys or self.keys
         return join_on_keys(self.read(), wanted.select(*keys), keys, "left_semi", self.null_safe)
 
+    def changes(self) -> DataFrame:
+        """Every write since the last fold, with its ``change`` and the key's ``previous`` row.
+
+        A change is an 'insert', 'update' or 'delete', and a null key counts as one key. However
+        busy a key is, it has at most one row per write.
+        """
+        stored = F.when(~F.col(DELETED), F.struct(*map(quoted, self.schema.names)))
+        change = (
+            F.when(F.col(DELETED), "delete")
+            .when(F.col("previous").isNull(), "insert")
+            .otherwise("update")
+        )
+        previous = F.lag(stored).over(Window.partitionBy(*self.keys).orderBy(VERSION))
+        return self.log().withColumn("previous", previous).withColumn("change", change)
+
     def fold(self) -> None:
         """Rewrite the log as its current rows. Readers see the same rows throughout."""
         with self._write_lock:

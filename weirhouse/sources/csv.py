@@ -76,22 +76,21 @@ class PackedCsv:
         return rows if self.with_file_name else rows.drop("file_name")
 
 
-def data_lines(files: DataFrame, names: list[str]) -> DataFrame:
+def data_lines(files: DataFrame, names: list[str], large_file_bytes: int = 4 << 20) -> DataFrame:
     """One row per non-blank line after each file's header.
 
     Columns: ``file_name``; ``line_no``, counting all lines from 1; the ``line`` itself; its
     ``fields`` as a struct of text under the given names; and ``fits``, which tells whether the
     line has exactly that many fields.
+
+    A file is parsed by the task that read it. Only the lines of large ones are shuffled.
     """
-    leading_blanks = F.regexp_extract("content", r"^\s*", 0)
-    header_index = F.regexp_count(leading_blanks, F.lit("\n"))
-    lines = (
-        with_computed_once(files, "header_index", header_index)
-        .select("*", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
-        .where((F.col("index") > F.col("header_index")) & F.col("line").rlike(r"\S"))
-    )
+    is_large = F.octet_length("content") > large_file_bytes
+    in_place = _after_header(spread(files.where(~is_large), "file_name"))
+    dealt_out = _after_header(files.where(is_large)).repartition("file_name", "index")
+    lines = in_place.unionByName(dealt_out)
     fields = (_unquoted(F.get("parts", place)).alias(name) for place, name in enumerate(names))
-    return with_computed_once(spread(lines), "parts", _split_line(F.col("line"))).select(
+    return with_computed_once(lines, "parts", _split_line(F.col("line"))).select(
         "file_name",
         (F.col("index").cast("bigint") + 1).alias("line_no"),
         "line",
@@ -107,6 +106,17 @@ def typed_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.select("file_name", *typed)
 
 
+def _after_header(files: DataFrame) -> DataFrame:
+    leading_blanks = F.regexp_extract("content", r"^\s*", 0)
+    header_index = F.regexp_count(leading_blanks, F.lit("\n"))
+    return (
+        with_computed_once(files, "header_index", header_index)
+        .select("*", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
+        .where((F.col("index") > F.col("header_index")) & F.col("line").rlike(r"\S"))
+        .select("file_name", "index", "line")
+    )
+
+
 def _split_line(line: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))

@@ -54,7 +54,8 @@ def rejected_arrays(files: DataFrame, schema: StructType, strict: bool = False)
 
 
 def _parsed(files: DataFrame, schema: StructType) -> DataFrame:
-    return with_computed_once(spread(files), "elements", parse_array(F.col("content"), schema))
+    elements = parse_array(F.col("content"), schema)
+    return with_computed_once(spread(files, "file_name"), "elements", elements)
 
 
 def _rejection(schema: StructType, strict: bool) -> Column:

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from weirhouse.operators.parallelism import spread
 from weirhouse.schemas import INVOICE
 from weirhouse.sources.base import batch_limit
+from weirhouse.storage import Folder
 
 _FILES = "file_name string, landed_at timestamp, content string"
 _ARRIVALS = "msg_key string, msg_value string, arrived_at timestamp"
@@ -55,7 +57,10 @@ class Recording:
         # A file stream takes a folder or a pattern. As a pattern, the path may be a single file.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(self.schema).options(**batch_limit(self.spark))
-        return reader.parquet(f"{parent}{slash}{{{name}}}").withColumnsRenamed(CONNECTOR_NAMES)
+        rows = reader.parquet(f"{parent}{slash}{{{name}}}").withColumnsRenamed(CONNECTOR_NAMES)
+        if "key" not in rows.columns:
+            return rows
+        return spread(rows, "value", Folder(self.spark, self.path).size())
 
 
 def recorded(spark: SparkSession, data_dir: str, name: str) -> Recording:

@@ -12,12 +12,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.operators.parallelism import SPLITTABLE_PARQUET, spread
+from weirhouse.operators.parallelism import portion_settings, spread
+from weirhouse.schemas import RAW_PARQUET
+from weirhouse.session import overridden
 from weirhouse.storage import scratch_folder
 
 _DAY = "replay_day"
 _EPOCH = date(1970, 1, 1).toordinal()
 
+# A recording is roughly in arrival order, so a task meets few days and need not sort by them.
+_COPY_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 class Replay:
     """A source that holds back recorded rows until their day is released.
@@ -27,15 +35,16 @@ class Replay:
     file system with atomic renames. Use the replay as a context manager, which removes the copy.
     """
 
-    def __init__(self, rows: DataFrame, day: Column):
+    def __init__(self, rows: DataFrame, day: Column, spread_by: str = "value"):
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._folder = scratch_folder(self._spark, "replay")
         self._released = (self._folder / "released").make()
 
         held = self._folder / "held"
-        by_day = spread(rows.withColumn(_DAY, F.unix_date(day)))
-        by_day.write.options(**SPLITTABLE_PARQUET).parquet(held.path, partitionBy=_DAY)
+        by_day = spread(rows, spread_by).withColumn(_DAY, F.unix_date(day))
+        with overridden(self._spark, _COPY_SETTINGS | portion_settings(rows)):
+            by_day.write.options(**RAW_PARQUET).parquet(held.path, partitionBy=_DAY)
         self._held = {
             date.fromordinal(_EPOCH + int(name.removeprefix(f"{_DAY}="))): held / name
             for name in held.names()

@@ -79,8 +79,8 @@ class Topic(ABC):
         A folder keeps the messages' ``timestamp`` if they have one. Kafka stamps them itself.
         """
         sent = Observation()
-        as_bytes = messages.withColumns({name: F.col(name).cast("binary") for name in ("key", "value")})
-        self._send(as_bytes.observe(sent, F.count("*").alias("n_messages")))
+        as_bytes = {name: F.col(name).cast("binary") for name in ("key", "value")}
+        self._send(messages.withColumns(as_bytes).observe(sent, F.count("*").alias("n_messages")))
         return sent.get["n_messages"]
 
     @abstractmethod

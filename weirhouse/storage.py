@@ -41,6 +41,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder; 0 if it is missing."""
+        file_system, path = self._hadoop()
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
     def make(self) -> Folder:
         """Create the folder unless it exists."""
         file_system, path = self._hadoop()

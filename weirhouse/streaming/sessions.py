@@ -35,7 +35,8 @@ class SessionUpserts:
         with cached(fragments):
             stored = self._sessions_in_reach(fragments).withColumn("is_stored", F.lit(True))
             pieces = stored.unionByName(fragments.withColumn("is_stored", F.lit(False)))
-            self.table.write(self._changes(with_session_start(pieces, self.keys, self.gap)), batch_id)
+            joined = with_session_start(pieces, self.keys, self.gap)
+            self.table.write(self._changes(joined), batch_id)
 
     def _sessions_in_reach(self, fragments: DataFrame) -> DataFrame:
         reach = fragments.groupBy(*self.keys).agg(
@@ -56,4 +57,5 @@ class SessionUpserts:
             .withColumn(DELETED, F.lit(False))
         )
         absorbed = pieces.where("is_stored AND first_time != session_start")
-        return sessions.unionByName(absorbed.withColumn(DELETED, F.lit(True)).select(sessions.columns))
+        deletions = absorbed.withColumn(DELETED, F.lit(True))
+        return sessions.unionByName(deletions.select(sessions.columns))

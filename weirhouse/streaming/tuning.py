@@ -1,7 +1,8 @@
 """The Spark settings with which a stream starts.
 
 A stream copies the session's settings when it starts, and fixes the number of state partitions
-and the kind of state store in its checkpoint for good. Whatever the session sets itself wins.
+and the kind of state store in its checkpoint for good. The values here are defaults: whatever the
+session sets itself wins.
 """
 
 from enum import Enum
@@ -12,36 +13,57 @@ from weirhouse.storage import Folder
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "spark.sql.streaming"
-_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 # Partial aggregation leaves each task one row per time window, so few partitions hold them all.
 _TASKS_PER_WINDOW_PARTITION = 4
 
+_EVERY_STREAM = {
+    # The legacy encoding of instants has no statistics by which a scan could skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A cached batch lives for seconds, too short to earn back its compression.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
+# Off the heap, uploading only what a batch changed, and not reading before each write.
+_ROCKSDB = {
+    f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# By default a task that meets its 128th window sorts all remaining rows. Stray late rows open that
+# many at once, but their sketches stay tiny.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
+# A mounted file system renames atomically, and Hadoop keeps checksums on it already. The default
+# manager starts several helper processes there for every file that it writes.
+_MOUNTED_CHECKPOINT = {
+    f"{_STREAMING}.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 class State(Enum):
     """How much a stream keeps in Spark's state store."""
 
     NONE = "nothing"
     SMALL = "a few numbers per time window"
-    LARGE = "a row per key of the data, or a sketch per time window"
+    SKETCHES = "a sketch per time window"
+    LARGE = "a row per key of the data"
 
 
 def stream_settings(spark: SparkSession, state: State, checkpoint: Folder) -> dict[str, str]:
-    defaults = {}
-    if state is State.LARGE:
-        # Off the heap, uploading only what a batch changed, and not reading before each write.
-        defaults[f"{_STREAMING}.stateStore.providerClass"] = (
-            f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
-        )
-        defaults[f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
-        defaults[f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows"] = "false"
+    """What a stream with this much state should add to the session's settings."""
+    defaults = dict(_EVERY_STREAM)
+    if state in (State.SKETCHES, State.LARGE):
+        defaults |= _ROCKSDB
+    if state is State.SKETCHES:
+        defaults |= _SKETCHES_IN_MEMORY
     if checkpoint.uri.startswith("file:"):
-        # A mounted file system renames atomically, and Hadoop keeps checksums on it already. The
-        # default manager starts several helper processes there for every file that it writes.
-        defaults[f"{_STREAMING}.checkpointFileManagerClass"] = (
-            f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
-        )
-        defaults[f"{_STREAMING}.checkpoint.fileChecksum.enabled"] = "false"
+        defaults |= _MOUNTED_CHECKPOINT
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
     if state is not State.NONE:

@@ -4,13 +4,17 @@ Spark tells how many rows its watermark dropped, but neither which ones nor, dur
 watermark was. A ``WatermarkLog`` derives the same watermark from the same batches and stores it.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import MILLISECOND, floor_time, period_number, shifted, utc_day
+from weirhouse.functions.times import MILLISECOND, floor_time, micros, period_number, utc_day
 from weirhouse.operators.windows import Windows
+from weirhouse.session import report_frame
+from weirhouse.sinks.versioned import BatchLog
 from weirhouse.workspace import Workspace
 
 PROGRESS = (
@@ -23,8 +27,8 @@ class WatermarkLog:
     """A table with one progress row per batch, each of which also yields the next watermark.
 
     Batches have the event time column ``time`` and an ``arrived_at``. A row of the table keeps the
-    latest event time of each of the last few slides: enough to tell which windows are still open,
-    and of a fixed size whatever the batch holds.
+    latest event time of each of the last few slides, in microseconds: enough to tell which windows
+    are still open, and of a fixed size whatever the batch holds. A batch is read once.
     """
 
     def __init__(
@@ -32,67 +36,78 @@ class WatermarkLog:
     ):
         if windows.size % windows.slide:
             raise ValueError("the window size must be a multiple of the slide")
-        self.table = workspace.batch_log(name, f"{PROGRESS}, recent_times array<timestamp>")
-        self._time = F.col(time)
+        self.table = workspace.batch_log(name, f"{PROGRESS}, recent_times array<bigint>")
+        self._time = time
         self._windows = windows
         self._lateness = lateness
-        self._slots = (windows.size + lateness) // windows.slide + 2
-
-    def late_rows(self, batch: DataFrame) -> DataFrame:
-        """The rows that find a window closed, with the ``watermark`` and their ``windows_missed``.
-
-        Call this before ``record`` for the same batch.
-        """
-        watermark = F.col("watermark")
-        first_end = shifted(floor_time(self._time, self._windows.slide), self._windows.slide)
-        closed_ends = F.filter(self._windows.ends(self._time), lambda end: end <= watermark)
-        return (
-            batch.withColumn("watermark", self._watermark_after(self._recent_times()))
-            .where(first_end <= watermark)
-            .withColumn("windows_missed", F.size(closed_ends))
-        )
+        self._overlap = windows.size // windows.slide
+        self._n_slots = (windows.size + lateness) // windows.slide + 2
 
     def record(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's progress row, and so move the watermark on."""
-        known_times = self._recent_times()
-        watermark = self._watermark_after(known_times)
-        last_end = shifted(floor_time(self._time, self._windows.slide), self._windows.size)
-        per_slot = batch.groupBy(self._slot(self._time)).agg(
-            F.max(self._time).alias("latest"),
-            F.max("arrived_at").alias("arrived_at"),
-            F.count("*").alias("n_rows"),
-            F.count_if(self._time.isNull()).alias("n_untimed"),
-            F.count_if(last_end <= watermark).alias("n_lost"),
-        )
-        totals = per_slot.agg(
-            utc_day(F.max("arrived_at")).alias("batch_day"),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "n_untimed", "n_lost")),
-            F.concat(F.collect_list("latest"), known_times).alias("times"),
-        )
-        times = F.col("times")
-        ends = F.array_distinct(F.flatten(F.transform(times, lambda time: self._windows.ends(time))))
-        still_open = F.filter(ends, lambda end: end > self._watermark_after(times))
-        progress = totals.withColumns(
+        earlier_times = self._recent_times()
+        measured = self._judged(batch, earlier_times).agg(*self._measures()).first()
+        self._store(measured.asDict(), earlier_times, batch_id)
+
+    def record_with_late_rows(self, batch: DataFrame, batch_id: int, late: BatchLog) -> None:
+        """Like ``record``, but first append the rows that find a window closed to ``late``.
+
+        That table may take their ``watermark`` and ``windows_missed`` beside their own columns.
+        """
+        earlier_times, measured = self._recent_times(), Observation()
+        judged = self._judged(batch, earlier_times).observe(measured, *self._measures())
+        late.write(judged.where(F.col("windows_missed") > 0), batch_id)
+        self._store(measured.get, earlier_times, batch_id)
+
+    def _judged(self, batch: DataFrame, earlier_times: Sequence[int]) -> DataFrame:
+        """Add ``watermark`` and ``windows_missed``. A row's windows end one slide apart."""
+        slide = self._windows.slide
+        watermark = F.lit(self._watermark_after(earlier_times)).cast("bigint")
+        age = watermark - F.unix_micros(floor_time(self._time, slide))
+        slides_passed = F.call_function("div", age, F.lit(micros(slide)))
+        missed = F.least(F.greatest(slides_passed, F.lit(0)), F.lit(self._overlap))
+        return batch.withColumns(
             {
-                "watermark": watermark,
-                "n_open_windows": F.size(still_open).cast("bigint"),
-                "recent_times": F.filter(times, lambda time: ~self._is_superseded(time, times)),
+                "watermark": F.timestamp_micros(watermark),
+                "windows_missed": missed.cast("int"),
+                # Slides share the slots in rotation. Those that can still be open never collide.
+                "_slot": F.pmod(period_number(self._time, slide), F.lit(self._n_slots)),
             }
         )
-        self.table.write(progress, batch_id)
-
-    def _recent_times(self) -> Column:
-        stored = self.table.last_write().select(F.explode("recent_times").alias("time"))
-        instants = [row[0] for row in stored.select(F.unix_micros("time")).collect()]
-        times = F.array(*(F.timestamp_micros(F.lit(instant)) for instant in set(instants)))
-        return times.cast("array<timestamp>")
 
-    def _watermark_after(self, times: Column) -> Column:
-        return shifted(floor_time(F.array_max(times), MILLISECOND), -self._lateness)
-
-    def _slot(self, time: Column) -> Column:
-        """Slides share the slots in rotation. Those that can still be open never collide."""
-        return F.pmod(period_number(time, self._windows.slide), F.lit(self._slots))
-
-    def _is_superseded(self, time: Column, times: Column) -> Column:
-        return F.exists(times, lambda other: (other > time) & (self._slot(other) == self._slot(time)))
+    def _measures(self) -> list[Column]:
+        time, slot = F.unix_micros(self._time), F.col("_slot")
+        latest = [F.max(F.when(slot == number, time)) for number in range(self._n_slots)]
+        return [
+            F.unix_date(utc_day(F.max("arrived_at"))).alias("batch_day"),
+            F.count("*").alias("n_rows"),
+            F.count_if(time.isNull()).alias("n_untimed"),
+            F.count_if(F.col("windows_missed") == self._overlap).alias("n_lost"),
+            *(measure.alias(f"latest_{number}") for number, measure in enumerate(latest)),
+        ]
+
+    def _store(self, measured: Mapping[str, Any], earlier: Sequence[int], batch_id: int) -> None:
+        slide = micros(self._windows.slide)
+        latest = (measured[f"latest_{number}"] for number in range(self._n_slots))
+        ascending = sorted(time for time in (*earlier, *latest) if time is not None)
+        times = list({time // slide % self._n_slots: time for time in ascending}.values())
+        steps = range(1, self._overlap + 1)
+        ends = {(time // slide + step) * slide for time in times for step in steps}
+        progress = {
+            **measured,
+            "watermark": self._watermark_after(earlier),
+            "n_open_windows": sum(end > self._watermark_after(times) for end in ends),
+            "recent_times": times,
+        }
+        row = [progress[name] for name in self.table.schema.names]
+        self.table.write(report_frame(self.table.spark, [row], self.table.schema), batch_id)
+
+    def _recent_times(self) -> list[int]:
+        stored = self.table.last_write().select("recent_times").first()
+        return stored.recent_times if stored else []
+
+    def _watermark_after(self, times: Sequence[int]) -> int | None:
+        """Spark keeps a watermark in whole milliseconds."""
+        if not times:
+            return None
+        return max(times) - max(times) % micros(MILLISECOND) - micros(self._lateness)

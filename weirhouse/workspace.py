@@ -10,8 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from weirhouse.operators.parallelism import SPLITTABLE_PARQUET
-from weirhouse.schemas import RAW_MESSAGES, as_struct
+from weirhouse.schemas import RAW_MESSAGES, RAW_PARQUET, as_struct
 from weirhouse.settings import SettingsError
 from weirhouse.sinks.table import AppendTable, PartitionedTable, Table, quoted, sql_text
 from weirhouse.sinks.transactional import MergedTable, ReplacedTable
@@ -49,7 +48,8 @@ class Workspace:
         )
         # Jobs create and drop tables by fixed names, which must never hit somebody else's.
         location = spark.catalog.getDatabase(quoted(database)).locationUri
-        if self.root.path not in (Folder(spark, text).uri for text in (location, unquote(location))):
+        spellings = {Folder(spark, text).uri for text in (location, unquote(location))}
+        if self.root.path not in spellings:
             raise SettingsError(f"database {database} belongs to {location}, not to {root}")
 
     @classmethod
@@ -67,7 +67,7 @@ class Workspace:
 
     def raw_table(self, name: str) -> AppendTable:
         """A table of ``key`` and ``value`` texts, to which loaders append messages."""
-        return self.append_table(name, RAW_MESSAGES, options=SPLITTABLE_PARQUET)
+        return self.append_table(name, RAW_MESSAGES, options=RAW_PARQUET)
 
     def replaced_table(self, name: str, schema: Schema) -> Table:
         """A table that a stream replaces whole after each batch."""
