@@ -2,6 +2,6 @@
 
 from weirhouse.streaming.group import StreamGroup
 from weirhouse.streaming.job import StreamJob
-from weirhouse.workspace import Workspace, release_scratch
+from weirhouse.workspace import Workspace, scratch_scope
 
-__all__ = ["StreamGroup", "StreamJob", "Workspace", "release_scratch"]
+__all__ = ["StreamGroup", "StreamJob", "Workspace", "scratch_scope"]

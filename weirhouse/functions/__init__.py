@@ -1 +1 @@
-"""Column expressions, all composed of Spark's built-in functions."""
+"""Column expressions, all composed of Spark's built-in functions, and SQL quoting."""

@@ -5,17 +5,24 @@ is then clipped to the end inside one task, whatever the number of passes it nee
 spread over the cluster and take one distributed pass at a time. Both ways are exact.
 """
 
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from weirhouse.operators.projection import where_present
+from weirhouse.schemas import as_struct
 from weirhouse.storage import materialize
 
 _BAND = "n_values bigint, n_kept bigint, low double, mean double, high double, n_passes int"
+_BANDS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -56,24 +63,38 @@ def clip_outliers(
 
 
 def _clip_in_task(counts: DataFrame, key: str, rule: ClippingRule) -> DataFrame:
-    # A local function and plain numbers travel with the task, so workers need only numpy and Arrow.
+    """Stream sorted partitions through numpy; a grouped function costs milliseconds per key."""
+    # Local functions and plain values travel with the task, so workers need only numpy and Arrow.
     deviations, slack = rule.deviations, rule.slack
+    schema = StructType([counts.schema[key], *as_struct(_BAND)])
+    arrow_schema = to_arrow_schema(schema)
 
-    def clip(group: pa.Table) -> pa.Table:
-        x, n = group["x"].to_numpy(), group["n"].to_numpy()
-        n_values, n_passes = n.sum(), np.int32(0)
-        while True:
+    def band(x: np.ndarray, n: np.ndarray) -> tuple:
+        n_values = n.sum()
+        for n_passes in itertools.count():
             mean = (x * n).sum() / n.sum()
             reach = deviations * np.sqrt(((x - mean) ** 2 * n).sum() / n.sum()) + slack
             outlying = np.abs(x - mean) > reach
             if not outlying.any():
-                break
-            x, n, n_passes = x[~outlying], n[~outlying], n_passes + np.int32(1)
-        band = {"n_values": n_values, "n_kept": n.sum(), "n_passes": n_passes}
-        band |= {"low": x.min(), "mean": mean, "high": x.max()}
-        return pa.table({key: group[key][:1]} | {name: np.array([band[name]]) for name in band})
+                return n_values, n.sum(), x.min(), mean, x.max(), n_passes
+            x, n = x[~outlying], n[~outlying]
 
-    return counts.groupBy(key).applyInArrow(clip, f"{counts.select(key).schema.toDDL()}, {_BAND}")
+    def runs_of_keys(batch: pa.RecordBatch) -> Iterator[tuple]:
+        keys = pc.run_end_encode(batch[key])
+        x, n = (np.split(batch[name].to_numpy(), keys.run_ends.to_numpy()) for name in ("x", "n"))
+        return zip(keys.values.to_pylist(), x, n)
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        runs = itertools.chain.from_iterable(map(runs_of_keys, batches))
+        for name, own_runs in itertools.groupby(runs, key=lambda run: run[0]):
+            _, x, n = zip(*own_runs)
+            yield name, *band(np.concatenate(x), np.concatenate(n))
+
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in itertools.batched(bands(batches), _BANDS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+    return counts.repartition(key).sortWithinPartitions(key).mapInArrow(clip, schema)
 
 
 def _clip_across_cluster(counts: DataFrame, key: str, rule: ClippingRule) -> DataFrame:

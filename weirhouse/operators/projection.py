@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from weirhouse.functions.numbers import amount_if, checked_product
+from weirhouse.functions.sql import quoted
 
 
 def with_scaled(rows: DataFrame, column: str, factor: int | float, output: str) -> DataFrame:
@@ -16,7 +17,7 @@ def with_scaled(rows: DataFrame, column: str, factor: int | float, output: str)
     type inference leaves it after a single stray word, is read as doubles where it can be.
     """
     data_type = rows.schema[column].dataType
-    value = rows[rows.columns.index(column)]
+    value = F.col(quoted(column))
     if isinstance(data_type, IntegralType):
         value = value.cast("bigint")
     elif not isinstance(data_type, NumericType):

@@ -9,12 +9,10 @@ import os
 import tomllib
 from collections import defaultdict
 from collections.abc import Mapping
-from typing import Any, TypeVar
+from typing import Any
 
 ENVIRONMENT_PREFIX = "WEIRHOUSE_"
 
-T = TypeVar("T")
-
 
 class SettingsError(ValueError):
     """A setting is missing, unknown or unusable. The message never holds a secret."""
@@ -35,7 +33,7 @@ def load_settings(
     return sections
 
 
-def from_section(kind: type[T], section: Mapping[str, Any]) -> T:
+def from_section[T](kind: type[T], section: Mapping[str, Any]) -> T:
     """Fill a settings dataclass, naming every missing or unknown setting at once."""
     fields = dataclasses.fields(kind)
     required = [field.name for field in fields if field.default is dataclasses.MISSING]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from weirhouse.functions.sql import quoted, sql_text
 from weirhouse.schemas import as_struct
 from weirhouse.sources.base import batch_limit
 from weirhouse.storage import Folder
@@ -20,16 +21,6 @@ log = logging.getLogger(__name__)
 _GENERATION = re.compile(r"generation-(\d+)")
 
 
-def quoted(name: str) -> str:
-    """A name as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def sql_text(value: str) -> str:
-    """Text as an SQL literal, for DDL clauses that take no parameters."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Table(ABC):
     """A named table, together with the checkpoint of the one stream that writes it.
 
@@ -47,7 +38,8 @@ class Table(ABC):
         self.sql_name = f"{quoted(database)}.{quoted(name)}"
         self.schema = as_struct(schema)
         self._home = home
-        self._opened: Folder | None = None
+        self._current: Folder | None = None
+        self._is_registered = False
 
     @property
     def checkpoint(self) -> Folder:
@@ -61,6 +53,7 @@ class Table(ABC):
         """Enter the table in the catalog. Rows that an earlier run stored stay."""
         self.data.make()
         self._register()
+        self._is_registered = True
 
     def read(self) -> DataFrame:
         """The table's rows, as any reader who asks for it by name sees them."""
@@ -74,7 +67,7 @@ class Table(ABC):
         Files from earlier runs are only retired. Deleting them is left to their owner.
         """
         self._unregister()
-        self._opened = None
+        self._current, self._is_registered = None, False
         number = self._last_generation()
         if number is not None:
             (self._home / f"generation-{number + 1}").make()
@@ -94,14 +87,14 @@ class Table(ABC):
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
 
     def _open(self) -> None:
-        if self._opened is None:
+        if not self._is_registered:
             self.create_if_missing()
 
     @property
     def _generation(self) -> Folder:
-        if self._opened is None:
-            self._opened = (self._home / f"generation-{self._last_generation() or 0}").make()
-        return self._opened
+        if self._current is None:
+            self._current = (self._home / f"generation-{self._last_generation() or 0}").make()
+        return self._current
 
     def _last_generation(self) -> int | None:
         matches = map(_GENERATION.fullmatch, self._home.names())

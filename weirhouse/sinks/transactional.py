@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from weirhouse.sinks.table import AppendTable, quoted
+from weirhouse.functions.sql import quoted
+from weirhouse.sinks.table import AppendTable
 
 
 class ReplacedTable(AppendTable):

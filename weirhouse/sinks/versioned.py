@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from weirhouse.functions.sql import quoted, sql_text
 from weirhouse.operators.merging import join_on_keys
-from weirhouse.sinks.table import Table, quoted, sql_text
+from weirhouse.sinks.table import Table
 from weirhouse.storage import Folder
 
 DELETED = "_deleted"
@@ -81,7 +82,8 @@ class VersionedTable(Table):
                 for match in matches
                 if (self.data / match[0] / "_SUCCESS").exists()
             ]
-            if stored != self._versions or not self.spark.catalog.tableExists(self.sql_name):
+            is_current = self._is_registered and stored == self._versions
+            if not (is_current and self.spark.catalog.tableExists(self.sql_name)):
                 self._versions = stored
                 super().create_if_missing()
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_this_run: set[str] = set()
-_scratch_paths: list[str] = []
+_scratch_folders: list[Folder] = []
 
 
 @dataclass(frozen=True)
@@ -96,14 +98,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="weirhouse-"))
         root = spark.sparkContext.getCheckpointDir()
     folder = Folder(spark, root).new_child(f"weirhouse-{purpose}")
-    _scratch_paths.append(folder.path)
+    _scratch_folders.append(folder)
     return folder
 
 
-def discard_scratch_folders(spark: SparkSession) -> None:
-    """Delete the scratch folders that this run has made so far."""
-    while _scratch_paths:
-        Folder(spark, _scratch_paths.pop()).discard()
+@contextmanager
+def discarding_scratch_folders() -> Iterator[None]:
+    """Delete the scratch folders made during the block when it ends."""
+    n_earlier = len(_scratch_folders)
+    try:
+        yield
+    finally:
+        while len(_scratch_folders) > n_earlier:
+            _scratch_folders.pop().discard()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

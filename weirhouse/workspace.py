@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from typing import TypeVar
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from weirhouse.functions.sql import quoted, sql_text
 from weirhouse.schemas import RAW_MESSAGES, RAW_PARQUET, as_struct
 from weirhouse.settings import SettingsError
-from weirhouse.sinks.table import AppendTable, PartitionedTable, Table, quoted, sql_text
+from weirhouse.sinks.table import AppendTable, PartitionedTable, Table
 from weirhouse.sinks.transactional import MergedTable, ReplacedTable
 from weirhouse.sinks.versioned import BatchLog, KeyedTable, SnapshotTable
-from weirhouse.storage import Folder, discard_scratch_folders, scratch_folder
+from weirhouse.storage import Folder, discarding_scratch_folders, scratch_folder
 
-T = TypeVar("T", bound=Table)
 Schema = StructType | str
 UpsertedTable = KeyedTable | MergedTable
 
@@ -85,18 +85,22 @@ class Workspace:
         return self._table(MergedTable, name, schema, table_format=self.table_format, **matching)
 
     def snapshot_table(self, name: str, schema: Schema, **retention) -> SnapshotTable:
+        """A Parquet table that each write replaces in one step."""
         return self._table(SnapshotTable, name, schema, **retention)
 
     def keyed_table(self, name: str, schema: Schema, keys: Sequence[str], **rules) -> KeyedTable:
+        """A Parquet table whose rows are inserted, replaced and deleted by key."""
         return self._table(KeyedTable, name, schema, keys=keys, **rules)
 
     def batch_log(self, name: str, schema: Schema) -> BatchLog:
+        """A Parquet table to which a batch is appended once, however often it is replayed."""
         return self._table(BatchLog, name, schema)
 
     def partitioned_table(self, name: str, schema: Schema, by: Sequence[str]) -> PartitionedTable:
+        """A table in which batch jobs replace single partitions."""
         return self._table(PartitionedTable, name, schema, partition_by=by)
 
-    def _table(self, kind: type[T], name: str, schema: Schema, **options) -> T:
+    def _table[T: Table](self, kind: type[T], name: str, schema: Schema, **options) -> T:
         schema = as_struct(schema)
         if name not in self._tables:
             self._tables[name] = kind(self.root / name, self.database, name, schema, **options)
@@ -106,8 +110,16 @@ class Workspace:
         return table
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove this run's scratch workspaces and folders, once the results in them have been read."""
-    while _scratch_databases:
-        spark.sql(f"DROP DATABASE IF EXISTS {quoted(_scratch_databases.pop())} CASCADE")
-    discard_scratch_folders(spark)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch workspaces and folders made during the block when it ends.
+
+    A report's result reads from its workspace, so use or store it within the block.
+    """
+    n_earlier = len(_scratch_databases)
+    with discarding_scratch_folders():
+        try:
+            yield
+        finally:
+            while len(_scratch_databases) > n_earlier:
+                spark.sql(f"DROP DATABASE IF EXISTS {quoted(_scratch_databases.pop())} CASCADE")
