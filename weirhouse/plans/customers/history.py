@@ -1,5 +1,7 @@
 """Totals with a past: recomputed from the archive, merged, continued, or kept as they change."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,25 +38,25 @@ def recompute_totals(workspace: Workspace, bronze: DataFrame) -> DataFrame:
     return table.read()
 
 
-def continued_totals_job(workspace: Workspace, topic: Source) -> StreamJob:
-    """Add each batch to the totals that the table already holds; see ``backfill_totals``."""
+def continued_totals_job(workspace: Workspace, topic: Source, archive: DataFrame) -> StreamJob:
+    """Start totals from the bronze rows of ``archive``, once, and then add each batch to them."""
     table = workspace.keyed_table(
         "customer_lifetime",
         "customer_id string, n_archived bigint, n_streamed bigint, total_amount double",
         ["customer_id"],
     )
 
+    def backfill() -> None:
+        if table.last_version is None:
+            table.write(_counted_totals(archive, "n_archived", "n_streamed"))
+
     def add_batch(bronze: DataFrame, batch_id: int) -> None:
         with cached(_counted_totals(bronze, "n_streamed", "n_archived")) as increments:
             table.write(add_to_totals(table, increments), batch_id)
 
-    return StreamJob("customer-lifetime", topic, to_bronze, table, on_batch=add_batch)
-
-
-def backfill_totals(job: StreamJob, archive: DataFrame) -> None:
-    """Start a ``continued_totals_job`` from the archive. Safe to call before every start."""
-    if job.table.last_version is None:
-        job.table.write(_counted_totals(archive, "n_archived", "n_streamed"))
+    return StreamJob(
+        "customer-lifetime", topic, to_bronze, table, on_batch=add_batch, before_start=backfill
+    )
 
 
 def _counted_totals(bronze: DataFrame, counted: str, other: str) -> DataFrame:
@@ -103,12 +105,7 @@ def totals_merge_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_totals_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start totals from the archive and continue them from the topic, restarting midway."""
-
-    def build(workspace: Workspace, topic: Source) -> StreamJob:
-        job = continued_totals_job(workspace, topic)
-        backfill_totals(job, recorded_archive(spark, data_dir))
-        return job
-
+    build = partial(continued_totals_job, archive=recorded_archive(spark, data_dir))
     return run_with_restart(build, recorded_topic(spark, data_dir).read(), "timestamp").read()
 
 

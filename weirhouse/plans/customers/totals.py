@@ -8,6 +8,7 @@ from weirhouse.functions.times import parse_date, utc_day
 from weirhouse.operators.projection import where_present
 from weirhouse.operators.ranking import top_overall
 from weirhouse.plans.invoices.ingestion import (
+    bronze_table,
     identified_invoices,
     ingestion_job,
     recorded_topic,
@@ -35,27 +36,31 @@ def totals_per_customer(bronze: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def totals_pipeline(workspace: Workspace, topic: Source, upsert: bool = True) -> StreamGroup:
-    """The stream into ``invoice_bz`` and the stream from there into ``invoice_gl``.
+def aggregation_job(workspace: Workspace, upsert: bool = True) -> StreamJob:
+    """Follow ``invoice_bz`` and keep the totals in ``invoice_gl`` current.
 
     With ``upsert`` a batch writes only the customers that it touched. Otherwise it replaces all
     totals, which makes reading cheapest but costs every batch as much as there are customers.
     """
-    ingestion = ingestion_job(workspace, topic)
     if upsert:
         gold = workspace.upserted_table("invoice_gl", TOTALS, ["customer_id"])
     else:
         gold = workspace.replaced_table("invoice_gl", TOTALS)
-    aggregation = StreamJob(
-        "invoice-aggregation", ingestion.table, totals_per_customer, gold, State.LARGE
-    )
-    return StreamGroup([ingestion, aggregation])
+    bronze = bronze_table(workspace)
+    return StreamJob("invoice-aggregation", bronze, totals_per_customer, gold, State.LARGE)
+
+
+def totals_pipeline(workspace: Workspace, topic: Source, upsert: bool = True) -> StreamGroup:
+    """The stream into ``invoice_bz`` and the stream from there into ``invoice_gl``."""
+    return StreamGroup([ingestion_job(workspace, topic), aggregation_job(workspace, upsert)])
 
 
-def publish_and_total(workspace: Workspace, files: DataFrame, topic: Topic) -> DataFrame:
+def publish_and_total(
+    workspace: Workspace, files: DataFrame, topic: Topic, upsert: bool = True
+) -> DataFrame:
     """The whole chain: publish invoice files, let both streams catch up, and return the totals."""
     publish_files(workspace, files, topic)
-    pipeline = totals_pipeline(workspace, topic)
+    pipeline = totals_pipeline(workspace, topic, upsert)
     pipeline.catch_up()
     return pipeline.jobs[-1].table.read()
 

@@ -9,6 +9,7 @@ from weirhouse.functions.times import utc_day
 from weirhouse.operators.decoding import decode_messages, flatten_value
 from weirhouse.plans.runs import run_with_restart
 from weirhouse.schemas import INVOICE
+from weirhouse.sinks.table import AppendTable
 from weirhouse.sources.base import Source
 from weirhouse.sources.recorded import recorded
 from weirhouse.sources.replay import Replay
@@ -47,10 +48,14 @@ def flatten_bronze(bronze: DataFrame) -> DataFrame:
     return bronze.select("key", has_value, "value.*", "topic", "timestamp")
 
 
+def bronze_table(workspace: Workspace) -> AppendTable:
+    """The table of decoded messages, which the gold streams follow."""
+    return workspace.append_table("invoice_bz", BRONZE)
+
+
 def ingestion_job(workspace: Workspace, topic: Source) -> StreamJob:
     """Append every message to ``invoice_bz``, exactly once across restarts."""
-    bronze = workspace.append_table("invoice_bz", BRONZE)
-    return StreamJob("invoice-ingestion", topic, to_bronze, bronze)
+    return StreamJob("invoice-ingestion", topic, to_bronze, bronze_table(workspace))
 
 
 def scheduled_ingestion_job(workspace: Workspace, topic: Source, run_day: date) -> StreamJob:

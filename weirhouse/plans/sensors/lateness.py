@@ -27,13 +27,13 @@ from weirhouse.sinks.table import Table
 from weirhouse.sources.base import Source
 from weirhouse.sources.replay import Replay
 from weirhouse.storage import materialize
-from weirhouse.streaming.group import StreamGroup
 from weirhouse.streaming.job import StreamJob
 from weirhouse.streaming.tuning import State
 from weirhouse.streaming.watermarks import WatermarkLog
 from weirhouse.workspace import UpsertedTable, Workspace
 
 COUNTED_SUMMARY = "start timestamp, end timestamp, n_rows bigint, MaxReading double"
+MAX_CLOCK_LEAD = timedelta(minutes=5)
 
 
 def counted_maxima(readings: DataFrame) -> DataFrame:
@@ -56,35 +56,34 @@ def closed_windows_job(workspace: Workspace, sensors: Source) -> StreamJob:
     return _watermarked_job("sensor-summary-closed", sensors, decode_readings, table)
 
 
-def clock_guard_jobs(
-    workspace: Workspace, sensors: Source, max_lead: timedelta = timedelta(minutes=5)
-) -> StreamGroup:
-    """A summary that ignores readings stamped after their ``arrived_at``, and their quarantine.
+def guarded_summary_job(
+    workspace: Workspace, sensors: Source, max_lead: timedelta = MAX_CLOCK_LEAD
+) -> StreamJob:
+    """Like ``drop_late_job``, but ignoring readings stamped after their ``arrived_at``.
 
     One clock that runs ahead would otherwise drag the watermark along, and make every punctual
     reading late.
     """
 
-    def is_ahead(created: Column) -> Column:
-        return F.coalesce(created > shifted("arrived_at", max_lead), F.lit(False))
-
     def plausible(messages: DataFrame) -> DataFrame:
-        return decode_readings(messages).where(~is_ahead(F.col("CreatedTime")))
+        return decode_readings(messages).where(~_is_ahead(F.col("CreatedTime"), max_lead))
+
+    table = workspace.upserted_table("sensor_summary_guarded", COUNTED_SUMMARY, ["start"])
+    return _watermarked_job("sensor-summary-guarded", sensors, plausible, table)
+
+
+def clock_quarantine_job(
+    workspace: Workspace, sensors: Source, max_lead: timedelta = MAX_CLOCK_LEAD
+) -> StreamJob:
+    """Append the messages that ``guarded_summary_job`` ignores, unchanged, to a quarantine."""
 
     def set_aside(messages: DataFrame) -> DataFrame:
         created = parse_record(F.col("value"), SENSOR)["CreatedTime"]
-        return messages.where(is_ahead(created)).select("key", "value", "arrived_at")
+        return messages.where(_is_ahead(created, max_lead)).select("key", "value", "arrived_at")
 
-    summary = workspace.upserted_table("sensor_summary_guarded", COUNTED_SUMMARY, ["start"])
-    quarantine = workspace.append_table(
-        "sensor_quarantine", "key string, value string, arrived_at timestamp"
-    )
-    return StreamGroup(
-        [
-            StreamJob("sensor-quarantine", sensors, set_aside, quarantine),
-            _watermarked_job("sensor-summary-guarded", sensors, plausible, summary),
-        ]
-    )
+    schema = "key string, value string, arrived_at timestamp"
+    table = workspace.append_table("sensor_quarantine", schema)
+    return StreamJob("sensor-quarantine", sensors, set_aside, table)
 
 
 def progress_job(workspace: Workspace, sensors: Source) -> StreamJob:
@@ -130,6 +129,10 @@ def repair_summary(summary: UpsertedTable, messages: DataFrame) -> DataFrame:
     return repairs.select("start", "end", "action", "streamed_max", "MaxReading")
 
 
+def _is_ahead(created: Column, max_lead: timedelta) -> Column:
+    return F.coalesce(created > shifted("arrived_at", max_lead), F.lit(False))
+
+
 def _watermarked_job(
     name: str, sensors: Source, readings: Callable[[DataFrame], DataFrame], table: Table
 ) -> StreamJob:
@@ -175,8 +178,9 @@ def sensor_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day into the summary that is guarded against clocks running ahead."""
+    workspace = Workspace.scratch(spark)
     with Replay(recorded_sensors(spark, data_dir).read(), utc_day("arrived_at")) as sensors:
-        quarantine, summary = clock_guard_jobs(Workspace.scratch(spark), sensors).jobs
+        summary = guarded_summary_job(workspace, sensors)
         play_days(summary, sensors, sensors.days)
-        quarantine.catch_up()
+        clock_quarantine_job(workspace, sensors).catch_up()
     return summary.table.read()

@@ -14,6 +14,7 @@ from weirhouse.workspace import Workspace
 log = logging.getLogger(__name__)
 
 FORECAST = "start timestamp, end timestamp, n_actual bigint, n_day_before bigint, forecast double"
+ERRORS = "forecast_error double, day_before_error bigint"
 
 _SLOTS_PER_DAY = DAY // TRADE_WINDOWS.size
 
@@ -72,16 +73,24 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
+def publish_forecast(workspace: Workspace, messages: DataFrame) -> DataFrame:
+    """Forecast the last day on which trades arrived, into the table ``trade_forecast``.
+
+    The table ``trade_forecast_errors`` tells whether the model still beats the day before.
+    """
+    last_day = messages.agg(utc_day(F.max("arrived_at")).alias("day"))
+    table = workspace.snapshot_table("trade_forecast", FORECAST)
+    table.write(forecast_day(messages, last_day))
+    errors = workspace.snapshot_table("trade_forecast_errors", ERRORS)
+    errors.write(forecast_errors(table.read()))
+    log.info("the forecast is off by %s trades, the day before by %s", *errors.read().first())
+    return table.read()
+
+
 def _slot(step: Column) -> Column:
     return F.pmod(period_number("start", TRADE_WINDOWS.size) + step, F.lit(_SLOTS_PER_DAY))
 
 
 def trade_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the last day on which trades arrived from the days before, and log the error."""
-    messages = recorded_trades(spark, data_dir).read()
-    last_day = messages.agg(utc_day(F.max("arrived_at")).alias("day"))
-    table = Workspace.scratch(spark).snapshot_table("trade_forecast", FORECAST)
-    table.write(forecast_day(messages, last_day))
-    errors = forecast_errors(table.read()).first()
-    log.info("the forecast is off by %s trades, the day before by %s", *errors)
-    return table.read()
+    """Forecast the last recorded day from the days before, beside what really happened."""
+    return publish_forecast(Workspace.scratch(spark), recorded_trades(spark, data_dir).read())

@@ -1,9 +1,10 @@
-"""What every source offers, and the source for tables that other systems own."""
+"""What every source offers, and sources over tables that other systems fill."""
 
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_BATCH_BYTES = "spark.weirhouse.maxBatchBytes"
 
@@ -39,3 +40,22 @@ class CatalogSource:
 
     def read_stream(self) -> DataFrame:
         return self.spark.readStream.options(**batch_limit(self.spark)).table(self.name)
+
+
+@dataclass(frozen=True)
+class ArrivalStamped:
+    """A file-based source with ``arrived_at``. Rows that lack it arrived with their file."""
+
+    source: Source
+
+    def read(self) -> DataFrame:
+        return self._stamped(self.source.read())
+
+    def read_stream(self) -> DataFrame:
+        return self._stamped(self.source.read_stream())
+
+    @staticmethod
+    def _stamped(rows: DataFrame) -> DataFrame:
+        if "arrived_at" in rows.columns:
+            return rows
+        return rows.withColumn("arrived_at", F.col("_metadata.file_modification_time"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 import threading
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -71,20 +73,19 @@ class StreamGroup:
     def wait_until_caught_up(self) -> None:
         """Block until all input so far has passed through every stream."""
         for name, query in self.queries.items():
-            try:
+            with _blaming(name):
                 query.processAllAvailable()
-            except StreamingQueryException as error:
-                raise StreamFailure(name) from error
-
-    def wait(self, poll_seconds: float = 1.0) -> None:
-        """Block until one of the streams ends; raises ``StreamFailure`` if it failed."""
-        while True:
-            for name, query in self.queries.items():
-                try:
+
+    def serve(self, every: str = "0 seconds", poll_seconds: float = 1.0) -> None:
+        """Run all streams until one ends, then stop the others; raises if it failed."""
+        self.start(every)
+        try:
+            for name, query in itertools.cycle(self.queries.items()):
+                with _blaming(name):
                     if query.awaitTermination(poll_seconds):
                         return
-                except StreamingQueryException as error:
-                    raise StreamFailure(name) from error
+        finally:
+            self.stop()
 
     def catch_up(self) -> None:
         """Run each job in turn over the input that has arrived, and end."""
@@ -92,6 +93,7 @@ class StreamGroup:
             job.catch_up()
 
     def stop(self) -> None:
+        """Stop every stream that this group started."""
         if not self._running:
             return
         self._running = False
@@ -118,6 +120,14 @@ class StreamGroup:
         return report_frame(self._spark, rows, _REPORT)
 
 
+@contextmanager
+def _blaming(name: str) -> Iterator[None]:
+    try:
+        yield
+    except StreamingQueryException as error:
+        raise StreamFailure(name) from error
+
+
 class _InputCounter(StreamingQueryListener):
     """Adds up input rows per run of a stream; a query itself remembers only its last batches."""
 

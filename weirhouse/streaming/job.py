@@ -26,7 +26,8 @@ class StreamJob:
     The kind of ``table`` decides the output mode and how batches are written. A job that has more
     to do gives ``on_batch``, which receives each batch with its number and writes ``table`` and
     any ``side_tables`` itself; ``output_mode`` then says what a batch holds. After a failure the
-    last batch comes again under the same number.
+    last batch comes again under the same number. ``before_start`` is called at every start, once
+    the tables exist.
     """
 
     name: str
@@ -38,6 +39,7 @@ class StreamJob:
     on_batch: BatchCallback | None = None
     output_mode: str | None = None
     side_tables: Sequence[Table] = ()
+    before_start: Callable[[], None] | None = None
 
     @property
     def query(self) -> StreamingQuery | None:
@@ -58,6 +60,8 @@ class StreamJob:
             raise RuntimeError(f"stream {self.name} is already running")
         for table in (self.table, *self.side_tables):
             table.create_if_missing()
+        if self.before_start is not None:
+            self.before_start()
 
         rows = self.source.read_stream()
         if count_input:
