@@ -4,15 +4,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_data import OddHistory, write_history
 from weirhouse import Workspace
+from weirhouse.session import report_frame
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with an odd offset and summer time, which no result may depend on."""
+    """A session in a zone with an odd offset and summer time, which no result may depend on.
+
+    Like a cluster, it runs a failed task again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.driver.memory", "4g")
@@ -27,6 +32,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def frame(spark):
+    """Builds a DataFrame from tuples and DDL. Times without a zone are UTC."""
+    return lambda rows, schema: report_frame(spark, list(rows), schema)
+
+
 @pytest.fixture
 def workspace(spark):
     yield Workspace.scratch(spark)
@@ -37,3 +48,13 @@ def workspace(spark):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_history(tmp_path_factory) -> str:
+    return write_history(tmp_path_factory.mktemp("odd"), OddHistory(1).tables(), n_files=3)
+
+
+@pytest.fixture(scope="session")
+def empty_history(tmp_path_factory) -> str:
+    return write_history(tmp_path_factory.mktemp("empty"), {})

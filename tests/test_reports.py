@@ -3,7 +3,6 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.odd_data import OddHistory, write_history
 from tests.reports import STATED_REPORTS, UNSTATED_COLUMNS
 from weirhouse.session import overridden
 from weirhouse.sources.base import MAX_BATCH_BYTES
@@ -11,16 +10,6 @@ from weirhouse.sources.base import MAX_BATCH_BYTES
 every_report = pytest.mark.parametrize("report", STATED_REPORTS, ids=lambda report: report.__name__)
 
 
-@pytest.fixture(scope="module")
-def odd_history(tmp_path_factory):
-    return write_history(tmp_path_factory.mktemp("odd"), OddHistory(1).tables(), n_files=3)
-
-
-@pytest.fixture(scope="module")
-def empty_history(tmp_path_factory):
-    return write_history(tmp_path_factory.mktemp("empty"), {})
-
-
 def check(spark, report, data_dir):
     result = report(spark, str(data_dir))
     assert not spark.streams.active
