@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from tests.compare import assert_rows
-from weirhouse.functions.json import format_record, parse_record, utf8_text
+from weirhouse.functions.json import format_record, parse_record, utf8_text, verified_record
 from weirhouse.functions.numbers import amount_if, checked_product, parse_as, type_name, type_rank
 from weirhouse.functions.times import QUARTER_HOUR, floor_time, parse_date, parse_time, utc_day
 from weirhouse.schemas import INVOICE, SENSOR
@@ -18,6 +18,10 @@ from weirhouse.session import overridden
 GIVEN = "given"
 
 
+def decoded(text, schema):
+    return verified_record(parse_record(text, schema), schema)
+
+
 @pytest.fixture
 def check(frame):
     """Asserts that an expression over one column maps each key of ``cases`` to its value."""
@@ -32,12 +36,12 @@ def check(frame):
 def test_only_blank_payloads_give_no_record(check):
     blank, broken = [None, "", " \n"], ["plain", "[]", '{"amount": 1', "{}", "null"]
     cases = dict.fromkeys(blank, True) | dict.fromkeys(broken, False)
-    check(lambda text: parse_record(text, INVOICE).isNull(), cases)
+    check(lambda text: decoded(text, INVOICE).isNull(), cases)
 
 
 def test_a_bad_field_costs_no_other_field(check):
     def id_and_amount(text):
-        record = parse_record(text, INVOICE)
+        record = decoded(text, INVOICE)
         return F.to_json(F.array(record["invoice_id"], record["amount"].cast("string")))
 
     cases = {
@@ -46,6 +50,8 @@ def test_a_bad_field_costs_no_other_field(check):
         '{"Invoice_ID": "a", "amount": 2, "extra": {"invoice_id": "b"}}': '[null,"2.0"]',
         '{"invoice_id": "a", "amount": 2': "[null,null]",
         '[{"invoice_id": "a", "amount": 2}]': "[null,null]",
+        '{"invoice_id": "a", "due_date": {"e"}': "[null,null]",
+        '{"due_date": "e\t, "amount": 2}': "[null,null]",
     }
     check(id_and_amount, cases)
 
@@ -60,14 +66,14 @@ def test_times_in_payloads_are_utc_unless_they_carry_an_offset(check):
         "now": None,
     }
     cases = {json.dumps({"CreatedTime": text}): instant for text, instant in instants.items()}
-    check(lambda text: parse_record(text, SENSOR)["CreatedTime"], cases)
+    check(lambda text: decoded(text, SENSOR)["CreatedTime"], cases)
 
 
 def test_a_record_survives_formatting_and_parsing(frame):
     invoices = [('q"\\\n', " \U0001f600 ", 0.1 + 0.2, "", None), (None, None, None, None, "x")]
     texts = frame(invoices, INVOICE).select(format_record(F.struct("*")).alias("text"))
     assert all(list(json.loads(row.text)) == INVOICE.names for row in texts.collect())
-    parsed = texts.select(parse_record(F.col("text"), INVOICE).alias("record"))
+    parsed = texts.select(decoded(F.col("text"), INVOICE).alias("record"))
     assert_rows(parsed.select("record.*"), invoices)
 
 

@@ -159,7 +159,7 @@ def test_rankings_break_ties_by_the_given_order(frame):
 
 def test_the_latest_row_keeps_its_own_nulls(frame):
     rows = [("a", at("12:00"), 1.0), ("a", at("13:00"), None), (None, at("09:00"), 2.0)]
-    latest = latest_per_key(frame(rows, TIMED), ["key"], ["time"], ["value"], F.count("*").alias("n"))
+    latest = latest_per_key(frame(rows, TIMED), ["key"], ["time"], ["value"], F.count("*"))
     assert_rows(latest, [("a", at("13:00"), None, 2), (None, at("09:00"), 2.0, 1)])
 
 

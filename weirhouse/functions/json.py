@@ -11,6 +11,7 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_DOUBTFUL = "_doubtful_payload"
 
 # What ``schema_of_variant`` calls JSON numbers and JSON null.
 _NUMBER_OR_NULL = "^(BIGINT|DECIMAL|DOUBLE|VOID)"
@@ -22,12 +23,26 @@ def utf8_text(value: Column) -> Column:
 
 
 def parse_record(payload: Column, schema: StructType) -> Column:
-    """Parse text or UTF-8 bytes into a struct.
+    """Parse text or UTF-8 bytes into a struct, which ``verified_record`` has yet to check.
 
     A null or blank payload gives null, and anything else that is no JSON object gives a struct of
     nulls. A missing or wrongly typed field is null and costs none of the others.
     """
-    return F.from_json(payload.cast("string"), schema, _READ_OPTIONS)
+    with_doubt = StructType(list(schema)).add(_DOUBTFUL, "string")
+    options = _READ_OPTIONS | {"columnNameOfCorruptRecord": _DOUBTFUL}
+    return F.from_json(payload.cast("string"), with_doubt, options)
+
+
+def verified_record(parsed: Column, schema: StructType) -> Column:
+    """The schema's fields of a ``parse_record`` result, all null if its payload was malformed.
+
+    Spark sometimes reads on after a syntax error within a field, as it does after a wrong type.
+    Only the few payloads about which it had a complaint are parsed again to tell which it was.
+    """
+    doubtful = parsed[_DOUBTFUL]
+    is_sound = doubtful.isNull() | F.try_parse_json(doubtful).isNotNull()
+    fields = (F.when(is_sound, parsed[name]).alias(name) for name in schema.names)
+    return F.when(parsed.isNotNull(), F.struct(*fields))
 
 
 def format_record(record: Column) -> Column:

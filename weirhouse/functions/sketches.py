@@ -22,11 +22,22 @@ def quantiles(column: str, levels: Sequence[float], rank_error: float) -> Column
     return F.percentile_approx(column, list(levels), round(1 / rank_error))
 
 
-def frequent_items(column: str, at_most: int, count_error: float) -> Column:
-    """Aggregate values into the most frequent ones, as an array of ``(item, count)``.
+def frequency_sketch(column: str, count_error: float) -> Column:
+    """Aggregate values into a sketch of the frequent ones.
 
-    A count is off by at most ``count_error`` times the number of rows: a frequent-items sketch
-    that tracks m values errs by less than 3.5 / m.
+    A count is off by at most ``count_error`` times the number of rows, also after merging: a
+    sketch that tracks m values errs by less than 3.5 / m.
     """
-    tracked = max(at_most, round(3.5 / count_error))
-    return F.call_function("approx_top_k", F.col(column), F.lit(at_most), F.lit(tracked))
+    tracked = F.lit(round(3.5 / count_error))
+    return F.call_function("approx_top_k_accumulate", F.col(column), tracked)
+
+
+def frequent_items(sketches: str, at_most: int) -> Column:
+    """Aggregate frequency sketches into an array of the most frequent ``(item, count)``."""
+    merged = F.call_function("approx_top_k_combine", F.col(sketches))
+    return F.call_function("approx_top_k_estimate", merged, F.lit(at_most))
+
+
+def merge_group(n_groups: int = 256) -> Column:
+    """A grouping key under which the sketches of very many tasks are first merged in parallel."""
+    return (F.spark_partition_id() % n_groups).alias("merge_group")

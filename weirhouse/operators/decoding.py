@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirhouse.functions.json import format_record, parse_record, utf8_text
+from weirhouse.functions.json import format_record, parse_record, utf8_text, verified_record
 from weirhouse.operators.parallelism import spread
 
 
@@ -28,7 +28,8 @@ def decode_messages(
     if keep_as:
         messages = messages.withColumn(keep_as, F.struct("key", "value"))
     keyed = messages.withColumn("key", utf8_text(F.col("key")))
-    return with_computed_once(keyed, "value", parse_record(F.col("value"), schema))
+    parsed = with_computed_once(keyed, "value", parse_record(F.col("value"), schema))
+    return parsed.withColumn("value", verified_record(F.col("value"), schema))
 
 
 def flatten_value(decoded: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.numbers import round_money
-from weirhouse.functions.sketches import distinct_sketch
+from weirhouse.functions.sketches import distinct_sketch, merge_group
 from weirhouse.functions.times import QUARTER_HOUR, parse_date, period_number, utc_day
 from weirhouse.operators.ordered import running_sum, with_running
 from weirhouse.operators.projection import where_present
@@ -66,25 +66,30 @@ def ageing(bronze: DataFrame) -> DataFrame:
 def billed_customers(bronze: DataFrame, n_days: int = 30) -> DataFrame:
     """Estimate the distinct customers of each billing day and of the ``n_days`` that end with it.
 
-    The rows are read once, into one sketch per day. The longer periods merge those sketches.
+    The rows are read once, into sketches per day. The longer periods merge those sketches.
     """
     daily = (
         where_present(bronze.select("value.customer_id", "timestamp"), "customer_id")
-        .groupBy(utc_day("timestamp").alias("day"))
+        .groupBy(utc_day("timestamp").alias("day"), merge_group())
         .agg(
             F.count("*").alias("n_rows"),
             distinct_sketch("customer_id", _SKETCH_PRECISION).alias("sketch"),
         )
     )
-    is_own_day = F.col("days_later") == 0
-    merged = F.theta_union_agg("sketch", _SKETCH_PRECISION)
+
+    def own_day(column: str) -> Column:
+        return F.when(F.col("days_later") == 0, F.col(column))
+
+    def distinct(sketches: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_PRECISION))
+
     return (
         daily.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))))
         .groupBy(F.date_add("day", "days_later").alias("billing_day"))
         .agg(
-            F.max(F.when(is_own_day, F.col("n_rows"))).alias("n_rows"),
-            F.max(F.when(is_own_day, F.theta_sketch_estimate("sketch"))).alias("approx_day"),
-            F.theta_sketch_estimate(merged).alias(f"approx_{n_days}_days"),
+            F.sum(own_day("n_rows")).alias("n_rows"),
+            distinct(own_day("sketch")).alias("approx_day"),
+            distinct(F.col("sketch")).alias(f"approx_{n_days}_days"),
         )
         .where(F.col("n_rows").isNotNull())
     )

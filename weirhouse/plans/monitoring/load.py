@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.json import utf8_text
-from weirhouse.functions.sketches import frequent_items
+from weirhouse.functions.sketches import frequency_sketch, frequent_items, merge_group
 from weirhouse.functions.times import MINUTE, micros, period_number
 from weirhouse.operators.decoding import decode_messages
 from weirhouse.operators.ordered import earlier_max, with_running
@@ -63,9 +63,17 @@ def hot_keys(feed: Feed, messages: DataFrame, share: float = 0.01) -> DataFrame:
     else:
         keys = messages.select(utf8_text(F.col("key")))
     reported_share = 0.75 * share
-    summary = where_present(keys.toDF("key"), "key").agg(
-        frequent_items("key", math.ceil(2 / share), count_error=share / 20).alias("candidates"),
-        F.count("*").alias("feed_rows"),
+    sketch = frequency_sketch("key", count_error=share / 20)
+    summary = (
+        where_present(keys.toDF("key"), "key")
+        .groupBy(merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        # Without a grouping key, a task that got no sketch would fail on its empty result.
+        .groupBy(F.lit(feed.name))
+        .agg(
+            frequent_items("sketch", math.ceil(2 / share)).alias("candidates"),
+            F.sum("n_rows").alias("feed_rows"),
+        )
     )
     candidates = summary.select(F.inline("candidates").alias("hot_key", "approx_rows"), "feed_rows")
     return candidates.where(F.col("approx_rows") >= reported_share * F.col("feed_rows"))

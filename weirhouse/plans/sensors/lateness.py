@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.json import parse_record
 from weirhouse.functions.times import shifted, utc_day
+from weirhouse.operators.decoding import decode_messages
 from weirhouse.operators.windows import aggregate_windows
 from weirhouse.plans.runs import JobBuilder, play_days, run_day_by_day
 from weirhouse.plans.sensors.feed import (
@@ -78,8 +78,9 @@ def clock_quarantine_job(
     """Append the messages that ``guarded_summary_job`` ignores, unchanged, to a quarantine."""
 
     def set_aside(messages: DataFrame) -> DataFrame:
-        created = parse_record(F.col("value"), SENSOR)["CreatedTime"]
-        return messages.where(_is_ahead(created, max_lead)).select("key", "value", "arrived_at")
+        decoded = decode_messages(messages, SENSOR, keep_as="raw")
+        ahead = decoded.where(_is_ahead(F.col("value.CreatedTime"), max_lead))
+        return ahead.select("raw.*", "arrived_at")
 
     schema = "key string, value string, arrived_at timestamp"
     table = workspace.append_table("sensor_quarantine", schema)

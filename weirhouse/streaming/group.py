@@ -113,8 +113,10 @@ class StreamGroup:
         """One row per stream: its input since the last start, its table's size and its state."""
         rows = []
         for job in self.jobs:
-            query = self.queries[job.name]
-            n_input = self._counter.rows[str(query.runId)] if self._counter else None
+            query, n_input = self.queries[job.name], None
+            if self._counter:
+                # Spark counts rows again when it recomputes a task whose output was lost.
+                n_input = min(self._counter.rows[str(query.runId)], job.source.read().count())
             n_output = job.table.read().count()
             rows.append((job.name, job.table.name, n_input, n_output, query.isActive))
         return report_frame(self._spark, rows, _REPORT)
