@@ -5,7 +5,7 @@ from weirhouse.plans.customers import history, statements, totals
 from weirhouse.plans.invoices import archive, cleaning, ingestion, ledger, log, publishing, transfer
 from weirhouse.plans.invoices import duckdb_sql as invoice_sql
 from weirhouse.plans.monitoring import duckdb_sql as monitoring_sql
-from weirhouse.plans.monitoring import load, payloads, service
+from weirhouse.plans.monitoring import load, payloads, senders, service
 from weirhouse.plans.numbers import doubling, quality
 from weirhouse.plans.numbers import duckdb_sql as number_sql
 from weirhouse.plans.sensors import activity, anomalies, lateness
@@ -85,6 +85,8 @@ STATED_REPORTS = {
     payloads.feed_decode_health: monitoring_sql.DECODE_HEALTH,
     payloads.payload_field_drift: monitoring_sql.FIELD_DRIFT,
     load.feed_lateness_profile: monitoring_sql.LATENESS_PROFILE,
+    senders.invoice_key_audit: monitoring_sql.KEYING_FAULTS,
+    senders.trade_redelivery_audit: monitoring_sql.REPEATED_TRADES,
     service.streams_side_by_side: monitoring_sql.STREAM_REPORT,
 }
 

@@ -74,6 +74,26 @@ STREAM_REPORT = f"""
            (SELECT count(DISTINCT start) FROM windowed), false
     FROM readings"""
 
+KEYING_FAULTS = f"""
+    WITH {INVOICES}
+    SELECT customer_id, count(*) AS n_messages, count(*) - count(msg_key) AS n_unkeyed,
+           count(*) FILTER (msg_key != encode(customer_id)) AS n_miskeyed,
+           count(DISTINCT msg_partition) AS n_partitions
+    FROM invoices
+    WHERE customer_id IS NOT NULL
+    GROUP BY customer_id
+    HAVING n_unkeyed + n_miskeyed > 0 OR n_partitions > 1"""
+
+REPEATED_TRADES = f"""
+    WITH {TRADES}
+    SELECT first_day, count(DISTINCT key) AS n_keys, count(*) FILTER (copy > 1) AS n_redeliveries,
+           count(*) FILTER (copy = 1) - n_keys AS n_amendments
+    FROM (SELECT key, min(batch_day) OVER (PARTITION BY key) AS first_day,
+                 row_number() OVER (PARTITION BY key, text) AS copy
+          FROM trades
+          WHERE key IS NOT NULL)
+    GROUP BY first_day"""
+
 # The true values of what the report estimates.
 EXACT_KEY_COUNTS = f"""
     WITH {_FEEDS}

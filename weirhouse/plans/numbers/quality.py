@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from weirhouse.functions.numbers import parse_as, type_name, type_rank
+from weirhouse.operators.decoding import with_computed_once
 from weirhouse.plans.numbers.doubling import ALL_CSV_FILES, WHOLE_NUMBERS
 from weirhouse.schemas import as_struct
 from weirhouse.sinks.versioned import SnapshotTable
@@ -16,6 +17,9 @@ from weirhouse.workspace import Workspace
 
 QUARANTINED_LINES = "file_name string, line_no bigint, line string, reason string"
 
+# Nearly all lines look like this, and the search for bad ones need not take them apart again.
+_PLAINLY_GOOD = r"^-?[0-9]{1,18},-?[0-9]{1,18}\z"
+
 
 def infer_file_types(files: DataFrame) -> DataFrame:
     """Per file: its number of rows, the narrowest type of each column, and the folder's own."""
@@ -52,12 +56,12 @@ def validate_lines(workspace: Workspace, files: DataFrame) -> tuple[SnapshotTabl
         .when(_is_bad_number(F.col("fields.id")), "bad_id")
         .when(_is_bad_number(F.col("fields.existing_column")), "bad_value")
     )
-    lines = data_lines(files, schema.names).withColumn("reason", reason)
+    lines = with_computed_once(data_lines(files, schema.names), "reason", reason)
 
     good = workspace.snapshot_table("numbers", f"file_name string, {WHOLE_NUMBERS}")
     good.write(typed_fields(lines.where(F.col("reason").isNull()), schema))
     quarantine = workspace.snapshot_table("numbers_quarantine", QUARANTINED_LINES)
-    quarantine.write(lines.where(F.col("reason").isNotNull()))
+    quarantine.write(lines.where(~F.col("line").rlike(_PLAINLY_GOOD) & F.col("reason").isNotNull()))
     return good, quarantine
 
 

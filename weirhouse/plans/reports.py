@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.plans.customers import history, statements, totals
 from weirhouse.plans.invoices import archive, cleaning, ingestion, ledger, log, publishing, transfer
-from weirhouse.plans.monitoring import load, payloads, service
+from weirhouse.plans.monitoring import load, payloads, senders, service
 from weirhouse.plans.numbers import doubling, quality
 from weirhouse.plans.sensors import activity, anomalies, lateness
 from weirhouse.plans.sensors import feed as sensor_feed
@@ -95,6 +95,8 @@ _REPORTS = (
     load.hot_keys_approx,
     payloads.feed_decode_health,
     payloads.payload_field_drift,
+    senders.invoice_key_audit,
+    senders.trade_redelivery_audit,
     service.streams_side_by_side,
 )
 

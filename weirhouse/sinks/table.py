@@ -58,7 +58,6 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The table's rows, as any reader who asks for it by name sees them."""
         self._open()
-        self.spark.catalog.refreshTable(self.sql_name)
         return self.spark.table(self.sql_name)
 
     def drop(self) -> None:
@@ -132,6 +131,12 @@ class AppendTable(Table):
         columns = self.spark.table(self.sql_name).columns
         rows.select(*map(quoted, columns)).write.insertInto(self.sql_name)
 
+    def read(self) -> DataFrame:
+        # A stream adds files without telling the catalog.
+        self._open()
+        self.spark.catalog.refreshTable(self.sql_name)
+        return super().read()
+
     def read_stream(self) -> DataFrame:
         """Every row of the table once, those appended later included."""
         self._open()

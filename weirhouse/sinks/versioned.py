@@ -235,7 +235,8 @@ class KeyedTable(BatchLog):
     def lookup(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The current rows whose keys, or the given part of them, occur in ``wanted``.
 
-        Spark pushes the semi-join below the view, so only these keys are resolved.
+        Spark pushes the semi-join below the view, so only these keys are resolved. It cannot split
+        a key that is wanted very many times, so aggregate first.
         """
         keys = keys or self.keys
         return join_on_keys(self.read(), wanted.select(*keys), keys, "left_semi", self.null_safe)

@@ -73,11 +73,11 @@ class RevisedTotals:
 
     def _newer_versions(self, packed: DataFrame) -> DataFrame:
         named = packed.where(F.col("entity").isNotNull())
-        stored = self.versions.lookup(named).select("entity", F.col("version").alias("replaced"))
+        stored = self.versions.lookup(named.select("entity").distinct())
         return (
             named.groupBy("entity")
             .agg(F.max("version").alias("version"))
-            .join(stored, "entity", "left")
+            .join(stored.select("entity", F.col("version").alias("replaced")), "entity", "left")
             .where(F.col("replaced").isNull() | (F.col("version") > F.col("replaced")))
         )
 

@@ -23,6 +23,8 @@ _EVERY_STREAM = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A cached batch lives for seconds, too short to earn back its compression.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a small cached aggregate keeps all shuffle partitions, and writes a file for each.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # Off the heap, uploading only what a batch changed, and not reading before each write.
