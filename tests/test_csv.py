@@ -1,5 +1,6 @@
 """CSV folders on disk, and the same files packed into a table."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -97,6 +98,16 @@ def test_a_run_doubles_only_the_files_that_are_new(spark, workspace, landing):
     assert_rows(job.run(), [(name, 1, 10, 20) for name in names])
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_doubled(spark, workspace, landing):
+    numbers = CsvFolder(spark, str(landing), WHOLE_NUMBERS, with_file_name=True)
+    job = incremental_doubling_job(workspace, numbers)
+    (landing / "new.csv").write_text(f"{HEADER}1,10\n")
+    job.catch_up()
+    (landing / "restored.csv").write_text(f"{HEADER}2,20\n")
+    os.utime(landing / "restored.csv", (10**9, 10**9))
+    assert job.run().count() == 2
+
+
 def test_written_text_comes_back_unchanged(spark, frame, tmp_path):
     rows = [(1, ' a, "b" \\'), (2, "two\nlines"), (3, "\U0001f600"), (None, None)]
     schema = "id int, text string"

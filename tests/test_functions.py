@@ -10,7 +10,14 @@ from pyspark.sql.types import DoubleType, LongType
 
 from tests.compare import assert_rows
 from weirhouse.functions.json import format_record, parse_record, utf8_text, verified_record
-from weirhouse.functions.numbers import amount_if, checked_product, parse_as, type_name, type_rank
+from weirhouse.functions.numbers import (
+    amount_if,
+    checked_product,
+    parse_as,
+    to_hundredths,
+    type_name,
+    type_rank,
+)
 from weirhouse.functions.times import QUARTER_HOUR, floor_time, parse_date, parse_time, utc_day
 from weirhouse.schemas import INVOICE, SENSOR
 from weirhouse.session import overridden
@@ -108,6 +115,11 @@ def test_a_product_never_wraps(spark, check, ansi):
             spark.range(2**62, 2**62 + 1).select(checked_product(F.col("id"), 2)).collect()
 
 
+def test_a_half_is_rounded_up_even_if_doubles_fall_just_short_of_it(check):
+    cases = {22.005 - 1e-12: 22.01, -0.125: -0.13, 0.0049: 0.0, 1e300: 1e300, None: None}
+    check(to_hundredths, cases, "double")
+
+
 def test_only_the_exact_label_takes_the_amount(check):
     cases = {"BUY": 5.0, "buy": 0.0, "BUY ": 0.0, None: 0.0}
     check(lambda label: amount_if(label, "BUY", F.lit(5.0)), cases)

@@ -1,32 +1,41 @@
-"""Every report against its DuckDB statement: on recorded data, on odd rows, and on no rows."""
+"""Every report against its DuckDB statement: on recorded data, on odd rows, and on no rows.
+
+Streams get the odd rows one file per batch, and so out of order. Small batches mostly wait for
+Spark's bookkeeping, so the selected comparisons run a few at a time, each in a session of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql
 from tests.reports import STATED_REPORTS, UNSTATED_COLUMNS
-from weirhouse.session import overridden
+from weirhouse import scratch_scope
 from weirhouse.sources.base import MAX_BATCH_BYTES
 
-every_report = pytest.mark.parametrize("report", STATED_REPORTS, ids=lambda report: report.__name__)
-
-
-def check(spark, report, data_dir):
-    result = report(spark, str(data_dir))
-    assert not spark.streams.active
-    assert_matches_sql(result, STATED_REPORTS[report], data_dir, UNSTATED_COLUMNS.get(report, ()))
-
 
-@every_report
-def test_on_recorded_data(spark, data_root, report):
-    check(spark, report, data_root / "sf0.01")
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_history, empty_history):
+    folders = {"recorded": str(data_root / "sf0.01"), "odd": odd_history, "empty": empty_history}
 
+    def compare(report, rows: str) -> None:
+        session, folder = spark.newSession(), folders[rows]
+        if rows == "odd":
+            session.conf.set(MAX_BATCH_BYTES, "1")
+        with scratch_scope():
+            result = report(session, folder)
+            assert not session.streams.active
+            unstated = UNSTATED_COLUMNS.get(report, ())
+            assert_matches_sql(result, STATED_REPORTS[report], folder, unstated)
 
-@every_report
-def test_on_odd_rows_in_unordered_batches(spark, odd_history, report):
-    with overridden(spark, {MAX_BATCH_BYTES: "1"}):
-        check(spark, report, odd_history)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [(test.callspec.params["report"], test.callspec.params["rows"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_report
-def test_on_empty_tables(spark, empty_history, report):
-    check(spark, report, empty_history)
+@pytest.mark.parametrize("report", STATED_REPORTS, ids=lambda report: report.__name__)
+@pytest.mark.parametrize("rows", ["recorded", "odd", "empty"])
+def test_report_matches_its_sql(comparisons, report, rows):
+    comparisons[report, rows].result()

@@ -108,6 +108,26 @@ def test_a_reset_stops_the_stream_and_forgets_everything(workspace, frame):
     assert_rows(job.run(), [(at("10:00"), at("10:15"), 0.0, 2.0)])
 
 
+def test_gold_refuses_to_count_a_rebuilt_bronze_table_again(workspace, topic):
+    topic.add(invoice(1, "i1", "a", 1.0))
+    pipeline = totals_pipeline(workspace, topic)
+    ingestion, aggregation = pipeline.jobs
+    pipeline.catch_up()
+
+    ingestion.reset()
+    with pytest.raises(RuntimeError, match="reset stream invoice-aggregation"):
+        pipeline.catch_up()
+    aggregation.reset()
+    assert_rows(aggregation.run(), [("a", 1.0)])
+
+
+def test_a_checkpoint_is_not_continued_in_another_output_mode(workspace, inbox):
+    job = trade_summary.summary_job(workspace, inbox)
+    job.catch_up()
+    with pytest.raises(RuntimeError, match="reset stream trade-summary"):
+        replace(job, output_mode="update").catch_up()
+
+
 def test_a_failed_stream_is_named_and_its_group_is_stopped(spark, workspace, inbox):
     inbox.add(reading(at("09:00"), 1))
     broken = replace(sensor_summary.summary_job(workspace, inbox), on_batch=fail)

@@ -136,6 +136,15 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_folds(workspace, frame):
     assert_rows(found, [item for item in model.items() if item[0] in wanted])
 
 
+def test_a_reader_of_a_keyed_table_outlasts_a_fold(workspace, frame):
+    table = workspace.keyed_table("totals", TOTALS, ["id"], fold_after=2)
+    for batch_id in range(5):
+        before = table.read()
+        table.write(frame([(str(batch_id), 1.0)], TOTALS), batch_id)
+        assert before.count() == batch_id
+    assert len(list(local_path(table.data).glob("*/_SUCCESS"))) == 4
+
+
 def test_under_plain_equality_null_keys_pile_up(workspace, frame):
     table = workspace.upserted_table("totals", TOTALS, ["id"], null_safe=False)
     for batch_id in range(3):
@@ -226,7 +235,7 @@ def test_a_table_cannot_be_declared_in_two_ways(workspace):
 
 def test_scratch_work_lies_in_the_shared_folder_until_its_scope_ends(spark, frame):
     outside = materialize(frame([("a", 1.0)], TOTALS), "test")
-    with scratch_scope(spark):
+    with scratch_scope():
         workspace = Workspace.scratch(spark)
         workspace.snapshot_table("totals", TOTALS).write(outside)
         assert local_path(workspace.root).is_relative_to(spark.conf.get(CHECKPOINT_DIR))

@@ -54,6 +54,7 @@ class InputSettings:
     numbers: str | None = None
 
     def required(self, name: str) -> str:
+        """A setting without which the calling job cannot run."""
         if not getattr(self, name):
             raise SettingsError(f"InputSettings: {name} is missing")
         return getattr(self, name)
@@ -78,31 +79,38 @@ class Application:
         self._settings = settings
 
     def section[T](self, name: str, kind: type[T]) -> T:
+        """One section of the settings, checked against its dataclass."""
         return from_section(kind, self._settings.get(name, {}))
 
     @cached_property
     def workspace(self) -> Workspace:
+        """Where the tables and checkpoints are."""
         where = self.section("workspace", WorkspaceSettings)
         return Workspace(self.spark, where.root, where.database, where.table_format)
 
     @cached_property
     def inputs(self) -> InputSettings:
+        """The names of the tables and folders that other systems fill."""
         return self.section("inputs", InputSettings)
 
     @property
     def upserts_totals(self) -> bool:
+        """Whether ``invoice_gl`` is upserted rather than replaced."""
         return self.section("totals", TotalsSettings).mode == "upsert"
 
     @property
     def invoices(self) -> Topic:
+        """The invoice topic."""
         return open_topic(self.spark, self.section("topic", TopicSettings))
 
     @property
     def trades(self) -> Source:
+        """Raw trade messages with their arrival time."""
         return ArrivalStamped(self.table(self.inputs.trades) or raw_trade_table(self.workspace))
 
     @property
     def sensors(self) -> Source:
+        """Raw sensor messages with their arrival time."""
         return ArrivalStamped(self.table(self.inputs.sensors) or raw_sensor_table(self.workspace))
 
     def table(self, name: str | None) -> Source | None:

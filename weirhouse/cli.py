@@ -21,7 +21,7 @@ from weirhouse.plans.trades.feed import raw_trade_table
 from weirhouse.settings import SettingsError, load_settings
 from weirhouse.sources.files import read_whole_files
 from weirhouse.sources.recorded import CONNECTOR_NAMES
-from weirhouse.workspace import scratch_scope
+from weirhouse.storage import scratch_scope
 
 Arguments = argparse.Namespace
 Command = Callable[[Application, Arguments], None]
@@ -98,7 +98,7 @@ def _backfill(app: Application, arguments: Arguments) -> None:
 def _repair(app: Application, arguments: Arguments) -> None:
     """Mend the windows of the stopped stream sensor-summary-live that late readings missed."""
     summary = drop_late_job(app.workspace, app.sensors).table
-    with scratch_scope(app.spark):
+    with scratch_scope():
         _show_rows(repair_summary(summary, app.sensors.read()), arguments)
 
 
@@ -109,7 +109,7 @@ def _export(app: Application, arguments: Arguments) -> None:
 
 def _report(app: Application, arguments: Arguments) -> None:
     """Run a job over a folder of recorded history, and show or store its result."""
-    with scratch_scope(app.spark):
+    with scratch_scope():
         result = REPORTS[arguments.name](app.spark, arguments.data_dir)
         if arguments.output:
             result.write.parquet(arguments.output)

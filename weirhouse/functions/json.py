@@ -40,9 +40,9 @@ def verified_record(parsed: Column, schema: StructType) -> Column:
     Only the few payloads about which it had a complaint are parsed again to tell which it was.
     """
     doubtful = parsed[_DOUBTFUL]
-    is_sound = doubtful.isNull() | F.try_parse_json(doubtful).isNotNull()
-    fields = (F.when(is_sound, parsed[name]).alias(name) for name in schema.names)
-    return F.when(parsed.isNotNull(), F.struct(*fields))
+    is_malformed = doubtful.isNotNull() & F.try_parse_json(doubtful).isNull()
+    no_fields = F.struct(*len(schema) * [F.lit(None)]).cast(schema)
+    return F.when(is_malformed, no_fields).otherwise(parsed.dropFields(_DOUBTFUL))
 
 
 def format_record(record: Column) -> Column:

@@ -52,6 +52,10 @@ def amount_if(label: Column, wanted: str, amount: Column) -> Column:
     return F.when(label == wanted, amount).otherwise(0.0)
 
 
-def round_money(amount: Column | str) -> Column:
-    """Round half up to cents."""
-    return F.round(amount, 2)
+def to_hundredths(value: Column | str) -> Column:
+    """Round half up to two decimals.
+
+    A sum of doubles can fall just short of a half, depending on the order of its terms. That error
+    is rounded away first, so that the result does not depend on how rows were partitioned.
+    """
+    return F.round(F.round(value, 6), 2)

@@ -16,6 +16,7 @@ _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def micros(duration: timedelta) -> int:
+    """A duration in microseconds, the resolution of Spark's instants."""
     return duration // timedelta(microseconds=1)
 
 
@@ -25,6 +26,7 @@ def interval_text(duration: timedelta) -> str:
 
 
 def shifted(instant: Column | str, duration: timedelta) -> Column:
+    """The instant a fixed duration later. Unlike an SQL interval, that ignores summer time."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(duration))
 
 
@@ -40,6 +42,7 @@ def period_number(instant: Column | str, width: timedelta) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The UTC date of an instant."""
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 

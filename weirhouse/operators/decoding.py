@@ -27,9 +27,9 @@ def decode_messages(
     messages = spread(messages, "value")
     if keep_as:
         messages = messages.withColumn(keep_as, F.struct("key", "value"))
-    keyed = messages.withColumn("key", utf8_text(F.col("key")))
-    parsed = with_computed_once(keyed, "value", parse_record(F.col("value"), schema))
-    return parsed.withColumn("value", verified_record(F.col("value"), schema))
+    key, value = F.col("key"), F.col("value")
+    parsed = messages.withColumns({"key": utf8_text(key), "value": parse_record(value, schema)})
+    return with_computed_once(parsed, "value", verified_record(value, schema))
 
 
 def flatten_value(decoded: DataFrame) -> DataFrame:

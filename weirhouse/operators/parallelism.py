@@ -14,10 +14,10 @@ _MIN_ROWS_PER_FILE = 20_000
 
 
 def spread(rows: DataFrame, by: str, n_bytes: int | None = None) -> DataFrame:
-    """Deal rows out by a column if their ``n_bytes`` in storage would leave most cores idle.
+    """Deal rows out by a column if their ``n_bytes`` in storage would leave many cores idle.
 
     A few compressed megabytes of JSON or packed files are one scan task, and keep one core parsing
-    for seconds. A table with splits for half of the cores is never shuffled for this. Without
+    for seconds. A table with splits for most of the cores is never shuffled for this. Without
     ``n_bytes`` Spark's own statistics are used; a stream has none and stays as it is.
     """
     if n_bytes is None:
@@ -26,7 +26,7 @@ def spread(rows: DataFrame, by: str, n_bytes: int | None = None) -> DataFrame:
         n_bytes = _scanned_bytes(rows)
     n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _WORTH_A_TASK)
     n_splits = math.ceil(n_bytes / _SMALLEST_SPLIT)
-    return rows.repartition(n_tasks, by) if n_tasks > 2 * n_splits else rows
+    return rows.repartition(n_tasks, by) if n_tasks > 1.5 * n_splits else rows
 
 
 def portion_settings(rows: DataFrame) -> dict[str, str]:

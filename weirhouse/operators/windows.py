@@ -23,6 +23,7 @@ class Windows:
 
     @classmethod
     def tumbling(cls, size: timedelta) -> "Windows":
+        """Windows that do not overlap."""
         return cls(size, size)
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.numbers import round_money
+from weirhouse.functions.numbers import to_hundredths
 from weirhouse.functions.sketches import distinct_sketch, merge_group
 from weirhouse.functions.times import QUARTER_HOUR, parse_date, period_number, utc_day
 from weirhouse.operators.ordered import running_sum, with_running
@@ -35,7 +35,7 @@ def running_totals(bronze: DataFrame, block: timedelta = QUARTER_HOUR) -> DataFr
         running_count=running_sum("n_rows"),
     )
     return running.drop("n_rows").withColumns(
-        {name: round_money(name) for name in ("amount", "running_total")}
+        {name: to_hundredths(name) for name in ("amount", "running_total")}
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.numbers import round_money
+from weirhouse.functions.numbers import to_hundredths
 from weirhouse.functions.times import parse_date, utc_day
 from weirhouse.operators.projection import where_present
 from weirhouse.operators.ranking import top_overall
@@ -101,7 +101,7 @@ def top_customers_job(workspace: Workspace, topic: Source, places: int = 100) ->
 
     def totals(messages: DataFrame) -> DataFrame:
         billed = where_present(to_bronze(messages), "value.customer_id", "value.amount")
-        return totals_per_customer(billed).withColumn("total_amount", round_money("total_amount"))
+        return totals_per_customer(billed).withColumn("total_amount", to_hundredths("total_amount"))
 
     def publish(all_totals: DataFrame, batch_id: int) -> None:
         order = [F.desc("total_amount"), F.asc("customer_id")]

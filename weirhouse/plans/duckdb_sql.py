@@ -7,24 +7,29 @@ plain timestamps in UTC.
 
 
 def utc(instant: str) -> str:
+    """An instant as a plain timestamp in UTC."""
     return f"make_timestamp(epoch_us({instant}))"
 
 
 def period_start(time: str, minutes: int | str) -> str:
+    """The start of the epoch-aligned period that holds a time."""
     return f"time_bucket(to_minutes({minutes}), {time}, TIMESTAMP '1970-01-01')"
 
 
 def money(amount: str) -> str:
+    """An amount rounded half up to hundredths."""
     return f"round(({amount})::DECIMAL(38, 6), 2)::DOUBLE"
 
 
 def valid_date(text: str) -> str:
+    """The date that text names, or null unless it is exactly yyyy-MM-dd and a real day."""
     pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
     is_exact = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
     return f"if({is_exact}, try_cast({text} AS DATE), NULL)"
 
 
 def json_of_type(text: str, kind: str) -> str:
+    """Text as JSON, or null unless it is well-formed and of the given kind."""
     parsed = f"if(json_type({text}) = '{kind}', {text}::JSON, NULL)"
     return f"CASE WHEN json_valid({text}) THEN {parsed} END"
 

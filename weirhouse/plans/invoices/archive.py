@@ -14,6 +14,7 @@ from weirhouse.sources.topics import Topic
 
 
 def recorded_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived bronze rows in a data folder."""
     return recorded(spark, data_dir, "invoice_archive").read()
 
 

@@ -52,6 +52,7 @@ class FeedUnion:
 
 
 def standard_feeds(invoices: Source, trades: Source, sensors: Source) -> list[Feed]:
+    """The invoice, trade and sensor feeds over the given sources."""
     return [
         Feed("invoice", invoices, INVOICE, arrival="timestamp"),
         Feed("trade", trades, TRADE, grouped_by="BrokerCode"),
@@ -69,4 +70,5 @@ def recorded_sources(spark: SparkSession, data_dir: str) -> tuple[Source, Source
 
 
 def recorded_feeds(spark: SparkSession, data_dir: str) -> list[Feed]:
+    """The three feeds as a data folder has recorded them."""
     return standard_feeds(*recorded_sources(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.json import json_type, object_members
 from weirhouse.functions.times import HOUR, floor_time
 from weirhouse.operators.decoding import decode_messages
+from weirhouse.operators.parallelism import spread
 from weirhouse.plans.monitoring.feeds import Feed, FeedUnion, recorded_feeds
 from weirhouse.streaming.job import StreamJob
 from weirhouse.streaming.tuning import State
@@ -48,7 +49,8 @@ def field_drift(feed: Feed, messages: DataFrame) -> DataFrame:
     """Count the top-level names and JSON types that really occur in a feed's objects."""
     members = F.explode(object_members(F.col("value"))).alias("field_name", "member")
     return (
-        messages.select(members)
+        spread(messages, "value")
+        .select(members)
         .withColumn("member_schema", F.schema_of_variant("member"))
         .groupBy("field_name", json_type(F.col("member_schema")).alias("json_type"))
         .agg(F.count("*").alias("n_messages"))

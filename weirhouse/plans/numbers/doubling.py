@@ -61,9 +61,11 @@ class DoublingJob:
 
     @classmethod
     def from_config(cls, spark: SparkSession, config: Mapping[str, Any]) -> DoublingJob:
+        """The job for a mapping of ``DoublingSettings``; fails at once if one is missing."""
         return cls(spark, from_section(DoublingSettings, config))
 
     def read(self) -> DataFrame:
+        """The rows of all matching files."""
         settings = self.settings
         if settings.packed_in:
             files = Recording(self.spark, settings.packed_in, "file_name string, content string")
@@ -73,9 +75,11 @@ class DoublingJob:
         ).read()
 
     def process(self, rows: DataFrame) -> DataFrame:
+        """The rows with the doubled column added."""
         return with_doubled(rows, self.settings.column)
 
     def write(self, rows: DataFrame) -> None:
+        """Replace the destination with the rows, unless that would destroy the source."""
         source = Folder(self.spark, self.settings.packed_in or self.settings.source_path).uri
         destination = Folder(self.spark, self.settings.destination_path).uri
         if f"{source}/".startswith(f"{destination.rstrip('/')}/"):

@@ -38,6 +38,7 @@ def window_stats(messages: DataFrame) -> DataFrame:
 
 
 def window_stats_job(workspace: Workspace, sensors: Source) -> StreamJob:
+    """Upsert the sensors and windows that each batch changes. No reading is too late."""
     table = workspace.upserted_table("sensor_window_stats", WINDOW_STATS, ["ID", "start"])
     return StreamJob("sensor-window-stats", sensors, window_stats, table, State.LARGE)
 

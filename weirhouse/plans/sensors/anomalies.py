@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.numbers import to_hundredths
 from weirhouse.functions.times import QUARTER_HOUR
 from weirhouse.operators.clipping import clip_outliers
 from weirhouse.operators.ordered import new_highs
@@ -26,7 +27,7 @@ def spikes(
     )
     return (
         new_highs(instants, ["ID"], "CreatedTime", "Reading", span, min_rise=threshold - 0.01)
-        .withColumn("rise", F.round(F.col("Reading") - F.col("prior_max"), 2))
+        .withColumn("rise", to_hundredths(F.col("Reading") - F.col("prior_max")))
         .where(F.col("rise") > threshold)
     )
 

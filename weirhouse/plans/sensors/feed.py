@@ -22,6 +22,7 @@ READINGS = "ID string, CreatedTime timestamp, Reading double"
 
 
 def recorded_sensors(spark: SparkSession, data_dir: str) -> Recording:
+    """The raw sensor messages in a data folder."""
     return recorded(spark, data_dir, "sensor_messages")
 
 

@@ -72,6 +72,7 @@ def peak_holders(messages: DataFrame) -> DataFrame:
 
 
 def peak_holder_job(workspace: Workspace, sensors: Source) -> StreamJob:
+    """Keep the holder of every window's peak current."""
     schema = f"{SUMMARY}, ID string, CreatedTime timestamp"
     table = workspace.upserted_table("sensor_peaks", schema, ["start"])
     return StreamJob("sensor-peaks", sensors, peak_holders, table, State.SMALL)
@@ -89,6 +90,7 @@ def active_sensors(messages: DataFrame) -> DataFrame:
 
 
 def active_sensors_job(workspace: Workspace, sensors: Source) -> StreamJob:
+    """Keep the estimated number of sensors per window current."""
     schema = "start timestamp, end timestamp, n_rows bigint, approx_sensors bigint"
     table = workspace.upserted_table("active_sensors", schema, ["start"])
     return StreamJob("active-sensors", sensors, active_sensors, table, State.SKETCHES)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirhouse.functions.numbers import round_money
+from weirhouse.functions.numbers import to_hundredths
 from weirhouse.operators.projection import where_present
 from weirhouse.operators.ranking import top_per_group
 from weirhouse.operators.windows import aggregate_windows
@@ -42,7 +42,7 @@ def net_positions(messages: DataFrame) -> DataFrame:
     flows = _per_broker(_attributable_trades(messages), net_flow)
     position = F.sum("net_flow").over(Window.partitionBy("BrokerCode").orderBy("start"))
     return flows.withColumns(
-        {"net_flow": round_money("net_flow"), "net_position": round_money(position)}
+        {"net_flow": to_hundredths("net_flow"), "net_position": to_hundredths(position)}
     )
 
 
@@ -50,10 +50,10 @@ def top_brokers(messages: DataFrame, places: int = 3) -> DataFrame:
     """The brokers with the highest turnover in each window, beside that of all its brokers."""
     turnovers = _per_broker(_attributable_trades(messages), F.sum("Amount").alias("turnover"))
     whole_windows = turnovers.groupBy("start", "end").agg(
-        round_money(F.sum("turnover")).alias("window_turnover")
+        to_hundredths(F.sum("turnover")).alias("window_turnover")
     )
     leaders = top_per_group(
-        turnovers.withColumn("turnover", round_money("turnover")),
+        turnovers.withColumn("turnover", to_hundredths("turnover")),
         ["start", "end"],
         [F.desc("turnover"), F.asc("BrokerCode")],
         places,

@@ -20,6 +20,7 @@ TRADE_WINDOWS = Windows.tumbling(QUARTER_HOUR)
 
 
 def recorded_trades(spark: SparkSession, data_dir: str) -> Recording:
+    """The raw trade messages in a data folder."""
     return recorded(spark, data_dir, "trade_messages")
 
 
@@ -34,6 +35,7 @@ def decode_trades(messages: DataFrame) -> DataFrame:
 
 
 def has_side() -> Column:
+    """Whether a trade's Type is exactly one of the two sides."""
     return F.col("Type").isin(*SIDES.values())
 
 

@@ -41,12 +41,19 @@ class Table(ABC):
         self._current: Folder | None = None
         self._is_registered = False
 
+    @property
+    def identity(self) -> str:
+        """The table's name and generation, by which followers can tell that it was rebuilt."""
+        return f"{self.name}-{self._generation.path.rpartition('/')[2]}"
+
     @property
     def checkpoint(self) -> Folder:
+        """Where the stream that writes the table keeps its position and state."""
         return self._generation / "checkpoint"
 
     @property
     def data(self) -> Folder:
+        """Where the table keeps its files."""
         return self._generation / "data"
 
     def create_if_missing(self) -> None:

@@ -75,6 +75,7 @@ class VersionedTable(Table):
         return writer.foreachBatch(self.write).start()
 
     def create_if_missing(self) -> None:
+        """Find the finished writes in storage, and bring the catalog up to date with them."""
         with self._write_lock:
             matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.data.names()))
             stored = [
@@ -106,13 +107,17 @@ class VersionedTable(Table):
         self._versions.append(Version(number, whole, batch_id, folder))
         return self._versions[-1]
 
-    def _expire(self, keep: int) -> None:
-        """Let go of what precedes the last ``keep`` whole versions; readers may still use those."""
+    def _expire(self, keep: int) -> list[Version]:
+        """Let go of what precedes the last ``keep`` whole versions, and return it.
+
+        Readers may still be using the others.
+        """
         wholes = [place for place, version in enumerate(self._versions) if version.whole]
-        if len(wholes) >= keep:
-            for version in self._versions[: wholes[-keep]]:
-                version.folder.discard()
-            del self._versions[: wholes[-keep]]
+        expired = self._versions[: wholes[-keep]] if len(wholes) >= keep else []
+        del self._versions[: len(expired)]
+        for version in expired:
+            version.folder.discard()
+        return expired
 
 
 class SnapshotTable(VersionedTable):
@@ -171,7 +176,8 @@ class BatchLog(VersionedTable):
     def log(self) -> DataFrame:
         """Every stored row, with the number of the write that brought it as ``_version``."""
         self._open()
-        return self.spark.table(self._log_name)
+        first = self._live[0].number if self._versions else 0
+        return self.spark.table(self._log_name).where(F.col(VERSION) >= first)
 
     def read(self) -> DataFrame:
         return super().read().drop(VERSION)
@@ -204,8 +210,7 @@ class BatchLog(VersionedTable):
 
     def _add_partitions(self, versions: Sequence[Version]) -> None:
         partitions = " ".join(
-            f"PARTITION ({VERSION} = {version.number}) LOCATION {sql_text(version.folder.uri)}"
-            for version in versions
+            f"{_partition(version)} LOCATION {sql_text(version.folder.uri)}" for version in versions
         )
         self.spark.sql(f"ALTER TABLE {self._log_name} ADD IF NOT EXISTS {partitions}")
 
@@ -257,15 +262,18 @@ class KeyedTable(BatchLog):
         return self.log().withColumn("previous", previous).withColumn("change", change)
 
     def fold(self) -> None:
-        """Rewrite the log as its current rows. Readers see the same rows throughout."""
+        """Rewrite the log as its current rows.
+
+        A DataFrame from ``read`` stays on the rows it saw, and is good until the fold after next.
+        """
         with self._write_lock:
             current = self.read().withColumn(DELETED, F.lit(False))
-            obsolete = [f"PARTITION ({VERSION} = {version.number})" for version in self._live]
-            if len(obsolete) > 1:
-                self._add_partitions([self._store(current, self._last_batch, whole=True)])
-                self._define_view()
-                self.spark.sql(f"ALTER TABLE {self._log_name} DROP IF EXISTS {', '.join(obsolete)}")
-                self._expire(keep=2)
+            if len(self._live) < 2:
+                return
+            self._add_partitions([self._store(current, self._last_batch, whole=True)])
+            self._define_view()
+            if expired := [_partition(version) for version in self._expire(keep=2)]:
+                self.spark.sql(f"ALTER TABLE {self._log_name} DROP IF EXISTS {', '.join(expired)}")
 
     @property
     def _log_name(self) -> str:
@@ -320,3 +328,7 @@ class KeyedTable(BatchLog):
             UNION ALL
             SELECT {columns} FROM {later} WHERE ({unmatchable}) AND NOT {DELETED}
         """
+
+
+def _partition(version: Version) -> str:
+    return f"PARTITION ({VERSION} = {version.number})"

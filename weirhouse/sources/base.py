@@ -19,6 +19,11 @@ class Source(Protocol):
     def read_stream(self) -> DataFrame: ...
 
 
+def identity_of(source: Source) -> str | None:
+    """A name that changes when the source is emptied and filled again, if the source has one."""
+    return getattr(source, "identity", None)
+
+
 def batch_limit(spark: SparkSession) -> dict[str, str]:
     """The reader option that cuts a backlog of files into micro-batches the cluster can digest.
 
@@ -48,6 +53,11 @@ class ArrivalStamped:
 
     source: Source
 
+    @property
+    def identity(self) -> str | None:
+        """That of the underlying source."""
+        return identity_of(self.source)
+
     def read(self) -> DataFrame:
         return self._stamped(self.source.read())
 

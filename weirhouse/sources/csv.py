@@ -20,6 +20,9 @@ from weirhouse.sources.files import matching, scanned_file_name
 # A quote inside a quoted field is doubled, as in RFC 4180. A time without an offset is UTC.
 CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
+# A file that is moved in keeps its modification time, and Spark would skip one that is a week old.
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 # A comma, and then either a field in quotes or everything up to the next comma.
 _COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*)'
 
@@ -46,7 +49,7 @@ class CsvFolder:
         if self.schema is None:
             raise ValueError("a stream of CSV files needs a schema: later files cannot change it")
         reader = self.spark.readStream.options(**self._options(), **batch_limit(self.spark))
-        return self._named(reader.csv(self.path, self.schema))
+        return self._named(reader.options(**_FILES_OF_ANY_AGE).csv(self.path, self.schema))
 
     def _options(self) -> dict[str, str]:
         return {**CSV_DIALECT, "multiLine": str(self.multi_line)}

@@ -65,6 +65,7 @@ class Replay:
         return self.days[:middle], self.days[middle:]
 
     def release(self, *days: date) -> None:
+        """Let the rows of the given days arrive."""
         for day in days:
             self._held.pop(day).rename(self._released / day.isoformat())
 

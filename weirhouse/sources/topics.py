@@ -50,6 +50,7 @@ class TopicSettings:
 
     @property
     def logs_in(self) -> bool:
+        """Whether the connection needs a user and a password."""
         return bool(self.bootstrap_servers) and self.security_protocol.startswith("SASL")
 
 
@@ -97,6 +98,7 @@ class KafkaTopic(Topic):
     messages_per_task = 2_000_000
 
     def connection_options(self) -> dict[str, str]:
+        """The options for reaching the cluster. They hold the password: never log them."""
         settings = self.settings
         options = {
             "kafka.bootstrap.servers": settings.bootstrap_servers,
@@ -113,6 +115,7 @@ class KafkaTopic(Topic):
         return options
 
     def read_options(self) -> dict[str, str]:
+        """The connector options for reading the topic from its earliest message."""
         return {
             **self.connection_options(),
             "subscribe": self.settings.name,
@@ -121,6 +124,7 @@ class KafkaTopic(Topic):
         }
 
     def write_options(self) -> dict[str, str]:
+        """The connector options under which a send counts once every replica has it."""
         return {
             **self.connection_options(),
             "topic": self.settings.name,
@@ -175,6 +179,7 @@ class FolderTopic(Topic):
 
 
 def open_topic(spark: SparkSession, settings: TopicSettings) -> Topic:
+    """The topic that the settings describe. Nothing is contacted until it is used."""
     return (FolderTopic if settings.folder else KafkaTopic)(spark, settings)
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_this_run: set[str] = set()
-_scratch_folders: list[Folder] = []
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ class Folder:
         return file_system.makeQualified(path).toString()
 
     def exists(self) -> bool:
+        """Whether anything is stored under this path."""
         file_system, path = self._hadoop()
         return file_system.exists(path)
 
@@ -63,6 +65,7 @@ class Folder:
         return child
 
     def rename(self, target: Folder) -> None:
+        """Move the folder to a path that does not exist yet."""
         file_system, path = self._hadoop()
         if not file_system.rename(path, target._hadoop()[1]):
             raise OSError(f"could not rename {self.path} to {target.path}")
@@ -98,19 +101,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="weirhouse-"))
         root = spark.sparkContext.getCheckpointDir()
     folder = Folder(spark, root).new_child(f"weirhouse-{purpose}")
-    _scratch_folders.append(folder)
+    at_scope_end(folder.discard)
     return folder
 
 
 @contextmanager
-def discarding_scratch_folders() -> Iterator[None]:
-    """Delete the scratch folders made during the block when it ends."""
-    n_earlier = len(_scratch_folders)
-    try:
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and workspaces that this thread makes, when the block ends.
+
+    A report's result reads from them, so use or store it within the block.
+    """
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
         yield
-    finally:
-        while len(_scratch_folders) > n_earlier:
-            _scratch_folders.pop().discard()
+
+
+def at_scope_end(cleanup: Callable[[], object]) -> None:
+    """Have the enclosing ``scratch_scope``, if there is one, call ``cleanup`` when it ends."""
+    if (cleanups := _scope.get()) is not None:
+        cleanups.callback(cleanup)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

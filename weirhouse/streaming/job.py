@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.session import overridden
 from weirhouse.sinks.table import Table
-from weirhouse.sources.base import Source
+from weirhouse.sources.base import Source, identity_of
 from weirhouse.streaming.tuning import State, stream_settings, watermark_settings
 
 BatchCallback = Callable[[DataFrame, int], None]
@@ -58,6 +58,8 @@ class StreamJob:
         """
         if self.query is not None:
             raise RuntimeError(f"stream {self.name} is already running")
+        mode = self.output_mode or self.table.output_mode
+        self._bind_checkpoint(f"{mode}-mode-on-{identity_of(self.source) or 'external-input'}")
         for table in (self.table, *self.side_tables):
             table.create_if_missing()
         if self.before_start is not None:
@@ -66,7 +68,6 @@ class StreamJob:
         rows = self.source.read_stream()
         if count_input:
             rows = rows.observe(INPUT_METRIC, F.count("*").alias("n_rows"))
-        mode = self.output_mode or self.table.output_mode
         trigger = {"availableNow": True} if until_caught_up else {"processingTime": every}
         writer = (
             self.transform(rows)
@@ -99,6 +100,7 @@ class StreamJob:
         return self.table.read()
 
     def stop(self) -> None:
+        """Stop the stream if it is running. An unfinished batch comes again at the next start."""
         if (query := self.query) is not None:
             query.stop()
 
@@ -107,3 +109,13 @@ class StreamJob:
         self.stop()
         for table in (*self.side_tables, self.table):
             table.drop()
+
+    def _bind_checkpoint(self, terms: str) -> None:
+        """Note the terms of the first start, and refuse others later.
+
+        Spark would go on silently: counting a rebuilt source twice, or taking changed rows for all.
+        """
+        noted = self.table.checkpoint / "terms"
+        if others := set(noted.names()) - {terms}:
+            raise RuntimeError(f"reset stream {self.name}: it ran in {others.pop()}, not {terms}")
+        (noted / terms).make()

@@ -64,6 +64,7 @@ class RevisedTotals:
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the versions that a batch brings, then the totals that they change."""
         packed = batch.select("entity", F.struct(*self._version.names).alias("version"))
         with cached(packed):
             self.versions.write(self._newer_versions(packed), batch_id)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -16,13 +15,11 @@ from weirhouse.settings import SettingsError
 from weirhouse.sinks.table import AppendTable, PartitionedTable, Table
 from weirhouse.sinks.transactional import MergedTable, ReplacedTable
 from weirhouse.sinks.versioned import BatchLog, KeyedTable, SnapshotTable
-from weirhouse.storage import Folder, discarding_scratch_folders, scratch_folder
+from weirhouse.storage import Folder, at_scope_end, scratch_folder
 
 Schema = StructType | str
 UpsertedTable = KeyedTable | MergedTable
 
-_scratch_databases: list[str] = []
-
 
 class Workspace:
     """A catalog database and the shared folder below which its tables live.
@@ -57,7 +54,7 @@ class Workspace:
         """An empty workspace for one run, in the cluster's shared checkpoint folder."""
         database = f"weirhouse_{uuid.uuid4().hex[:12]}"
         workspace = cls(spark, scratch_folder(spark, "workspace").path, database)
-        _scratch_databases.append(database)
+        at_scope_end(lambda: spark.sql(f"DROP DATABASE IF EXISTS {quoted(database)} CASCADE"))
         return workspace
 
     def append_table(self, name: str, schema: Schema, **layout) -> AppendTable:
@@ -108,18 +105,3 @@ class Workspace:
         if type(table) is not kind or table.schema != schema:
             raise ValueError(f"table {name} is already declared with another kind or schema")
         return table
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch workspaces and folders made during the block when it ends.
-
-    A report's result reads from its workspace, so use or store it within the block.
-    """
-    n_earlier = len(_scratch_databases)
-    with discarding_scratch_folders():
-        try:
-            yield
-        finally:
-            while len(_scratch_databases) > n_earlier:
-                spark.sql(f"DROP DATABASE IF EXISTS {quoted(_scratch_databases.pop())} CASCADE")
