@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import utc_day
+from weirhouse.functions.times import DAY, utc_day
 from weirhouse.operators.windows import aggregate_windows, windows_of_days
 from weirhouse.plans.trades.feed import TRADE_WINDOWS, decode_trades, recorded_trades, side_totals
 from weirhouse.plans.trades.summary import COUNTED_SUMMARY
 from weirhouse.sinks.table import PartitionedTable
 from weirhouse.workspace import Workspace
 
+_LEADING_DATE = r'^\{\s*"CreatedTime"\s*:\s*"(\d{4}-\d\d-\d\d)[ T]'
+
 
 def complete_days(summary: DataFrame) -> DataFrame:
     """Fill every ``trade_day`` of a summary up to all of its windows, with zeros for nulls."""
@@ -29,19 +31,26 @@ def complete_days(summary: DataFrame) -> DataFrame:
     )
 
 
+def trades_of_days(messages: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The decoded trades that were created on the given UTC days.
+
+    All messages are read, since a day's trades may have arrived on any later day. But those that
+    plainly begin with a date more than a day away, which no offset can bridge, are not parsed.
+    """
+    near = [str(day + step * DAY) for day in days for step in (-1, 0, 1)]
+    leading_date = F.regexp_extract(F.col("value").cast("string"), _LEADING_DATE, 1)
+    candidates = messages.where(leading_date.isin("", *near))
+    return decode_trades(candidates).where(utc_day("CreatedTime").isin(list(days)))
+
+
 def backfill(
     workspace: Workspace, messages: DataFrame, days: Sequence[date] | None = None
 ) -> PartitionedTable:
-    """Compute the given days, or all, and replace just those in ``trade_summary_daily``.
-
-    All messages are read either way: a day's trades may have arrived on any later day.
-    """
+    """Compute the given days, or all, and replace just those in ``trade_summary_daily``."""
     table = workspace.partitioned_table(
         "trade_summary_daily", f"trade_day date, {COUNTED_SUMMARY}", ["trade_day"]
     )
-    trades = decode_trades(messages)
-    if days is not None:
-        trades = trades.where(utc_day("CreatedTime").isin(list(days)))
+    trades = decode_trades(messages) if days is None else trades_of_days(messages, days)
     measures = F.count("*").alias("n_trades"), *side_totals()
     summary = aggregate_windows(trades, "CreatedTime", TRADE_WINDOWS, *measures)
     table.replace_partitions(complete_days(summary))
