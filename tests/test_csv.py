@@ -91,7 +91,7 @@ def test_every_line_is_either_typed_or_quarantined(workspace, frame):
 def test_a_run_doubles_only_the_files_that_are_new(spark, workspace, landing):
     numbers = CsvFolder(spark, f"{landing}/data*.csv", WHOLE_NUMBERS, with_file_name=True)
     job = incremental_doubling_job(workspace, numbers)
-    names = ["data1.csv", "data 1+%.csv"]
+    names = ["data1.csv", "data 1+%.csv", "data\n2.csv"]
     for name in names:
         (landing / name).write_text(f"{HEADER}1,10\n")
         job.catch_up()

@@ -1,6 +1,7 @@
 """Tables: what readers see after writes, replays, failures, restarts and drops."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,8 +15,8 @@ from weirhouse import Workspace, scratch_scope
 from weirhouse.operators.merging import merge
 from weirhouse.settings import SettingsError
 from weirhouse.sinks.compaction import compact
+from weirhouse.sinks.logs import DELETED
 from weirhouse.sinks.transactional import MergedTable
-from weirhouse.sinks.versioned import DELETED
 from weirhouse.storage import CHECKPOINT_DIR, Folder, materialize, scratch_folder
 
 TOTALS = "id string, total double"
@@ -136,23 +137,55 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_folds(workspace, frame):
     assert_rows(found, [item for item in model.items() if item[0] in wanted])
 
 
-def test_a_reader_of_a_keyed_table_outlasts_a_fold(workspace, frame):
-    table = workspace.keyed_table("totals", TOTALS, ["id"], fold_after=2)
+@pytest.mark.parametrize("keep_for, n_stored", [(timedelta(0), 4), (timedelta(hours=1), 8)])
+def test_a_reader_outlasts_a_fold_and_folded_writes_expire(workspace, frame, keep_for, n_stored):
+    table = workspace.keyed_table("totals", TOTALS, ["id"], fold_after=2, keep_for=keep_for)
     for batch_id in range(5):
         before = table.read()
         table.write(frame([(str(batch_id), 1.0)], TOTALS), batch_id)
         assert before.count() == batch_id
-    assert len(list(local_path(table.data).glob("*/_SUCCESS"))) == 4
+    assert len(list(local_path(table.data).glob("*/_SUCCESS"))) == n_stored
 
 
-def test_under_plain_equality_null_keys_pile_up(workspace, frame):
-    table = workspace.upserted_table("totals", TOTALS, ["id"], null_safe=False)
+def test_folding_small_changes_leaves_a_large_table_alone(spark, workspace, frame):
+    table = workspace.keyed_table("totals", TOTALS, ["id"], fold_after=3, keep_for=timedelta(0))
+    table.write(spark.range(50_000).selectExpr("string(id)", "1d AS total"))
+    (large_write,) = local_path(table.data).iterdir()
+    for batch_id in range(5):
+        table.write(frame([(str(batch_id), None, True), ("x", 0.5, False)], CHANGES), batch_id)
+
+    assert large_write.exists() and table.log().select("_version").distinct().count() == 3
+    assert_rows(table.read().selectExpr("count(*)", "sum(total)"), [(49_996, 49_995.5)])
+
+
+def test_an_append_log_keeps_every_row_once_across_folds(workspace, frame):
+    def declare(workspace):
+        return workspace.batch_log("totals", TOTALS, fold_after=4)
+
+    table, rows = declare(workspace), [("a", float(number // 2)) for number in range(10)]
+    for batch_id, row in enumerate(rows):
+        table.write(frame([row], TOTALS), batch_id)
+    assert_rows(table.last_write(), rows[-1:])
+    assert table.log().select("_version").distinct().count() <= 4
+    for reader in (table, declare(in_next_application(workspace))):
+        assert_rows(reader.read(), rows)
+
+
+def test_a_fold_before_a_failed_write_is_not_the_last_write(spark, workspace, frame):
+    table = workspace.batch_log("totals", TOTALS, fold_after=2)
+    for batch_id in range(2):
+        table.write(frame([("a", float(batch_id))], TOTALS), batch_id)
+    with pytest.raises(SparkRuntimeException, match="this task is broken"):
+        table.write(failing_in_one_task(spark), batch_id=2)
+    assert_rows(table.last_write(), [("a", 1.0)])
+
+
+@pytest.mark.parametrize("fold_after", [None, 2])
+def test_under_plain_equality_null_keys_pile_up(workspace, frame, fold_after):
+    table = workspace.keyed_table("totals", TOTALS, ["id"], null_safe=False, fold_after=fold_after)
     for batch_id in range(3):
         table.write(frame([("a", float(batch_id)), (None, float(batch_id))], TOTALS), batch_id)
-    expected = [("a", 2.0), (None, 0.0), (None, 1.0), (None, 2.0)]
-    assert_rows(table.read(), expected)
-    table.fold()
-    assert_rows(table.read(), expected)
+    assert_rows(table.read(), [("a", 2.0), (None, 0.0), (None, 1.0), (None, 2.0)])
 
 
 def test_changes_name_what_each_write_did(workspace, frame):

@@ -11,7 +11,7 @@ from weirhouse.plans.customers.totals import TOTALS, totals_per_customer
 from weirhouse.plans.invoices.archive import recorded_archive
 from weirhouse.plans.invoices.ingestion import recorded_topic, to_bronze
 from weirhouse.plans.runs import run_day_by_day, run_with_restart
-from weirhouse.sinks.versioned import KeyedTable
+from weirhouse.sinks.logs import KeyedTable
 from weirhouse.sources.base import Source
 from weirhouse.sources.recorded import recorded
 from weirhouse.streaming.batches import add_to_totals, cached

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.json import utf8_text
 from weirhouse.operators.ranking import latest_per_key
 from weirhouse.plans.invoices.ingestion import recorded_topic
-from weirhouse.sinks.versioned import DELETED
+from weirhouse.sinks.logs import DELETED
 from weirhouse.sources.base import Source
 from weirhouse.sources.recorded import recorded
 from weirhouse.sources.topics import MESSAGE_ORDER

@@ -101,7 +101,9 @@ def incremental_doubling_job(workspace: Workspace, numbers: Source) -> StreamJob
     ``numbers`` is a CSV source of ``WHOLE_NUMBERS`` with file names.
     """
     schema = f"file_name string, {WHOLE_NUMBERS}, processed_column bigint"
-    output = workspace.append_table("doubled", schema, table_format="csv", options=LOSSLESS_CSV)
+    # Even a file name may hold a line break.
+    dialect = LOSSLESS_CSV | {"multiLine": "true", "lineSep": "\n"}
+    output = workspace.append_table("doubled", schema, table_format="csv", options=dialect)
     return StreamJob("incremental-doubling", numbers, with_doubled, output)
 
 

@@ -9,7 +9,7 @@ from weirhouse.functions.times import micros
 from weirhouse.operators.projection import where_present
 from weirhouse.operators.proximity import join_within
 from weirhouse.plans.trades.feed import decode_trades, has_side, recorded_trades
-from weirhouse.sinks.versioned import VERSION, BatchLog
+from weirhouse.sinks.logs import VERSION, BatchLog
 from weirhouse.sources.base import Source
 from weirhouse.streaming.job import StreamJob
 from weirhouse.workspace import Workspace

@@ -155,7 +155,7 @@ class AppendTable(Table):
         return writer.format(self.table_format).options(**self.options).toTable(self.sql_name)
 
     def _register(self) -> None:
-        clauses = [f"({self.schema.toDDL()})", f"USING {self.table_format}"]
+        clauses = [f"({self.schema.toDDL()})", f"USING {quoted(self.table_format)}"]
         if self.options:
             pairs = (f"{sql_text(key)} = {sql_text(value)}" for key, value in self.options.items())
             clauses.append(f"OPTIONS ({', '.join(pairs)})")

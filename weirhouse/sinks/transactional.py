@@ -1,7 +1,7 @@
 """Replacing and upserting in table formats that have transactions of their own, such as Delta.
 
 The format's package must be on Spark's class path. Plain Parquet refuses both operations; the
-tables in ``versioned`` do the same work there.
+tables in ``versioned`` and ``logs`` do the same work there.
 """
 
 from collections.abc import Sequence

@@ -1,4 +1,4 @@
-"""Replay-safe append, replace and upsert on plain Parquet.
+"""Writes to plain Parquet that are safe under failure and replay, and replacing a table by them.
 
 Every write goes to a new folder and counts once Spark has put its ``_SUCCESS`` marker there. Only
 then is the catalog pointed at it, so readers never see half a write and a failed write leaves the
@@ -14,28 +14,22 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from weirhouse.functions.sql import quoted, sql_text
-from weirhouse.operators.merging import join_on_keys
 from weirhouse.sinks.table import Table
 from weirhouse.storage import Folder
 
-DELETED = "_deleted"
-VERSION = "_version"
-
-_VERSION_FOLDER = re.compile(r"v(\d+)-(whole|part)-batch(-?\d+)-[0-9a-f]+")
+_VERSION_FOLDER = re.compile(r"v(\d+)-since(\d+)-batch(-?\d+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write. A ``whole`` one makes all earlier ones obsolete."""
+    """One finished write. It takes the place of the earlier ones from number ``since`` on."""
 
     number: int
-    whole: bool
+    since: int
     last_batch: int
     folder: Folder
 
@@ -79,7 +73,7 @@ class VersionedTable(Table):
         with self._write_lock:
             matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.data.names()))
             stored = [
-                Version(int(match[1]), match[2] == "whole", int(match[3]), self.data / match[0])
+                Version(*map(int, match.groups()), self.data / match[0])
                 for match in matches
                 if (self.data / match[0] / "_SUCCESS").exists()
             ]
@@ -97,27 +91,24 @@ class VersionedTable(Table):
         return self._versions[-1].last_batch if self._versions else -1
 
     def _store(
-        self, rows: DataFrame, batch_id: int, whole: bool, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        since: int | None = None,
+        partition_by: Sequence[str] = (),
     ) -> Version:
         number = self._versions[-1].number + 1 if self._versions else 0
-        kind = "whole" if whole else "part"
-        folder = self.data.new_child(f"v{number:010d}-{kind}-batch{batch_id}")
+        since = number if since is None else since
+        folder = self.data.new_child(f"v{number:010d}-since{since}-batch{batch_id}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder.path, partitionBy=list(partition_by) or None)
-        self._versions.append(Version(number, whole, batch_id, folder))
+        self._versions.append(Version(number, since, batch_id, folder))
         return self._versions[-1]
 
-    def _expire(self, keep: int) -> list[Version]:
-        """Let go of what precedes the last ``keep`` whole versions, and return it.
-
-        Readers may still be using the others.
-        """
-        wholes = [place for place, version in enumerate(self._versions) if version.whole]
-        expired = self._versions[: wholes[-keep]] if len(wholes) >= keep else []
-        del self._versions[: len(expired)]
-        for version in expired:
+    def _expire(self, versions: Sequence[Version]) -> None:
+        for version in versions:
+            self._versions.remove(version)
             version.folder.discard()
-        return expired
 
 
 class SnapshotTable(VersionedTable):
@@ -141,10 +132,10 @@ class SnapshotTable(VersionedTable):
 
     def _apply(self, rows: DataFrame, batch_id: int, groups: Sequence[str] = ()) -> None:
         columns = map(quoted, [*self.schema.names, *groups])
-        self._store(rows.select(*columns), batch_id, whole=True, partition_by=groups)
+        self._store(rows.select(*columns), batch_id, since=0, partition_by=groups)
         self._point_at_latest()
         if self.keep is not None:
-            self._expire(self.keep)
+            self._expire(self._versions[: -self.keep])
 
     def _register(self) -> None:
         self.spark.sql(
@@ -158,177 +149,3 @@ class SnapshotTable(VersionedTable):
     def _point_at_latest(self) -> None:
         location = sql_text(self._versions[-1].folder.uri)
         self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {location}")
-
-
-class BatchLog(VersionedTable):
-    """An append-only table with one partition per write, for streams that fill several tables."""
-
-    output_mode = "append"
-
-    def last_write(self) -> DataFrame:
-        """The rows of the latest write alone; none before the first."""
-        self._open()
-        parts = [version for version in self._versions if not version.whole]
-        if not parts:
-            return self.log().drop(VERSION).limit(0)
-        return self.spark.read.schema(self._stored_schema).parquet(parts[-1].folder.path)
-
-    def log(self) -> DataFrame:
-        """Every stored row, with the number of the write that brought it as ``_version``."""
-        self._open()
-        first = self._live[0].number if self._versions else 0
-        return self.spark.table(self._log_name).where(F.col(VERSION) >= first)
-
-    def read(self) -> DataFrame:
-        return super().read().drop(VERSION)
-
-    @property
-    def _log_name(self) -> str:
-        return self.sql_name
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return self.schema
-
-    @property
-    def _live(self) -> list[Version]:
-        wholes = [place for place, version in enumerate(self._versions) if version.whole]
-        return self._versions[max(wholes, default=0) :]
-
-    def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        columns = map(quoted, self._stored_schema.names)
-        self._add_partitions([self._store(rows.select(*columns), batch_id, whole=False)])
-
-    def _register(self) -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._log_name} "
-            f"({self._stored_schema.toDDL()}, {VERSION} bigint) USING parquet "
-            f"PARTITIONED BY ({VERSION}) LOCATION {sql_text(self.data.uri)}"
-        )
-        if self._versions:
-            self._add_partitions(self._live)
-
-    def _add_partitions(self, versions: Sequence[Version]) -> None:
-        partitions = " ".join(
-            f"{_partition(version)} LOCATION {sql_text(version.folder.uri)}" for version in versions
-        )
-        self.spark.sql(f"ALTER TABLE {self._log_name} ADD IF NOT EXISTS {partitions}")
-
-
-class KeyedTable(BatchLog):
-    """A table whose rows are inserted, replaced and deleted by key.
-
-    A write stores only its own rows, at most one per key, in the table ``<name>_log``; a row with
-    a true ``_deleted`` column removes its key. The view ``<name>`` shows each key's latest row.
-    After ``fold_after`` writes the log is folded into one partition, which bounds the work of
-    readers; with ``None`` the whole history stays.
-
-    With ``null_safe=False`` keys match by plain SQL equality: a row with a null key replaces
-    nothing and is never replaced.
-    """
-
-    output_mode = "update"
-
-    def __init__(
-        self, *args, keys: Sequence[str], null_safe: bool = True, fold_after: int | None = 24
-    ):
-        super().__init__(*args)
-        self.keys = list(keys)
-        self.null_safe = null_safe
-        self.fold_after = fold_after
-
-    def lookup(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """The current rows whose keys, or the given part of them, occur in ``wanted``.
-
-        Spark pushes the semi-join below the view, so only these keys are resolved. It cannot split
-        a key that is wanted very many times, so aggregate first.
-        """
-        keys = keys or self.keys
-        return join_on_keys(self.read(), wanted.select(*keys), keys, "left_semi", self.null_safe)
-
-    def changes(self) -> DataFrame:
-        """Every write since the last fold, with its ``change`` and the key's ``previous`` row.
-
-        A change is an 'insert', 'update' or 'delete', and a null key counts as one key. However
-        busy a key is, it has at most one row per write.
-        """
-        stored = F.when(~F.col(DELETED), F.struct(*map(quoted, self.schema.names)))
-        change = (
-            F.when(F.col(DELETED), "delete")
-            .when(F.col("previous").isNull(), "insert")
-            .otherwise("update")
-        )
-        previous = F.lag(stored).over(Window.partitionBy(*self.keys).orderBy(VERSION))
-        return self.log().withColumn("previous", previous).withColumn("change", change)
-
-    def fold(self) -> None:
-        """Rewrite the log as its current rows.
-
-        A DataFrame from ``read`` stays on the rows it saw, and is good until the fold after next.
-        """
-        with self._write_lock:
-            current = self.read().withColumn(DELETED, F.lit(False))
-            if len(self._live) < 2:
-                return
-            self._add_partitions([self._store(current, self._last_batch, whole=True)])
-            self._define_view()
-            if expired := [_partition(version) for version in self._expire(keep=2)]:
-                self.spark.sql(f"ALTER TABLE {self._log_name} DROP IF EXISTS {', '.join(expired)}")
-
-    @property
-    def _log_name(self) -> str:
-        return f"{quoted(self.database)}.{quoted(self.name + '_log')}"
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return StructType(list(self.schema)).add(DELETED, "boolean")
-
-    def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        if self.fold_after is not None and len(self._live) >= self.fold_after:
-            self.fold()
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        super()._apply(rows, batch_id)
-        self._define_view()
-
-    def _register(self) -> None:
-        super()._register()
-        self._define_view()
-
-    def _unregister(self) -> None:
-        self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._log_name}")
-
-    def _define_view(self) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {self._current_rows_sql()}")
-
-    def _current_rows_sql(self) -> str:
-        """The oldest live partition is the large one, so it is filtered and never sorted by key."""
-        columns = ", ".join(map(quoted, self.schema.names))
-        keys = [quoted(key) for key in self.keys]
-        if not self._live:
-            return f"SELECT {columns} FROM {self._log_name} WHERE false"
-        first, last = self._live[0].number, self._live[-1].number
-        base = f"(SELECT * FROM {self._log_name} WHERE {VERSION} = {first} AND NOT {DELETED})"
-        if first == last:
-            return f"SELECT {columns} FROM {base}"
-
-        later = f"(SELECT * FROM {self._log_name} WHERE {VERSION} BETWEEN {first + 1} AND {last})"
-        equals = "<=>" if self.null_safe else "="
-        same_key = " AND ".join(f"base.{key} {equals} later.{key}" for key in keys)
-        unmatchable = "false" if self.null_safe else " OR ".join(f"{key} IS NULL" for key in keys)
-        return f"""
-            SELECT {columns} FROM {base} base LEFT ANTI JOIN {later} later ON {same_key}
-            UNION ALL
-            SELECT {columns} FROM (
-                SELECT *, row_number() OVER (
-                    PARTITION BY {", ".join(keys)} ORDER BY {VERSION} DESC) AS _age
-                FROM {later} WHERE NOT ({unmatchable})
-            ) WHERE _age = 1 AND NOT {DELETED}
-            UNION ALL
-            SELECT {columns} FROM {later} WHERE ({unmatchable}) AND NOT {DELETED}
-        """
-
-
-def _partition(version: Version) -> str:
-    return f"PARTITION ({VERSION} = {version.number})"

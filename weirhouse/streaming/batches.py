@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.sinks.versioned import KeyedTable, VersionedTable
+from weirhouse.sinks.logs import KeyedTable
+from weirhouse.sinks.versioned import VersionedTable
 from weirhouse.streaming.job import BatchCallback
 
 

@@ -90,7 +90,8 @@ class StreamGroup:
     def catch_up(self) -> None:
         """Run each job in turn over the input that has arrived, and end."""
         for job in self.jobs:
-            job.catch_up()
+            with _blaming(job.name):
+                job.catch_up()
 
     def stop(self) -> None:
         """Stop every stream that this group started."""
@@ -139,7 +140,7 @@ class _InputCounter(StreamingQueryListener):
         self._changed = threading.Condition()
 
     def onQueryStarted(self, event) -> None:
-        log.info("stream %s started", event.name)
+        self.rows[str(event.runId)] = 0
 
     def onQueryProgress(self, event) -> None:
         if observed := event.progress.observedMetrics.get(INPUT_METRIC):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from weirhouse.sinks.table import Table
 from weirhouse.sources.base import Source, identity_of
 from weirhouse.streaming.tuning import State, stream_settings, watermark_settings
 
+log = logging.getLogger(__name__)
+
 BatchCallback = Callable[[DataFrame, int], None]
 
 INPUT_METRIC = "input"
@@ -80,19 +83,20 @@ class StreamJob:
         settings = stream_settings(self.table.spark, self.state, self.table.checkpoint)
         if self.watermarked:
             settings |= watermark_settings(mode)
+        log.info("stream %s starts writing %s in %s mode", self.name, self.table.sql_name, mode)
         with overridden(self.table.spark, settings):
             if self.on_batch is not None:
                 return writer.foreachBatch(self.on_batch).start()
             return self.table.attach(writer)
 
-    def catch_up(self) -> StreamingQuery:
+    def catch_up(self) -> None:
         """Process all input that has arrived, save the position and end. Raises on failure."""
         query = self.start(until_caught_up=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return query
+        log.info("stream %s has caught up", self.name)
 
     def run(self) -> DataFrame:
         """Catch up and return the table."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.schemas import as_struct
-from weirhouse.sinks.versioned import DELETED
+from weirhouse.sinks.logs import DELETED
 from weirhouse.sources.base import Source
 from weirhouse.streaming.batches import add_to_totals, cached
 from weirhouse.streaming.job import StreamJob

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.times import shifted
 from weirhouse.operators.merging import join_on_keys
 from weirhouse.operators.sessions import session_fragments, with_session_start
-from weirhouse.sinks.versioned import DELETED, KeyedTable
+from weirhouse.sinks.logs import DELETED, KeyedTable
 from weirhouse.streaming.batches import cached
 
 

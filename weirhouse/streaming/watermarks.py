@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.times import MILLISECOND, floor_time, micros, period_number, utc_day
 from weirhouse.operators.windows import Windows
 from weirhouse.session import report_frame
-from weirhouse.sinks.versioned import BatchLog
+from weirhouse.sinks.logs import BatchLog
 from weirhouse.workspace import Workspace
 
 PROGRESS = (

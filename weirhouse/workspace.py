@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from weirhouse.functions.sql import quoted, sql_text
 from weirhouse.schemas import RAW_MESSAGES, RAW_PARQUET, as_struct
 from weirhouse.settings import SettingsError
+from weirhouse.sinks.logs import BatchLog, KeyedTable
 from weirhouse.sinks.table import AppendTable, PartitionedTable, Table
 from weirhouse.sinks.transactional import MergedTable, ReplacedTable
-from weirhouse.sinks.versioned import BatchLog, KeyedTable, SnapshotTable
+from weirhouse.sinks.versioned import SnapshotTable
 from weirhouse.storage import Folder, at_scope_end, scratch_folder
 
 Schema = StructType | str
@@ -89,9 +90,9 @@ class Workspace:
         """A Parquet table whose rows are inserted, replaced and deleted by key."""
         return self._table(KeyedTable, name, schema, keys=keys, **rules)
 
-    def batch_log(self, name: str, schema: Schema) -> BatchLog:
+    def batch_log(self, name: str, schema: Schema, **upkeep) -> BatchLog:
         """A Parquet table to which a batch is appended once, however often it is replayed."""
-        return self._table(BatchLog, name, schema)
+        return self._table(BatchLog, name, schema, **upkeep)
 
     def partitioned_table(self, name: str, schema: Schema, by: Sequence[str]) -> PartitionedTable:
         """A table in which batch jobs replace single partitions."""
