@@ -1,6 +1,7 @@
 """Every stream as an installation runs it, and the command line."""
 
 import json
+import re
 import uuid
 from pathlib import Path
 from urllib.parse import urlparse
@@ -65,6 +66,7 @@ def installation(spark, tmp_path):
     sections = {
         "workspace": fresh_workspace(tmp_path),
         "topic": {"folder": str(tmp_path / "topic")},
+        "destination": {"name": "copies", "folder": str(tmp_path / "destination")},
         "double": {"source_path": f"{tmp_path}/*.csv", "destination_path": f"{tmp_path}/doubled"},
     }
     lines = [
@@ -127,6 +129,17 @@ def test_invoices_go_from_files_to_totals(command, table, tmp_path):
     assert_rows(table("invoice_gl"), [("a", 3.0)])
 
 
+def test_published_invoices_are_transferred_and_archived(command, table, tmp_path):
+    (tmp_path / "invoices.json").write_text('[{"customer_id": "a", "amount": 1.5}]')
+    for _ in range(2):
+        command("publish", "--and-total", tmp_path / "invoices.json")
+    assert re.search(r"topic\| +2\| +\d+\| +2\|copies", command("transfer"))
+
+    command("archive")
+    assert_rows(table("invoice_archive"), rows_of(table("invoice_bz")))
+    assert len(table("invoice_archive").inputFiles()) < len(table("invoice_bz").inputFiles())
+
+
 def test_loaded_trades_reach_streams_and_backfills(command, load, table):
     load("trades", trade(at("09:00"), "BUY", 2), trade(at("09:00", 6), "SELL", 4, key="other"))
     load("trades", trade(at("09:00"), "BUY", 1))

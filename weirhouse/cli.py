@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.application import STREAMS, Application
 from weirhouse.plans.customers.totals import publish_and_total
+from weirhouse.plans.invoices.archive import archive_table, compact_by_month
+from weirhouse.plans.invoices.ingestion import bronze_table
 from weirhouse.plans.invoices.log import preview
 from weirhouse.plans.invoices.publishing import publish_files, rejected_files_table
+from weirhouse.plans.invoices.transfer import transfer
 from weirhouse.plans.numbers.doubling import DoublingJob, DoublingSettings
 from weirhouse.plans.reports import REPORTS
 from weirhouse.plans.sensors.feed import raw_sensor_table
@@ -21,6 +24,7 @@ from weirhouse.plans.trades.feed import raw_trade_table
 from weirhouse.settings import SettingsError, load_settings
 from weirhouse.sources.files import read_whole_files
 from weirhouse.sources.recorded import CONNECTOR_NAMES
+from weirhouse.sources.topics import TopicSettings, open_topic
 from weirhouse.storage import scratch_scope
 
 Arguments = argparse.Namespace
@@ -62,6 +66,19 @@ def _peek(app: Application, arguments: Arguments) -> None:
     print(preview(app.invoices.read(), arguments.rows))
 
 
+def _transfer(app: Application, arguments: Arguments) -> None:
+    """Copy the topic's messages to the one that [destination] names, and confirm their arrival."""
+    destination = open_topic(app.spark, app.section("destination", TopicSettings))
+    _show_rows(transfer({"topic": app.invoices.read()}, destination), arguments)
+
+
+def _archive(app: Application, arguments: Arguments) -> None:
+    """Replace the table invoice_archive with the rows of invoice_bz, in few files per month."""
+    bronze, archive = bronze_table(app.workspace), archive_table(app.workspace)
+    with scratch_scope():
+        _show_rows(compact_by_month(bronze.read(), archive), arguments)
+
+
 def _load(app: Application, arguments: Arguments) -> None:
     """Append Parquet files of key and value to a raw table, which is created if it is missing."""
     messages = app.spark.read.parquet(arguments.files).withColumnsRenamed(CONNECTOR_NAMES)
@@ -145,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--and-total", action="store_true", help="go on to bronze and gold")
 
     add("peek", _peek)
+    add("transfer", _transfer)
+    add("archive", _archive)
 
     load = add("load", _load)
     load.add_argument("feed", choices=_RAW_TABLES)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import utc_day
 from weirhouse.operators.decoding import encode_messages
+from weirhouse.plans.invoices.ingestion import BRONZE
 from weirhouse.plans.invoices.publishing import scratch_topic, with_decoded_value
 from weirhouse.schemas import INVOICE
 from weirhouse.sinks.compaction import FILE_PATH, compact
 from weirhouse.sinks.versioned import SnapshotTable
 from weirhouse.sources.recorded import recorded
 from weirhouse.sources.topics import Topic
+from weirhouse.workspace import Workspace
 
 
 def recorded_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,11 @@ def recorded_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return recorded(spark, data_dir, "invoice_archive").read()
 
 
+def archive_table(workspace: Workspace) -> SnapshotTable:
+    """The table that holds bronze rows in compacted form."""
+    return workspace.snapshot_table("invoice_archive", BRONZE)
+
+
 def republish(bronze: DataFrame, topic: Topic) -> int:
     """Send stored invoices again under their original timestamps. Null fields stay null."""
     invoices = bronze.select("value.*", "timestamp").dropna(how="all", subset=INVOICE.names)

@@ -4,6 +4,9 @@ The destination comes from the settings section ``[destination]``. For a Kafka c
 SASL over TLS with a user and a password, neither of which appears in results, logs or plans.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +17,15 @@ from weirhouse.sources.recorded import recorded
 from weirhouse.sources.topics import Topic, TopicSettings, open_topic
 
 
-def transfer(messages: DataFrame, destination: Topic) -> DataFrame:
-    """Publish messages, consume the destination, and compare the two per ``origin`` of messages.
+def transfer(origins: Mapping[str, DataFrame], destination: Topic) -> DataFrame:
+    """Publish the messages of each named ``origin``, consume the destination, and compare the two.
 
     ``n_sent`` and ``bytes_sent`` describe what went out. ``n_confirmed`` counts the sent messages
     for which the destination holds a copy of their own with the same key and value.
     """
+    as_bytes = [F.col(name).cast("binary") for name in ("key", "value")]
+    parts = (rows.select(F.lit(name).alias("origin"), *as_bytes) for name, rows in origins.items())
+    messages = reduce(DataFrame.unionByName, parts)
     destination.publish(messages)
     return confirm_delivery(messages, destination.read()).withColumns(
         {"topic": F.lit(destination.settings.name), "transport": F.lit(destination.transport)}
@@ -60,11 +66,8 @@ def secured_topic_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
         destination = open_topic(spark, from_section(TopicSettings, section))
     else:
         destination = scratch_topic(spark)
-
-    def labelled(origin: str, messages: DataFrame) -> DataFrame:
-        as_bytes = (F.col(name).cast("binary") for name in ("key", "value"))
-        return messages.select(F.lit(origin).alias("origin"), *as_bytes)
-
-    from_files = invoice_messages(recorded(spark, data_dir, "invoice_files").read())
-    from_topic = recorded_topic(spark, data_dir).read()
-    return transfer(labelled("files", from_files).union(labelled("topic", from_topic)), destination)
+    origins = {
+        "files": invoice_messages(recorded(spark, data_dir, "invoice_files").read()),
+        "topic": recorded_topic(spark, data_dir).read(),
+    }
+    return transfer(origins, destination)

@@ -56,8 +56,8 @@ class StreamJob:
         """Start from the checkpoint, creating missing tables.
 
         The stream looks for new input ``every`` so often until it is stopped, or with
-        ``until_caught_up`` takes what is there and ends. ``count_input`` adds the exact number of
-        source rows to its progress reports, which keeps filters from reaching the scan.
+        ``until_caught_up`` takes what is there and ends. ``count_input`` adds the number of source
+        rows to its progress reports, which keeps filters from reaching the scan.
         """
         if self.query is not None:
             raise RuntimeError(f"stream {self.name} is already running")
