@@ -8,11 +8,13 @@ import pytest
 
 from tests.compare import duckdb_result, rows_of
 from tests.odd_data import write_history
+from tests.reports import STATED_REPORTS
 from tests.samples import ARRIVALS, at, reading, trade
 from weirhouse.plans.customers.duckdb_sql import EXACT_BILLED_CUSTOMERS
 from weirhouse.plans.customers.statements import billed_customers_approx
 from weirhouse.plans.monitoring.duckdb_sql import EXACT_KEY_COUNTS
 from weirhouse.plans.monitoring.load import hot_keys_approx
+from weirhouse.plans.reports import REPORTS
 from weirhouse.plans.sensors.duckdb_sql import EXACT_ACTIVE_SENSORS
 from weirhouse.plans.sensors.summary import active_sensors_approx
 from weirhouse.plans.trades.duckdb_sql import SORTED_AMOUNTS
@@ -65,6 +67,15 @@ def is_close_count(estimate: int, truth: int) -> bool:
     return abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
+def test_only_the_estimates_have_no_statement_in_sql():
+    assert set(REPORTS.values()) - set(STATED_REPORTS) == {
+        active_sensors_approx,
+        billed_customers_approx,
+        trade_amount_quantiles_approx,
+        hot_keys_approx,
+    }
+
+
 def test_active_sensors_are_within_five_percent(spark, history):
     result = active_sensors_approx(spark, history)
     for estimates, truths in beside_exact(result, EXACT_ACTIVE_SENSORS, history, 3):

@@ -73,8 +73,8 @@ class Folder:
     def discard(self) -> bool:
         """Delete the folder if this run made it, and tell whether it did.
 
-        This is the library's only deletion. A folder that was already there is left alone, so a
-        mistyped setting cannot cost anybody their data.
+        A folder that was already there is left alone, so a reset or a clean-up under a mistyped
+        setting cannot cost anybody their data.
         """
         if self.path not in _made_in_this_run:
             return False
