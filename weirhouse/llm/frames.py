@@ -59,9 +59,11 @@ def with_facts(docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Col
     """
     name = unused_name(docs)
     found = F.col(name)
-    same_key = [part == found[field] for part, field in zip(document_key(), DOCUMENT_KEY)]
-    joined = docs.join(facts.select(F.struct("*").alias(name)), same_key, "left")
-    return with_fields(joined, derive(found)).drop(name)
+    # With the key in columns of its own, a text that nobody asks for is not shuffled.
+    keyed = docs.withColumns(dict(zip((name + field for field in DOCUMENT_KEY), document_key())))
+    same_key = [F.col(name + field) == found[field] for field in DOCUMENT_KEY]
+    joined = keyed.join(facts.select(F.struct("*").alias(name)), same_key, "left")
+    return with_fields(joined, derive(found)).drop(name, *(name + field for field in DOCUMENT_KEY))
 
 
 def in_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
