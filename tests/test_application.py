@@ -13,10 +13,19 @@ from tests.samples import ARRIVALS, at, reading, trade
 from weirhouse.application import STREAMS, Application
 from weirhouse.cli import main
 from weirhouse.plans.reports import REPORTS
+from weirhouse.session import overridden
 from weirhouse.settings import load_settings
+from weirhouse.sources.base import MAX_BATCH_BYTES
 from weirhouse.sources.recorded import recorded
 
 UPSTREAM = {"invoice-aggregation": ["invoice-ingestion"]}
+DEPEND_ON_BATCHES = [
+    "invoice-plain-aggregation",
+    "sensor-summary-closed",
+    "sensor-summary-guarded",
+    "sensor-summary-live",
+    "trade-summary-watermarked",
+]
 
 
 def fresh_workspace(folder: Path) -> dict[str, str]:
@@ -61,6 +70,18 @@ def test_a_replayed_batch_changes_no_table(spark, odd_inputs, tmp_path, name):
     assert run()[1] == tables and last_commit.exists()
 
 
+@pytest.mark.parametrize("name", DEPEND_ON_BATCHES)
+def test_a_batch_limit_changes_no_result(spark, odd_inputs, tmp_path, name):
+    def table_under(settings):
+        application = Application(spark, odd_inputs | {"workspace": fresh_workspace(tmp_path)})
+        (job,) = application.streams([name]).jobs
+        job.reset()
+        with overridden(spark, settings):
+            return job.run().toArrow()
+
+    assert_rows(table_under({MAX_BATCH_BYTES: "1"}), rows_of(table_under({})))
+
+
 @pytest.fixture
 def installation(spark, tmp_path):
     sections = {

@@ -1,7 +1,7 @@
 """What the batch jobs promise beyond the results of their reports."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -10,6 +10,7 @@ from tests.samples import ARRIVALS, at, trade
 from weirhouse.functions.times import utc_day
 from weirhouse.plans.invoices.log import audit_partitions
 from weirhouse.plans.trades.backfill import backfill, trades_of_days
+from weirhouse.plans.trades.forecast import publish_forecast
 from weirhouse.sources.recorded import recorded
 from weirhouse.sources.replay import Replay
 
@@ -50,3 +51,9 @@ def test_a_replay_releases_rows_unchanged_and_day_by_day(frame):
     with Replay(frame(rows, ARRIVALS), utc_day("arrived_at")) as replay:
         seen = {day: rows_of(replay.read()) for day in replay.day_by_day()}
     assert seen == {date(2025, 4, 4): rows[:1], date(2025, 4, 7): rows}
+
+
+def test_the_forecast_learns_from_history_of_any_age(workspace, frame):
+    history = [trade(at("09:00") - timedelta(days), "BUY", 1) for days in (32, 33, 400)]
+    forecast = publish_forecast(workspace, frame([*history, trade(at("20:00"), "BUY", 1)], ARRIVALS))
+    assert_rows(forecast.where("forecast > 0").select("start"), [(at("09:00"),)])

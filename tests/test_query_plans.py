@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from weirhouse.plans.invoices.ingestion import recorded_topic, to_bronze
 from weirhouse.plans.reports import REPORTS
 from weirhouse.session import overridden
 
@@ -68,3 +69,8 @@ def test_only_the_needed_fields_of_the_nested_archive_are_read(plan_of):
 )
 def test_jobs_on_hot_keys_need_no_join(plan_of, name):
     assert not re.search("Join|Cartesian|Broadcast", plan_of(name))
+
+
+def test_the_size_of_its_folder_does_not_shape_a_stream(spark, data_root):
+    stream = to_bronze(recorded_topic(spark, str(data_root / "sf0.01")).read_stream())
+    assert "Repartition" not in stream._jdf.queryExecution().analyzed().toString()

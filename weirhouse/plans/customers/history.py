@@ -77,7 +77,7 @@ def change_feed_job(workspace: Workspace, topic: Source) -> StreamJob:
 
     schema = f"batch_day date, {TOTALS}"
     table = workspace.keyed_table("customer_changes", schema, ["customer_id"], fold_after=None)
-    return StreamJob("customer-changes", topic, totals, table, State.LARGE)
+    return StreamJob("customer-changes", topic, totals, table, State.LARGE, depends_on_batches=True)
 
 
 def change_feed(totals: KeyedTable) -> DataFrame:

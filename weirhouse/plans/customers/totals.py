@@ -75,7 +75,9 @@ def plain_equality_totals_job(workspace: Workspace, topic: Source) -> StreamJob:
         return totals_per_customer(to_bronze(messages))
 
     table = workspace.upserted_table("invoice_gl_plain", TOTALS, ["customer_id"], null_safe=False)
-    return StreamJob("invoice-plain-aggregation", topic, totals, table, State.LARGE)
+    return StreamJob(
+        "invoice-plain-aggregation", topic, totals, table, State.LARGE, depends_on_batches=True
+    )
 
 
 def month_totals(messages: DataFrame) -> DataFrame:

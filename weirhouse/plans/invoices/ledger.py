@@ -48,6 +48,7 @@ def ledger_job(
         topic,
         lambda messages: to_bronze(messages).withColumn("day", utc_day("timestamp")),
         ledger,
+        depends_on_batches=True,
         on_batch=in_steps(BATCH_VIEW, steps),
         side_tables=[detail],
     )

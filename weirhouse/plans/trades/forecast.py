@@ -41,16 +41,15 @@ def fit_daily_profile(counts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_day(messages: DataFrame, target: DataFrame, history_days: int = 28) -> DataFrame:
-    """Forecast the one ``day`` in ``target`` from earlier trades, beside what really happened."""
+def forecast_day(messages: DataFrame, target: DataFrame) -> DataFrame:
+    """Forecast the one ``day`` in ``target`` from all earlier trades, beside what really happened."""
     counts = aggregate_windows(
         decode_trades(messages), "CreatedTime", TRADE_WINDOWS, F.count("*").alias("n_trades")
     )
     counts = materialize(counts.drop("end"), "trade-counts")
     target = materialize(target, "target-day")
 
-    days_back = F.datediff(target.scalar(), utc_day("start"))
-    profile = fit_daily_profile(counts.where(days_back.between(1, history_days)))
+    profile = fit_daily_profile(counts.where(utc_day("start") < target.scalar()))
     day_before = counts.select(
         shifted("start", DAY).alias("start"), F.col("n_trades").alias("n_day_before")
     )

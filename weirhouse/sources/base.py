@@ -1,14 +1,17 @@
 """What every source offers, and sources over tables that other systems fill."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.session import overridden
+
 MAX_BATCH_BYTES = "spark.weirhouse.maxBatchBytes"
 
-_BYTES_PER_CORE = 1 << 30
+_UNCUT = "uncut"
 
 
 class Source(Protocol):
@@ -25,12 +28,22 @@ def identity_of(source: Source) -> str | None:
 
 
 def batch_limit(spark: SparkSession) -> dict[str, str]:
-    """The reader option that cuts a backlog of files into micro-batches the cluster can digest.
+    """The reader option that cuts a backlog of files into micro-batches, if the session asks to.
 
     Progress is saved after each, so a failure late in a long catch-up costs one batch.
     """
-    default = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
-    return {"maxBytesPerTrigger": spark.conf.get(MAX_BATCH_BYTES, str(default))}
+    limit = spark.conf.get(MAX_BATCH_BYTES, _UNCUT)
+    return {} if limit == _UNCUT else {"maxBytesPerTrigger": limit}
+
+
+def uncut_backlogs(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the streams that are opened in a block take all that waits, whatever limit is set."""
+    return overridden(spark, {MAX_BATCH_BYTES: _UNCUT})
+
+
+def may_cut_backlog(spark: SparkSession) -> bool:
+    """Whether a stream that is opened now may apply a limit of its own."""
+    return spark.conf.get(MAX_BATCH_BYTES, None) != _UNCUT
 
 
 @dataclass(frozen=True)

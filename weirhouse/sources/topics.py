@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.settings import SettingsError
+from weirhouse.sources.base import may_cut_backlog
 from weirhouse.sources.recorded import CONNECTOR_NAMES, MESSAGE_LOG, Recording
 from weirhouse.storage import Folder
 
@@ -137,7 +138,7 @@ class KafkaTopic(Topic):
 
     def read_stream(self) -> DataFrame:
         options = self.read_options()
-        if self.settings.max_batch_messages:
+        if self.settings.max_batch_messages and may_cut_backlog(self.spark):
             options["maxOffsetsPerTrigger"] = str(self.settings.max_batch_messages)
         return self.spark.readStream.load(format=self.connector, **options)
 

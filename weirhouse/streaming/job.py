@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.session import overridden
 from weirhouse.sinks.table import Table
-from weirhouse.sources.base import Source, identity_of
+from weirhouse.sources.base import Source, identity_of, uncut_backlogs
 from weirhouse.streaming.tuning import State, stream_settings, watermark_settings
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,9 @@ class StreamJob:
     any ``side_tables`` itself; ``output_mode`` then says what a batch holds. After a failure the
     last batch comes again under the same number. ``before_start`` is called at every start, once
     the tables exist.
+
+    A limit on the size of batches must never change a result. So a job that is ``watermarked`` or
+    otherwise ``depends_on_batches`` takes everything that has arrived as one batch.
     """
 
     name: str
@@ -39,6 +42,7 @@ class StreamJob:
     table: Table
     state: State = State.NONE
     watermarked: bool = False
+    depends_on_batches: bool = False
     on_batch: BatchCallback | None = None
     output_mode: str | None = None
     side_tables: Sequence[Table] = ()
@@ -68,7 +72,7 @@ class StreamJob:
         if self.before_start is not None:
             self.before_start()
 
-        rows = self.source.read_stream()
+        rows = self._open_source()
         if count_input:
             rows = rows.observe(INPUT_METRIC, F.count("*").alias("n_rows"))
         trigger = {"availableNow": True} if until_caught_up else {"processingTime": every}
@@ -114,6 +118,12 @@ class StreamJob:
         for table in (*self.side_tables, self.table):
             table.drop()
 
+    def _open_source(self) -> DataFrame:
+        if not (self.watermarked or self.depends_on_batches):
+            return self.source.read_stream()
+        with uncut_backlogs(self.table.spark):
+            return self.source.read_stream()
+
     def _bind_checkpoint(self, terms: str) -> None:
         """Note the terms of the first start, and refuse others later.
 
