@@ -71,7 +71,7 @@ BAD_DATES = [
 ]
 NO_OBJECTS = [None, "", " \t", "{}", "[]", "null", "7", '"text"', "plain", '[{"amount": 1}]']
 BAD_TIMES = [
-    *("", "unset", "now"),
+    *("", "unset", "now", "12:30:00", "2025", 1741000000000, "7/04/2025 10:00:00"),
     *("07/04/2025 10:00:00", "2025-02-30 10:00:00", "2025-04-04 25:00:00", None),
 ]
 CSV_FIELDS = [
@@ -120,7 +120,7 @@ class OddHistory(random.Random):
         minutes = self.choice([0, 5, 10, 15, 30, 835, 840, 1400, 1410, 1425, 1435, 1439])
         return self.choice(DAYS) + timedelta(minutes=minutes)
 
-    def _created(self, arrival: datetime) -> str | None:
+    def _created(self, arrival: datetime) -> str | int | None:
         if self.random() < 0.08:
             return self.choice(BAD_TIMES)
         if self.random() < 0.03:

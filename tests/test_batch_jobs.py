@@ -9,6 +9,8 @@ from tests.compare import assert_rows, rows_of
 from tests.samples import ARRIVALS, at, trade
 from weirhouse.functions.times import utc_day
 from weirhouse.plans.invoices.log import audit_partitions
+from weirhouse.plans.sensors.anomalies import spikes
+from weirhouse.plans.sensors.feed import READINGS
 from weirhouse.plans.trades.backfill import backfill, trades_of_days
 from weirhouse.plans.trades.forecast import publish_forecast
 from weirhouse.sources.recorded import recorded
@@ -57,3 +59,10 @@ def test_the_forecast_learns_from_history_of_any_age(workspace, frame):
     history = [trade(at("09:00") - timedelta(days), "BUY", 1) for days in (32, 33, 400)]
     forecast = publish_forecast(workspace, frame([*history, trade(at("20:00"), "BUY", 1)], ARRIVALS))
     assert_rows(forecast.where("forecast > 0").select("start"), [(at("09:00"),)])
+
+
+def test_a_rise_just_short_of_a_half_hundredth_is_no_spike(frame):
+    rises = {"short": 20.0049996, "half": 20.005}
+    readings = [(sensor, at("09:00"), 1.1) for sensor in rises]
+    readings += [(sensor, at("09:01"), 1.1 + rise) for sensor, rise in rises.items()]
+    assert_rows(spikes(frame(readings, READINGS)).select("ID", "rise"), [("half", 20.01)])

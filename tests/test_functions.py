@@ -70,7 +70,9 @@ def test_times_in_payloads_are_utc_unless_they_carry_an_offset(check):
         "2025-04-05T12:00:00+05:45": datetime(2025, 4, 5, 6, 15),
         "2025-02-30 12:00:00": None,
         "05/04/2025 12:00:00": None,
-        "now": None,
+        "2025-04-05 12:00:00.9999999999": datetime(2025, 4, 5, 12, 0, 0, 999999),
+        **dict.fromkeys(["now", "12:30:00", "2025", "2025-04-05", 1741000000000]),
+        **dict.fromkeys([" 2025-04-05 12:00:00", "2025-4-5 12:00:00", "2025-04-05 24:00:00"]),
     }
     cases = {json.dumps({"CreatedTime": text}): instant for text, instant in instants.items()}
     check(lambda text: decoded(text, SENSOR)["CreatedTime"], cases)
@@ -140,4 +142,5 @@ def test_a_date_must_be_exact_and_real(check):
 
 def test_a_time_in_a_pattern_is_utc_or_null(check):
     cases = {"05.04.2025 12:01": datetime(2025, 4, 5, 12, 1), "31.04.2025 12:01": None, None: None}
+    cases |= dict.fromkeys(["5.04.2025 12:01", "05.04.+20255 12:01", "05.04.0000 12:01"])
     check(lambda text: parse_time(text, "dd.MM.yyyy HH:mm"), cases)

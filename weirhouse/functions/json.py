@@ -2,7 +2,18 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+    VariantType,
+)
+
+from weirhouse.functions.sql import quoted
+from weirhouse.functions.times import parse_instant
 
 # Standard JSON only. A time that carries no offset is UTC.
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
@@ -26,9 +37,10 @@ def parse_record(payload: Column, schema: StructType) -> Column:
     """Parse text or UTF-8 bytes into a struct, which ``verified_record`` has yet to check.
 
     A null or blank payload gives null, and anything else that is no JSON object gives a struct of
-    nulls. A missing or wrongly typed field is null and costs none of the others.
+    nulls. A missing or wrongly typed field is null and costs none of the others. Times are still
+    text.
     """
-    with_doubt = StructType(list(schema)).add(_DOUBTFUL, "string")
+    with_doubt = with_times_as_text(schema).add(_DOUBTFUL, "string")
     options = _READ_OPTIONS | {"columnNameOfCorruptRecord": _DOUBTFUL}
     return F.from_json(payload.cast("string"), with_doubt, options)
 
@@ -42,7 +54,20 @@ def verified_record(parsed: Column, schema: StructType) -> Column:
     doubtful = parsed[_DOUBTFUL]
     is_malformed = doubtful.isNotNull() & F.try_parse_json(doubtful).isNull()
     no_fields = F.struct(*len(schema) * [F.lit(None)]).cast(schema)
-    return F.when(is_malformed, no_fields).otherwise(parsed.dropFields(_DOUBTFUL))
+    record = parsed.dropFields(_DOUBTFUL)
+    for field in filter(_is_time, schema):
+        record = record.withField(quoted(field.name), parse_instant(parsed[field.name]))
+    return F.when(is_malformed, no_fields).otherwise(record)
+
+
+def with_times_as_text(schema: StructType) -> StructType:
+    """The schema under which payloads keep their times as they were written."""
+    as_text = (StructField(field.name, StringType()) for field in schema)
+    return StructType([text if _is_time(field) else field for field, text in zip(schema, as_text)])
+
+
+def _is_time(field: StructField) -> bool:
+    return field.dataType == TimestampType()
 
 
 def format_record(record: Column) -> Column:

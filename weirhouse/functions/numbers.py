@@ -52,10 +52,11 @@ def amount_if(label: Column, wanted: str, amount: Column) -> Column:
     return F.when(label == wanted, amount).otherwise(0.0)
 
 
-def to_hundredths(value: Column | str) -> Column:
+def to_hundredths(value: Column | str, exact_places: int = 6) -> Column:
     """Round half up to two decimals.
 
     A sum of doubles can fall just short of a half, depending on the order of its terms. That error
-    is rounded away first, so that the result does not depend on how rows were partitioned.
+    is rounded away first, so that the result does not depend on how rows were partitioned. The
+    fewer the terms, the more ``exact_places`` the value has.
     """
-    return F.round(F.round(value, 6), 2)
+    return F.round(F.round(value, exact_places), 2)

@@ -1,5 +1,6 @@
 """Time arithmetic on UTC instants. Nothing here depends on the session's time zone."""
 
+import re
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ DAY = timedelta(days=1)
 
 # Exactly yyyy-MM-dd; the calendar has no year 0.
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?+"
+_ISO_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
 def micros(duration: timedelta) -> int:
@@ -57,9 +60,26 @@ def on_day(column: str, day: date) -> Column:
     return (F.col(column) >= midnight) & (F.col(column) < midnight + DAY)
 
 
+def parse_instant(text: Column) -> Column:
+    """The instant that ``yyyy-MM-dd HH:mm:ss`` names; null for any other text.
+
+    ``T`` for the space, a fraction, and ``Z`` or an offset are each optional. Spark's cast alone
+    would guess: it takes a bare time for today, and a long number for a year.
+    """
+    in_utc = F.when(text.rlike(rf"{_ISO_TIME}\z"), F.concat(text, F.lit("Z")))
+    return in_utc.when(text.rlike(rf"{_ISO_TIME}{_ISO_ZONE}\z"), text).try_cast("timestamp")
+
+
 def parse_time(text: Column, pattern: str) -> Column:
-    """The instant that text in a pattern without a zone names in UTC; null if it does not fit."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+    """The instant that text in a pattern without a zone names in UTC; null if it does not fit.
+
+    In a pattern of numbers and separators, each letter stands for exactly one ASCII digit.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+    if not re.fullmatch(r"((yyyy|MM|dd|HH|mm|ss)(?!\2)|[ ./:-])+", pattern):
+        return instant
+    shape = re.sub("[A-Za-z]", "[0-9]", re.escape(pattern).replace("yyyy", "(?!0000)yyyy"))
+    return F.when(text.rlike(rf"^{shape}\z"), instant)
 
 
 def parse_date(text: Column) -> Column:

@@ -16,9 +16,9 @@ def period_start(time: str, minutes: int | str) -> str:
     return f"time_bucket(to_minutes({minutes}), {time}, TIMESTAMP '1970-01-01')"
 
 
-def money(amount: str) -> str:
+def money(amount: str, exact_places: int = 6) -> str:
     """An amount rounded half up to hundredths."""
-    return f"round(({amount})::DECIMAL(38, 6), 2)::DOUBLE"
+    return f"round(({amount})::DECIMAL(38, {exact_places}), 2)::DOUBLE"
 
 
 def valid_date(text: str) -> str:

@@ -27,7 +27,7 @@ def spikes(
     )
     return (
         new_highs(instants, ["ID"], "CreatedTime", "Reading", span, min_rise=threshold - 0.01)
-        .withColumn("rise", to_hundredths(F.col("Reading") - F.col("prior_max")))
+        .withColumn("rise", to_hundredths(F.col("Reading") - F.col("prior_max"), exact_places=10))
         .where(F.col("rise") > threshold)
     )
 

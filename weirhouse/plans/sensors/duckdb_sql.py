@@ -104,7 +104,7 @@ SESSIONS = f"""
 
 SPIKES = f"""
     WITH {READINGS}
-    SELECT *, {money("Reading - prior_max")} AS rise
+    SELECT *, {money("Reading - prior_max", exact_places=10)} AS rise
     FROM (SELECT *, max(Reading) OVER (
                         PARTITION BY ID ORDER BY epoch_us(CreatedTime)
                         RANGE BETWEEN 15 * 60000000 PRECEDING AND 1 PRECEDING) AS prior_max

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import DAY, utc_day
+from weirhouse.functions.times import utc_day
 from weirhouse.operators.windows import aggregate_windows, windows_of_days
 from weirhouse.plans.trades.feed import TRADE_WINDOWS, decode_trades, recorded_trades, side_totals
 from weirhouse.plans.trades.summary import COUNTED_SUMMARY
@@ -37,7 +37,8 @@ def trades_of_days(messages: DataFrame, days: Sequence[date]) -> DataFrame:
     All messages are read, since a day's trades may have arrived on any later day. But those that
     plainly begin with a date more than a day away, which no offset can bridge, are not parsed.
     """
-    near = [str(day + step * DAY) for day in days for step in (-1, 0, 1)]
+    ordinals = {day.toordinal() + step for day in days for step in (-1, 0, 1)}
+    near = [str(date.fromordinal(at)) for at in ordinals if 1 <= at <= date.max.toordinal()]
     leading_date = F.regexp_extract(F.col("value").cast("string"), _LEADING_DATE, 1)
     candidates = messages.where(leading_date.isin("", *near))
     return decode_trades(candidates).where(utc_day("CreatedTime").isin(list(days)))
@@ -62,7 +63,9 @@ def trade_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     messages = recorded_trades(spark, data_dir).read()
     table = backfill(workspace, messages)
-    (latest_day,) = table.read().agg(F.max("trade_day")).first()
+    # An offset can carry a time just beyond the years that a day to rerun can name.
+    nameable = table.read().where(F.year("trade_day").between(date.min.year, date.max.year))
+    (latest_day,) = nameable.agg(F.max("trade_day")).first()
     if latest_day is not None:
         backfill(workspace, messages, [latest_day])
     return table.read()
