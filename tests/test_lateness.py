@@ -1,5 +1,6 @@
 """What becomes of late readings under each policy. Every batch is a restart of its job."""
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.samples import Inbox, at, reading
+from weirhouse import StreamGroup
 from weirhouse.plans.sensors import lateness, summary
 
 # The first batch moves the watermark to 13:30. In the second, 12:01 then misses all its windows,
@@ -63,17 +65,35 @@ def test_a_window_is_appended_once_when_it_closes(played, inbox):
 
 
 def test_late_readings_are_kept_with_the_windows_that_they_missed(played):
-    late = played(lateness.late_readings_job).table.read()
+    late = played(lateness.audited_drop_late_job).side_tables[0].read()
     expected = [(at("12:01"), at("13:30"), 3), (at("13:24"), at("13:30"), 2)]
     assert_rows(late.select("CreatedTime", "watermark", "windows_missed"), expected)
 
 
 def test_progress_tells_what_the_watermark_did(played):
-    progress = played(lateness.progress_job).table.read()
+    progress = played(lateness.audited_drop_late_job).side_tables[1].read()
     columns = ["watermark", "n_rows", "n_lost", "n_open_windows"]
     assert_rows(progress.select(columns), [(None, 2, 0, 3), (at("13:30"), 3, 1, 6)])
 
 
+def test_every_window_of_a_reading_is_either_counted_or_missed(workspace, inbox):
+    job, draw, n_readings = lateness.audited_drop_late_job(workspace, inbox), random.Random(1), 0
+    for loads in ([3, 40], [1], [25, 2, 9]):
+        # The running stream takes the loads in batches of its own choosing.
+        with StreamGroup([job]) as running:
+            for size in loads:
+                n_readings += size
+                delays = (timedelta(minutes=draw.randrange(90) - n_readings) for _ in range(size))
+                inbox.add(*(reading(at("12:00") - delay, 1) for delay in delays))
+            running.wait_until_caught_up()
+
+    late, progress = (table.read() for table in job.side_tables)
+    (n_counted,) = job.table.read().agg(F.sum("n_rows")).first()
+    n_missed, n_lost = late.selectExpr("sum(windows_missed)", "count_if(windows_missed = 3)").first()
+    assert n_lost > 0 and n_counted + n_missed == 3 * n_readings
+    assert_rows(progress.agg(F.sum("n_rows"), F.sum("n_lost")), [(n_readings, n_lost)])
+
+
 def test_a_repair_restores_the_whole_summary_and_is_then_idle(played, inbox):
     table = played(lateness.drop_late_job).table
     repairs = lateness.repair_summary(table, inbox.read())

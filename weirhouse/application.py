@@ -186,12 +186,10 @@ STREAMS: dict[str, Wiring] = {
     "broker-totals": _on("trades", brokers.broker_totals_job),
     "round-trips": _on("trades", round_trips.round_trip_job),
     "sensor-summary": _sensor_summary,
-    "sensor-summary-live": _on("sensors", lateness.drop_late_job),
+    "sensor-summary-live": _on("sensors", lateness.audited_drop_late_job),
     "sensor-summary-closed": _on("sensors", lateness.closed_windows_job),
     "sensor-summary-guarded": _on("sensors", lateness.guarded_summary_job),
     "sensor-quarantine": _on("sensors", lateness.clock_quarantine_job),
-    "sensor-progress": _on("sensors", lateness.progress_job),
-    "sensor-late-readings": _on("sensors", lateness.late_readings_job),
     "sensor-typing": _on("sensors", typed_table_job),
     "sensor-peaks": _on("sensors", sensor_summary.peak_holder_job),
     "sensor-window-stats": _on("sensors", activity.window_stats_job),

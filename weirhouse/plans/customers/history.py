@@ -111,5 +111,5 @@ def customer_totals_backfill_then_stream(spark: SparkSession, data_dir: str) ->
 
 def customer_totals_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invoice topic day by day, and list how each day changed the totals."""
-    table = run_day_by_day(change_feed_job, recorded_topic(spark, data_dir).read(), "timestamp")
-    return change_feed(table)
+    job = run_day_by_day(change_feed_job, recorded_topic(spark, data_dir).read(), "timestamp")
+    return change_feed(job.table)

@@ -160,7 +160,7 @@ def invoice_files_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def totals_upsert_plain_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert running totals day by day under plain key equality."""
     messages = recorded_topic(spark, data_dir).read()
-    return run_day_by_day(plain_equality_totals_job, messages, "timestamp").read()
+    return run_day_by_day(plain_equality_totals_job, messages, "timestamp").table.read()
 
 
 def customer_month_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

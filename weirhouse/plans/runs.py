@@ -27,13 +27,13 @@ def play_days(job: StreamJob, replay: Replay, days: Sequence[date]) -> None:
             running.wait_until_caught_up()
 
 
-def run_day_by_day(build: JobBuilder, history: DataFrame, arrival: str) -> Table:
-    """Run a job with a batch per UTC day of ``arrival``, restarting halfway; returns its table."""
+def run_day_by_day(build: JobBuilder, history: DataFrame, arrival: str) -> StreamJob:
+    """Run a job with a batch per UTC day of ``arrival``, restarting halfway."""
     with Replay(history, utc_day(arrival)) as replay:
         job = build(Workspace.scratch(history.sparkSession), replay)
         for days in replay.halves:
             play_days(job, replay, days)
-    return job.table
+    return job
 
 
 def run_with_restart(build: JobBuilder, history: DataFrame, arrival: str) -> Table:

@@ -5,8 +5,8 @@ reading counts in those of its windows that end after the watermark.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from weirhouse.sources.replay import Replay
 from weirhouse.storage import materialize
 from weirhouse.streaming.job import StreamJob
 from weirhouse.streaming.tuning import State
-from weirhouse.streaming.watermarks import WatermarkLog
+from weirhouse.streaming.watermarks import PROGRESS, WatermarkAudit
 from weirhouse.workspace import UpsertedTable, Workspace
 
 COUNTED_SUMMARY = "start timestamp, end timestamp, n_rows bigint, MaxReading double"
@@ -50,6 +50,25 @@ def drop_late_job(workspace: Workspace, sensors: Source) -> StreamJob:
     return _watermarked_job("sensor-summary-live", sensors, decode_readings, table)
 
 
+def audited_drop_late_job(workspace: Workspace, sensors: Source) -> StreamJob:
+    """``drop_late_job``, which also accounts for what it drops. Needs ``arrived_at``.
+
+    Its side tables are ``sensor_late``, with the readings that miss at least one window, and
+    ``sensor_progress``, with each batch's input, watermark, lost rows and open windows.
+    """
+    job = drop_late_job(workspace, sensors)
+    late = workspace.batch_log(
+        "sensor_late", f"{READINGS}, arrived_at timestamp, watermark timestamp, windows_missed int"
+    )
+    progress = workspace.batch_log("sensor_progress", PROGRESS)
+    audit = WatermarkAudit(job.table, late, progress, "CreatedTime", SENSOR_WINDOWS, SENSOR_LATENESS)
+
+    def with_readings(messages: DataFrame) -> DataFrame:
+        return audit.with_input(job.transform(messages), decode_readings(messages))
+
+    return replace(job, transform=with_readings, on_batch=audit, side_tables=[late, progress])
+
+
 def closed_windows_job(workspace: Workspace, sensors: Source) -> StreamJob:
     """Append each window once, when it has closed, for consumers that cannot take revisions."""
     table = workspace.append_table("sensor_summary_closed", COUNTED_SUMMARY)
@@ -87,30 +106,6 @@ def clock_quarantine_job(
     return StreamJob("sensor-quarantine", sensors, set_aside, table)
 
 
-def progress_job(workspace: Workspace, sensors: Source) -> StreamJob:
-    """Store each batch's input, watermark, lost rows and open windows. Needs ``arrived_at``."""
-    progress = _watermark_log(workspace, "sensor_progress")
-    return StreamJob(
-        "sensor-progress", sensors, decode_readings, progress.table, on_batch=progress.record
-    )
-
-
-def late_readings_job(workspace: Workspace, sensors: Source) -> StreamJob:
-    """Keep the readings that miss at least one window in a side table. Needs ``arrived_at``."""
-    progress = _watermark_log(workspace, "sensor_late_progress")
-    late = workspace.batch_log(
-        "sensor_late", f"{READINGS}, arrived_at timestamp, watermark timestamp, windows_missed int"
-    )
-    return StreamJob(
-        "sensor-late-readings",
-        sensors,
-        decode_readings,
-        late,
-        on_batch=partial(progress.record_with_late_rows, late=late),
-        side_tables=[progress.table],
-    )
-
-
 def repair_summary(summary: UpsertedTable, messages: DataFrame) -> DataFrame:
     """Upsert the windows that dropped readings left missing or wrong, and list them.
 
@@ -143,37 +138,35 @@ def _watermarked_job(
     return StreamJob(name, sensors, summarize, table, State.SMALL, watermarked=True)
 
 
-def _watermark_log(workspace: Workspace, name: str) -> WatermarkLog:
-    return WatermarkLog(workspace, name, "CreatedTime", SENSOR_WINDOWS, SENSOR_LATENESS)
-
-
-def _run_daily(build: JobBuilder, spark: SparkSession, data_dir: str) -> Table:
+def _run_daily(build: JobBuilder, spark: SparkSession, data_dir: str) -> StreamJob:
     return run_day_by_day(build, recorded_sensors(spark, data_dir).read(), "arrived_at")
 
 
 def sensor_max_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day into the summary that drops what is beyond its watermark."""
-    return _run_daily(drop_late_job, spark, data_dir).read()
+    return _run_daily(drop_late_job, spark, data_dir).table.read()
 
 
 def sensor_max_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, and list the windows that the watermark has closed."""
-    return _run_daily(closed_windows_job, spark, data_dir).read()
+    return _run_daily(closed_windows_job, spark, data_dir).table.read()
 
 
 def sensor_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, and list those that the watermark shuts out of a window."""
-    return _run_daily(late_readings_job, spark, data_dir).read()
+    late, _ = _run_daily(audited_drop_late_job, spark, data_dir).side_tables
+    return late.read()
 
 
 def sensor_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, and report on the watermark after each day."""
-    return _run_daily(progress_job, spark, data_dir).read().drop("recent_times")
+    _, progress = _run_daily(audited_drop_late_job, spark, data_dir).side_tables
+    return progress.read()
 
 
 def sensor_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, then repair the summary from all of them."""
-    summary = _run_daily(drop_late_job, spark, data_dir)
+    summary = _run_daily(drop_late_job, spark, data_dir).table
     return repair_summary(summary, recorded_sensors(spark, data_dir).read())
 
 

@@ -174,7 +174,7 @@ def trade_summary_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_summary_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trades day by day into the summary that drops what is beyond its watermark."""
     messages = recorded_trades(spark, data_dir).read()
-    return run_day_by_day(watermarked_summary_job, messages, "arrived_at").read()
+    return run_day_by_day(watermarked_summary_job, messages, "arrived_at").table.read()
 
 
 def trade_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

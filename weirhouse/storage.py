@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
@@ -50,6 +50,12 @@ class Folder:
         file_system, path = self._hadoop()
         return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
+    def lines(self) -> list[str]:
+        """The text of the small file under this path."""
+        file_system, path = self._hadoop()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+
     def make(self) -> Folder:
         """Create the folder unless it exists."""
         file_system, path = self._hadoop()

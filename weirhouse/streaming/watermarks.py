@@ -1,21 +1,23 @@
-"""Following a windowed job's watermark from batch to batch.
+"""Recording what a windowed stream's watermark does, from inside that stream.
 
-Spark tells how many rows its watermark dropped, but neither which ones nor, durably, what the
-watermark was. A ``WatermarkLog`` derives the same watermark from the same batches and stores it.
+Spark tells how many rows its watermark dropped, but not which ones. So the stream hands on its input
+beside its changed windows, and each batch is judged by the watermark that Spark noted for it.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import MILLISECOND, floor_time, micros, period_number, utc_day
+from weirhouse.functions.times import MILLISECOND, floor_time, micros, utc_day
 from weirhouse.operators.windows import Windows
-from weirhouse.session import report_frame
 from weirhouse.sinks.logs import BatchLog
-from weirhouse.workspace import Workspace
+from weirhouse.storage import Folder
+from weirhouse.streaming.batches import cached
+from weirhouse.workspace import UpsertedTable
 
 PROGRESS = (
     "batch_day date, watermark timestamp, n_rows bigint, n_untimed bigint, n_lost bigint, "
@@ -23,91 +25,75 @@ PROGRESS = (
 )
 
 
-class WatermarkLog:
-    """A table with one progress row per batch, each of which also yields the next watermark.
+def batch_watermark(checkpoint: Folder, batch_id: int) -> int | None:
+    """The watermark in microseconds with which Spark runs, or replays, a batch; if it has one."""
+    _, metadata, *_ = (checkpoint / "offsets" / str(batch_id)).lines()
+    return json.loads(metadata)["batchWatermarkMs"] * micros(MILLISECOND) or None
 
-    Batches have the event time column ``time`` and an ``arrived_at``. A row of the table keeps the
-    latest event time of each of the last few slides, in microseconds: enough to tell which windows
-    are still open, and of a fixed size whatever the batch holds. A batch is read once.
+
+@dataclass(frozen=True)
+class WatermarkAudit:
+    """Writes a batch of ``with_input`` to the ``summary``, the ``late`` rows and the ``progress``.
+
+    Input rows have the event time column ``time`` and an ``arrived_at``. Those that find a window
+    closed go to ``late``, which may also take their ``watermark`` and ``windows_missed``.
     """
 
-    def __init__(
-        self, workspace: Workspace, name: str, time: str, windows: Windows, lateness: timedelta
-    ):
-        if windows.size % windows.slide:
+    summary: UpsertedTable
+    late: BatchLog
+    progress: BatchLog
+    time: str
+    windows: Windows
+    lateness: timedelta
+
+    def __post_init__(self):
+        if self.windows.size % self.windows.slide:
             raise ValueError("the window size must be a multiple of the slide")
-        self.table = workspace.batch_log(name, f"{PROGRESS}, recent_times array<bigint>")
-        self._time = time
-        self._windows = windows
-        self._lateness = lateness
-        self._overlap = windows.size // windows.slide
-        self._n_slots = (windows.size + lateness) // windows.slide + 2
-
-    def record(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's progress row, and so move the watermark on."""
-        earlier_times = self._recent_times()
-        measured = self._judged(batch, earlier_times).agg(*self._measures()).first()
-        self._store(measured.asDict(), earlier_times, batch_id)
-
-    def record_with_late_rows(self, batch: DataFrame, batch_id: int, late: BatchLog) -> None:
-        """Like ``record``, but first append the rows that find a window closed to ``late``.
-
-        That table may take their ``watermark`` and ``windows_missed`` beside their own columns.
-        """
-        earlier_times, measured = self._recent_times(), Observation()
-        judged = self._judged(batch, earlier_times).observe(measured, *self._measures())
-        late.write(judged.where(F.col("windows_missed") > 0), batch_id)
-        self._store(measured.get, earlier_times, batch_id)
-
-    def _judged(self, batch: DataFrame, earlier_times: Sequence[int]) -> DataFrame:
-        """Add ``watermark`` and ``windows_missed``. A row's windows end one slide apart."""
-        slide = self._windows.slide
-        watermark = F.lit(self._watermark_after(earlier_times)).cast("bigint")
-        age = watermark - F.unix_micros(floor_time(self._time, slide))
-        slides_passed = F.call_function("div", age, F.lit(micros(slide)))
-        missed = F.least(F.greatest(slides_passed, F.lit(0)), F.lit(self._overlap))
-        return batch.withColumns(
-            {
-                "watermark": F.timestamp_micros(watermark),
-                "windows_missed": missed.cast("int"),
-                # Slides share the slots in rotation. Those that can still be open never collide.
-                "_slot": F.pmod(period_number(self._time, slide), F.lit(self._n_slots)),
-            }
+
+    @staticmethod
+    def with_input(summary: DataFrame, rows: DataFrame) -> DataFrame:
+        """One stream of the changed windows and of the rows that they were made from."""
+        windows = summary.select(F.struct("*").alias("window"))
+        return windows.unionByName(rows, allowMissingColumns=True)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        watermark, seen = batch_watermark(self.summary.checkpoint, batch_id), Observation()
+        is_window, is_late = F.col("window").isNotNull(), F.col("windows_missed") > 0
+        judged = batch.withColumns(
+            {"watermark": _instant(watermark), "windows_missed": self._windows_missed(watermark)}
         )
+        with cached(judged.observe(seen, *self._measures()).where(is_window | is_late)) as kept:
+            self.summary.write(kept.where(is_window).select("window.*"), batch_id)
+            self.late.write(kept.where(is_late), batch_id)
+        self.progress.write(self._progress(seen.get, watermark), batch_id)
+
+    def _windows_missed(self, watermark: int | None) -> Column:
+        """A row's windows end one slide apart, from the end of its own slide on."""
+        size, slide = self.windows.size, self.windows.slide
+        age = F.lit(watermark).cast("bigint") - F.unix_micros(floor_time(self.time, slide))
+        slides_passed = F.call_function("div", age, F.lit(micros(slide)))
+        return F.least(F.greatest(slides_passed, F.lit(0)), F.lit(size // slide)).cast("int")
 
     def _measures(self) -> list[Column]:
-        time, slot = F.unix_micros(self._time), F.col("_slot")
-        latest = [F.max(F.when(slot == number, time)) for number in range(self._n_slots)]
+        is_row, n_windows = F.col("window").isNull(), self.windows.size // self.windows.slide
         return [
-            F.unix_date(utc_day(F.max("arrived_at"))).alias("batch_day"),
-            F.count("*").alias("n_rows"),
-            F.count_if(time.isNull()).alias("n_untimed"),
-            F.count_if(F.col("windows_missed") == self._overlap).alias("n_lost"),
-            *(measure.alias(f"latest_{number}") for number, measure in enumerate(latest)),
+            F.max(F.unix_micros("arrived_at")).alias("last_arrival"),
+            F.max(F.unix_micros(self.time) - micros(self.lateness)).alias("next_watermark"),
+            F.count_if(is_row).alias("n_rows"),
+            F.count_if(is_row & F.col(self.time).isNull()).alias("n_untimed"),
+            F.count_if(F.col("windows_missed") == n_windows).alias("n_lost"),
         ]
 
-    def _store(self, measured: Mapping[str, Any], earlier: Sequence[int], batch_id: int) -> None:
-        slide = micros(self._windows.slide)
-        latest = (measured[f"latest_{number}"] for number in range(self._n_slots))
-        ascending = sorted(time for time in (*earlier, *latest) if time is not None)
-        times = list({time // slide % self._n_slots: time for time in ascending}.values())
-        steps = range(1, self._overlap + 1)
-        ends = {(time // slide + step) * slide for time in times for step in steps}
-        progress = {
-            **measured,
-            "watermark": self._watermark_after(earlier),
-            "n_open_windows": sum(end > self._watermark_after(times) for end in ends),
-            "recent_times": times,
-        }
-        row = [progress[name] for name in self.table.schema.names]
-        self.table.write(report_frame(self.table.spark, [row], self.table.schema), batch_id)
-
-    def _recent_times(self) -> list[int]:
-        stored = self.table.last_write().select("recent_times").first()
-        return stored.recent_times if stored else []
-
-    def _watermark_after(self, times: Sequence[int]) -> int | None:
-        """Spark keeps a watermark in whole milliseconds."""
-        if not times:
-            return None
-        return max(times) - max(times) % micros(MILLISECOND) - micros(self._lateness)
+    def _progress(self, seen: Mapping[str, int | None], watermark: int | None) -> DataFrame:
+        closed_up_to = F.greatest(_instant(watermark), _instant(seen["next_watermark"]))
+        counts = ("n_rows", "n_untimed", "n_lost")
+        return self.summary.read().where(F.col("end") > closed_up_to).agg(
+            utc_day(_instant(seen["last_arrival"])).alias("batch_day"),
+            _instant(watermark).alias("watermark"),
+            *(F.lit(seen[name]).cast("bigint").alias(name) for name in counts),
+            F.count("*").alias("n_open_windows"),
+        )
+
+
+def _instant(since_epoch: int | None) -> Column:
+    return F.timestamp_micros(F.lit(since_epoch).cast("bigint"))
