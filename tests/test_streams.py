@@ -2,6 +2,9 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -13,13 +16,14 @@ from tests.samples import TOPIC_MESSAGES, Inbox, at, invoice, reading, trade
 from weirhouse import StreamGroup
 from weirhouse.functions.times import HOUR
 from weirhouse.operators.windows import Windows
+from weirhouse.plans.customers.history import continued_totals_job
 from weirhouse.plans.customers.totals import (
     corrected_totals_job,
     top_customers_job,
     totals_pipeline,
 )
 from weirhouse.plans.invoices.cleaning import deduplication_job, validation_job
-from weirhouse.plans.invoices.ingestion import to_bronze
+from weirhouse.plans.invoices.ingestion import BRONZE, to_bronze
 from weirhouse.plans.invoices.ledger import crash_between_writes, ledger_job
 from weirhouse.plans.sensors import summary as sensor_summary
 from weirhouse.plans.sensors.activity import sessions_job
@@ -27,6 +31,7 @@ from weirhouse.plans.trades import summary as trade_summary
 from weirhouse.plans.trades.feed import raw_trade_table
 from weirhouse.plans.trades.round_trips import round_trip_job
 from weirhouse.plans.trades.sided import SidedSummary
+from weirhouse.session import overridden
 from weirhouse.streaming.group import StreamFailure
 
 
@@ -204,18 +209,57 @@ def test_a_crash_between_two_writes_is_mended_by_the_restart(workspace, topic):
     assert detail.read().count() == 2
 
 
-def test_a_correction_survives_a_crash_before_the_totals(workspace, topic, monkeypatch):
+@pytest.mark.parametrize("failing", [0, 1], ids=["before the totals", "after the totals"])
+def test_a_correction_survives_a_crash(workspace, topic, monkeypatch, failing):
     job = corrected_totals_job(workspace, topic)
     topic.add(invoice(5, "i1", "a", 1e15), invoice(6, "i2", "b", 0.1), invoice(7, "i3", "b", 1e15))
     job.catch_up()
     topic.add(invoice(8, "i1", "c", 2.0), invoice(1, "i2", "b", 99.0), invoice(9, "i3", "b", 0.2))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(job.table, "write", fail)
+        patch.setattr([job.table, *job.side_tables][failing], "write", fail)
         job.catch_up()
     totals = job.run().select("customer_id", "n_invoices", "total_amount")
     assert_rows(totals, [("b", 2, 0.3), ("c", 1, 2.0)])
 
 
+def test_corrections_chase_each_other_in_a_running_stream(workspace, topic):
+    job = corrected_totals_job(workspace, topic)
+    with StreamGroup([job]) as running:
+        for offset, customer in enumerate("abacbc"):
+            topic.add(invoice(offset, "i1", customer, 1.0), invoice(offset, f"i{offset}x", "a", 2.0))
+        running.wait_until_caught_up()
+    assert_rows(job.table.read(), [("a", 6, 12.0), ("c", 1, 1.0)])
+
+
+def test_amendments_move_trades_and_keyless_ones_all_count(workspace, inbox):
+    job = trade_summary.amended_summary_job(workspace, inbox)
+    keyless = trade(at("08:00"), "SELL", 1, key=None)
+    for clock in ("09:00", "11:00", "10:00"):
+        inbox.add(trade(at(clock), "BUY", 5), keyless, keyless)
+        job.catch_up()
+    assert_rows(job.run().drop("end"), [(at("08:00"), 6, 0.0, 6.0), (at("11:00"), 1, 5.0, 0.0)])
+
+
+@pytest.mark.parametrize("kind, total", [("corrected", 204.0), ("continued", 205.0)])
+def test_a_batch_reads_nothing_of_the_stored_tables(workspace, topic, frame, kind, total):
+    continued = partial(continued_totals_job, archive=frame([], BRONZE))
+    job = (corrected_totals_job if kind == "corrected" else continued)(workspace, topic)
+    topic.add(*(invoice(offset, f"i{offset}", f"c{offset}", 1.0) for offset in range(200)))
+    with StreamGroup([job]) as running:
+        running.wait_until_caught_up()
+
+    # The stored files are made unreadable on purpose, for the length of one batch.
+    folders = (Path(urlparse(table.data.uri).path) for table in (job.table, *job.side_tables))
+    stored = {file: file.read_bytes() for folder in folders for file in folder.rglob("*.parquet")}
+    for file, content in stored.items():
+        file.write_bytes(bytes(len(content)))
+    topic.add(invoice(200, "i7", "c9", 5.0))
+    job.catch_up()
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert stored and job.table.read().agg(F.sum("total_amount")).first() == (total,)
+
+
 def test_a_waiting_trade_finds_its_partner_after_a_restart(workspace, inbox):
     job = round_trip_job(workspace, inbox)
     buy, sell = trade(at("09:00"), "BUY", 5, key="1"), trade(at("09:05"), "SELL", 5, key="2")
@@ -231,3 +275,25 @@ def test_a_late_reading_joins_two_sessions(workspace, inbox):
     inbox.add(reading(at("09:15"), 2))
     expected = [("s", at("09:00"), at("09:30"), 3, 3.0), ("s", at("11:00"), at("11:00"), 1, 9.0)]
     assert_rows(job.run(), expected)
+
+
+def test_a_batch_reads_the_same_few_sessions_however_many_are_stored(spark, workspace, inbox, frame):
+    def n_rows_read() -> int:
+        with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = job.on_batch.sessions_in_reach(fragments)
+            assert found.collect()
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        return leaves.head().metrics().apply("numOutputRows").value()
+
+    job, n_read = sessions_job(workspace, inbox), []
+    times = [("s", at("12:00", day)) for day in (1, 5)]
+    fragments = frame(times, "ID string, first_time timestamp")
+    for older in (range(1), range(1, 300_000)):
+        hour = F.timestamp_seconds(1_743_854_400 - 3600 * F.col("id"))
+        sessions = spark.range(older.start, older.stop, numPartitions=1).select(
+            F.lit("s"), hour, hour, F.col("id"), F.lit(1.0)
+        )
+        with overridden(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+            job.table.write(sessions.toDF(*job.table.schema.names))
+        n_read.append(n_rows_read())
+    assert n_read[0] == 1 and n_read[1] <= 20_001

@@ -132,9 +132,15 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_folds(workspace, frame):
 
     assert table.log().select("_version").distinct().count() <= 3
     assert_rows(declare(in_next_application(workspace)).read(), list(model.items()))
-    wanted = ["a", "", None, None]
-    found = table.lookup(frame(zip(wanted), "id string"))
-    assert_rows(found, [item for item in model.items() if item[0] in wanted])
+
+
+def test_sums_survive_folds_and_a_key_goes_when_its_count_is_zero(workspace, frame):
+    schema, view = "id string, n bigint, total double", {"twice": "2 * total"}
+    table = workspace.summed_table("sums", schema, ["id"], count="n", derived=view, fold_after=2)
+    writes = [("a", 1, 1.0), (None, 1, 2.0), (None, 0, 4.0), ("a", -1, -1.0), (None, 1, None)]
+    for batch_id, increment in enumerate(writes):
+        table.write(frame([increment], schema), batch_id)
+    assert_rows(table.read(), [(None, 2, 12.0)])
 
 
 @pytest.mark.parametrize("keep_for, n_stored", [(timedelta(0), 4), (timedelta(hours=1), 8)])

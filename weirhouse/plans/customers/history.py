@@ -14,11 +14,12 @@ from weirhouse.plans.runs import run_day_by_day, run_with_restart
 from weirhouse.sinks.logs import KeyedTable
 from weirhouse.sources.base import Source
 from weirhouse.sources.recorded import recorded
-from weirhouse.streaming.batches import add_to_totals, cached
 from weirhouse.streaming.job import StreamJob
 from weirhouse.streaming.tuning import State
 from weirhouse.workspace import Workspace
 
+LIFETIME_TOTALS = "customer_id string, n_archived bigint, n_streamed bigint, total_amount double"
+
 
 def recompute_totals(workspace: Workspace, bronze: DataFrame) -> DataFrame:
     """Replace the table ``customer_totals`` with counts, sum and maximum over all bronze rows."""
@@ -39,31 +40,36 @@ def recompute_totals(workspace: Workspace, bronze: DataFrame) -> DataFrame:
 
 
 def continued_totals_job(workspace: Workspace, topic: Source, archive: DataFrame) -> StreamJob:
-    """Start totals from the bronze rows of ``archive``, once, and then add each batch to them."""
-    table = workspace.keyed_table(
-        "customer_lifetime",
-        "customer_id string, n_archived bigint, n_streamed bigint, total_amount double",
-        ["customer_id"],
-    )
+    """Start totals from the bronze rows of ``archive``, once, and then add each batch to them.
+
+    The archive's totals enter the stream's state with its first batch, so no batch reads a table.
+    """
+    opening = workspace.snapshot_table("customer_lifetime_opening", LIFETIME_TOTALS)
+    table = workspace.keyed_table("customer_lifetime", LIFETIME_TOTALS, ["customer_id"])
 
     def backfill() -> None:
+        if opening.last_version is None:
+            archived = totals_per_customer(archive, F.count("*").alias("n_archived"))
+            opening.write(archived.withColumn("n_streamed", F.lit(0).cast("bigint")))
         if table.last_version is None:
-            table.write(_counted_totals(archive, "n_archived", "n_streamed"))
+            table.write(opening.read())
 
-    def add_batch(bronze: DataFrame, batch_id: int) -> None:
-        with cached(_counted_totals(bronze, "n_streamed", "n_archived")) as increments:
-            table.write(add_to_totals(table, increments), batch_id)
+    def totals(messages: DataFrame) -> DataFrame:
+        streamed = to_bronze(messages).selectExpr("value.customer_id", "0L", "1L", "value.amount")
+        sums = (F.sum(name).alias(name) for name in table.schema.names[1:])
+        return opening.stream_writes().union(streamed).groupBy("customer_id").agg(*sums)
 
     return StreamJob(
-        "customer-lifetime", topic, to_bronze, table, on_batch=add_batch, before_start=backfill
+        "customer-lifetime",
+        topic,
+        totals,
+        table,
+        State.LARGE,
+        side_tables=[opening],
+        before_start=backfill,
     )
 
 
-def _counted_totals(bronze: DataFrame, counted: str, other: str) -> DataFrame:
-    totals = totals_per_customer(bronze, F.count("*").alias(counted))
-    return totals.withColumn(other, F.lit(0).cast("bigint"))
-
-
 def change_feed_job(workspace: Workspace, topic: Source) -> StreamJob:
     """Store the new total of every customer in each batch; ``change_feed`` reads them.
 

@@ -175,5 +175,4 @@ def top_customers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_totals_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the invoice stream without letting retries and corrections inflate it."""
-    job = corrected_totals_job(Workspace.scratch(spark), recorded_topic(spark, data_dir))
-    return job.run().select("customer_id", "n_invoices", "total_amount")
+    return corrected_totals_job(Workspace.scratch(spark), recorded_topic(spark, data_dir)).run()

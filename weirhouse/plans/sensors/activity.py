@@ -65,7 +65,9 @@ def flag_silent(
 
 def sessions_job(workspace: Workspace, sensors: Source, gap: timedelta = QUARTER_HOUR) -> StreamJob:
     """Keep each sensor's bursts of activity current. A late reading may join two into one."""
-    table = workspace.keyed_table("sensor_sessions", SESSIONS, ["ID", "first_time"])
+    table = workspace.keyed_table(
+        "sensor_sessions", SESSIONS, ["ID", "first_time"], sorted_by="first_time"
+    )
     upserts = SessionUpserts(
         table,
         keys=["ID"],

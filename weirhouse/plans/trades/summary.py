@@ -184,8 +184,7 @@ def trade_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_summary_amended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trades into a summary that honours re-deliveries and amendments."""
-    job = amended_summary_job(Workspace.scratch(spark), recorded_trades(spark, data_dir))
-    return job.run().select("start", "end", "n_trades", "TotalBuy", "TotalSell")
+    return amended_summary_job(Workspace.scratch(spark), recorded_trades(spark, data_dir)).run()
 
 
 def trade_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

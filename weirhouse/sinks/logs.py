@@ -2,15 +2,14 @@
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.functions.sql import quoted, sql_text
-from weirhouse.operators.merging import join_on_keys
 from weirhouse.sinks.versioned import Version, VersionedTable
 
 DELETED = "_deleted"
@@ -23,17 +22,23 @@ class BatchLog(VersionedTable):
     Each write is a partition of ``<name>_log``, and the view ``<name>`` shows those that count.
     When there are ``fold_after`` of them the newer ones are folded into one, which bounds the work
     of readers; with ``None`` each stays as it is. A DataFrame from ``read`` stays on the rows it
-    saw, and must be used within ``keep_for``.
+    saw, and must be used within ``keep_for``. Files that are ``sorted_by`` a column let a filter on
+    it skip most of their pages.
     """
 
     output_mode = "append"
 
     def __init__(
-        self, *args, fold_after: int | None = 24, keep_for: timedelta = timedelta(hours=1)
+        self,
+        *args,
+        fold_after: int | None = 24,
+        keep_for: timedelta = timedelta(hours=1),
+        sorted_by: str | None = None,
     ):
         super().__init__(*args)
         self.fold_after = fold_after
         self.keep_for = keep_for
+        self.sorted_by = sorted_by
         self._log_name = f"{quoted(self.database)}.{quoted(self.name + '_log')}"
         self._folded_at: dict[int, float] = {}
 
@@ -54,6 +59,10 @@ class BatchLog(VersionedTable):
     def _stored_schema(self) -> StructType:
         return self.schema
 
+    @property
+    def _view_columns(self) -> list[str]:
+        return [quoted(name) for name in self.schema.names]
+
     @property
     def _live(self) -> list[Version]:
         """The versions whose place no later one has taken, oldest first."""
@@ -66,22 +75,26 @@ class BatchLog(VersionedTable):
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
         if self.fold_after is not None and len(self._live) >= self.fold_after:
-            self._fold()
-        self._show([self._store(rows.select(*map(quoted, self._stored_schema.names)), batch_id)])
+            self._fold(rows.sparkSession)
+        stored = rows.select(*map(quoted, self._stored_schema.names))
+        self._show([self._store(self._in_order(stored), batch_id)])
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
 
-    def _fold(self) -> None:
+    def _fold(self, session: SparkSession) -> None:
         """Fold the newer half, and each older version that is no larger than those after it.
 
         A large partition is thus rewritten only when as much again has come, and a row only a few
-        times in its life.
+        times in its life. The writer's ``session`` has the settings for the table's files.
         """
         live = self._live
         sizes = [version.folder.size() for version in live]
         first = (len(live) - 1) // 2
         while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
-        rows = self.spark.sql(self._combined_sql(live[first:], is_whole=first == 0))
-        self._show([self._store(rows, self._last_batch, since=live[first].since)])
+        rows = session.sql(self._combined_sql(live[first:], is_whole=first == 0))
+        self._show([self._store(self._in_order(rows), self._last_batch, since=live[first].since)])
         self._expire_folded()
 
     def _expire_folded(self) -> None:
@@ -106,7 +119,7 @@ class BatchLog(VersionedTable):
         if added:
             located = (f"{_partition(new)} LOCATION {sql_text(new.folder.uri)}" for new in added)
             self.spark.sql(f"ALTER TABLE {self._log_name} ADD IF NOT EXISTS {' '.join(located)}")
-        columns = ", ".join(map(quoted, self.schema.names))
+        columns = ", ".join(self._view_columns)
         rows = self._combined_sql(self._live, is_whole=True)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS SELECT {columns} FROM ({rows})")
 
@@ -141,15 +154,6 @@ class KeyedTable(BatchLog):
         self.keys = list(keys)
         self.null_safe = null_safe
 
-    def lookup(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """The current rows whose keys, or the given part of them, occur in ``wanted``.
-
-        Spark pushes the semi-join below the view, so only these keys are resolved. It cannot split
-        a key that is wanted very many times, so aggregate first.
-        """
-        keys = keys or self.keys
-        return join_on_keys(self.read(), wanted.select(*keys), keys, "left_semi", self.null_safe)
-
     def changes(self) -> DataFrame:
         """Every stored write, with its ``change`` and the key's ``previous`` row.
 
@@ -201,6 +205,40 @@ class KeyedTable(BatchLog):
         return f"SELECT * FROM ({latest}) WHERE NOT {DELETED}" if is_whole else latest
 
 
+class SummedTable(BatchLog):
+    """Sums per key, to which a write adds its own without reading the table.
+
+    The view adds up each key's increments, and leaves the key out once its ``count`` is back at
+    zero. ``derived`` maps further columns of the view to SQL over the sums.
+    """
+
+    output_mode = "update"
+
+    def __init__(
+        self, *args, keys: Sequence[str], count: str, derived: Mapping[str, str], **upkeep
+    ):
+        super().__init__(*args, **upkeep)
+        self.keys = list(keys)
+        self._count = count
+        self._derived = dict(derived)
+
+    @property
+    def _view_columns(self) -> list[str]:
+        derived = (f"{sql} AS {quoted(name)}" for name, sql in self._derived.items())
+        return [*map(quoted, [*self.keys, self._count]), *derived]
+
+    def _combined_sql(self, versions: Sequence[Version], is_whole: bool) -> str:
+        keys = ", ".join(map(quoted, self.keys))
+        sums = ", ".join(
+            f"CAST(sum({quoted(field.name)}) AS {field.dataType.simpleString()}) {quoted(field.name)}"
+            for field in self.schema
+            if field.name not in self.keys
+        )
+        increments = super()._combined_sql(versions, is_whole)
+        totals = f"SELECT {keys}, {sums} FROM ({increments}) GROUP BY {keys}"
+        return f"SELECT * FROM ({totals}) WHERE {quoted(self._count)} != 0" if is_whole else totals
+
+
 def _partition(version: Version) -> str:
     return f"PARTITION ({VERSION} = {version.number})"
 

@@ -65,6 +65,15 @@ class VersionedTable(Table):
                     f"{batch_id}: reset all tables of the job together"
                 )
 
+    def stream_writes(self) -> DataFrame:
+        """The rows of every write as a stream, in which each batch takes all that is new.
+
+        The files of a write that failed may come too.
+        """
+        self._open()
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(self.data.path, recursiveFileLookup=True)
+
     def attach(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.foreachBatch(self.write).start()
 
@@ -124,6 +133,11 @@ class SnapshotTable(VersionedTable):
         super().__init__(*args)
         self.keep = keep
 
+    def stream_writes(self) -> DataFrame:
+        """The rows of the current version, all in the first batch of a stream."""
+        self._open()
+        return self.spark.readStream.schema(self.schema).parquet(self._versions[-1].folder.path)
+
     def write_grouped(self, rows: DataFrame, group: str) -> None:
         """Replace the table so that no file mixes values of ``group``, a helper column of rows."""
         with self._write_lock:

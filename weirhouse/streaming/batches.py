@@ -4,9 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from weirhouse.sinks.logs import KeyedTable
 from weirhouse.sinks.versioned import VersionedTable
 from weirhouse.streaming.job import BatchCallback
 
@@ -41,10 +39,3 @@ def store_query(sql: str, table: VersionedTable) -> BatchCallback:
         table.write(batch.sparkSession.sql(sql), batch_id)
 
     return run
-
-
-def add_to_totals(table: KeyedTable, increments: DataFrame) -> DataFrame:
-    """The new rows of the keys in ``increments``, for a table whose other columns are sums."""
-    sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
-    stored = table.lookup(increments).select(*increments.columns)
-    return stored.unionByName(increments).groupBy(*table.keys).agg(*sums)

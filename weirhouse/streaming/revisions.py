@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.schemas import as_struct
-from weirhouse.sinks.logs import DELETED
 from weirhouse.sources.base import Source
-from weirhouse.streaming.batches import add_to_totals, cached
+from weirhouse.streaming.batches import cached
 from weirhouse.streaming.job import StreamJob
+from weirhouse.streaming.tuning import State
 from weirhouse.workspace import Workspace
 
 # Amounts are added as decimals, so that taking one back leaves no rounding error behind. What the
@@ -26,6 +26,10 @@ class RevisedTotals:
     takes the earlier one back from its group and adds itself to its own, so a batch changes only
     the groups that it touches. A group that loses its last entity is deleted. Rows with a null
     entity cannot be revised, and all count.
+
+    Neither table is read for a batch. An aggregate in the state store keeps each entity's latest
+    version, but cannot tell which one that replaced. So what a batch has counted is appended to
+    ``<name>_counted``, which the same stream follows, and is in the state from the next batch on.
     """
 
     def __init__(
@@ -38,21 +42,26 @@ class RevisedTotals:
         amounts: Sequence[str],
         count: str,
     ):
+        self._rank = as_struct(rank).names
         self._groups = as_struct(groups).names
         self._amounts = list(amounts)
         self._count = count
-        sums = ", ".join(f"{amount} double" for amount in amounts)
-        self._version = as_struct(f"{rank}, {groups}, {sums}")
-        version = self._version.simpleString()
-        self.versions = workspace.keyed_table(
-            f"{name}_versions", f"entity string, version {version}, replaced {version}", ["entity"]
+        terms = as_struct(", ".join([groups, *(f"{amount} double" for amount in amounts)]))
+        self.counted = workspace.batch_log(
+            f"{name}_counted",
+            f"entity string, batch_id bigint, terms {terms.simpleString()}",
+            fold_after=None,
         )
         parts = ", ".join(
             f"{amount}_terms bigint, {amount}_exact {_EXACT_TOTAL}, {amount}_rest double"
             for amount in amounts
         )
-        self.totals = workspace.keyed_table(
-            name, f"{groups}, {count} bigint, {sums}, {parts}", self._groups
+        self.totals = workspace.summed_table(
+            name,
+            f"{groups}, {count} bigint, {parts}",
+            self._groups,
+            count=count,
+            derived={amount: _sum_of_parts(amount) for amount in amounts},
         )
 
     def job(
@@ -60,44 +69,56 @@ class RevisedTotals:
     ) -> StreamJob:
         """The stream that feeds these totals with the versions that ``transform`` yields."""
         return StreamJob(
-            name, source, transform, self.totals, on_batch=self.apply, side_tables=[self.versions]
+            name,
+            source,
+            lambda messages: self._changes(transform(messages)),
+            self.totals,
+            State.LARGE,
+            # A run that ends by itself lists its input once, so a second batch would miss what
+            # the first has counted.
+            depends_on_batches=True,
+            on_batch=self._apply,
+            side_tables=[self.counted],
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the versions that a batch brings, then the totals that they change."""
-        packed = batch.select("entity", F.struct(*self._version.names).alias("version"))
-        with cached(packed):
-            self.versions.write(self._newer_versions(packed), batch_id)
-            # Read from the table, so that a replay after a failure here finds the same changes.
-            with cached(self._increments(self.versions.last_write(), packed)) as increments:
-                self.totals.write(self._finished(add_to_totals(self.totals, increments)), batch_id)
-
-    def _newer_versions(self, packed: DataFrame) -> DataFrame:
-        named = packed.where(F.col("entity").isNotNull())
-        stored = self.versions.lookup(named.select("entity").distinct())
+    def _changes(self, versions: DataFrame) -> DataFrame:
+        """The entities whose latest terms differ from those that are in the totals."""
+        terms = F.struct(*self._groups, *self._amounts).alias("terms")
+        is_unnamed = F.col("entity").isNull()
+        arrived = versions.select(
+            "entity",
+            F.when(is_unnamed, F.struct(F.current_timestamp().alias("at"), terms)).alias("alike"),
+            F.struct(*self._rank, terms).alias("version"),
+        )
+        counted = self.counted.stream_writes().select(
+            "entity", F.struct("batch_id", "terms").alias("counted")
+        )
         return (
-            named.groupBy("entity")
-            .agg(F.max("version").alias("version"))
-            .join(stored.select("entity", F.col("version").alias("replaced")), "entity", "left")
-            .where(F.col("replaced").isNull() | (F.col("version") > F.col("replaced")))
+            arrived.unionByName(counted, allowMissingColumns=True)
+            .groupBy("entity", "alike")
+            .agg(
+                F.max("version")["terms"].alias("terms"),
+                F.max("counted")["terms"].alias("replaced"),
+                F.when(is_unnamed, F.count("*")).otherwise(1).alias("weight"),
+            )
+            .where(~F.col("terms").eqNullSafe(F.col("replaced")))
         )
 
-    def _increments(self, changes: DataFrame, packed: DataFrame) -> DataFrame:
-        signed = F.stack(F.lit(2), F.lit(1), "version", F.lit(-1), "replaced")
-        unnamed = packed.where(F.col("entity").isNull()).select(F.lit(1).alias("sign"), "version")
-        terms = (
-            changes.select(signed.alias("sign", "version"))
-            .where(F.col("version").isNotNull())
-            .unionByName(unnamed)
-            .select("sign", "version.*")
-        )
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        with cached(changes):
+            # Even an empty write would be new input, and the stream would never come to rest.
+            if changes.count():
+                self.totals.write(self._increments(changes), batch_id)
+                named = changes.where(F.col("entity").isNotNull())
+                number = F.lit(batch_id).cast("bigint")
+                self.counted.write(named.withColumn("batch_id", number), batch_id)
+
+    def _increments(self, changes: DataFrame) -> DataFrame:
+        signed = F.stack(F.lit(2), "weight", "terms", -F.col("weight"), "replaced")
+        terms = changes.select(signed.alias("sign", "terms")).dropna().select("sign", "terms.*")
         parts = [part for amount in self._amounts for part in _signed_parts(amount)]
         return terms.groupBy(*self._groups).agg(F.sum("sign").alias(self._count), *parts)
 
-    def _finished(self, totals: DataFrame) -> DataFrame:
-        sums = {amount: _sum_of_parts(amount) for amount in self._amounts}
-        return totals.withColumns({**sums, DELETED: F.col(self._count) == 0})
-
 
 def _signed_parts(name: str) -> list[Column]:
     amount = F.col(name) * F.col("sign")
@@ -109,6 +130,5 @@ def _signed_parts(name: str) -> list[Column]:
     ]
 
 
-def _sum_of_parts(name: str) -> Column:
-    exact = F.coalesce(F.col(f"{name}_exact").cast("double"), F.lit(0.0))
-    return F.when(F.col(f"{name}_terms") > 0, exact + F.col(f"{name}_rest"))
+def _sum_of_parts(name: str) -> str:
+    return f"if({name}_terms > 0, coalesce(double({name}_exact), 0) + {name}_rest, NULL)"

@@ -3,16 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import shifted
+from weirhouse.functions.times import HOUR, micros, period_number, shifted
 from weirhouse.operators.merging import join_on_keys
 from weirhouse.operators.sessions import session_fragments, with_session_start
-from weirhouse.sinks.logs import DELETED, KeyedTable
+from weirhouse.sinks.logs import DELETED, VERSION, KeyedTable
 from weirhouse.streaming.batches import cached
 
+_MAX_TIME_RANGES = 32
+
 
 @dataclass(frozen=True)
 class SessionUpserts:
@@ -21,6 +24,7 @@ class SessionUpserts:
     ``measures`` aggregate rows, and ``merged_measures`` aggregate those results again. Spark's own
     session windows either drop late rows or republish every session after each batch. Here a batch
     rewrites the sessions within its reach and deletes those that it has joined to an earlier one.
+    Only the hours that the batch touches are read, so the table should be sorted by ``first_time``.
     """
 
     table: KeyedTable
@@ -33,21 +37,34 @@ class SessionUpserts:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fragments = session_fragments(batch, self.keys, self.time, self.gap, *self.measures)
         with cached(fragments):
-            stored = self._sessions_in_reach(fragments).withColumn("is_stored", F.lit(True))
+            stored = self.sessions_in_reach(fragments).withColumn("is_stored", F.lit(True))
             pieces = stored.unionByName(fragments.withColumn("is_stored", F.lit(False)))
             joined = with_session_start(pieces, self.keys, self.gap)
             self.table.write(self._changes(joined), batch_id)
 
-    def _sessions_in_reach(self, fragments: DataFrame) -> DataFrame:
-        reach = fragments.groupBy(*self.keys).agg(
-            shifted(F.min("first_time"), -self.gap).alias("reach_from"),
-            shifted(F.max("last_time"), self.gap).alias("reach_to"),
-        )
-        return (
-            join_on_keys(self.table.lookup(reach, self.keys), reach, self.keys, "inner")
-            .where("last_time >= reach_from AND first_time <= reach_to")
-            .drop("reach_from", "reach_to")
-        )
+    def sessions_in_reach(self, fragments: DataFrame) -> DataFrame:
+        """The stored sessions that the fragments may extend or join, and a few more."""
+        # A session only ever grows, so if any of its stored rows passes these filters its latest
+        # does. They can therefore go below the choice of the latest row, into the scan.
+        nearby = self.table.log().where(self._is_near(fragments))
+        own = join_on_keys(nearby, fragments.select(*self.keys).distinct(), self.keys, "left_semi")
+        latest = F.max_by(F.struct(*self.table.schema.names, DELETED), VERSION).alias("latest")
+        stored = own.groupBy(*self.table.keys).agg(latest).select("latest.*")
+        return stored.where(~F.col(DELETED)).drop(DELETED)
+
+    def _is_near(self, fragments: DataFrame) -> Column:
+        """A few time ranges that cover the fragments, parted at the longest idle stretches."""
+        touched = fragments.select(period_number("first_time", HOUR)).distinct().collect()
+        hours = sorted(hour for (hour,) in touched)
+        by_pause = sorted(range(1, len(hours)), key=lambda at: hours[at - 1] - hours[at])
+        cuts = sorted({0, *by_pause[: _MAX_TIME_RANGES - 1], len(hours)})
+        near = F.lit(False)
+        for begin, end in pairwise(cuts):
+            # A fragment lasts up to one gap, and reaches one further.
+            since = F.timestamp_micros(F.lit(micros(hours[begin] * HOUR - self.gap)))
+            until = F.timestamp_micros(F.lit(micros((hours[end - 1] + 1) * HOUR + 2 * self.gap)))
+            near |= (F.col("last_time") >= since) & (F.col("first_time") <= until)
+        return near
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         sessions = (

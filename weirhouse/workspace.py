@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from weirhouse.functions.sql import quoted, sql_text
 from weirhouse.schemas import RAW_MESSAGES, RAW_PARQUET, as_struct
 from weirhouse.settings import SettingsError
-from weirhouse.sinks.logs import BatchLog, KeyedTable
+from weirhouse.sinks.logs import BatchLog, KeyedTable, SummedTable
 from weirhouse.sinks.table import AppendTable, PartitionedTable, Table
 from weirhouse.sinks.transactional import MergedTable, ReplacedTable
 from weirhouse.sinks.versioned import SnapshotTable
@@ -90,6 +90,10 @@ class Workspace:
         """A Parquet table whose rows are inserted, replaced and deleted by key."""
         return self._table(KeyedTable, name, schema, keys=keys, **rules)
 
+    def summed_table(self, name: str, schema: Schema, keys: Sequence[str], **view) -> SummedTable:
+        """A Parquet table of sums per key, to which each write adds."""
+        return self._table(SummedTable, name, schema, keys=keys, **view)
+
     def batch_log(self, name: str, schema: Schema, **upkeep) -> BatchLog:
         """A Parquet table to which a batch is appended once, however often it is replayed."""
         return self._table(BatchLog, name, schema, **upkeep)
