@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -13,7 +14,12 @@ from pyspark.sql.datasource import (
 
 from tests.compare import assert_rows
 from weirhouse.plans.invoices.log import preview
-from weirhouse.plans.invoices.publishing import Receipt, publish_files, rejected_files_table
+from weirhouse.plans.invoices.publishing import (
+    Receipt,
+    publish_files,
+    reconcile_delivery,
+    rejected_files_table,
+)
 from weirhouse.plans.invoices.transfer import confirm_delivery
 from weirhouse.settings import SettingsError, from_section, load_settings
 from weirhouse.sources.topics import TopicSettings, open_topic
@@ -23,6 +29,7 @@ SECRET = "not-a-real-secret"
 REMOTE = {"bootstrap_servers": "broker.invalid:9092", "username": "tester", "password": SECRET}
 
 KEYED = "key string, value string"
+FILES = "file_name string, content string"
 
 
 @pytest.fixture
@@ -132,7 +139,7 @@ def test_publishing_fills_gaps_and_rejects_mistyped_files_whole(workspace, topic
         "mistyped.json": '[{"amount": 1}, {"amount": "2"}]',
         "cut_off.json": '[{"amount": 1},',
     }
-    packed = frame(files.items(), "file_name string, content string")
+    packed = frame(files.items(), FILES)
     assert publish_files(workspace, packed, topic) == Receipt(n_messages=1, n_rejected_files=2)
     rejected = [("mistyped.json", "wrong_type"), ("cut_off.json", "not_an_array")]
     assert_rows(rejected_files_table(workspace).read(), rejected)
@@ -140,6 +147,40 @@ def test_publishing_fills_gaps_and_rejects_mistyped_files_whole(workspace, topic
     assert_rows(topic.read().select("key", "value"), [(b"a", value)])
 
 
+@pytest.mark.parametrize("exact, keys", [(False, [b"", b"a", b"b", b"c"]), (True, [b"", b"a"])])
+def test_names_match_in_any_case_unless_told_otherwise(workspace, topic, frame, exact, keys):
+    files = {
+        "twins.json": '[{"customer_id": "a", "CUSTOMER_ID": "b", "Customer_Id": null}]',
+        "null.json": '[{"Customer_ID": "c"}, null, {"customer_id": "a", "customer_\\u0130d": 1}]',
+        "mistyped_twin.json": '[{"AMOUNT": "1", "amount": 1}]',
+        "no_object.json": '[{"customer_id": "d"}, ""]',
+    }
+    publish_files(workspace, frame(files.items(), FILES), topic, exact)
+    assert_rows(topic.read().select("key"), list(zip(keys)))
+
+
+def test_publishing_reads_each_file_once(spark, workspace, topic):
+    n_reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def content(number):
+        n_reads.add(1)
+        return "[{}]" if number else "{"
+
+    files = spark.range(2).select(F.col("id").cast("string"), content("id"))
+    assert publish_files(workspace, files.toDF("file_name", "content"), topic) == Receipt(1, 1)
+    assert n_reads.value == 2
+
+
+def test_files_and_messages_spell_odd_ids_alike(frame):
+    ids = ["100.0", "12.50", "1e3", "true", '{"b":1,"a":2}', "[1, 2.0]", str(10**30)]
+    invoices = [f'{{"invoice_id": {text}}}' for text in ids]
+    files = frame([("a.json", f"[{', '.join(invoices)}]")], FILES)
+    found = reconcile_delivery(files, frame([(None, text) for text in invoices], KEYED))
+    assert_rows(found.groupBy("status").count(), [("equal", len(ids))])
+    assert {"100.0", '{"b":1,"a":2}'} <= {row.invoice_id for row in found.collect()}
+
+
 def test_a_received_message_confirms_one_sent_copy(frame):
     sent = [("files", "k", "v"), ("topic", "k", "v"), ("topic", None, "x"), ("topic", "a", "b")]
     received = frame([("k", "v"), ("x", None), ("a", "b"), ("a", "b")], KEYED)

@@ -53,11 +53,11 @@ def _double(app: Application, arguments: Arguments) -> None:
 
 def _publish(app: Application, arguments: Arguments) -> None:
     """Publish files that each hold a JSON array of invoices to the topic."""
-    files = read_whole_files(app.spark, arguments.files)
+    files, exact = read_whole_files(app.spark, arguments.files), arguments.exact
     if arguments.and_total:
-        totals = publish_and_total(app.workspace, files, app.invoices, app.upserts_totals)
+        totals = publish_and_total(app.workspace, files, app.invoices, app.upserts_totals, exact)
         _show_rows(totals, arguments)
-    elif publish_files(app.workspace, files, app.invoices).n_rejected_files:
+    elif publish_files(app.workspace, files, app.invoices, exact).n_rejected_files:
         _show_rows(rejected_files_table(app.workspace).read(), arguments)
 
 
@@ -160,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     publish = add("publish", _publish)
     publish.add_argument("files", help="a path or pattern")
     publish.add_argument("--and-total", action="store_true", help="go on to bronze and gold")
+    publish.add_argument("--exact", action="store_true", help="mind case, and refuse null elements")
 
     add("peek", _peek)
     add("transfer", _transfer)

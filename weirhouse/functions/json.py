@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     NumericType,
     StringType,
     StructField,
@@ -75,14 +74,28 @@ def format_record(record: Column) -> Column:
     return F.to_json(record, _WRITE_OPTIONS)
 
 
-def parse_array(text: Column, schema: StructType) -> Column:
-    """The elements of a JSON array; null unless the text is one well-formed array.
+def parse_array(text: Column, element_type: str) -> Column:
+    """The elements of a JSON array; null unless the text is one well-formed array of such."""
+    return F.from_json(text, f"array<{element_type}>", _READ_OPTIONS)
 
-    An object becomes a struct of the schema's fields, each still a variant that knows its JSON
-    type. Any other element is null.
-    """
-    untyped = StructType([StructField(field.name, VariantType()) for field in schema])
-    return F.from_json(text, "array<variant>", _READ_OPTIONS).try_cast(ArrayType(untyped))
+
+def exact_members(element: Column, schema: StructType) -> Column:
+    """A variant's members under the schema's names, each a variant; null unless it is an object."""
+    return element.try_cast(StructType([StructField(name, VariantType()) for name in schema.names]))
+
+
+def caseless_members(entries: Column, schema: StructType) -> Column:
+    """From the entries of a map of variants, the last non-null one per name in any ASCII case."""
+
+    def last(name: str) -> Column:
+        def matches(entry: Column) -> Column:
+            is_ascii_twin = F.octet_length(entry["key"]) == len(name)
+            is_named = is_ascii_twin & (F.lower(entry["key"]) == name.lower())
+            return is_named & ~F.is_variant_null(entry["value"])
+
+        return F.try_element_at(F.filter(entries, matches), F.lit(-1))["value"].alias(name)
+
+    return F.struct(*map(last, schema.names))
 
 
 def object_members(payload: Column) -> Column:
@@ -103,20 +116,13 @@ def json_type(variant_schema: Column) -> Column:
 
 
 def typed_record(element: Column, schema: StructType) -> Column:
-    """An element of ``parse_array`` in the schema's types, by the rules of ``parse_record``."""
-
-    def read(field: StructField) -> Column:
-        member = element[field.name]
-        value = member.try_cast(field.dataType)
-        if isinstance(field.dataType, NumericType):
-            value = F.when(F.schema_of_variant(member).rlike(_NUMBER_OR_NULL), value)
-        return value.alias(field.name)
-
-    return F.struct(*map(read, schema))
+    """Members that pass ``is_well_typed``, in the schema's types."""
+    typed = (element[field.name].try_cast(field.dataType).alias(field.name) for field in schema)
+    return F.struct(*typed)
 
 
 def is_well_typed(element: Column, schema: StructType) -> Column:
-    """Whether an element of ``parse_array`` is an object whose non-null fields fit the schema."""
+    """Whether there is a struct of variant members, and those that are not null fit the schema."""
     fits = element.isNotNull()
     for field in schema:
         member_type = F.schema_of_variant(element[field.name])

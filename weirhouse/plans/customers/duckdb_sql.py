@@ -1,14 +1,16 @@
 """What the reports on customer totals return, in DuckDB's dialect."""
 
 from weirhouse.plans.duckdb_sql import ARCHIVE, INVOICES, money, valid_date
-from weirhouse.plans.invoices.duckdb_sql import CURRENT_INVOICES, PUBLISHED_INVOICES
+from weirhouse.plans.invoices.duckdb_sql import CURRENT_INVOICES, EXACTLY_PUBLISHED_INVOICES
 
 TOPIC_TOTALS = f"""
     WITH {INVOICES}
     SELECT customer_id, sum(amount) AS total_amount FROM invoices GROUP BY ALL"""
 
 FILE_TOTALS = f"""
-    SELECT customer_id, sum(amount) AS total_amount FROM ({PUBLISHED_INVOICES}) GROUP BY ALL"""
+    SELECT customer_id, sum(amount) AS total_amount
+    FROM ({EXACTLY_PUBLISHED_INVOICES})
+    GROUP BY ALL"""
 
 MONTH_TOTALS = f"""
     WITH {INVOICES}

@@ -56,10 +56,10 @@ def totals_pipeline(workspace: Workspace, topic: Source, upsert: bool = True) ->
 
 
 def publish_and_total(
-    workspace: Workspace, files: DataFrame, topic: Topic, upsert: bool = True
+    workspace: Workspace, files: DataFrame, topic: Topic, upsert: bool = True, exact: bool = False
 ) -> DataFrame:
     """The whole chain: publish invoice files, let both streams catch up, and return the totals."""
-    publish_files(workspace, files, topic)
+    publish_files(workspace, files, topic, exact)
     pipeline = totals_pipeline(workspace, topic, upsert)
     pipeline.catch_up()
     return pipeline.jobs[-1].table.read()
@@ -154,7 +154,7 @@ def customer_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_files_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the recorded invoice files over an empty topic and through bronze to gold totals."""
     files = recorded(spark, data_dir, "invoice_files").read()
-    return publish_and_total(Workspace.scratch(spark), files, scratch_topic(spark))
+    return publish_and_total(Workspace.scratch(spark), files, scratch_topic(spark), exact=True)
 
 
 def totals_upsert_plain_equality(spark: SparkSession, data_dir: str) -> DataFrame:

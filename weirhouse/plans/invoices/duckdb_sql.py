@@ -34,7 +34,7 @@ LOADED_FILES = f"""
     SELECT file_name, position::INTEGER AS position, {_FIELDS} FROM elements"""
 
 # The JSON text of a message is left out here and below, since its spelling is free.
-PUBLISHED_INVOICES = f"""
+EXACTLY_PUBLISHED_INVOICES = f"""
     WITH {FILE_ELEMENTS}
     SELECT 'invoices' AS topic, coalesce(customer_id, '') AS key,
            coalesce(invoice_id, '') AS invoice_id, coalesce(customer_id, '') AS customer_id,
@@ -43,6 +43,36 @@ PUBLISHED_INVOICES = f"""
     FROM elements
     QUALIFY bool_and(is_well_typed) OVER (PARTITION BY file_name)"""
 
+
+def _last_member(name: str, default: str = "") -> str:
+    is_given = f"name = '{name}' AND kind != 'NULL'"
+    return f"coalesce(arg_max(member ->> '$', place) FILTER ({is_given}), '{default}')"
+
+
+PUBLISHED_INVOICES = f"""
+    WITH items AS (
+        SELECT file_name, unnest(items) AS item, generate_subscripts(items, 1) AS position
+        FROM (SELECT file_name, json_extract({json_of_type("content", "ARRAY")}, '$[*]') AS items
+              FROM invoice_files)),
+    members AS (
+        SELECT file_name, position, if(strlen(key) = length(key), lower(key), key) AS name, member,
+               coalesce(json_type(member), 'NULL') AS kind, place
+        FROM (SELECT *, unnest(json_keys(item)) AS key, unnest(json_extract(item, '$.*')) AS member,
+                     generate_subscripts(json_keys(item), 1) AS place
+              FROM items)),
+    rejected AS (
+        SELECT file_name FROM items WHERE json_type(item) NOT IN ('OBJECT', 'NULL')
+        UNION
+        SELECT file_name FROM members
+        WHERE name IN {_TEXT_FIELDS} AND kind NOT IN ('VARCHAR', 'NULL')
+           OR name = 'amount' AND kind NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))
+    SELECT 'invoices' AS topic, {_last_member("customer_id")} AS key,
+           {_last_member("invoice_id")} AS invoice_id, {_last_member("customer_id")} AS customer_id,
+           {_last_member("amount", "0")}::DOUBLE AS amount,
+           {_last_member("invoice_date")} AS invoice_date, {_last_member("due_date")} AS due_date
+    FROM items LEFT JOIN members USING (file_name, position) ANTI JOIN rejected USING (file_name)
+    GROUP BY file_name, position"""
+
 REPUBLISHED_ARCHIVE = f"""
     WITH {ARCHIVE}
     SELECT customer_id AS key, "timestamp", {_FIELDS}

@@ -10,10 +10,11 @@ from weirhouse.operators.decoding import decode_messages, encode_messages, flatt
 from weirhouse.plans.invoices.ingestion import identified_invoices, recorded_topic
 from weirhouse.schemas import INVOICE
 from weirhouse.sinks.versioned import SnapshotTable
-from weirhouse.sources.files import array_records, rejected_arrays
+from weirhouse.sources.files import array_records, parse_leniently, parse_strictly
 from weirhouse.sources.recorded import recorded
 from weirhouse.sources.topics import Topic, TopicSettings, open_topic
 from weirhouse.storage import scratch_folder
+from weirhouse.streaming.batches import cached
 from weirhouse.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -34,34 +35,37 @@ def rejected_files_table(workspace: Workspace) -> SnapshotTable:
 
 def load_files(workspace: Workspace, files: DataFrame) -> SnapshotTable:
     """Store every array element with its origin. Missing and wrongly typed fields stay null."""
-    _report_rejected(workspace, files, strict=False)
     schema = f"file_name string, position int, {INVOICE.toDDL()}"
     table = workspace.snapshot_table("invoice_file_rows", schema)
-    table.write(array_records(files, INVOICE))
+    with cached(parse_leniently(files, INVOICE)) as parsed:
+        _report_rejected(workspace, parsed)
+        table.write(array_records(parsed))
     return table
 
 
-def invoice_messages(files: DataFrame) -> DataFrame:
-    """One JSON message per invoice, keyed by its customer.
+def invoice_messages(parsed: DataFrame) -> DataFrame:
+    """One JSON message per invoice of strictly parsed files, keyed by its customer.
 
-    Consumers are promised complete, well-typed invoices. So one wrongly typed field rejects its
-    whole file, and a missing field goes out as empty text or 0.
+    Consumers are promised complete invoices, so a missing field goes out as empty text or 0.
     """
-    invoices = array_records(files, INVOICE, strict=True).select(*INVOICE.names)
+    invoices = array_records(parsed).select(*INVOICE.names)
     return encode_messages(invoices.fillna("").fillna(0.0), INVOICE, key="customer_id")
 
 
-def publish_files(workspace: Workspace, files: DataFrame, topic: Topic) -> Receipt:
-    """Send the invoices of all acceptable files, and list the other files in a table."""
-    n_rejected = _report_rejected(workspace, files, strict=True)
-    n_messages = topic.publish(invoice_messages(files))
+def publish_files(
+    workspace: Workspace, files: DataFrame, topic: Topic, exact: bool = False
+) -> Receipt:
+    """Send the invoices of the files that ``parse_strictly`` accepts, and list the others."""
+    with cached(parse_strictly(files, INVOICE, exact)) as parsed:
+        n_rejected = _report_rejected(workspace, parsed)
+        n_messages = topic.publish(invoice_messages(parsed))
     log.info("%d invoices are stored in topic %s", n_messages, topic.settings.name)
     return Receipt(n_messages, n_rejected)
 
 
 def reconcile_delivery(files: DataFrame, messages: DataFrame) -> DataFrame:
     """Per invoice id in the files: how often it is listed there and how often the topic has it."""
-    listed = array_records(files, INVOICE).where(F.col("invoice_id") != "")
+    listed = array_records(parse_leniently(files, INVOICE)).where(F.col("invoice_id") != "")
     delivered = identified_invoices(messages).select("invoice_id")
     n_in_files, n_in_topic = F.col("n_in_files"), F.col("n_in_topic")
     status = (
@@ -95,9 +99,9 @@ def with_decoded_value(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("value", F.col("raw.value").cast("string")).drop("raw")
 
 
-def _report_rejected(workspace: Workspace, files: DataFrame, strict: bool) -> int:
+def _report_rejected(workspace: Workspace, parsed: DataFrame) -> int:
     table, seen = rejected_files_table(workspace), Observation()
-    rejected = rejected_arrays(files, INVOICE, strict)
+    rejected = parsed.where(F.col("reason").isNotNull())
     table.write(rejected.observe(seen, F.count("*").alias("n_files")))
     n_files = seen.get["n_files"]
     if n_files:

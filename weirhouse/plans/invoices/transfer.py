@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from weirhouse.plans.invoices.ingestion import recorded_topic
 from weirhouse.plans.invoices.publishing import invoice_messages, scratch_topic
+from weirhouse.schemas import INVOICE
 from weirhouse.settings import from_section, load_settings
+from weirhouse.sources.files import parse_strictly
 from weirhouse.sources.recorded import recorded
 from weirhouse.sources.topics import Topic, TopicSettings, open_topic
 
@@ -66,8 +68,9 @@ def secured_topic_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
         destination = open_topic(spark, from_section(TopicSettings, section))
     else:
         destination = scratch_topic(spark)
+    files = recorded(spark, data_dir, "invoice_files").read()
     origins = {
-        "files": invoice_messages(recorded(spark, data_dir, "invoice_files").read()),
+        "files": invoice_messages(parse_strictly(files, INVOICE)),
         "topic": recorded_topic(spark, data_dir).read(),
     }
     return transfer(origins, destination)

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirhouse.functions.json import is_well_typed, parse_array, typed_record
+from weirhouse.functions.json import (
+    caseless_members,
+    exact_members,
+    is_well_typed,
+    parse_array,
+    parse_record,
+    typed_record,
+    verified_record,
+)
 from weirhouse.operators.decoding import with_computed_once
 from weirhouse.operators.parallelism import spread
 
@@ -33,34 +41,61 @@ def matching(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(F.col("file_name").rlike(rf"^{regex}\z"))
 
 
-def array_records(files: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:
-    """One row per element of every file that is one JSON array, with its ``position`` from 1.
+def parse_leniently(files: DataFrame, schema: StructType) -> DataFrame:
+    """Per file the ``records`` of its JSON array, or the ``reason`` why it has none.
 
-    A field of the wrong type is null; if ``strict``, it costs the whole file instead.
+    Elements are decoded just as messages are, so a wrongly typed field costs only itself. Only a
+    file that has such a field is parsed again, for the text of its elements.
     """
-    accepted = _parsed(files, schema).where(_rejection(schema, strict).isNull())
-    elements = accepted.select("file_name", F.posexplode("elements").alias("index", "element"))
-    return elements.select(
-        "file_name",
-        (F.col("index") + 1).alias("position"),
-        typed_record(F.col("element"), schema).alias("record"),
-    ).select("file_name", "position", "record.*")
 
+    def record(members: Column, text: Column) -> Column:
+        is_plain = members.isNull() | text.isNull() | is_well_typed(members, schema)
+        as_message = verified_record(parse_record(text, schema), schema)
+        return F.when(is_plain, typed_record(members, schema)).otherwise(as_message)
+
+    texts = F.when(~_all_well_typed(schema), parse_array(F.col("content"), "string"))
+    return _with_elements(files, _exact_elements(schema)).select(
+        "file_name",
+        F.when(F.col("elements").isNull(), "not_an_array").alias("reason"),
+        F.zip_with("elements", F.coalesce(texts, F.array()), record).alias("records"),
+    )
 
-def rejected_arrays(files: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:
-    """The files that ``array_records`` leaves out, each with its ``reason``."""
-    judged = with_computed_once(_parsed(files, schema), "reason", _rejection(schema, strict))
-    return judged.select("file_name", "reason").where(F.col("reason").isNotNull())
 
+def parse_strictly(files: DataFrame, schema: StructType, exact: bool = False) -> DataFrame:
+    """Like ``parse_leniently``, but one wrongly typed element or field rejects its whole file.
 
-def _parsed(files: DataFrame, schema: StructType) -> DataFrame:
-    elements = parse_array(F.col("content"), schema)
+    Names match in any ASCII case, the last value that is not null winning, and a null element is a
+    record without fields. With ``exact`` names must match as they are, and null is a wrong type.
+    """
+    content = F.col("content")
+    caseless = F.transform(
+        parse_array(content, "map<string, variant>"),
+        lambda members: caseless_members(F.map_entries(members), schema),
+    )
+    is_no_array = F.col("elements").isNull() & parse_array(content, "variant").isNull()
+    reason = F.when(_all_well_typed(schema), None).when(is_no_array, "not_an_array")
+    parsed = _with_elements(files, _exact_elements(schema) if exact else caseless)
+    records = F.transform("elements", lambda members: typed_record(members, schema))
+    return with_computed_once(parsed, "reason", reason.otherwise("wrong_type")).select(
+        "file_name", "reason", F.when(F.col("reason").isNull(), records).alias("records")
+    )
+
+
+def array_records(parsed: DataFrame) -> DataFrame:
+    """One row per record of the parsed files, with its ``file_name`` and ``position`` from 1."""
+    listed = with_computed_once(parsed, "records", F.col("records"))
+    records = listed.select("file_name", F.posexplode("records").alias("index", "record"))
+    return records.select("file_name", (F.col("index") + 1).alias("position"), "record.*")
+
+
+def _with_elements(files: DataFrame, elements: Column) -> DataFrame:
     return with_computed_once(spread(files, "file_name"), "elements", elements)
 
 
-def _rejection(schema: StructType, strict: bool) -> Column:
-    reason = F.when(F.col("elements").isNull(), "not_an_array")
-    if strict:
-        well_typed = F.forall("elements", lambda element: is_well_typed(element, schema))
-        reason = reason.when(~well_typed, "wrong_type")
-    return reason
+def _exact_elements(schema: StructType) -> Column:
+    elements = parse_array(F.col("content"), "variant")
+    return F.transform(elements, lambda element: exact_members(element, schema))
+
+
+def _all_well_typed(schema: StructType) -> Column:
+    return F.forall("elements", lambda members: is_well_typed(members, schema))
