@@ -11,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from weirhouse import Workspace, scratch_scope
+from weirhouse import Workspace, scratch_scope, storage
 from weirhouse.operators.merging import merge
 from weirhouse.settings import SettingsError
 from weirhouse.sinks.compaction import compact
@@ -95,16 +95,36 @@ def test_dropping_only_retires_the_files_of_an_earlier_run(spark, frame, tmp_pat
     table.drop()
     assert_rows(table.read(), [])
     assert_rows(spark.read.parquet(str(earlier_data)), [("a", 1.0)])
+    assert list(map(local_path, table.leftovers())) == [earlier_data.parent]
 
 
-def test_a_reader_stays_on_its_snapshot_and_old_ones_expire(workspace, frame):
-    table = workspace.snapshot_table("totals", TOTALS, keep=2)
+def test_versions_of_earlier_runs_are_listed_once_they_have_expired(workspace, frame, monkeypatch):
+    for batch_id in range(4):
+        monkeypatch.setattr(storage, "_made_in_this_run", set())
+        run = Workspace(workspace.spark, workspace.root.path, workspace.database)
+        table = run.snapshot_table("totals", TOTALS, keep=2, keep_for=timedelta(0))
+        table.write(frame([("a", 1.0)], TOTALS), batch_id)
+    stored = sorted(local_path(table.data).glob("v*"))
+    assert len(stored) == 4 and list(map(local_path, table.leftovers())) == stored[:2]
+
+
+@every_kind
+def test_a_reader_leaves_the_catalog_to_the_writer(workspace, frame, declare, monkeypatch):
+    declare(workspace).write(frame([("a", 1.0)], TOTALS))
+    reader = declare(Workspace(workspace.spark, workspace.root.path, workspace.database))
+    monkeypatch.setattr(reader, "_register", pytest.fail)
+    assert_rows(reader.read(), [("a", 1.0)])
+
+
+@pytest.mark.parametrize("keep_for, n_stored", [(timedelta(0), 2), (timedelta(hours=1), 3)])
+def test_a_reader_stays_on_its_snapshot_and_old_ones_expire(workspace, frame, keep_for, n_stored):
+    table = workspace.snapshot_table("totals", TOTALS, keep=2, keep_for=keep_for)
     for batch_id in range(3):
         before = table.read()
         table.write(frame([("a", float(batch_id))], TOTALS), batch_id)
     assert_rows(before, [("a", 1.0)])
     assert_rows(table.read(), [("a", 2.0)])
-    assert len(list(local_path(table.data).glob("*/_SUCCESS"))) == 2
+    assert len(list(local_path(table.data).glob("*/_SUCCESS"))) == n_stored
 
 
 def test_a_refused_merge_leaves_the_target_as_it_was(workspace, frame):

@@ -107,6 +107,14 @@ def _show(app: Application, arguments: Arguments) -> None:
         _show_rows(job.table.read(), arguments)
 
 
+def _leftovers(app: Application, arguments: Arguments) -> None:
+    """List the folders of streams that resets and newer versions have left unused, one per line."""
+    for job in app.streams(arguments.streams).jobs:
+        for table in (job.table, *job.side_tables):
+            for folder in table.leftovers():
+                print(folder.uri)
+
+
 def _backfill(app: Application, arguments: Arguments) -> None:
     """Compute days of the trade summary in batch, and replace just those."""
     backfill(app.workspace, app.trades.read(), arguments.days or None)
@@ -177,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add_for_streams("reset", _reset)
     add_for_streams("show", _show)
+    add_for_streams("leftovers", _leftovers)
 
     days = {"nargs": "*", "type": date.fromisoformat, "help": "yyyy-MM-dd; all if none is given"}
     add("backfill", _backfill).add_argument("days", **days)

@@ -1,9 +1,7 @@
 """Appending and upserting on plain Parquet, at a cost that follows the batch and not the table."""
 
 import math
-import time
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,26 +19,19 @@ class BatchLog(VersionedTable):
 
     Each write is a partition of ``<name>_log``, and the view ``<name>`` shows those that count.
     When there are ``fold_after`` of them the newer ones are folded into one, which bounds the work
-    of readers; with ``None`` each stays as it is. A DataFrame from ``read`` stays on the rows it
-    saw, and must be used within ``keep_for``. Files that are ``sorted_by`` a column let a filter on
-    it skip most of their pages.
+    of readers; with ``None`` each stays as it is. Files that are ``sorted_by`` a column let a
+    filter on it skip most of their pages.
     """
 
     output_mode = "append"
 
     def __init__(
-        self,
-        *args,
-        fold_after: int | None = 24,
-        keep_for: timedelta = timedelta(hours=1),
-        sorted_by: str | None = None,
+        self, *args, fold_after: int | None = 24, sorted_by: str | None = None, **retention
     ):
-        super().__init__(*args)
+        super().__init__(*args, **retention)
         self.fold_after = fold_after
-        self.keep_for = keep_for
         self.sorted_by = sorted_by
         self._log_name = f"{quoted(self.database)}.{quoted(self.name + '_log')}"
-        self._folded_at: dict[int, float] = {}
 
     def last_write(self) -> DataFrame:
         """The rows of the latest write alone; none before the first."""
@@ -98,14 +89,7 @@ class BatchLog(VersionedTable):
         self._expire_folded()
 
     def _expire_folded(self) -> None:
-        now, live, expired = time.monotonic(), self._live, []
-        for version in self._versions:
-            if version not in live:
-                folded_at = self._folded_at.setdefault(version.number, now)
-                if now - folded_at > self.keep_for.total_seconds():
-                    expired.append(version)
-                    del self._folded_at[version.number]
-        if expired:
+        if expired := self._outlived(self._versions):
             partitions = ", ".join(map(_partition, expired))
             self.spark.sql(f"ALTER TABLE {self._log_name} DROP IF EXISTS {partitions}")
             self._expire(expired)
@@ -134,7 +118,6 @@ class BatchLog(VersionedTable):
     def _unregister(self) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self._log_name}")
-        self._folded_at.clear()
 
 
 class KeyedTable(BatchLog):

@@ -81,6 +81,11 @@ class Table(ABC):
             if not retired.discard():
                 log.info("%s is no longer in use and can be deleted", retired.path)
 
+    def leftovers(self) -> list[Folder]:
+        """The table's folders that nothing uses any more, and that only their owner may delete."""
+        retired = (self._home / f"generation-{old}" for old in range(self._last_generation() or 0))
+        return [folder for folder in retired if folder.exists()]
+
     @abstractmethod
     def attach(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a prepared stream with this table as its sink."""

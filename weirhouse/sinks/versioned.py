@@ -13,6 +13,7 @@ import threading
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,10 +36,15 @@ class Version:
 
 
 class VersionedTable(Table):
-    """A table that is written one numbered folder at a time."""
+    """A table that is written one numbered folder at a time.
 
-    def __init__(self, *args):
+    A DataFrame from ``read`` stays on the rows that it saw. Their files remain for ``keep_for``
+    after a later version has taken their place.
+    """
+
+    def __init__(self, *args, keep_for: timedelta = timedelta(hours=1)):
         super().__init__(*args)
+        self.keep_for = keep_for
         self._versions: list[Version] = []
         self._write_lock = threading.RLock()
 
@@ -65,6 +71,17 @@ class VersionedTable(Table):
                     f"{batch_id}: reset all tables of the job together"
                 )
 
+    def read(self) -> DataFrame:
+        # Only a writer may point the catalog at a version, or a reader could turn it back.
+        if not self._is_registered and self.spark.catalog.tableExists(self.sql_name):
+            self.spark.catalog.refreshTable(self.sql_name)
+            return self.spark.table(self.sql_name)
+        return super().read()
+
+    def leftovers(self) -> list[Folder]:
+        outlived = self._outlived(self._stored_versions()) if self._home.exists() else []
+        return [*super().leftovers(), *(version.folder for version in outlived)]
+
     def stream_writes(self) -> DataFrame:
         """The rows of every write as a stream, in which each batch takes all that is new.
 
@@ -80,12 +97,7 @@ class VersionedTable(Table):
     def create_if_missing(self) -> None:
         """Find the finished writes in storage, and bring the catalog up to date with them."""
         with self._write_lock:
-            matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.data.names()))
-            stored = [
-                Version(*map(int, match.groups()), self.data / match[0])
-                for match in matches
-                if (self.data / match[0] / "_SUCCESS").exists()
-            ]
+            stored = self._stored_versions()
             is_current = self._is_registered and stored == self._versions
             if not (is_current and self.spark.catalog.tableExists(self.sql_name)):
                 self._versions = stored
@@ -114,6 +126,24 @@ class VersionedTable(Table):
         self._versions.append(Version(number, since, batch_id, folder))
         return self._versions[-1]
 
+    def _stored_versions(self) -> list[Version]:
+        matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.data.names()))
+        return [
+            Version(*map(int, match.groups()), self.data / match[0])
+            for match in matches
+            if (self.data / match[0] / "_SUCCESS").exists()
+        ]
+
+    def _outlived(self, versions: Sequence[Version]) -> list[Version]:
+        """The versions whose place was taken at least ``keep_for`` ago, by the files' own times."""
+        taken = set()
+        for later in versions:
+            if later.since < later.number:
+                if (later.folder / "_SUCCESS").age() < self.keep_for:
+                    break
+                taken.update(range(max(later.since, versions[0].number), later.number))
+        return [version for version in versions if version.number in taken]
+
     def _expire(self, versions: Sequence[Version]) -> None:
         for version in versions:
             self._versions.remove(version)
@@ -123,14 +153,14 @@ class VersionedTable(Table):
 class SnapshotTable(VersionedTable):
     """A table that every write replaces whole, in one step.
 
-    A DataFrame from ``read`` stays on the version it saw. The last ``keep`` versions remain
-    readable; with ``None`` all do.
+    The last ``keep`` versions remain readable however old they are; with ``None`` all do. Each
+    version is a full copy, so the others are kept for a short time only.
     """
 
     output_mode = "complete"
 
-    def __init__(self, *args, keep: int | None = 2):
-        super().__init__(*args)
+    def __init__(self, *args, keep: int | None = 2, keep_for: timedelta = timedelta(minutes=10)):
+        super().__init__(*args, keep_for=keep_for)
         self.keep = keep
 
     def stream_writes(self) -> DataFrame:
@@ -148,8 +178,12 @@ class SnapshotTable(VersionedTable):
         columns = map(quoted, [*self.schema.names, *groups])
         self._store(rows.select(*columns), batch_id, since=0, partition_by=groups)
         self._point_at_latest()
-        if self.keep is not None:
-            self._expire(self._versions[: -self.keep])
+        self._expire(self._outlived(self._versions))
+
+    def _outlived(self, versions: Sequence[Version]) -> list[Version]:
+        if self.keep is None or len(versions) <= self.keep:
+            return []
+        return super()._outlived(versions)[: len(versions) - self.keep]
 
     def _register(self) -> None:
         self.spark.sql(

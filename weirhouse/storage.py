@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,12 @@ class Folder:
         file_system, path = self._hadoop()
         return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
+    def age(self) -> timedelta:
+        """How long ago the file under this path was last changed."""
+        file_system, path = self._hadoop()
+        changed = file_system.getFileStatus(path).getModificationTime()
+        return timedelta(milliseconds=max(0, 1000 * time.time() - changed))
+
     def lines(self) -> list[str]:
         """The text of the small file under this path."""
         file_system, path = self._hadoop()
