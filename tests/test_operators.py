@@ -66,7 +66,17 @@ def test_new_highs_look_back_exactly_one_span(frame, min_rise):
     assert_rows(result, expected)
 
 
-def test_rows_within_the_tolerance_are_paired_once(frame):
+def test_the_pairs_of_a_crowded_cell_are_made_by_many_tasks(spark):
+    def side(name):
+        return spark.range(2000).select(F.col("id").alias(f"{name}_id"), F.lit(EPOCH).alias(name))
+
+    pairs = join_within(side("one"), side("other"), [], "one", "other", MINUTE)
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000**2 and max(per_task) < sum(per_task) / 3
+
+
+@pytest.mark.parametrize("pairs_per_task", [250_000, 50])
+def test_rows_within_the_tolerance_are_paired_once(frame, pairs_per_task):
     left, right, tolerance = timed_rows(3), timed_rows(4), 5 * MINUTE
     expected = [
         (key, time, other_time)
@@ -75,7 +85,9 @@ def test_rows_within_the_tolerance_are_paired_once(frame):
         if key is not None and key == other_key and abs(time - other_time) <= tolerance
     ]
     others = frame(right, "key string, other_time timestamp, other_value double")
-    pairs = join_within(frame(left, TIMED), others, ["key"], "time", "other_time", tolerance)
+    pairs = join_within(
+        frame(left, TIMED), others, ["key"], "time", "other_time", tolerance, pairs_per_task
+    )
     assert_rows(pairs.select("key", "time", "other_time"), expected)
 
 

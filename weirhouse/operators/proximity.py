@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import floor_time, micros, shifted
+from weirhouse.storage import materialize
+
+_MAX_TASKS = 100_000
 
 
 def join_within(
@@ -16,19 +19,44 @@ def join_within(
     left_time: str,
     right_time: str,
     tolerance: timedelta,
+    pairs_per_task: int = 250_000,
 ) -> DataFrame:
     """Every pair with equal keys whose times are at most ``tolerance`` apart, once.
 
     Time is part of the join key, in cells of twice the tolerance, and a right row visits the two
     cells that it can reach. A busy key is thus spread over its cells, and its rows meet only their
-    neighbours in time.
+    neighbours in time. In a cell with more than ``pairs_per_task`` pairs the left rows are dealt
+    out over several tasks, each of which gets all the right ones. Both sides are read twice.
     """
     width = 2 * tolerance
     reachable = (floor_time(shifted(right_time, step), width) for step in (-tolerance, tolerance))
     distance = F.abs(F.unix_micros(left_time) - F.unix_micros(right_time))
-    return (
-        left.withColumn("_cell", floor_time(left_time, width))
-        .join(right.withColumn("_cell", F.explode(F.array(*reachable))), [*keys, "_cell"])
-        .where(distance <= micros(tolerance))
-        .drop("_cell")
-    )
+    cell = [*keys, "_cell"]
+    left = left.withColumn("_cell", floor_time(left_time, width))
+    right = right.withColumn("_cell", F.explode(F.array(*reachable)))
+
+    crowded = materialize(_crowded_cells(left, right, cell, pairs_per_task), "crowded-cells")
+    if n_parts := crowded.agg(F.sum("_n_parts")).first()[0]:
+        own_parts = F.coalesce("_n_parts", F.lit(1))
+        one_part = F.pmod(F.xxhash64(*left.columns), own_parts)
+        every_part = F.explode(F.sequence(F.lit(0), own_parts - 1))
+        # Spark sizes tasks by their input, which says nothing here. A stated number is kept.
+        usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = max(usual, min(n_parts, _MAX_TASKS))
+        left, right = (
+            side.join(crowded, cell, "left")
+            .select(*side.columns, part.alias("_part"))
+            .repartition(n_tasks, *cell, "_part")
+            for side, part in ((left, one_part), (right, every_part))
+        )
+        cell.append("_part")
+    return left.join(right, cell).where(distance <= micros(tolerance)).drop("_cell", "_part")
+
+
+def _crowded_cells(
+    left: DataFrame, right: DataFrame, cell: Sequence[str], pairs_per_task: int
+) -> DataFrame:
+    sides = left.select(*cell, F.lit(True).alias("_is_left")).union(right.select(*cell, F.lit(False)))
+    n_left, n_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    n_parts = F.least(F.ceil(n_left / pairs_per_task * n_right), n_left, F.lit(_MAX_TASKS))
+    return sides.groupBy(*cell).agg(n_parts.alias("_n_parts")).where("_n_parts > 1")

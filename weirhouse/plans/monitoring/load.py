@@ -3,20 +3,22 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirhouse.functions.json import utf8_text
 from weirhouse.functions.sketches import frequency_sketch, frequent_items, merge_group
 from weirhouse.functions.times import MINUTE, micros, period_number
 from weirhouse.operators.decoding import decode_messages
-from weirhouse.operators.ordered import earlier_max, with_running
 from weirhouse.operators.projection import where_present
 from weirhouse.plans.monitoring.feeds import Feed, FeedUnion, recorded_feeds
 from weirhouse.storage import materialize
 
 DELAY_MINUTES = (1, 5, 15, 30, 60, 360, 1440)
 
+_SALTS = 64
+
 
 def lateness_profile(
     feed: Feed, messages: DataFrame, delay_minutes: Sequence[int] = DELAY_MINUTES
@@ -25,31 +27,91 @@ def lateness_profile(
 
     ``n_slow`` took longer than the delay to arrive. ``n_behind`` are older by more than the delay
     than something that arrived strictly before them, which is what a watermark reacts to.
+
+    That frontier lies between where it stood when a row's minute of arrival opened and closed,
+    which settles most rows. Only the others are put in order with the rows that move it.
     """
-    times = decode_messages(messages, feed.schema).select(
-        F.col(feed.arrival).alias("arrived"), F.col("value.CreatedTime").alias("created")
+
+    def n_exceeded(later: str) -> Column:
+        lag = F.col(later) - F.col("created")
+        return sum(F.when(lag > micros(delay * MINUTE), 1).otherwise(0) for delay in delays)
+
+    delays = sorted(delay_minutes)
+    times = decode_messages(messages, StructType([feed.schema["CreatedTime"]])).select(
+        period_number(feed.arrival, MINUTE).alias("minute"),
+        F.unix_micros(feed.arrival).alias("arrived"),
+        F.unix_micros("value.CreatedTime").alias("created"),
     )
     times = materialize(where_present(times, "created"), "arrivals")
-    instants = times.groupBy("arrived").agg(F.max("created").alias("newest"))
-    frontiers = with_running(
-        instants, [], "arrived", period_number("arrived", MINUTE), frontier=earlier_max("newest")
+    bounded = times.join(materialize(_minute_frontiers(times), "frontiers"), "minute")
+    settled = F.when(n_exceeded("opening") == n_exceeded("closing"), n_exceeded("closing"))
+    tallies = materialize(
+        _tallies(bounded.withColumns({"slow": n_exceeded("arrived"), "behind": settled})), "tallies"
+    )
+    judged = _with_frontier(tallies.where("behind IS NULL")).withColumn(
+        "behind", n_exceeded("frontier")
     )
 
-    def n_later(column: str, minutes: int) -> Column:
-        lag = F.unix_micros(column) - F.unix_micros("created")
-        return F.count_if(lag > micros(minutes * MINUTE))
+    def n_rows(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("n_rows"))))
 
     per_delay = [
         F.struct(
-            F.lit(minutes).alias("delay_minutes"),
-            F.count("*").alias("n_rows"),
-            n_later("arrived", minutes).alias("n_slow"),
-            n_later("frontier", minutes).alias("n_behind"),
+            F.lit(delay).alias("delay_minutes"),
+            n_rows(F.lit(True)).alias("n_rows"),
+            n_rows(F.col("slow") > place).alias("n_slow"),
+            n_rows(F.col("behind") > place).alias("n_behind"),
         )
-        for minutes in delay_minutes
+        for place, delay in enumerate(delays)
     ]
-    counts = times.join(frontiers, "arrived").agg(F.array(*per_delay).alias("per_delay"))
-    return counts.select(F.inline("per_delay"))
+    counted = tallies.where("behind IS NOT NULL").unionByName(judged.drop("frontier"))
+    return counted.agg(F.array(*per_delay).alias("per_delay")).select(F.inline("per_delay"))
+
+
+def _minute_frontiers(times: DataFrame) -> DataFrame:
+    """One row per minute of arrival: the newest time at its ``opening`` and ``closing``."""
+    in_order = Window.orderBy("minute")
+    return (
+        times.groupBy("minute")
+        .agg(F.max("created").alias("closing"))
+        .withColumn("closing", F.max("closing").over(in_order))
+        .withColumn("opening", F.lag("closing").over(in_order))
+    )
+
+
+def _tallies(rows: DataFrame) -> DataFrame:
+    """Count settled rows by their verdict, and unsettled ones by their times.
+
+    Each time that may move the frontier also gets a tally of no rows, at its first arrival.
+    """
+    is_counted, is_open = F.col("is_counted"), F.col("behind").isNull()
+    may_move = F.coalesce(F.col("created") > F.col("opening"), F.lit(True))
+    roles = F.when(may_move, F.lit([True, False])).otherwise(F.lit([True]))
+    return (
+        rows.withColumn("is_counted", F.explode(roles))
+        .groupBy(
+            "minute",
+            "opening",
+            F.when(is_counted, F.col("slow")).alias("slow"),
+            F.when(is_counted, F.col("behind")).alias("behind"),
+            F.when(is_open | ~is_counted, F.col("created")).alias("created"),
+            F.when(is_open & is_counted, F.col("arrived")).alias("instant"),
+        )
+        .agg(F.min("arrived").alias("arrived"), F.count_if(is_counted).alias("n_rows"))
+    )
+
+
+def _with_frontier(tallies: DataFrame) -> DataFrame:
+    """The unsettled tallies with their exact ``frontier``. A crowded instant is salted."""
+    salted = tallies.withColumn("salt", F.pmod(F.xxhash64("created"), F.lit(_SALTS)))
+    in_minute = Window.partitionBy("minute").orderBy("arrived")
+    earlier = F.max("newest").over(in_minute.rangeBetween(Window.unboundedPreceding, -1))
+    frontiers = (
+        salted.groupBy("minute", "opening", "arrived", "salt")
+        .agg(F.max("created").alias("newest"))
+        .select("arrived", "salt", F.greatest("opening", earlier).alias("frontier"))
+    )
+    return salted.where("n_rows > 0").join(frontiers, ["arrived", "salt"]).drop("salt")
 
 
 def hot_keys(feed: Feed, messages: DataFrame, share: float = 0.01) -> DataFrame:
@@ -59,7 +121,8 @@ def hot_keys(feed: Feed, messages: DataFrame, share: float = 0.01) -> DataFrame:
     share. Reporting from three quarters of the share therefore errs on neither side.
     """
     if feed.grouped_by:
-        keys = decode_messages(messages, feed.schema).select(F.col("value")[feed.grouped_by])
+        only_key = StructType([feed.schema[feed.grouped_by]])
+        keys = decode_messages(messages, only_key).select("value.*")
     else:
         keys = messages.select(utf8_text(F.col("key")))
     reported_share = 0.75 * share

@@ -11,6 +11,8 @@ from weirhouse.operators.proximity import join_within
 from weirhouse.plans.trades.feed import decode_trades, has_side, recorded_trades
 from weirhouse.sinks.logs import VERSION, BatchLog
 from weirhouse.sources.base import Source
+from weirhouse.storage import scratch_scope
+from weirhouse.streaming.batches import cached
 from weirhouse.streaming.job import StreamJob
 from weirhouse.workspace import Workspace
 
@@ -32,17 +34,20 @@ def punctual_trades(messages: DataFrame, max_delay: timedelta) -> DataFrame:
 
 
 def new_round_trips(trades: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The pairs among distinct trades of which at least one has a true ``is_new``."""
+    """The pairs among distinct trades of which at least one has a true ``is_new``.
+
+    A new buy meets all sells and an old buy only the new ones, so no pair is compared twice.
+    """
 
     def side(label: str) -> DataFrame:
-        name = label.lower()
-        own = {"key": f"{name}_key", "CreatedTime": f"{name}_time", "is_new": f"{name}_is_new"}
+        own = {"key": f"{label.lower()}_key", "CreatedTime": f"{label.lower()}_time"}
         return trades.where(F.col("Type") == label).drop("Type").withColumnsRenamed(own)
 
-    pairs = join_within(
-        side("BUY"), side("SELL"), ["BrokerCode", "Amount"], "buy_time", "sell_time", tolerance
-    )
-    return pairs.where("buy_key != sell_key AND (buy_is_new OR sell_is_new)")
+    buys_to_meet = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    sells = side("SELL").withColumn("is_new", F.explode(buys_to_meet))
+    keys = ["BrokerCode", "Amount", "is_new"]
+    pairs = join_within(side("BUY"), sells, keys, "buy_time", "sell_time", tolerance)
+    return pairs.where("buy_key != sell_key")
 
 
 def round_trip_job(
@@ -55,14 +60,15 @@ def round_trip_job(
 
     Trades wait for partners in a table, of which a batch reads only the stretch of time that it
     can reach. Unlike the state of a stream-stream join, that needs no watermark that could drop
-    a trade, and Spark can split a crowded join key.
+    a trade, and a crowded join key can be split.
     """
     waiting = workspace.batch_log("round_trip_candidates", WAITING)
     alerts = workspace.batch_log("round_trips", ALERTS)
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
         waiting.write(batch, batch_id)
-        alerts.write(new_round_trips(_near_last_write(waiting, tolerance), tolerance), batch_id)
+        with scratch_scope(), cached(_near_last_write(waiting, tolerance)) as near:
+            alerts.write(new_round_trips(near, tolerance), batch_id)
 
     return StreamJob(
         "round-trips",
