@@ -9,10 +9,12 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
 from tests.compare import assert_rows
+from weirhouse import StreamGroup, StreamJob
 from weirhouse.plans.invoices.log import preview
 from weirhouse.plans.invoices.publishing import (
     Receipt,
@@ -20,7 +22,7 @@ from weirhouse.plans.invoices.publishing import (
     reconcile_delivery,
     rejected_files_table,
 )
-from weirhouse.plans.invoices.transfer import confirm_delivery
+from weirhouse.plans.invoices.transfer import confirm_delivery, transfer
 from weirhouse.settings import SettingsError, from_section, load_settings
 from weirhouse.sources.topics import TopicSettings, open_topic
 
@@ -49,6 +51,16 @@ def kafka(spark, tmp_path, monkeypatch):
         def read(self, partition):
             yield from self.options.items()
 
+    class StreamReader(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.messages = list(options.items())
+
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            return iter(self.messages[start["offset"] :]), {"offset": len(self.messages)}
+
     class Writer(DataSourceWriter):
         def __init__(self, options):
             self.options = dict(options)
@@ -65,6 +77,9 @@ def kafka(spark, tmp_path, monkeypatch):
         def reader(self, schema):
             return Reader(self.options)
 
+        def simpleStreamReader(self, schema):
+            return StreamReader(self.options)
+
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
@@ -83,6 +98,15 @@ def test_reading_logs_in_over_tls_and_starts_at_the_earliest_offset(kafka):
     assert (options["subscribe"], options["startingoffsets"]) == ("invoices", "earliest")
 
 
+def test_a_stream_logs_in_and_starts_at_the_earliest_offset(spark, kafka, workspace):
+    limited = open_topic(spark, TopicSettings(**REMOTE, max_batch_messages=7))
+    job = StreamJob("echo", limited, lambda rows: rows, workspace.batch_log("options", KEYED))
+    with StreamGroup([job]) as running:
+        running.wait_until_caught_up()
+    options = dict(job.table.read().collect())
+    assert options == dict(kafka.read().collect()) | {"maxoffsetspertrigger": "7"}
+
+
 def test_publishing_waits_for_all_replicas(kafka, frame, tmp_path):
     assert kafka.publish(frame([("k", "é")], KEYED).coalesce(1)) == 1
     sent = json.loads((tmp_path / "outbox.json").read_text())
@@ -186,3 +210,14 @@ def test_a_received_message_confirms_one_sent_copy(frame):
     received = frame([("k", "v"), ("x", None), ("a", "b"), ("a", "b")], KEYED)
     confirmed = confirm_delivery(frame(sent, f"origin string, {KEYED}"), received)
     assert_rows(confirmed.drop("bytes_sent"), [("files", 1, 1), ("topic", 3, 1)])
+
+
+def test_a_transfer_reports_only_what_it_sent_from_a_growing_origin(spark, topic, tmp_path):
+    @F.udf("array<string>", useArrow=False)
+    def one_more_each_time():
+        (tmp_path / f"{len(list(tmp_path.glob('*.message')))}.message").touch()
+        return [file.name for file in tmp_path.glob("*.message")]
+
+    origin = spark.range(1).select(F.lit("k"), F.explode(one_more_each_time.asNondeterministic()()))
+    report = transfer({"live": origin.toDF("key", "value")}, topic)
+    assert_rows(report.select("n_sent", "n_confirmed"), [(1, 1)])

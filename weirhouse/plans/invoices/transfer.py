@@ -17,6 +17,7 @@ from weirhouse.settings import from_section, load_settings
 from weirhouse.sources.files import parse_strictly
 from weirhouse.sources.recorded import recorded
 from weirhouse.sources.topics import Topic, TopicSettings, open_topic
+from weirhouse.storage import materialize
 
 
 def transfer(origins: Mapping[str, DataFrame], destination: Topic) -> DataFrame:
@@ -27,7 +28,8 @@ def transfer(origins: Mapping[str, DataFrame], destination: Topic) -> DataFrame:
     """
     as_bytes = [F.col(name).cast("binary") for name in ("key", "value")]
     parts = (rows.select(F.lit(name).alias("origin"), *as_bytes) for name, rows in origins.items())
-    messages = reduce(DataFrame.unionByName, parts)
+    # Stored first, since a live origin would have grown by the time of the comparison.
+    messages = materialize(reduce(DataFrame.unionByName, parts), "outgoing")
     destination.publish(messages)
     return confirm_delivery(messages, destination.read()).withColumns(
         {"topic": F.lit(destination.settings.name), "transport": F.lit(destination.transport)}

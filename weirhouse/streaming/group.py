@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import logging
 import threading
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -16,8 +15,6 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from weirhouse.session import report_frame
 from weirhouse.streaming.job import INPUT_METRIC, StreamJob
 
-log = logging.getLogger(__name__)
-
 _REPORT = (
     "query_name string, output_table string, n_input_rows bigint, n_output_rows bigint, "
     "is_active boolean"
@@ -101,8 +98,10 @@ class StreamGroup:
         for query in self.queries.values():
             query.stop()
         if self._counter:
-            self._counter.wait_for_end({str(query.runId) for query in self.queries.values()})
-            self._spark.streams.removeListener(self._counter)
+            try:
+                self._counter.wait_for_end({str(query.runId) for query in self.queries.values()})
+            finally:
+                self._spark.streams.removeListener(self._counter)
 
     def reset(self) -> None:
         """Drop every job's tables and checkpoint, the readers of a table before its writer."""
@@ -111,13 +110,16 @@ class StreamGroup:
             job.reset()
 
     def report(self) -> DataFrame:
-        """One row per stream: its input since the last start, its table's size and its state."""
+        """One row per stream: its input since the last start, its table's size and its state.
+
+        Input is what Spark observed in the committed batches. It observes a task's rows again if
+        their output is lost with an executor in mid-batch.
+        """
         rows = []
         for job in self.jobs:
             query, n_input = self.queries[job.name], None
             if self._counter:
-                # Spark counts rows again when it recomputes a task whose output was lost.
-                n_input = min(self._counter.rows[str(query.runId)], job.source.read().count())
+                n_input = self._counter.rows[str(query.runId)]
             n_output = job.table.read().count()
             rows.append((job.name, job.table.name, n_input, n_output, query.isActive))
         return report_frame(self._spark, rows, _REPORT)
@@ -155,4 +157,4 @@ class _InputCounter(StreamingQueryListener):
         """Events arrive in order but late: a run's counts are final once its end has arrived."""
         with self._changed:
             if not self._changed.wait_for(lambda: runs <= self._ended, _LAST_EVENT_TIMEOUT_SECONDS):
-                log.warning("progress events are missing; input counts may be too low")
+                raise TimeoutError("progress events are missing, so input counts would be too low")
