@@ -74,10 +74,10 @@ def test_packed_files_read_like_files_in_a_folder(spark, landing, config, tmp_pa
         assert_rows(DoublingJob.from_config(spark, settings).read(), DIRTY_ROWS)
 
 
-def test_a_large_packed_file_gives_the_same_lines(frame):
-    files = frame([("a.csv", DIRTY_FILE), ("b.csv", "h\n1")], "file_name string, content string")
-    dealt_out = data_lines(files, ["id", "value"], large_file_bytes=10)
-    assert rows_of(dealt_out) == rows_of(data_lines(files, ["id", "value"]))
+def test_packed_files_are_scanned_once(spark, data_root, capsys):
+    files = spark.read.parquet(str(data_root / "sf0.001" / "number_files.parquet"))
+    data_lines(files, ["id", "value"]).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
 
 
 def test_every_line_is_either_typed_or_quarantined(workspace, frame):

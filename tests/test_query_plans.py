@@ -74,3 +74,10 @@ def test_jobs_on_hot_keys_need_no_join(plan_of, name):
 def test_the_size_of_its_folder_does_not_shape_a_stream(spark, data_root):
     stream = to_bronze(recorded_topic(spark, str(data_root / "sf0.01")).read_stream())
     assert "Repartition" not in stream._jdf.queryExecution().analyzed().toString()
+
+
+@pytest.mark.parametrize(
+    "name, unused", [("hot_keys_approx", "Amount"), ("trade_type_totals", "BrokerCode")]
+)
+def test_only_the_needed_fields_of_a_payload_are_parsed(plan_of, name, unused):
+    assert unused not in plan_of(name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.numbers import to_hundredths
 from weirhouse.functions.sketches import distinct_sketch, merge_group
-from weirhouse.functions.times import MINUTE, parse_date, period_number, utc_day
+from weirhouse.functions.times import HOUR, parse_date, period_number, utc_day
 from weirhouse.operators.ordered import running_sum, with_running
 from weirhouse.operators.projection import where_present
 from weirhouse.plans.invoices.archive import recorded_archive
@@ -16,7 +16,7 @@ from weirhouse.plans.invoices.archive import recorded_archive
 _SKETCH_PRECISION = 14
 
 
-def running_totals(bronze: DataFrame, block: timedelta = MINUTE) -> DataFrame:
+def running_totals(bronze: DataFrame, block: timedelta = HOUR) -> DataFrame:
     """Each customer's total and invoice count after every instant at which they were billed.
 
     No task sees more than one ``block`` of a customer's history, however large that is.

@@ -8,6 +8,7 @@ from weirhouse.functions.times import parse_date, utc_day
 from weirhouse.operators.projection import where_present
 from weirhouse.operators.ranking import top_overall
 from weirhouse.plans.invoices.ingestion import (
+    BRONZE_COLUMNS,
     bronze_table,
     identified_invoices,
     ingestion_job,
@@ -131,7 +132,8 @@ def corrected_totals_job(workspace: Workspace, topic: Source) -> StreamJob:
 
 
 def _totals_with_restart(spark: SparkSession, data_dir: str, upsert: bool) -> DataFrame:
-    with Replay(recorded_topic(spark, data_dir).read(), utc_day("timestamp")) as topic:
+    messages = recorded_topic(spark, data_dir).read().select(*BRONZE_COLUMNS)
+    with Replay(messages, utc_day("timestamp")) as topic:
         pipeline = totals_pipeline(Workspace.scratch(spark), topic, upsert)
         pipeline.reset()
         for days in topic.halves:
@@ -159,7 +161,7 @@ def invoice_files_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_upsert_plain_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert running totals day by day under plain key equality."""
-    messages = recorded_topic(spark, data_dir).read()
+    messages = recorded_topic(spark, data_dir).read().select(*BRONZE_COLUMNS)
     return run_day_by_day(plain_equality_totals_job, messages, "timestamp").table.read()
 
 

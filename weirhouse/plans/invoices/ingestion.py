@@ -19,6 +19,7 @@ from weirhouse.streaming.job import StreamJob
 from weirhouse.workspace import Workspace
 
 BRONZE = f"key string, value {INVOICE.simpleString()}, topic string, timestamp timestamp"
+BRONZE_COLUMNS = ("key", "value", "topic", "timestamp")
 
 
 def recorded_topic(spark: SparkSession, data_dir: str) -> Topic:
@@ -39,7 +40,7 @@ def identified_invoices(messages: DataFrame) -> DataFrame:
 
 def to_bronze(messages: DataFrame) -> DataFrame:
     """The bronze rows of a batch or a stream of messages."""
-    return decode_messages(messages.select("key", "value", "topic", "timestamp"), INVOICE)
+    return decode_messages(messages.select(*BRONZE_COLUMNS), INVOICE)
 
 
 def flatten_bronze(bronze: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def scheduled_ingestion_job(workspace: Workspace, topic: Source, run_day: date)
     """Ingestion for a scheduler's runs. Rows record their offset and the run that took them."""
 
     def transform(messages: DataFrame) -> DataFrame:
-        taken = messages.select("key", "value", "topic", "timestamp", "partition", "offset")
+        taken = messages.select(*BRONZE_COLUMNS, "partition", "offset")
         return decode_messages(taken, INVOICE).withColumn("run_day", F.lit(run_day))
 
     schema = f"{BRONZE}, partition int, offset bigint, run_day date"
@@ -105,7 +106,7 @@ def invoice_decode_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invoice topic into bronze, with a stop and a restart on the way."""
-    messages = recorded_topic(spark, data_dir).read()
+    messages = recorded_topic(spark, data_dir).read().select(*BRONZE_COLUMNS)
     return flatten_bronze(run_with_restart(ingestion_job, messages, "timestamp").read())
 
 

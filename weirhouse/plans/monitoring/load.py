@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from weirhouse.functions.json import utf8_text
 from weirhouse.functions.sketches import frequency_sketch, frequent_items, merge_group
@@ -13,6 +12,7 @@ from weirhouse.functions.times import MINUTE, micros, period_number
 from weirhouse.operators.decoding import decode_messages
 from weirhouse.operators.projection import where_present
 from weirhouse.plans.monitoring.feeds import Feed, FeedUnion, recorded_feeds
+from weirhouse.schemas import only
 from weirhouse.storage import materialize
 
 DELAY_MINUTES = (1, 5, 15, 30, 60, 360, 1440)
@@ -37,7 +37,7 @@ def lateness_profile(
         return sum(F.when(lag > micros(delay * MINUTE), 1).otherwise(0) for delay in delays)
 
     delays = sorted(delay_minutes)
-    times = decode_messages(messages, StructType([feed.schema["CreatedTime"]])).select(
+    times = decode_messages(messages, only(feed.schema, "CreatedTime")).select(
         period_number(feed.arrival, MINUTE).alias("minute"),
         F.unix_micros(feed.arrival).alias("arrived"),
         F.unix_micros("value.CreatedTime").alias("created"),
@@ -121,8 +121,7 @@ def hot_keys(feed: Feed, messages: DataFrame, share: float = 0.01) -> DataFrame:
     share. Reporting from three quarters of the share therefore errs on neither side.
     """
     if feed.grouped_by:
-        only_key = StructType([feed.schema[feed.grouped_by]])
-        keys = decode_messages(messages, only_key).select("value.*")
+        keys = decode_messages(messages, only(feed.schema, feed.grouped_by)).select("value.*")
     else:
         keys = messages.select(utf8_text(F.col("key")))
     reported_share = 0.75 * share

@@ -27,6 +27,11 @@ def play_days(job: StreamJob, replay: Replay, days: Sequence[date]) -> None:
             running.wait_until_caught_up()
 
 
+def without_keys(messages: DataFrame) -> DataFrame:
+    """Messages with null keys, which are cheaper to replay to a job that ignores them."""
+    return messages.withColumn("key", F.lit(None).cast(messages.schema["key"].dataType))
+
+
 def run_day_by_day(build: JobBuilder, history: DataFrame, arrival: str) -> StreamJob:
     """Run a job with a batch per UTC day of ``arrival``, restarting halfway."""
     with Replay(history, utc_day(arrival)) as replay:

@@ -4,7 +4,7 @@ A batch's watermark is the latest ``CreatedTime`` of all earlier batches minus t
 reading counts in those of its windows that end after the watermark.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.times import shifted, utc_day
 from weirhouse.operators.decoding import decode_messages
 from weirhouse.operators.windows import aggregate_windows
-from weirhouse.plans.runs import JobBuilder, play_days, run_day_by_day
+from weirhouse.plans.runs import JobBuilder, play_days, run_day_by_day, without_keys
 from weirhouse.plans.sensors.feed import (
     READINGS,
     SENSOR_LATENESS,
@@ -138,35 +138,41 @@ def _watermarked_job(
     return StreamJob(name, sensors, summarize, table, State.SMALL, watermarked=True)
 
 
-def _run_daily(build: JobBuilder, spark: SparkSession, data_dir: str) -> StreamJob:
-    return run_day_by_day(build, recorded_sensors(spark, data_dir).read(), "arrived_at")
+def _run_daily(build: JobBuilder, spark: SparkSession, data_dir: str) -> Table:
+    messages = without_keys(recorded_sensors(spark, data_dir).read())
+    return run_day_by_day(build, messages, "arrived_at").table
+
+
+def _audit_daily(spark: SparkSession, data_dir: str) -> Sequence[Table]:
+    messages = recorded_sensors(spark, data_dir).read()
+    return run_day_by_day(audited_drop_late_job, messages, "arrived_at").side_tables
 
 
 def sensor_max_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day into the summary that drops what is beyond its watermark."""
-    return _run_daily(drop_late_job, spark, data_dir).table.read()
+    return _run_daily(drop_late_job, spark, data_dir).read()
 
 
 def sensor_max_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, and list the windows that the watermark has closed."""
-    return _run_daily(closed_windows_job, spark, data_dir).table.read()
+    return _run_daily(closed_windows_job, spark, data_dir).read()
 
 
 def sensor_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, and list those that the watermark shuts out of a window."""
-    late, _ = _run_daily(audited_drop_late_job, spark, data_dir).side_tables
+    late, _ = _audit_daily(spark, data_dir)
     return late.read()
 
 
 def sensor_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, and report on the watermark after each day."""
-    _, progress = _run_daily(audited_drop_late_job, spark, data_dir).side_tables
+    _, progress = _audit_daily(spark, data_dir)
     return progress.read()
 
 
 def sensor_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream readings day by day, then repair the summary from all of them."""
-    summary = _run_daily(drop_late_job, spark, data_dir).table
+    summary = _run_daily(drop_late_job, spark, data_dir)
     return repair_summary(summary, recorded_sensors(spark, data_dir).read())
 
 

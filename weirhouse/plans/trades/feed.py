@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirhouse.functions.times import QUARTER_HOUR, on_day, utc_day
 from weirhouse.operators.decoding import decode_messages, flatten_value
 from weirhouse.operators.projection import with_sides
 from weirhouse.operators.windows import Windows
-from weirhouse.schemas import TRADE
+from weirhouse.schemas import TRADE, only
 from weirhouse.session import report_frame
 from weirhouse.sinks.table import AppendTable
 from weirhouse.sources.recorded import Recording, recorded
@@ -18,6 +19,8 @@ SIDES = {"Buy": "BUY", "Sell": "SELL"}
 
 TRADE_WINDOWS = Windows.tumbling(QUARTER_HOUR)
 
+WITHOUT_BROKER = only(TRADE, "CreatedTime", "Type", "Amount")
+
 
 def recorded_trades(spark: SparkSession, data_dir: str) -> Recording:
     """The raw trade messages in a data folder."""
@@ -29,9 +32,9 @@ def raw_trade_table(workspace: Workspace) -> AppendTable:
     return workspace.raw_table("trade_raw")
 
 
-def decode_trades(messages: DataFrame) -> DataFrame:
+def decode_trades(messages: DataFrame, fields: StructType = TRADE) -> DataFrame:
     """Messages with the trade fields in place of their value, and the amount split by side."""
-    return with_sides(flatten_value(decode_messages(messages, TRADE)), "Type", "Amount", SIDES)
+    return with_sides(flatten_value(decode_messages(messages, fields)), "Type", "Amount", SIDES)
 
 
 def has_side() -> Column:
@@ -48,7 +51,7 @@ def type_totals(messages: DataFrame) -> DataFrame:
     """Trades per day and Type as it was sent; ``in_summary`` marks those the summaries count."""
     in_summary = F.col("trade_day").isNotNull() & F.coalesce(has_side(), F.lit(False))
     return (
-        decode_trades(messages)
+        decode_trades(messages, WITHOUT_BROKER)
         .groupBy(utc_day("CreatedTime").alias("trade_day"), "Type")
         .agg(F.count("*").alias("n_trades"), F.sum("Amount").alias("total_amount"))
         .withColumn("in_summary", in_summary)

@@ -10,9 +10,10 @@ from weirhouse.functions.sketches import quantiles
 from weirhouse.functions.times import DAY, HOUR, QUARTER_HOUR, floor_time, shifted, utc_day
 from weirhouse.operators.projection import where_present
 from weirhouse.operators.windows import Windows, aggregate_windows, roll_up
-from weirhouse.plans.runs import load, load_with_restart, run_day_by_day
+from weirhouse.plans.runs import load, load_with_restart, run_day_by_day, without_keys
 from weirhouse.plans.trades.feed import (
     TRADE_WINDOWS,
+    WITHOUT_BROKER,
     decode_trades,
     has_side,
     raw_trade_table,
@@ -39,7 +40,7 @@ def summarize_trades(
 ) -> DataFrame:
     """``n_trades``, ``TotalBuy`` and ``TotalSell`` per window that holds a trade of any Type."""
     measures = F.count("*").alias("n_trades"), *side_totals()
-    trades = decode_trades(messages)
+    trades = decode_trades(messages, WITHOUT_BROKER)
     return aggregate_windows(trades, "CreatedTime", windows, *measures, lateness=lateness)
 
 
@@ -112,7 +113,7 @@ def amended_summary_job(workspace: Workspace, trades: Source) -> StreamJob:
 
 def amount_quantiles(messages: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """The number of trades and their estimated median and tail sizes, per side and window."""
-    sized = where_present(decode_trades(messages), "Amount").where(has_side())
+    sized = where_present(decode_trades(messages, WITHOUT_BROKER), "Amount").where(has_side())
     summary = aggregate_windows(
         sized,
         "CreatedTime",
@@ -173,7 +174,7 @@ def trade_summary_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_summary_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trades day by day into the summary that drops what is beyond its watermark."""
-    messages = recorded_trades(spark, data_dir).read()
+    messages = without_keys(recorded_trades(spark, data_dir).read())
     return run_day_by_day(watermarked_summary_job, messages, "arrived_at").table.read()
 
 

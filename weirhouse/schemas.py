@@ -29,6 +29,11 @@ RAW_MESSAGES = StructType().add("key", "string").add("value", "string")
 RAW_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.row.count.limit": "100000"}
 
 
+def only(schema: StructType, *names: str) -> StructType:
+    """Some of a schema's fields. A parser skips the others, which is much cheaper."""
+    return StructType([schema[name] for name in names])
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """Accept a schema either as a ``StructType`` or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -79,19 +79,16 @@ class PackedCsv:
         return rows if self.with_file_name else rows.drop("file_name")
 
 
-def data_lines(files: DataFrame, names: list[str], large_file_bytes: int = 4 << 20) -> DataFrame:
+def data_lines(files: DataFrame, names: list[str]) -> DataFrame:
     """One row per non-blank line after each file's header.
 
     Columns: ``file_name``; ``line_no``, counting all lines from 1; the ``line`` itself; its
     ``fields`` as a struct of text under the given names; and ``fits``, which tells whether the
     line has exactly that many fields.
 
-    A file is parsed by the task that read it. Only the lines of large ones are shuffled.
+    A file is parsed by the task that read it.
     """
-    is_large = F.octet_length("content") > large_file_bytes
-    in_place = _after_header(spread(files.where(~is_large), "file_name"))
-    dealt_out = _after_header(files.where(is_large)).repartition("file_name", "index")
-    lines = in_place.unionByName(dealt_out)
+    lines = _after_header(spread(files, "file_name"))
     fields = (_unquoted(F.get("parts", place)).alias(name) for place, name in enumerate(names))
     return with_computed_once(lines, "parts", _split_line(F.col("line"))).select(
         "file_name",
