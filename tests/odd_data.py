@@ -46,6 +46,9 @@ COLUMNS = {
     "prior_totals": {"customer_id": pa.string(), "total_amount": pa.float64()},
     "trade_messages": ARRIVALS,
     "sensor_messages": ARRIVALS,
+    "orders": {"o_orderkey": pa.int64(), "o_custkey": pa.int64(), "o_totalprice": pa.float64()},
+    "customer": {"c_custkey": pa.int64(), "c_nationkey": pa.int32(), "c_mktsegment": pa.string()},
+    "nation": {"n_nationkey": pa.int32(), "n_name": pa.string()},
     "events": {
         "event_id": pa.int64(),
         "ts": pa.timestamp("us"),
@@ -108,6 +111,13 @@ class OddHistory(random.Random):
             "trade_messages": self._with_repeats([self._trade() for _ in range(500)]),
             "sensor_messages": self._with_repeats([self._reading() for _ in range(500)]),
             "events": self._with_repeats([self._event() for _ in range(100)]),
+            "orders": [
+                (key, self.choice([None, *range(14)]), self.choice(AMOUNTS)) for key in range(60)
+            ],
+            "customer": [
+                (key, self.choice([None, 0, 1, 9]), name) for key, name in enumerate(CUSTOMERS)
+            ],
+            "nation": [(0, "north"), (1, "North")],
         }
         for rows in tables.values():
             self.shuffle(rows)

@@ -1,8 +1,17 @@
 """Every report whose result SQL can state, with that SQL and the columns that it leaves open."""
 
 from weirhouse.plans.customers import duckdb_sql as customer_sql
-from weirhouse.plans.customers import history, statements, totals
-from weirhouse.plans.invoices import archive, cleaning, ingestion, ledger, log, publishing, transfer
+from weirhouse.plans.customers import history, segments, statements, totals
+from weirhouse.plans.invoices import (
+    archive,
+    cleaning,
+    ingestion,
+    ledger,
+    log,
+    publishing,
+    transfer,
+    upgrades,
+)
 from weirhouse.plans.invoices import duckdb_sql as invoice_sql
 from weirhouse.plans.monitoring import duckdb_sql as monitoring_sql
 from weirhouse.plans.monitoring import load, payloads, senders, service
@@ -12,7 +21,7 @@ from weirhouse.plans.sensors import activity, anomalies, lateness
 from weirhouse.plans.sensors import duckdb_sql as sensor_sql
 from weirhouse.plans.sensors import feed as sensor_feed
 from weirhouse.plans.sensors import summary as sensor_summary
-from weirhouse.plans.trades import backfill, brokers, forecast, round_trips, sided
+from weirhouse.plans.trades import backfill, brokers, forecast, recovery, round_trips, sided
 from weirhouse.plans.trades import duckdb_sql as trade_sql
 from weirhouse.plans.trades import feed as trade_feed
 from weirhouse.plans.trades import summary as trade_summary
@@ -38,6 +47,8 @@ STATED_REPORTS = {
     cleaning.invoice_dedup_stream: invoice_sql.DISTINCT_INVOICES,
     cleaning.invoice_latest_upsert: invoice_sql.CURRENT_INVOICES,
     ledger.invoice_batch_callback_replay: invoice_sql.DAILY_LEDGER,
+    upgrades.invoice_schema_upgrade: invoice_sql.UPGRADED_BRONZE,
+    segments.orders_enriched_totals: customer_sql.SEGMENT_TOTALS,
     totals.customer_totals_complete: customer_sql.TOPIC_TOTALS,
     totals.customer_totals_upsert: customer_sql.TOPIC_TOTALS,
     totals.invoice_files_to_totals: customer_sql.FILE_TOTALS,
@@ -64,6 +75,7 @@ STATED_REPORTS = {
     brokers.broker_window_totals: trade_sql.BROKER_TOTALS,
     brokers.broker_net_position: trade_sql.NET_POSITIONS,
     brokers.top_brokers_per_window: trade_sql.TOP_BROKERS,
+    recovery.trade_time_recovery: trade_sql.RECOVERED_TIMES,
     round_trips.trade_buy_sell_matches: trade_sql.ROUND_TRIPS,
     forecast.trade_count_forecast: trade_sql.ACTUAL_COUNTS,
     sided.events_window_totals: trade_sql.EVENT_TOTALS,

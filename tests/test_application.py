@@ -18,7 +18,7 @@ from weirhouse.settings import load_settings
 from weirhouse.sources.base import MAX_BATCH_BYTES
 from weirhouse.sources.recorded import recorded
 
-UPSTREAM = {"invoice-aggregation": ["invoice-ingestion"]}
+UPSTREAM = {"invoice-aggregation": ["invoice-ingestion"], "segment-totals": ["order-enrichment"]}
 DEPEND_ON_BATCHES = [
     "invoice-plain-aggregation",
     "sensor-summary-closed",
@@ -39,6 +39,9 @@ def odd_inputs(spark, odd_history, tmp_path_factory):
         "trades": "trade_messages",
         "sensors": "sensor_messages",
         "archive": "invoice_archive",
+        "orders": "orders",
+        "customers": "customer",
+        "nations": "nation",
     }
     for name in tables.values():
         recorded(spark, odd_history, name).read().write.saveAsTable(name)
@@ -172,6 +175,15 @@ def test_loaded_trades_reach_streams_and_backfills(command, load, table):
     assert_rows(table("trade_summary_daily").selectExpr("count(*)", "sum(TotalSell)"), [(96, 4.0)])
 
 
+def test_quarantined_trades_are_recovered_once_their_pattern_is_set(command, load, monkeypatch):
+    load("trades", trade("05.04.2025 09:30", "BUY", 1)[:2] + (at("09:31"),))
+    command("run", "--once", "trade-typing")
+    assert command("recover").startswith("0 trades")
+    monkeypatch.setenv("WEIRHOUSE_PAYLOADS_TIME_PATTERNS", "yyyyMMdd; dd.MM.yyyy HH:mm")
+    assert command("recover").startswith("1 trades")
+    assert "recovered" in command("show", "trade-typing")
+
+
 def test_loaded_readings_are_repaired_and_exported(spark, command, load, tmp_path):
     for clock in ("14:00", "09:00"):
         load("sensors", reading(at(clock), 1))

@@ -25,10 +25,12 @@ from weirhouse.plans.customers.totals import (
 from weirhouse.plans.invoices.cleaning import deduplication_job, validation_job
 from weirhouse.plans.invoices.ingestion import BRONZE, to_bronze
 from weirhouse.plans.invoices.ledger import crash_between_writes, ledger_job
+from weirhouse.plans.invoices.upgrades import upgradable_ingestion_job
 from weirhouse.plans.sensors import summary as sensor_summary
 from weirhouse.plans.sensors.activity import sessions_job
 from weirhouse.plans.trades import summary as trade_summary
 from weirhouse.plans.trades.feed import raw_trade_table
+from weirhouse.plans.trades.recovery import DAY_FIRST, recover_trades, typing_job
 from weirhouse.plans.trades.round_trips import round_trip_job
 from weirhouse.plans.trades.sided import SidedSummary
 from weirhouse.session import overridden
@@ -297,3 +299,37 @@ def test_a_batch_reads_the_same_few_sessions_however_many_are_stored(spark, work
             job.table.write(sessions.toDF(*job.table.schema.names))
         n_read.append(n_rows_read())
     assert n_read[0] == 1 and n_read[1] <= 20_001
+
+
+def test_a_recovery_moves_each_trade_once_despite_a_crash(workspace, inbox, monkeypatch):
+    day_first = (*trade("05/04/2025 09:00:00", "BUY", 1)[:2], at("09:00"))
+    hopeless = (None, '{"CreatedTime": "12:30:00"}', at("09:00"))
+    inbox.add(trade(at("08:00"), "BUY", 1), day_first, day_first, hopeless)
+    job = typing_job(workspace, inbox)
+    job.catch_up()
+    (quarantine,) = job.side_tables
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(quarantine, "rewrite", fail)
+        recover_trades(workspace, [DAY_FIRST])
+
+    inbox.add(day_first)
+    job.catch_up()
+    assert [recover_trades(workspace, [DAY_FIRST]) for _ in range(2)] == [3, 0]
+    expected = [("accepted", at("08:00"), 1.0), *3 * [("recovered", at("09:00"), 1.0)]]
+    assert_rows(job.run().select("status", "CreatedTime", "Amount"), expected)
+    assert_rows(quarantine.read().select("key", "value", "arrived_at"), [hopeless])
+
+
+def test_an_upgrade_rewrites_no_file_and_cannot_be_undone(workspace, topic):
+    def message(offset):
+        return None, b'{"amount": 1, "channel": 3}', *invoice(offset, "", "", 0)[2:]
+
+    topic.add(message(1))
+    files = set(upgradable_ingestion_job(workspace, topic).run().inputFiles())
+    topic.add(message(2))
+    bronze = upgradable_ingestion_job(workspace, topic, ["channel string"]).run()
+    stored = bronze.select("offset", "schema_version", "value.amount", "value.channel")
+    assert_rows(stored, [(1, 1, 1.0, None), (2, 2, 1.0, "3")])
+    assert files < set(bronze.inputFiles())
+    with pytest.raises(ValueError, match="drops or retypes"):
+        upgradable_ingestion_job(workspace, topic).catch_up()

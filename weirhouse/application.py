@@ -10,15 +10,15 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from weirhouse.plans.customers import history, totals
-from weirhouse.plans.invoices import cleaning, ingestion, ledger, log
+from weirhouse.plans.customers import history, segments, totals
+from weirhouse.plans.invoices import cleaning, ingestion, ledger, log, upgrades
 from weirhouse.plans.monitoring.feeds import standard_feeds
 from weirhouse.plans.monitoring.payloads import decode_health_job
 from weirhouse.plans.numbers import doubling
 from weirhouse.plans.sensors import activity, lateness
 from weirhouse.plans.sensors import summary as sensor_summary
 from weirhouse.plans.sensors.feed import raw_sensor_table, typed_table_job
-from weirhouse.plans.trades import brokers, round_trips
+from weirhouse.plans.trades import brokers, recovery, round_trips
 from weirhouse.plans.trades import summary as trade_summary
 from weirhouse.plans.trades.feed import raw_trade_table
 from weirhouse.settings import SettingsError, from_section
@@ -45,13 +45,17 @@ class InputSettings:
 
     ``trades`` and ``sensors`` are catalog tables of ``key`` and ``value``; without them the
     workspace has raw tables of its own. ``archive`` is a catalog table of older bronze rows, and
-    ``numbers`` the path or pattern at which CSV files land.
+    ``numbers`` the path or pattern at which CSV files land. ``orders`` is a growing catalog table,
+    and ``customers`` and ``nations`` hold its master data.
     """
 
     trades: str | None = None
     sensors: str | None = None
     archive: str | None = None
     numbers: str | None = None
+    orders: str | None = None
+    customers: str | None = None
+    nations: str | None = None
 
     def required(self, name: str) -> str:
         """A setting without which the calling job cannot run."""
@@ -71,6 +75,22 @@ class TotalsSettings:
             raise SettingsError("the mode of the totals must be upsert or replace")
 
 
+@dataclass(frozen=True)
+class PayloadSettings:
+    """What senders have changed, as lists that are separated by semicolons.
+
+    ``invoice_upgrades`` holds the DDL of the fields that each later version of the invoice added,
+    and ``time_patterns`` the patterns that trade times may have besides the standard one.
+    """
+
+    invoice_upgrades: str = ""
+    time_patterns: str = ""
+
+    def listed(self, name: str) -> list[str]:
+        """The entries of one list."""
+        return [entry.strip() for entry in getattr(self, name).split(";") if entry.strip()]
+
+
 class Application:
     """One installation. A section of the settings is only checked once a job needs it."""
 
@@ -98,6 +118,12 @@ class Application:
         """Whether ``invoice_gl`` is upserted rather than replaced."""
         return self.section("totals", TotalsSettings).mode == "upsert"
 
+    @property
+    def time_patterns(self) -> list[str]:
+        """Every pattern in which the time of a trade is accepted."""
+        added = self.section("payloads", PayloadSettings).listed("time_patterns")
+        return [recovery.STANDARD, *added]
+
     @property
     def invoices(self) -> Topic:
         """The invoice topic."""
@@ -141,6 +167,20 @@ def _scheduled_ingestion(app: Application) -> StreamJob:
     return ingestion.scheduled_ingestion_job(app.workspace, app.invoices, datetime.now(UTC).date())
 
 
+def _upgradable_ingestion(app: Application) -> StreamJob:
+    added = app.section("payloads", PayloadSettings).listed("invoice_upgrades")
+    return upgrades.upgradable_ingestion_job(app.workspace, app.invoices, added)
+
+
+def _order_enrichment(app: Application) -> StreamJob:
+    tables = (app.table(app.inputs.required(name)) for name in ("orders", "customers", "nations"))
+    return segments.enrichment_job(app.workspace, *tables)
+
+
+def _trade_typing(app: Application) -> StreamJob:
+    return recovery.typing_job(app.workspace, app.trades, app.time_patterns)
+
+
 def _aggregation(app: Application) -> StreamJob:
     return totals.aggregation_job(app.workspace, app.upserts_totals)
 
@@ -166,6 +206,7 @@ STREAMS: dict[str, Wiring] = {
     "incremental-doubling": _incremental_doubling,
     "invoice-ingestion": _on("invoices", ingestion.ingestion_job),
     "invoice-scheduled-ingestion": _scheduled_ingestion,
+    "invoice-upgradable-ingestion": _upgradable_ingestion,
     "invoice-aggregation": _aggregation,
     "invoice-plain-aggregation": _on("invoices", totals.plain_equality_totals_job),
     "invoice-validation": _on("invoices", cleaning.validation_job),
@@ -178,6 +219,9 @@ STREAMS: dict[str, Wiring] = {
     "customer-changes": _on("invoices", history.change_feed_job),
     "customer-lifetime": _lifetime_totals,
     "top-customers": _on("invoices", totals.top_customers_job),
+    "order-enrichment": _order_enrichment,
+    "segment-totals": lambda app: segments.segment_totals_job(app.workspace),
+    "trade-typing": _trade_typing,
     "trade-summary": _trade_summary,
     "trade-summary-watermarked": _on("trades", trade_summary.watermarked_summary_job),
     "trade-rollup": _on("trades", trade_summary.rollup_job),

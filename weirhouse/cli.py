@@ -21,6 +21,7 @@ from weirhouse.plans.sensors.lateness import drop_late_job, repair_summary
 from weirhouse.plans.sensors.summary import export_summary
 from weirhouse.plans.trades.backfill import backfill
 from weirhouse.plans.trades.feed import raw_trade_table
+from weirhouse.plans.trades.recovery import recover_trades
 from weirhouse.settings import SettingsError, load_settings
 from weirhouse.sources.files import read_whole_files
 from weirhouse.sources.recorded import CONNECTOR_NAMES
@@ -121,6 +122,11 @@ def _backfill(app: Application, arguments: Arguments) -> None:
     backfill(app.workspace, app.trades.read(), arguments.days or None)
 
 
+def _recover(app: Application, arguments: Arguments) -> None:
+    """Move trades that now fit a time pattern out of the stopped trade-typing's quarantine."""
+    print(f"{recover_trades(app.workspace, app.time_patterns)} trades are recovered")
+
+
 def _repair(app: Application, arguments: Arguments) -> None:
     """Mend the windows of the stopped stream sensor-summary-live that late readings missed."""
     summary = drop_late_job(app.workspace, app.sensors).table
@@ -190,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 
     days = {"nargs": "*", "type": date.fromisoformat, "help": "yyyy-MM-dd; all if none is given"}
     add("backfill", _backfill).add_argument("days", **days)
+    add("recover", _recover)
     add("repair", _repair)
     add("export", _export).add_argument("folder")
 

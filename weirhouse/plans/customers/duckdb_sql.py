@@ -103,3 +103,11 @@ EXACT_BILLED_CUSTOMERS = f"""
                OVER (ORDER BY billing_day RANGE INTERVAL 29 DAY PRECEDING) AS exact_30_days
     FROM (SELECT customer_id, "timestamp"::DATE AS billing_day FROM archive)
     WHERE customer_id IS NOT NULL"""
+
+SEGMENT_TOTALS = """
+    SELECT n_name, c_mktsegment, count(*) AS n_orders, count(*) - count(c_custkey) AS n_unmatched,
+           sum(o_totalprice) AS total_amount
+    FROM orders
+    LEFT JOIN customer ON o_custkey = c_custkey
+    LEFT JOIN nation ON c_nationkey = n_nationkey
+    GROUP BY ALL"""

@@ -167,3 +167,10 @@ CONFIRMED_TRANSFER = f"""
     FROM ({PUBLISHED_INVOICES}) HAVING n_sent > 0
     UNION ALL
     SELECT 'topic', count(*) AS n_sent, count(*) FROM ({RAW_MESSAGES}) HAVING n_sent > 0"""
+
+UPGRADED_BRONZE = f"""
+    WITH {INVOICES}
+    SELECT msg_partition AS "partition", msg_offset AS "offset",
+           if(is_upgraded, 2, 1) AS schema_version, {_FIELDS},
+           if(is_upgraded, json_extract_string(object, '$.channel'), NULL) AS channel
+    FROM (SELECT *, batch_day > min(batch_day) OVER () AS is_upgraded FROM invoices)"""

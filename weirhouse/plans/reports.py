@@ -4,14 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.plans.customers import history, statements, totals
-from weirhouse.plans.invoices import archive, cleaning, ingestion, ledger, log, publishing, transfer
+from weirhouse.plans.customers import history, segments, statements, totals
+from weirhouse.plans.invoices import (
+    archive,
+    cleaning,
+    ingestion,
+    ledger,
+    log,
+    publishing,
+    transfer,
+    upgrades,
+)
 from weirhouse.plans.monitoring import load, payloads, senders, service
 from weirhouse.plans.numbers import doubling, quality
 from weirhouse.plans.sensors import activity, anomalies, lateness
 from weirhouse.plans.sensors import feed as sensor_feed
 from weirhouse.plans.sensors import summary as sensor_summary
-from weirhouse.plans.trades import backfill, brokers, forecast, round_trips, sided
+from weirhouse.plans.trades import backfill, brokers, forecast, recovery, round_trips, sided
 from weirhouse.plans.trades import feed as trade_feed
 from weirhouse.plans.trades import summary as trade_summary
 
@@ -40,7 +49,9 @@ _REPORTS = (
     publishing.invoice_publish_job,
     publishing.invoice_delivery_reconcile,
     transfer.secured_topic_transfer,
+    upgrades.invoice_schema_upgrade,
     # Customer totals
+    segments.orders_enriched_totals,
     history.archive_customer_totals,
     history.totals_merge_batch,
     history.customer_totals_backfill_then_stream,
@@ -64,6 +75,7 @@ _REPORTS = (
     trade_feed.trade_type_totals,
     trade_feed.trade_table_appends,
     forecast.trade_count_forecast,
+    recovery.trade_time_recovery,
     round_trips.trade_buy_sell_matches,
     sided.events_window_totals,
     trade_summary.trade_summary_tumbling,

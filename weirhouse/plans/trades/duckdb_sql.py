@@ -138,3 +138,16 @@ SORTED_AMOUNTS = f"""
     FROM trades
     WHERE {_IS_SIZED}
     GROUP BY ALL"""
+
+_DAY_FIRST = r"\d\d/\d\d/\d{4} ([01]\d|2[0-3]):\d\d:\d\d"
+
+RECOVERED_TIMES = f"""
+    WITH {TRADES}
+    SELECT key, time_text,
+           CASE WHEN CreatedTime IS NOT NULL THEN 'accepted'
+                WHEN day_first IS NOT NULL THEN 'recovered' ELSE 'quarantined' END AS status,
+           coalesce(CreatedTime, day_first) AS CreatedTime
+    FROM (SELECT *, json_extract_string(object, '$.CreatedTime') AS time_text,
+                 if(regexp_full_match(time_text, '{_DAY_FIRST}'),
+                    try_strptime(time_text, '%d/%m/%Y %H:%M:%S'), NULL) AS day_first
+          FROM trades)"""

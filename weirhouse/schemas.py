@@ -1,6 +1,6 @@
 """Schemas of the three feeds and of their JSON payloads."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 INVOICE = (
     StructType()
@@ -34,6 +34,18 @@ def only(schema: StructType, *names: str) -> StructType:
     return StructType([schema[name] for name in names])
 
 
+def widens(new: StructType, old: StructType) -> bool:
+    """Whether a schema only adds fields to another, at any depth."""
+
+    def keeps(field: StructField) -> bool:
+        kept = new[field.name].dataType
+        if isinstance(kept, StructType) and isinstance(field.dataType, StructType):
+            return widens(kept, field.dataType)
+        return kept == field.dataType
+
+    return set(old.names) <= set(new.names) and all(map(keeps, old))
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """Accept a schema either as a ``StructType`` or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -41,6 +41,13 @@ class BatchLog(VersionedTable):
             return self.log().drop(VERSION)
         return self.spark.read.schema(self._stored_schema).parquet(writes[-1].folder.path)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace all rows in one step, outside the stream. ``rows`` may read this table."""
+        with self._write_lock:
+            self._open()
+            stored = self._in_order(rows.select(*map(quoted, self._stored_schema.names)))
+            self._show([self._store(stored, self._last_batch, since=0)])
+
     def log(self) -> DataFrame:
         """Every stored row, with the number of the write or fold that stored it as ``_version``."""
         self._open()

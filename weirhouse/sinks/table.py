@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from weirhouse.functions.sql import quoted, sql_text
-from weirhouse.schemas import as_struct
+from weirhouse.schemas import as_struct, widens
 from weirhouse.sources.base import batch_limit
 from weirhouse.storage import Folder
 
@@ -170,6 +170,23 @@ class AppendTable(Table):
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.sql_name} {' '.join(clauses)}")
 
 
+class WideningTable(AppendTable):
+    """An append-only Parquet table whose schema may gain fields, which are null in older rows.
+
+    No file is rewritten, and the checkpoint stays. The catalog cannot add a nested field, so its
+    entry is made anew when the table is first opened under a wider schema.
+    """
+
+    def _register(self) -> None:
+        if self.spark.catalog.tableExists(self.sql_name):
+            stored = self.spark.table(self.sql_name).schema
+            if not widens(self.schema, stored):
+                raise ValueError(f"table {self.name} has fields that the schema drops or retypes")
+            if not widens(stored, self.schema):
+                self._unregister()
+        super()._register()
+
+
 class PartitionedTable(AppendTable):
     """A table for batch jobs that rerun single partitions."""
 

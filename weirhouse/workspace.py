@@ -13,7 +13,7 @@ from weirhouse.functions.sql import quoted, sql_text
 from weirhouse.schemas import RAW_MESSAGES, RAW_PARQUET, as_struct
 from weirhouse.settings import SettingsError
 from weirhouse.sinks.logs import BatchLog, KeyedTable, SummedTable
-from weirhouse.sinks.table import AppendTable, PartitionedTable, Table
+from weirhouse.sinks.table import AppendTable, PartitionedTable, Table, WideningTable
 from weirhouse.sinks.transactional import MergedTable, ReplacedTable
 from weirhouse.sinks.versioned import SnapshotTable
 from weirhouse.storage import Folder, at_scope_end, scratch_folder
@@ -63,6 +63,10 @@ class Workspace:
         layout.setdefault("table_format", self.table_format)
         return self._table(AppendTable, name, schema, **layout)
 
+    def widening_table(self, name: str, schema: Schema) -> WideningTable:
+        """A Parquet table that only grows, and that may be declared again with more fields."""
+        return WideningTable(self.root / name, self.database, name, schema)
+
     def raw_table(self, name: str) -> AppendTable:
         """A table of ``key`` and ``value`` texts, to which loaders append messages."""
         return self.append_table(name, RAW_MESSAGES, options=RAW_PARQUET)
