@@ -85,17 +85,21 @@ def exact_members(element: Column, schema: StructType) -> Column:
 
 
 def caseless_members(entries: Column, schema: StructType) -> Column:
-    """From the entries of a map of variants, the last non-null one per name in any ASCII case."""
+    """From the entries of a map of variants, the last non-null one per name in any ASCII case.
 
-    def last(name: str) -> Column:
-        def matches(entry: Column) -> Column:
-            is_ascii_twin = F.octet_length(entry["key"]) == len(name)
-            is_named = is_ascii_twin & (F.lower(entry["key"]) == name.lower())
-            return is_named & ~F.is_variant_null(entry["value"])
+    One of the wrong type is never replaced, so that ``is_well_typed`` gets to see it.
+    """
+
+    def last(field: StructField) -> Column:
+        def choose(found: Column, entry: Column) -> Column:
+            name, member = entry["key"], entry["value"]
+            is_twin = (F.octet_length(name) == len(field.name)) & (F.lower(name) == field.name.lower())
+            wins = is_twin & ~F.is_variant_null(member) & (found.isNull() | _fits(found, field))
+            return F.when(wins, member).otherwise(found)
 
-        return F.try_element_at(F.filter(entries, matches), F.lit(-1))["value"].alias(name)
+        return F.aggregate(entries, F.lit(None).cast("variant"), choose).alias(field.name)
 
-    return F.struct(*map(last, schema.names))
+    return F.struct(*map(last, schema))
 
 
 def object_members(payload: Column) -> Column:
@@ -125,10 +129,13 @@ def is_well_typed(element: Column, schema: StructType) -> Column:
     """Whether there is a struct of variant members, and those that are not null fit the schema."""
     fits = element.isNotNull()
     for field in schema:
-        member_type = F.schema_of_variant(element[field.name])
-        if isinstance(field.dataType, NumericType):
-            fits &= member_type.rlike(_NUMBER_OR_NULL)
-        else:
-            fits &= member_type.isin("STRING", "VOID")
+        fits &= _fits(element[field.name], field)
     # A missing field makes its test null, which only a false test outweighs.
     return F.coalesce(fits, F.lit(True))
+
+
+def _fits(member: Column, field: StructField) -> Column:
+    member_type = F.schema_of_variant(member)
+    if isinstance(field.dataType, NumericType):
+        return member_type.rlike(_NUMBER_OR_NULL)
+    return member_type.isin("STRING", "VOID")
