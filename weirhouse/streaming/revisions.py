@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.schemas import as_struct
 from weirhouse.sources.base import Source
-from weirhouse.streaming.batches import cached
+from weirhouse.storage import materialize, scratch_scope
 from weirhouse.streaming.job import StreamJob
 from weirhouse.streaming.tuning import State
 from weirhouse.workspace import Workspace
@@ -104,8 +104,9 @@ class RevisedTotals:
             .where(~F.col("terms").eqNullSafe(F.col("replaced")))
         )
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            changes = materialize(batch, "revisions")
             # Even an empty write would be new input, and the stream would never come to rest.
             if changes.count():
                 self.totals.write(self._increments(changes), batch_id)
