@@ -57,7 +57,8 @@ def test_a_replay_releases_rows_unchanged_and_day_by_day(frame):
 
 def test_the_forecast_learns_from_history_of_any_age(workspace, frame):
     history = [trade(at("09:00") - timedelta(days), "BUY", 1) for days in (32, 33, 400)]
-    forecast = publish_forecast(workspace, frame([*history, trade(at("20:00"), "BUY", 1)], ARRIVALS))
+    messages = frame([*history, trade(at("20:00"), "BUY", 1)], ARRIVALS)
+    forecast = publish_forecast(workspace, messages)
     assert_rows(forecast.where("forecast > 0").select("start"), [(at("09:00"),)])
 
 

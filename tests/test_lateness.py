@@ -88,8 +88,9 @@ def test_every_window_of_a_reading_is_either_counted_or_missed(workspace, inbox)
             running.wait_until_caught_up()
 
     late, progress = (table.read() for table in job.side_tables)
+    missed = F.col("windows_missed")
     (n_counted,) = job.table.read().agg(F.sum("n_rows")).first()
-    n_missed, n_lost = late.selectExpr("sum(windows_missed)", "count_if(windows_missed = 3)").first()
+    n_missed, n_lost = late.agg(F.sum(missed), F.count_if(missed == 3)).first()
     assert n_lost > 0 and n_counted + n_missed == 3 * n_readings
     assert_rows(progress.agg(F.sum("n_rows"), F.sum("n_lost")), [(n_readings, n_lost)])
 

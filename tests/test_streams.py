@@ -228,7 +228,7 @@ def test_corrections_chase_each_other_in_a_running_stream(workspace, topic):
     job = corrected_totals_job(workspace, topic)
     with StreamGroup([job]) as running:
         for offset, customer in enumerate("abacbc"):
-            topic.add(invoice(offset, "i1", customer, 1.0), invoice(offset, f"i{offset}x", "a", 2.0))
+            topic.add(invoice(offset, "i1", customer, 1.0), invoice(offset, f"x{offset}", "a", 2.0))
         running.wait_until_caught_up()
     assert_rows(job.table.read(), [("a", 6, 12.0), ("c", 1, 1.0)])
 
@@ -279,7 +279,7 @@ def test_a_late_reading_joins_two_sessions(workspace, inbox):
     assert_rows(job.run(), expected)
 
 
-def test_a_batch_reads_the_same_few_sessions_however_many_are_stored(spark, workspace, inbox, frame):
+def test_a_batch_reads_few_sessions_however_many_are_stored(spark, workspace, inbox, frame):
     def n_rows_read() -> int:
         with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
             found = job.on_batch.sessions_in_reach(fragments)

@@ -92,8 +92,8 @@ def caseless_members(entries: Column, schema: StructType) -> Column:
 
     def last(field: StructField) -> Column:
         def choose(found: Column, entry: Column) -> Column:
-            name, member = entry["key"], entry["value"]
-            is_twin = (F.octet_length(name) == len(field.name)) & (F.lower(name) == field.name.lower())
+            name, member, wanted = entry["key"], entry["value"], field.name.lower()
+            is_twin = (F.octet_length(name) == len(wanted)) & (F.lower(name) == wanted)
             wins = is_twin & ~F.is_variant_null(member) & (found.isNull() | _fits(found, field))
             return F.when(wins, member).otherwise(found)
 

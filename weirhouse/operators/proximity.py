@@ -56,7 +56,8 @@ def join_within(
 def _crowded_cells(
     left: DataFrame, right: DataFrame, cell: Sequence[str], pairs_per_task: int
 ) -> DataFrame:
-    sides = left.select(*cell, F.lit(True).alias("_is_left")).union(right.select(*cell, F.lit(False)))
+    sides = left.select(*cell, F.lit(True).alias("_is_left"))
+    sides = sides.union(right.select(*cell, F.lit(False)))
     n_left, n_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
     n_parts = F.least(F.ceil(n_left / pairs_per_task * n_right), n_left, F.lit(_MAX_TASKS))
     return sides.groupBy(*cell).agg(n_parts.alias("_n_parts")).where("_n_parts > 1")

@@ -23,9 +23,9 @@ def upgradable_ingestion_job(
 ) -> StreamJob:
     """Append every message to ``invoice_bz_upgradable`` under the newest version of the schema.
 
-    Version 1 has the five invoice fields, and each of the ``upgrades`` is the DDL of the fields that
-    the next version adds. To upgrade, stop the stream and start it with one more. Stored rows keep
-    their ``schema_version``, and have nulls in the fields that came later.
+    Version 1 has the five invoice fields, and each of the ``upgrades`` is the DDL of the fields
+    that the next version adds. To upgrade, stop the stream and start it with one more. Stored rows
+    keep their ``schema_version``, and have nulls in the fields that came later.
     """
     fields = as_struct(", ".join([INVOICE.toDDL(), *upgrades]))
     schema = as_struct(f"{_ENVELOPE}, schema_version int").add("value", fields)

@@ -61,7 +61,9 @@ def audited_drop_late_job(workspace: Workspace, sensors: Source) -> StreamJob:
         "sensor_late", f"{READINGS}, arrived_at timestamp, watermark timestamp, windows_missed int"
     )
     progress = workspace.batch_log("sensor_progress", PROGRESS)
-    audit = WatermarkAudit(job.table, late, progress, "CreatedTime", SENSOR_WINDOWS, SENSOR_LATENESS)
+    audit = WatermarkAudit(
+        job.table, late, progress, "CreatedTime", SENSOR_WINDOWS, SENSOR_LATENESS
+    )
 
     def with_readings(messages: DataFrame) -> DataFrame:
         return audit.with_input(job.transform(messages), decode_readings(messages))

@@ -42,7 +42,7 @@ def fit_daily_profile(counts: DataFrame) -> DataFrame:
 
 
 def forecast_day(messages: DataFrame, target: DataFrame) -> DataFrame:
-    """Forecast the one ``day`` in ``target`` from all earlier trades, beside what really happened."""
+    """Forecast the one ``day`` in ``target`` from all earlier trades, beside what happened."""
     counts = aggregate_windows(
         decode_trades(messages), "CreatedTime", TRADE_WINDOWS, F.count("*").alias("n_trades")
     )

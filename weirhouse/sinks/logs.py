@@ -220,9 +220,9 @@ class SummedTable(BatchLog):
     def _combined_sql(self, versions: Sequence[Version], is_whole: bool) -> str:
         keys = ", ".join(map(quoted, self.keys))
         sums = ", ".join(
-            f"CAST(sum({quoted(field.name)}) AS {field.dataType.simpleString()}) {quoted(field.name)}"
-            for field in self.schema
-            if field.name not in self.keys
+            f"CAST(sum({quoted(name)}) AS {field.dataType.simpleString()}) AS {quoted(name)}"
+            for name, field in zip(self.schema.names, self.schema)
+            if name not in self.keys
         )
         increments = super()._combined_sql(versions, is_whole)
         totals = f"SELECT {keys}, {sums} FROM ({increments}) GROUP BY {keys}"

@@ -1,6 +1,6 @@
 """Recording what a windowed stream's watermark does, from inside that stream.
 
-Spark tells how many rows its watermark dropped, but not which ones. So the stream hands on its input
+Spark tells how many rows its watermark dropped, but not which. So the stream hands on its input
 beside its changed windows, and each batch is judged by the watermark that Spark noted for it.
 """
 
