@@ -2,22 +2,35 @@
 
 import os
 import re
+import string
 import struct
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from weirhouse.llm.workers import utf8_list
+from weirhouse.llm.workers import text_chunks
 
 ID_BYTES = 4
 
+_CHUNK_BYTES = 8 << 20
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_BYTE_LEVEL_SPACE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+
+_LETTER, _SIGN, _BLANK, _MAYBE_BLANK, _OTHER = range(5)
+_BYTE_KINDS = np.full(256, _OTHER, np.uint8)
+_BYTE_KINDS[:128] = _SIGN
+_BYTE_KINDS[:33] = _BLANK
+_BYTE_KINDS[list(string.ascii_letters.encode())] = _LETTER
+# The bytes with which white space beyond ASCII begins in UTF-8.
+_BYTE_KINDS[[0xC2, 0xE1, 0xE2, 0xE3]] = _MAYBE_BLANK
 
 
 def default_tokenizer() -> str:
@@ -32,18 +45,20 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
     """
 
     def encode(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts.fill_null("")})], _CHUNK_BYTES)
         encoder, end = _encoder(tokenizer_path), _packed([end_id])
-        decoded = ((text or b"").decode(errors="replace") for text in utf8_list(texts))
-        return pa.array([encoder.ids(text) + end for text in decoded], pa.binary())
+        ids = [own + end for chunk in chunks for own in encoder.ids(chunk["text"])]
+        return pa.array(ids, pa.binary())
 
     return F.arrow_udf(encode, "binary").asNondeterministic()(text)
 
 
 class _Encoder(dict):
-    """A tokenizer that remembers the ids of words, which makes it several times faster.
+    """A tokenizer that works out each distinct word once, which makes it several times faster.
 
-    A byte-level tokenizer never merges across the space before a word, so there a text's ids are
-    those of its words in a row. Other tokenizers get each text whole.
+    A byte-level tokenizer never merges across the end of a run of letters or the space before a
+    word, so there a text's ids are those of its words in a row. Other tokenizers, and texts that
+    hold a special token, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -59,21 +74,47 @@ class _Encoder(dict):
             and not splitter.add_prefix_space
         )
         self._merge = tokenizer.model.tokenize
-
-    def ids(self, text: str) -> bytes:
-        if not self._by_words or any(special in text for special in self._specials):
-            return self._whole(text)
-        first, *others = _SPACE_BEFORE_WORD.split(text)
-        return self._whole(first) + b"".join(map(self.__getitem__, others))
-
-    def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            ids = _packed([token.id for token in self._merge(_BYTE_LEVEL_SPACE + word)])
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._spelling = {ord(sign): spell(sign)[0][0] for sign in f" {_LATIN_LETTERS}"}
+
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        whole = np.full(len(texts), not self._by_words)
+        for special in self._specials:
+            whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        by_words = iter(self._word_by_word(encoded[~whole]))
+        return [
+            self._whole(text.decode(errors="replace")) if is_whole else next(by_words)
+            for text, is_whole in zip(encoded, whole)
+        ]
+
+    def _word_by_word(self, texts: np.ndarray) -> list[bytes]:
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        text_starts = np.cumsum([0, *map(len, texts)])
+        kinds, begins_word = _BYTE_KINDS[data], np.zeros(len(data) + 1, bool)
+        is_solid = (kinds != _BLANK) & (kinds != _MAYBE_BLANK)
+        begins_word[1:-1] = (kinds[:-1] == _LETTER) & ((kinds[1:] == _SIGN) | (kinds[1:] == _BLANK))
+        begins_word[:-2] |= (data[:-1] == ord(" ")) & is_solid[1:]
+        begins_word[text_starts] = True
+        starts = np.flatnonzero(begins_word)
+
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(words.indices)
+        per_text = pa.LargeListArray.from_arrays(np.searchsorted(starts, text_starts), ids)
+        return pc.binary_join(per_text, b"").to_pylist()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if _PLAIN_WORD.fullmatch(text):
+            ids = _packed([token.id for token in self._merge(text.translate(self._spelling))])
         else:
-            ids = self._whole(" " + word)
+            ids = self._whole(text)
         if len(self) >= _REMEMBERED_WORDS:
             # The words that were met last are mostly the rarest.
-            for _ in range(_REMEMBERED_WORDS // 3):
+            for _ in range(_REMEMBERED_WORDS // 4):
                 self.popitem()
         if len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
