@@ -224,6 +224,16 @@ def test_a_correction_survives_a_crash(workspace, topic, monkeypatch, failing):
     assert_rows(totals, [("b", 2, 0.3), ("c", 1, 2.0)])
 
 
+def test_a_replayed_correction_can_be_corrected_in_the_same_run(workspace, topic, monkeypatch):
+    job = corrected_totals_job(workspace, topic)
+    topic.add(invoice(1, "i1", "a", 1.0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job.table, "write", fail)
+        job.catch_up()
+    topic.add(invoice(2, "i1", "b", 2.0))
+    assert_rows(job.run(), [("b", 1, 2.0)])
+
+
 def test_corrections_chase_each_other_in_a_running_stream(workspace, topic):
     job = corrected_totals_job(workspace, topic)
     with StreamGroup([job]) as running:

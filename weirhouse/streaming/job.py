@@ -54,15 +54,15 @@ class StreamJob:
         active = self.table.spark.streams.active
         return next((query for query in active if query.name == self.name), None)
 
-    def start(
-        self, *, until_caught_up: bool = False, every: str = "0 seconds", count_input: bool = False
-    ) -> StreamingQuery:
+    def start(self, *, every: str = "0 seconds", count_input: bool = False) -> StreamingQuery:
         """Start from the checkpoint, creating missing tables.
 
-        The stream looks for new input ``every`` so often until it is stopped, or with
-        ``until_caught_up`` takes what is there and ends. ``count_input`` adds the number of source
-        rows to its progress reports, which keeps filters from reaching the scan.
+        The stream looks for new input ``every`` so often until it is stopped. ``count_input`` adds
+        the number of source rows to its progress reports, which keeps filters from the scan.
         """
+        return self._start({"processingTime": every}, count_input)
+
+    def _start(self, trigger: dict, count_input: bool = False) -> StreamingQuery:
         if self.query is not None:
             raise RuntimeError(f"stream {self.name} is already running")
         mode = self.output_mode or self.table.output_mode
@@ -75,7 +75,6 @@ class StreamJob:
         rows = self._open_source()
         if count_input:
             rows = rows.observe(INPUT_METRIC, F.count("*").alias("n_rows"))
-        trigger = {"availableNow": True} if until_caught_up else {"processingTime": every}
         writer = (
             self.transform(rows)
             .writeStream.queryName(self.name)
@@ -95,11 +94,10 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process all input that has arrived, save the position and end. Raises on failure."""
-        query = self.start(until_caught_up=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        if self.depends_on_batches and self._has_unfinished_batch():
+            # What that batch writes may be input for the next, and a run lists its input only once.
+            _wait_for(self._start({"once": True}))
+        _wait_for(self._start({"availableNow": True}))
         log.info("stream %s has caught up", self.name)
 
     def run(self) -> DataFrame:
@@ -118,6 +116,13 @@ class StreamJob:
         for table in (*self.side_tables, self.table):
             table.drop()
 
+    def _has_unfinished_batch(self) -> bool:
+        begun, finished = (
+            max(map(int, filter(str.isdigit, (self.table.checkpoint / name).names())), default=-1)
+            for name in ("offsets", "commits")
+        )
+        return begun > finished
+
     def _open_source(self) -> DataFrame:
         if not (self.watermarked or self.depends_on_batches):
             return self.source.read_stream()
@@ -133,3 +138,10 @@ class StreamJob:
         if others := set(noted.names()) - {terms}:
             raise RuntimeError(f"reset stream {self.name}: it ran in {others.pop()}, not {terms}")
         (noted / terms).make()
+
+
+def _wait_for(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
