@@ -10,7 +10,7 @@ SMALLEST_ID = -(2**63)
 DOCUMENT_KEY = ["id", "tag"]
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
-_SALTS = 2048
+_FEWEST_SALTS = 256
 
 
 def document_key() -> list[Column]:
@@ -86,7 +86,8 @@ def with_group_totals(
     is salted by ``spread_by``, and only one partial result per salt meets the others. Groups
     whose totals fail ``having`` are left out. Keys must not be null. ``rows`` are read twice.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
+    n_salts = max(_FEWEST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int"))
     group = Window.partitionBy(*keys)
     per_salt = (
         salted.groupBy(*keys, "salt")
