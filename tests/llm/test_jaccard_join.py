@@ -15,6 +15,7 @@ from tests.llm.samples import (
     words_in,
 )
 from weirhouse.llm import jaccard_join as joining
+from weirhouse.llm import links
 from weirhouse.llm.components import connect
 from weirhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from weirhouse.llm.minhash import Banding, gram_sets
@@ -51,9 +52,10 @@ def test_bands_collide_as_often_as_theory_says():
     assert np.count_nonzero(~collisions.any(axis=1)) <= 1
 
 
-@pytest.mark.parametrize("nodes_per_block", [1024, 16], ids=["whole groups", "tiles"])
+@pytest.mark.parametrize("nodes_per_block", [1024, 16], ids=["whole groups", "tiles and cores"])
 def test_links_and_classes_are_those_of_brute_force(documents, monkeypatch, nodes_per_block):
     monkeypatch.setattr(joining, "_NODES_PER_BLOCK", nodes_per_block)
+    monkeypatch.setattr(joining, "_CROWDED_FROM", nodes_per_block // 2)
     texts = [edited(prose(seed % 3, 150), seed, seed % 4) for seed in range(200)]
     texts += [numbered_words("chain", 8 * link, 8 * link + 100) for link in range(12)]
     texts += [numbered_words("edge", 0, size) for size in (83, 84, 104)]
@@ -63,6 +65,19 @@ def test_links_and_classes_are_those_of_brute_force(documents, monkeypatch, node
     assert_rows(jaccard_join(documents(texts)), brute_force(texts))
 
 
+def test_a_crowd_of_close_variants_is_counted_without_being_compared(documents, monkeypatch):
+    def counting(*arguments):
+        n_compared.append((findings := compare_tiles(*arguments)).count())
+        return findings
+
+    n_compared, compare_tiles = [], links.compare_tiles
+    monkeypatch.setattr(links, "compare_tiles", counting)
+    template = prose(1, 100)
+    joined = jaccard_join(documents(f"{template} {number}" for number in range(20_000)))
+    assert_rows(joined.groupBy("n_links", "class_id").count(), [(19_999, 0, 20_000)])
+    assert n_compared == [0]
+
+
 def test_a_long_chain_and_a_hub_become_stars(frame):
     chain = random.Random(7).sample(range(100), 100)
     edges = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
@@ -74,9 +89,9 @@ def test_a_long_chain_and_a_hub_become_stars(frame):
 def test_null_and_repeated_ids(documents):
     a, b, c = (prose(seed, 100) for seed in range(3))
     rows = [(None, a), (4, a), (4, a), (4, f"{a} more"), (4, b), (None, c), (5, None), (5, None)]
-    docs = with_clashing_columns(documents(rows), "kept")
+    docs = with_clashing_columns(documents([*rows, (6, " ")]), "kept")
     linked = [(None, 3, 4, False), *3 * [(4, 3, 4, True)]]
-    alone = [(4, 0, 4, True), (None, 0, None, True), *2 * [(5, 0, 5, True)]]
+    alone = [(4, 0, 4, True), (None, 0, None, True), *2 * [(5, 0, 5, True)], (6, 0, 6, True)]
     assert_rows(jaccard_join(docs), linked + alone)
 
     staying = drop_near_duplicates(docs).collect()

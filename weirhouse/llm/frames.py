@@ -11,6 +11,7 @@ DOCUMENT_KEY = ["id", "tag"]
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 _FEWEST_SALTS = 256
+_FILTER_WORDS = 1 << 20
 
 
 def document_key() -> list[Column]:
@@ -78,13 +79,12 @@ def with_group_totals(
     keys: Sequence[str],
     spread_by: str,
     totals: Mapping[str, tuple[Callable[[Column | str], Column], Column | str]],
-    having: Column | None = None,
 ) -> DataFrame:
     """Add to each row aggregates of its group, without bringing a large group into one task.
 
     ``totals`` maps new names to a function such as ``F.sum`` or ``F.min`` and its argument. A group
-    is salted by ``spread_by``, and only one partial result per salt meets the others. Groups
-    whose totals fail ``having`` are left out. Keys must not be null. ``rows`` are read twice.
+    is salted by ``spread_by``, and only one partial result per salt meets the others. Keys must
+    not be null. ``rows`` are read twice.
     """
     n_salts = max(_FEWEST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int"))
@@ -94,6 +94,17 @@ def with_group_totals(
         .agg(*(combine(term).alias(name) for name, (combine, term) in totals.items()))
         .withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
     )
-    if having is not None:
-        per_salt = per_salt.where(having)
     return salted.join(per_salt, [*keys, "salt"]).drop("salt")
+
+
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs in ``wanted``, and few others, without shuffling the rows.
+
+    This is a Bloom filter ahead of a join. It is broadcast as at most a million 64-bit words, and
+    beyond some ten million keys it lets ever more rows through.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3)))
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "word")
+    return probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("word", "bits")

@@ -3,6 +3,9 @@
 Pairs are never listed. A bucket of equal band hashes is named after its smallest node, its anchor,
 and a node's n-grams travel once to each of its anchors rather than once per band or partner. There
 a pair is verified if the first bucket that it shares has this anchor, and so exactly once.
+
+A crowded bucket is mostly variants of one text. Those close to its centre form a core, whose
+members are all linked with each other and are counted without being compared.
 """
 
 from collections.abc import Iterator
@@ -11,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -20,11 +23,13 @@ from weirhouse.llm.frames import (
     DOCUMENT_KEY,
     LARGEST_ID,
     document_key,
+    maybe_among,
     text_or_empty,
     unused_name,
     with_facts,
     with_group_totals,
 )
+from weirhouse.llm.gram_tiles import core_of, verify
 from weirhouse.llm.minhash import Banding, gram_sets
 from weirhouse.llm.workers import expose_package, text_chunks, utf8_list
 from weirhouse.storage import materialize
@@ -32,7 +37,7 @@ from weirhouse.storage import materialize
 _CHUNK_BYTES = 1 << 20
 _GRAMS_PER_BLOCK = 1 << 19
 _NODES_PER_BLOCK = 1024
-_WORDS_AT_A_TIME = 1 << 18
+_CROWDED_FROM = 256
 
 
 @dataclass(frozen=True)
@@ -67,15 +72,14 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each class of ``jaccard_join``: that with the smallest id.
 
-    Of rows with the same id and text, even a blank text, one stays.
+    Null and blank texts are one class here. Of repeated rows, one stays.
     """
     chosen = (
-        _classes(docs, similarity)
+        _classes(docs, similarity, blanks_alike=True)
         .where(F.col("id") == F.col("class_id"))
         .groupBy("root", "id")
         .agg(F.min("tag").alias("tag"))
         .select(DOCUMENT_KEY)
-        .distinct()
     )
     name = unused_name(docs) + "key"
     key = F.col(name)
@@ -84,7 +88,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return marked.where(key.isNotNull()).withColumn(name, first).where(key == 1).drop(name)
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, blanks_alike: bool = False) -> DataFrame:
     expose_package(docs.sparkSession)
     banding = Banding.for_recall(similarity.threshold, similarity.recall, similarity.max_hashes)
     doc_id = F.col("doc_id").cast("long")
@@ -95,39 +99,26 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             "doc_id long, id long, tag int, n_grams long, digest binary, bands array<long>",
         )
     )
-    members = links.collapse_copies(signed)
-    nodes = links.nodes_of(members)
-
-    candidates = _anchors(nodes).join(nodes.select("node", "weight", *DOCUMENT_KEY), "node")
-    with_grams = materialize(
-        materialize(candidates, "candidates")
-        .join(texts.drop("doc_id"), DOCUMENT_KEY)
-        .dropDuplicates(DOCUMENT_KEY)
-        .select("node", "weight", "anchors", "text")
-        .mapInArrow(
-            partial(_with_grams, similarity.n),
-            "node long, weight long, anchors map<int, long>, n_grams long, grams binary",
-        ),
-        "candidate-grams",
-    )
-    anchor = F.explode(F.array_distinct(F.map_values("anchors"))).alias("anchor")
-    load = F.greatest("n_grams", F.lit(_GRAMS_PER_BLOCK // _NODES_PER_BLOCK))
-    placed = links.in_blocks(
-        with_grams.select("node", "n_grams", anchor), ["anchor"], load, _GRAMS_PER_BLOCK
-    )
-    findings = links.compare_tiles(
-        placed.join(with_grams.drop("n_grams"), "node"),
+    members = links.collapse_copies(signed if blanks_alike else _blanks_apart(signed))
+    candidates = _candidates(links.nodes_of(members), texts.drop("doc_id"))
+    cores = _cores(candidates, similarity)
+    compared = links.compare_tiles(
+        _placed(candidates, cores).join(candidates.drop("home", "n_grams"), "node"),
         ["anchor"],
-        partial(_verify, similarity.threshold, banding.bands),
+        partial(verify, similarity.n, similarity.threshold),
     )
-    return links.with_classes(members, findings)
+    counted = cores.selectExpr("node", "core AS parent", "core_weight - weight AS n_links")
+    return links.with_classes(members, compared.unionByName(counted))
+
+
+def _blanks_apart(signed: DataFrame) -> DataFrame:
+    return signed.withColumn("digest", F.when(F.col("n_grams") > 0, F.col("digest")))
 
 
 def _sign(n: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in text_chunks(batches, _CHUNK_BYTES):
         grams, bounds = gram_sets(utf8_list(docs["text"]), n)
-        sets = np.split(grams, bounds[1:-1])
-        digests = [xxh3_128_digest(own) if len(own) else None for own in sets]
+        digests = [xxh3_128_digest(own) for own in np.split(grams, bounds[1:-1])]
         bands = pa.ListArray.from_arrays(
             np.arange(len(bounds), dtype=np.int32) * banding.bands,
             banding.band_hashes(grams, bounds).ravel().view(np.int64),
@@ -142,70 +133,63 @@ def _sign(n: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _anchors(nodes: DataFrame) -> DataFrame:
-    """For each node that shares a bucket, a map from those bands to their buckets' anchors."""
+def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with their ``text`` and a map from bands to ``anchors``.
+
+    ``home`` is the anchor of a node's fullest bucket, if that is crowded.
+    """
     entries = nodes.where("n_grams > 0").select("node", F.posexplode("bands").alias("band", "hash"))
-    totals = {"anchor": (F.min, "node"), "last": (F.max, "node")}
-    shared = with_group_totals(
-        entries, ["hash", "band"], "node", totals, having=F.col("anchor") < F.col("last")
+    buckets = materialize(
+        entries.groupBy("hash")
+        .agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
+        .where(F.col("size") > 1),
+        "buckets",
     )
-    anchors = F.map_from_entries(F.collect_list(F.struct("band", "anchor")))
-    return shared.groupBy("node").agg(anchors.alias("anchors"))
-
-
-def _with_grams(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for nodes in text_chunks(batches, _CHUNK_BYTES):
-        grams, bounds = gram_sets(utf8_list(nodes["text"]), n)
-        packed = pa.array([own.tobytes() for own in np.split(grams, bounds[1:-1])], pa.binary())
-        sized = nodes.drop_columns("text").append_column("n_grams", pa.array(np.diff(bounds)))
-        yield sized.append_column("grams", packed)
-
-
-def _verify(
-    threshold: float, n_bands: int, tile: pa.Table, left: np.ndarray, right: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The tile's own candidate pairs whose whole n-gram sets are similar enough."""
-    ones, others = _own_pairs(tile, n_bands, left, right)
-    if not len(ones):
-        return
-    sizes = tile["n_grams"].to_numpy()
-    bits = _shared_grams(np.frombuffer(b"".join(tile["grams"].to_pylist()), np.uint64), sizes)
-    step = max(1, _WORDS_AT_A_TIME // bits.shape[1])
-    for begin in range(0, len(ones), step):
-        one, other = ones[begin : begin + step], others[begin : begin + step]
-        n_shared = np.bitwise_count(bits[one] & bits[other]).sum(axis=1, dtype=np.int64)
-        similar = n_shared / (sizes[one] + sizes[other] - n_shared) >= threshold
-        yield one[similar], other[similar]
-
-
-def _own_pairs(
-    tile: pa.Table, n_bands: int, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose first shared bucket has the tile's anchor."""
-    entries = tile["anchors"].chunk(0)
-    rows = np.repeat(np.arange(len(tile)), np.diff(entries.offsets))
-    anchors = np.full((n_bands, len(tile)), -1)
-    anchors[entries.keys.to_numpy(), rows] = entries.items.to_numpy()
-    here = anchors[:, left] == tile["anchor"][0].as_py()
-    own = np.zeros((len(left), len(right)), bool)
-    # Earlier bands overwrite what later ones said.
-    for band in np.flatnonzero((anchors >= 0).any(axis=1))[::-1]:
-        of_left = anchors[band, left, None]
-        meet = (of_left == anchors[band, right]) & (of_left >= 0)
-        np.copyto(own, here[band, :, None], where=meet)
-    if np.array_equal(left, right):
-        own = np.triu(own, 1)
-    ones, others = np.nonzero(own)
-    return left[ones], right[others]
-
-
-def _shared_grams(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each set as a row of bits, one for every n-gram that at least two of the sets hold."""
-    _, codes, n_holders = np.unique(grams, return_inverse=True, return_counts=True)
-    is_shared = n_holders > 1
-    held = is_shared[codes]
-    word, bit = np.divmod((np.cumsum(is_shared) - 1)[codes[held]], 64)
-    bits = np.zeros((len(sizes), is_shared.sum() // 64 + 1), np.uint64)
-    rows = np.repeat(np.arange(len(sizes)), sizes)[held]
-    np.add.at(bits.ravel(), rows * bits.shape[1] + word, np.uint64(1) << bit.astype(np.uint64))
-    return bits
+    # Both sides come straight from storage, so Spark splits the entries of a crowded bucket.
+    shared = maybe_among(entries, buckets, "hash").join(buckets, "hash")
+    fullest = F.max(F.struct("size", "anchor"))
+    anchored = shared.groupBy("node").agg(
+        F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("anchors"),
+        F.when(fullest["size"] >= _CROWDED_FROM, fullest["anchor"]).alias("home"),
+    )
+    wanted = materialize(
+        anchored.join(nodes.select("node", "weight", "n_grams", *DOCUMENT_KEY), "node"), "anchors"
+    )
+    found = maybe_among(texts, wanted, "id").dropDuplicates(DOCUMENT_KEY).join(wanted, DOCUMENT_KEY)
+    return materialize(found.drop(*DOCUMENT_KEY), "candidates")
+
+
+def _cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member of a core with its ``weight``, the core's least node and the ``core_weight``."""
+
+    def members(block: pa.Table) -> pa.Table:
+        return core_of(similarity.n, similarity.threshold, block)
+
+    crowded = candidates.where(F.col("home").isNotNull()).drop("anchors")
+    close = materialize(
+        _in_blocks(crowded, "home")
+        .groupBy("home", "block")
+        .applyInArrow(members, "node long, weight long, centre binary"),
+        "core-members",
+    )
+    totals = {"core": (F.min, "node"), "core_weight": (F.sum, "weight")}
+    return materialize(with_group_totals(close, ["centre"], "node", totals), "cores")
+
+
+def _placed(candidates: DataFrame, cores: DataFrame) -> DataFrame:
+    """A block for each node at each of its anchors. A node in no core is its own ``core``."""
+    anchor = F.explode(F.array_distinct(F.map_values("anchors"))).alias("anchor")
+    rank = F.when(F.col("core").isNotNull(), F.struct("core_weight", "core")).alias("rank")
+    visits = (
+        candidates.select("node", "n_grams", "anchors")
+        .join(cores, "node", "left")
+        .select("node", "n_grams", anchor, rank, F.coalesce("core", "node").alias("core"))
+    )
+    ranked = with_group_totals(visits, ["anchor"], "node", {"heaviest": (F.max, "rank")})
+    placed = _in_blocks(ranked, "anchor", settled=F.col("rank") == F.col("heaviest"))
+    return placed.select("node", "core", "anchor", "block", "n_blocks")
+
+
+def _in_blocks(nodes: DataFrame, group: str, settled: Column | None = None) -> DataFrame:
+    load = F.greatest("n_grams", F.lit(_GRAMS_PER_BLOCK // _NODES_PER_BLOCK))
+    return links.in_blocks(nodes, [group], load, _GRAMS_PER_BLOCK, settled)

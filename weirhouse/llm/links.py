@@ -45,14 +45,30 @@ def nodes_of(members: DataFrame) -> DataFrame:
     return members.where(F.col("row") == F.col("node"))
 
 
-def in_blocks(nodes: DataFrame, group: Sequence[str], load: Column, capacity: int) -> DataFrame:
-    """Add ``n_blocks`` and a ``block``, so that a block's loads add up to about ``capacity``."""
-    totals = {"n_blocks": (F.sum, F.least(load.cast("long"), F.lit(capacity)))}
-    return (
-        with_group_totals(nodes, group, "node", totals)
-        .withColumn("n_blocks", F.ceil(F.col("n_blocks") / capacity))
-        .withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "node"), "n_blocks"))
-    )
+def in_blocks(
+    nodes: DataFrame,
+    group: Sequence[str],
+    load: Column,
+    capacity: int,
+    settled: Column | None = None,
+) -> DataFrame:
+    """Add a ``block`` whose loads add up to about ``capacity``, and the ``n_blocks`` it must meet.
+
+    The ``settled`` nodes of a group need not meet each other. They get the last blocks.
+    """
+    settled = F.lit(False) if settled is None else F.coalesce(settled, F.lit(False))
+    load = F.least(load.cast("long"), F.lit(capacity))
+    totals = {
+        "open_load": (F.sum, F.when(settled, 0).otherwise(load)),
+        "settled_load": (F.sum, F.when(settled, load).otherwise(0)),
+    }
+    n_open, n_settled = (F.ceil(F.col(name) / capacity) for name in totals)
+    lot = F.xxhash64(F.lit("block"), "node")
+    placement = {
+        "block": F.when(settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open)),
+        "n_blocks": F.when(settled, n_open).otherwise(n_open + n_settled),
+    }
+    return with_group_totals(nodes, group, "node", totals).withColumns(placement).drop(*totals)
 
 
 def compare_tiles(nodes: DataFrame, group: Sequence[str], compare: Comparison) -> DataFrame:
@@ -74,7 +90,8 @@ def compare_tiles(nodes: DataFrame, group: Sequence[str], compare: Comparison) -
         return found.filter(n_links > 0)
 
     tiles = (
-        nodes.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        nodes.where(F.col("n_blocks") > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .groupBy(*group, "low", "high")
     )
