@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "one",
     "1234 !!",
     "a\x00b \x00",
-    "no break and\x85other\x1cspaces　stay",
-    "\U0001f600 漢字 İ é é \U0001f600",
+    "no\u00a0break\u2028and\x85other\x1cspaces\u3000stay",
+    "\U0001f600 漢字 İ é e\u0301 \U0001f600",
     "x" * 70_000,
     " echo" * 3000,
 ]

@@ -43,7 +43,7 @@ def test_the_hash_is_minimal_perfect_and_small(n_keys):
 def test_any_number_of_shards_gives_the_brute_force_result(documents, lines_per_shard):
     chance = random.Random(1)
     pool = [prose(seed, 12) for seed in range(220)]
-    pool += 4 * [FOOTER, f" {FOOTER.upper()}\t\r", f" {FOOTER}", "é" * 39, "é" * 40, "É" * 40]
+    pool += 4 * [FOOTER, f" {FOOTER.upper()}\t\r", f"\u00a0{FOOTER}", "é" * 39, "é" * 40, "É" * 40]
     texts = ["\n".join(chance.choices(pool, k=9)) for _ in range(120)]
     rows = list(enumerate([*texts, *ODD_TEXTS, f"{FOOTER}\n" * 20_000, ""], -5))
     cleaned = dedup_lines(documents(rows), lines_per_shard=lines_per_shard)

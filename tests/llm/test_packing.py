@@ -55,7 +55,7 @@ def test_a_plan_for_billions_of_pieces_wastes_little_without_a_cut():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
 def test_pieces_add_up_to_the_ids_of_each_whole_text(documents, name):
-    chance, parts = random.Random(4), ["a", "it", "'s", "7", "é", "!", " ", " ", "\n", " "]
+    chance, parts = random.Random(4), ["it", "'s", *"a7é×я!   \n\x1c\x85\xa0\N{EM SPACE}"]
     texts = ["".join(chance.choices(parts, k=size)) for size in range(300)]
     texts += [*ODD_TEXTS, "a\n <|endoftext|> b", prose(1, 30_000, "de")]
     path = default_tokenizer().replace("byte_bpe_50k", name)

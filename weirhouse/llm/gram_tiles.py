@@ -49,7 +49,7 @@ def verify(
         yield one[similar], other[similar]
 
 
-def _own_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _own_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
     """The pairs whose first shared bucket has the tile's anchor."""
     entries = tile["anchors"].chunk(0)
     rows = np.repeat(np.arange(len(tile)), np.diff(entries.offsets))
