@@ -4,6 +4,7 @@ import os
 import re
 import string
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +18,7 @@ from weirhouse.llm.workers import text_chunks
 
 ID_BYTES = 4
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 2 << 20
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
 
@@ -44,11 +45,12 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
     Every executor must have the tokenizer's file under that path.
     """
 
-    def encode(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts.fill_null("")})], _CHUNK_BYTES)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, end = _encoder(tokenizer_path), _packed([end_id])
-        ids = [own + end for chunk in chunks for own in encoder.ids(chunk["text"])]
-        return pa.array(ids, pa.binary())
+        named = (pa.record_batch({"text": texts}) for texts in batches)
+        for chunk in text_chunks(named, _CHUNK_BYTES):
+            ids = encoder.ids(chunk["text"].fill_null(""))
+            yield pa.array([own + end for own in ids], pa.binary())
 
     return F.arrow_udf(encode, "binary").asNondeterministic()(text)
 
