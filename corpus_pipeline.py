@@ -5,6 +5,8 @@ tables. All stages but the last return the columns that they were given. Nulls,
 repeated rows and empty tables are treated as the stage's operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ from weirhouse.llm.jaccard_join import drop_near_duplicates
 from weirhouse.llm.language import fit_languages, identify_languages
 from weirhouse.llm.line_dedup import dedup_lines
 from weirhouse.llm.mixing import Mixture, draw_mixture
-from weirhouse.llm.packing import pack_documents
+from weirhouse.llm.packing import assemble_sequences, pack_documents
 from weirhouse.llm.reports import (
     DOMAIN_WEIGHTS,
     fit_corpus_domains,
     read_documents,
     with_piece_checksums,
 )
-from weirhouse.storage import materialize
+from weirhouse.storage import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,5 +71,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each reads what the one before it stored."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        stored = scratch_folder(spark, name).path
+        with scratch_scope():
+            (result := stage(spark, docs, sf_dir)).write.parquet(stored)
+        docs = spark.read.schema(result.schema).parquet(stored)
     return docs
+
+
+def main() -> None:
+    """Pack a corpus, in the session that ``spark-submit`` has configured."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences as Parquet")
+    arguments = parser.parse_args()
+    with scratch_scope():
+        pieces = run(SparkSession.builder.getOrCreate(), arguments.data_dir)
+        assemble_sequences(pieces).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
