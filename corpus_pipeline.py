@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, with each stage's result stored on the way.
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's
-tables. All stages but the last return the columns that they were given. Nulls, blank texts,
-repeated rows and empty tables are treated as the stage's operator says.
+tables. All stages but the last return the columns that they were given, whatever their names, and
+change only ``text`` and ``n_chars``. Texts of any length are read whole, and an empty table stays
+empty. Nulls, ties and repeated rows are treated as the stage's operator says.
 """
 
 import argparse

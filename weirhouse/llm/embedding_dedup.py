@@ -38,7 +38,8 @@ def dedup_embeddings(
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or holds a
     null, NaN or infinity. Repeated rows are copies, and linked. A null id is the largest, so the
-    component id is null only where a component has no other.
+    component id is null only where a component has no other. An empty table gives no rows, and
+    other columns are ignored whatever their names.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")

@@ -61,7 +61,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     Words are compared unchanged. A text of fewer than n words is linked to those with the same
     words, and a null or blank one to none. Repeated rows are copies. A null id is the largest, so
-    the class id is null only where a class has no other.
+    the class id is null only where a class has no other. Texts of any length are read whole, an
+    empty table gives no rows, and other columns are ignored whatever their names.
     """
     classes = _classes(docs, similarity)
     kept = F.col("id") == F.col("class_id")

@@ -93,7 +93,9 @@ def identify_languages(
     A text is rejected if its cosine is less than ``min_closeness`` times what is usual for that
     language at its length; it still gets the nearest language. Of equally near languages the first
     in the alphabet wins. A text that is null or has no letter is ``und``, scores 0 and is rejected,
-    as is every text if the model knows no language.
+    as is every text if the model knows no language. Each row is judged alone, also a repeated one.
+    Texts of any length are read whole, an empty table stays empty, and other columns pass through
+    unless a result takes their name.
     """
     spark = docs.sparkSession
     expose_package(spark)

@@ -38,7 +38,9 @@ def dedup_lines(
     documents stays only in the document with the largest id, as often as it stands there.
 
     A null or empty text is one empty line and stays as it is. Repeated rows count each time, and
-    all rows with the largest id keep the line. A null id is smaller than all others.
+    all rows with the largest id keep the line. A null id is smaller than all others. Texts of any
+    length are read whole, an empty table stays empty, and other columns pass through unless a
+    result takes their name.
 
     Texts are not shuffled while a worker can hold all shards of the index. Beyond that size the
     line hashes travel to their shards and the verdicts come back, with the same result.

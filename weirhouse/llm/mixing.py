@@ -52,7 +52,9 @@ def with_mixing_rates(docs: DataFrame, model: DomainModel, mixture: Mixture) ->
     and all get the same. A null or empty text has no tokens and the rate 0.
 
     The weights of domains that the model has not learned go to the others in proportion. If none
-    with a weight is left, every text with a word has the rate 1, or the highest rate if less.
+    with a weight is left, every text with a word has the rate 1, or the highest rate if less. Of
+    equally likely domains the first wins. Texts of any length are read whole, an empty table stays
+    empty, and other columns pass through unless a result takes their name.
     """
     names = F.lit(model.domains).cast("array<string>")
 

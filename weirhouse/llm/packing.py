@@ -38,7 +38,8 @@ def pack_documents(
     the pieces of one length takes which place, depend on how the input is partitioned.
 
     A null or empty text is the one id ``end_id``. Every row is packed, also a repeated one or one
-    with a null id.
+    with a null id. Texts of any length are read whole, an empty table gives no rows, and other
+    columns are ignored whatever their names.
     """
     if not 2 <= window <= MAX_WINDOW:
         raise ValueError(f"a window has 2 to {MAX_WINDOW} tokens")

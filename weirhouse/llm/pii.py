@@ -59,7 +59,9 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     numbers in their plain forms, which are reported whatever their score. Other spans need
     ``min_score``, and are left out where one already found covers them. Spans may overlap.
 
-    A null or empty text has no spans. Each row is judged alone, in time linear in its length.
+    A null or empty text has no spans. Each row is judged alone, in time linear in its length. So
+    repeated rows and null ids are nothing special. An empty table stays empty, and other columns
+    pass through unless they are called ``spans``.
     """
     expose_package(docs.sparkSession)
 

@@ -56,7 +56,8 @@ def write_warc(
     ``WARC-Refers-To-Page-ID``. A file is closed once it has reached ``file_bytes``.
 
     Null html is an empty payload, and a null or empty url is ``about:blank``. Each repeated row
-    gets a record. A page without an id is always a response and is never referred to.
+    gets a record. A page without an id is always a response and is never referred to. A page of
+    any size is one record, an empty table gives an empty manifest, and other columns are ignored.
 
     Every attempt of a task writes files of its own. Spark commits a manifest of those from the
     attempts that count, so a lost executor leaves at most files that ``read_warc`` ignores.
