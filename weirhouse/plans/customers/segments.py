@@ -73,9 +73,7 @@ def orders_enriched_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     masters = [recorded(spark, data_dir, name) for name in ("customer", "nation")]
     orders = recorded(spark, data_dir, "orders").read().select(*ORDER_COLUMNS)
-    # The recording does not tell when orders arrived, so they are dealt over two days.
-    day = F.date_from_unix_date(F.pmod(F.hash("o_orderkey"), F.lit(2)))
-    with Replay(orders, day, spread_by="o_orderkey") as replay:
+    with Replay.in_two(orders, F.hash("o_orderkey"), spread_by="o_orderkey") as replay:
         jobs = [enrichment_job(workspace, replay, *masters), segment_totals_job(workspace)]
         for days in replay.halves:
             replay.release(*days)

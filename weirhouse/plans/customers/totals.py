@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.numbers import to_hundredths
-from weirhouse.functions.times import parse_date, utc_day
+from weirhouse.functions.times import DAY, parse_date, period_number
 from weirhouse.operators.projection import where_present
 from weirhouse.operators.ranking import top_overall
 from weirhouse.plans.invoices.ingestion import (
@@ -133,7 +133,7 @@ def corrected_totals_job(workspace: Workspace, topic: Source) -> StreamJob:
 
 def _totals_with_restart(spark: SparkSession, data_dir: str, upsert: bool) -> DataFrame:
     messages = recorded_topic(spark, data_dir).read().select(*BRONZE_COLUMNS)
-    with Replay(messages, utc_day("timestamp")) as topic:
+    with Replay.in_two(messages, period_number("timestamp", DAY)) as topic:
         pipeline = totals_pipeline(Workspace.scratch(spark), topic, upsert)
         pipeline.reset()
         for days in topic.halves:

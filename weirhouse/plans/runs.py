@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import utc_day
+from weirhouse.functions.times import DAY, period_number, utc_day
 from weirhouse.operators.parallelism import portion_settings, spread
 from weirhouse.session import overridden
 from weirhouse.sinks.table import AppendTable, Table
@@ -42,9 +42,9 @@ def run_day_by_day(build: JobBuilder, history: DataFrame, arrival: str) -> Strea
 
 
 def run_with_restart(build: JobBuilder, history: DataFrame, arrival: str) -> Table:
-    """Run a job over the earlier days of ``arrival``, then anew for the rest; returns its table."""
+    """Run a job over every other day of ``arrival``, then anew for the rest; returns its table."""
     workspace = Workspace.scratch(history.sparkSession)
-    with Replay(history, utc_day(arrival)) as replay:
+    with Replay.in_two(history, period_number(arrival, DAY)) as replay:
         for days in replay.halves:
             replay.release(*days)
             job = build(workspace, replay)

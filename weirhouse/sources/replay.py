@@ -52,6 +52,11 @@ class Replay:
         }
         self.days = sorted(self._held)
 
+    @classmethod
+    def in_two(cls, rows: DataFrame, number: Column, spread_by: str = "value") -> Replay:
+        """The rows with an even and with an odd number as two days, for jobs that ignore order."""
+        return cls(rows, F.date_from_unix_date(F.pmod(number, F.lit(2)).cast("int")), spread_by)
+
     def __enter__(self) -> Replay:
         return self
 

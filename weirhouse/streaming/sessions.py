@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import HOUR, micros, period_number, shifted
+from weirhouse.functions.times import HOUR, micros, period_number
 from weirhouse.operators.merging import join_on_keys
 from weirhouse.operators.sessions import session_fragments, with_session_start
 from weirhouse.sinks.logs import DELETED, VERSION, KeyedTable
