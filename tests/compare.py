@@ -19,7 +19,7 @@ def duckdb_result(sql: str, data_dir: Path | str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as sorted tuples, with instants as naive UTC times."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     columns = ([_plain(value) for value in column.to_pylist()] for column in table.columns)
     return sorted(zip(*columns), key=_sort_key)
 
@@ -33,14 +33,18 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
 
 
 def assert_matches_sql(
-    result: DataFrame, sql: str, data_dir: Path | str, unstated: tuple[str, ...] = ()
+    result: DataFrame | pa.Table, sql: str, data_dir: Path | str, unstated: tuple[str, ...] = ()
 ) -> None:
     """The same column names, types and rows, but for the columns that the SQL does not state."""
-    actual, expected = result.toArrow().drop_columns(list(unstated)), duckdb_result(sql, data_dir)
+    actual, expected = _as_table(result).drop_columns(list(unstated)), duckdb_result(sql, data_dir)
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     assert_rows(actual, rows_of(expected))
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 

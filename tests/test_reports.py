@@ -1,7 +1,7 @@
 """Every report against its DuckDB statement: on recorded data, on odd rows, and on no rows.
 
 Streams get the odd rows one file per batch, and so out of order. Small batches mostly wait for
-Spark's bookkeeping, so the selected comparisons run a few at a time, each in a session of its own.
+Spark's bookkeeping, so the selected reports run a few at a time, each in a session of its own.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -15,27 +15,27 @@ from weirhouse.sources.base import MAX_BATCH_BYTES
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, odd_history, empty_history):
+def results(request, spark, data_root, odd_history, empty_history):
     folders = {"recorded": str(data_root / "sf0.01"), "odd": odd_history, "empty": empty_history}
 
-    def compare(report, rows: str) -> None:
+    def compute(report, rows: str) -> tuple:
         session, folder = spark.newSession(), folders[rows]
         if rows == "odd":
             session.conf.set(MAX_BATCH_BYTES, "1")
         with scratch_scope():
             result = report(session, folder)
             assert not session.streams.active
-            unstated = UNSTATED_COLUMNS.get(report, ())
-            assert_matches_sql(result, STATED_REPORTS[report], folder, unstated)
+            return result.toArrow(), folder
 
     tests = [test for test in request.session.items if test.module is request.module]
     selected = [(test.callspec.params["report"], test.callspec.params["rows"]) for test in tests]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(compare, *case) for case in selected}
+    yield {case: pool.submit(compute, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("report", STATED_REPORTS, ids=lambda report: report.__name__)
 @pytest.mark.parametrize("rows", ["recorded", "odd", "empty"])
-def test_report_matches_its_sql(comparisons, report, rows):
-    comparisons[report, rows].result()
+def test_report_matches_its_sql(results, report, rows):
+    result, folder = results[report, rows].result(timeout=600)
+    assert_matches_sql(result, STATED_REPORTS[report], folder, UNSTATED_COLUMNS.get(report, ()))
