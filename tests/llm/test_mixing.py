@@ -50,6 +50,13 @@ def test_a_target_out_of_reach_gets_all_that_there_is(corpus):
     assert expected_tokens(rows) == pytest.approx({"en": 20_000, "de": 0, "fr": supply}, abs=30)
 
 
+def test_a_domain_without_weight_is_left_out_and_costs_the_others_little(corpus):
+    rows = with_mixing_rates(*corpus, Mixture({"en": 0.6, "de": 0.4}, max_rate=1.0)).collect()
+    tokens, supply = expected_tokens(rows), sum(row.n_tokens * row.posteriors["de"] for row in rows)
+    assert tokens["de"] > 0.9 * supply and tokens["fr"] < 0.001 * supply
+    assert tokens["en"] == pytest.approx(1.5 * tokens["de"], rel=0.002)
+
+
 def test_odd_texts_null_ids_repeated_rows_and_unlearned_domains(documents, frame):
     rows = [(100, prose(1, 50)), *3 * [(101, prose(2, 50, "de"))], *2 * [(None, prose(3, 50))]]
     docs = with_clashing_columns(documents([*ODD_TEXTS, *rows]), "rate", "domain")

@@ -95,6 +95,7 @@ def _fit_rate(members: DataFrame, weights: Sequence[float], mixture: Mixture) ->
     A rate's step is scaled by its document's tokens, and a domain's error by its supply. In these
     units a step of length one is always safe. Where the size is free the targets will be met
     however errors are weighted, and weighting them by the domains' overlap gets there sooner.
+    Rates that rest on a bound slow the descent, so a domain's stride doubles while it lags.
     """
     if not any(weights):
         return F.lit(min(1.0, mixture.max_rate))
@@ -118,18 +119,24 @@ def _fit_rate(members: DataFrame, weights: Sequence[float], mixture: Mixture) ->
     metric = np.linalg.inv(scales + _RIDGE * np.diag(1 + supplies))
 
     start = min(mixture.max_rate, size / supplies.sum())
-    rate, reached, last_loss = f"{start:.17e}", start * supplies, np.inf
+    rate, reached, strides = f"{start:.17e}", start * supplies, np.ones(len(weights))
     for _ in range(mixture.max_steps):
         gaps = size * wanted - reached
-        step = metric @ gaps
-        close_enough = np.abs(gaps).max() <= mixture.tolerance * size
-        if close_enough or gaps @ step > (1 - mixture.tolerance) * last_loss:
+        if np.abs(gaps).max() <= mixture.tolerance * size:
             break
+        step = metric @ (strides * gaps)
         move = " + ".join(f"posteriors[{number}] * {by:.17e}" for number, by in enumerate(step))
-        rate = f"least(greatest({rate} + ({move}), 0e0), {mixture.max_rate:.17e})"
-        reached, utmost = totals(F.expr(rate), F.when(F.expr(move) > 0, float(mixture.max_rate)))
-        last_loss = gaps @ step
+        trial = f"least(greatest({rate} + ({move}), 0e0), {mixture.max_rate:.17e})"
+        got, utmost = totals(F.expr(trial), F.when(F.expr(move) > 0, float(mixture.max_rate)))
+        gaps_left = size * wanted - got
+        progress = 1 - (gaps_left @ metric @ gaps_left) / (gaps @ metric @ gaps)
+        if progress > 0:
+            rate, reached = trial, got
         # No rates get further along the step than the utmost, which may prove the size too large.
         if mixture.n_tokens is None and 0 < _HEADROOM * utmost @ step < size * wanted @ step:
-            size, last_loss = _HEADROOM * (utmost @ step) / (wanted @ step), np.inf
+            size = _HEADROOM * (utmost @ step) / (wanted @ step)
+        elif strides.max() == 1 and progress < mixture.tolerance:
+            break
+        lags = (gaps_left * gaps > gaps**2 / 2) & (progress >= mixture.tolerance)
+        strides = np.where(lags, 2 * strides, 1)
     return F.expr(rate)
