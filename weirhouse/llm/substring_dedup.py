@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from weirhouse.llm.frames import DOCUMENT_KEY, document_key, text_or_empty, with_facts
 from weirhouse.llm.words import Words, word_starts
 from weirhouse.llm.workers import expose_package, runs, text_array, text_chunks, utf8_list
+from weirhouse.session import overridden
 from weirhouse.storage import materialize
 
 _CHUNK_BYTES = 3 << 20
@@ -76,13 +77,16 @@ def dedup_substrings(
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set(passage).alias("passages"))
     )
+    # The parcels are dead once their verdicts are stored, and the texts are about to be shuffled.
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        repeats = materialize(repeats, "repeated-passages")
     cut = F.arrow_udf(
         _cut,
         "text string, n_words long, n_removed long, removed array<struct<begin: int, end: int>>",
     ).asNondeterministic()
     return with_facts(
         docs,
-        materialize(repeats, "repeated-passages"),
+        repeats,
         lambda found: cut(F.col("text").cast("string"), F.sort_array(found["passages"])),
     )
 
