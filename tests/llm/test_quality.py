@@ -4,6 +4,8 @@ from collections import Counter
 from tests.compare import assert_rows
 from tests.llm.samples import ODD_TEXTS, kept_own_columns, prose, with_clashing_columns, words_in
 from weirhouse.llm.quality import QualityRules, apply_quality_rules, with_text_measures
+from weirhouse.session import overridden
+from weirhouse.storage import materialize
 
 
 def measures(text):
@@ -47,3 +49,11 @@ def test_nulls_repeated_rows_and_clashing_columns(documents):
     found = Counter((row.doc_id, row.text is None, row.n_removed_lines, row.kept) for row in rows)
     assert found == {(1, False, 0, True): 12, (None, False, 1, True): 11, (2, True, 0, False): 1}
     assert kept_own_columns(rows)
+
+
+def test_verdicts_alone_need_no_python_and_shuffle_no_text(spark, documents):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = apply_quality_rules(materialize(documents(["a"]), "documents"))
+        plan = judged.select("doc_id", "kept")._jdf.queryExecution().executedPlan().toString()
+    after_the_shuffle, before_it = plan.split("Exchange")[:2]
+    assert "text#" not in after_the_shuffle and "text#" in before_it and "Python" not in plan

@@ -52,8 +52,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def with_facts(docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
-    """Add to each document the fields that ``derive`` makes from its facts.
+def with_facts(
+    docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Column | dict[str, Column]]
+) -> DataFrame:
+    """Add to each document the columns, or the fields of a struct, that ``derive`` makes of facts.
 
     ``facts`` has at most one row per document key. ``derive`` gets that row as a struct, which is
     null for a document without one, and may also use the document's own columns.
@@ -64,7 +66,9 @@ def with_facts(docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Col
     keyed = docs.withColumns(dict(zip((name + field for field in DOCUMENT_KEY), document_key())))
     same_key = [F.col(name + field) == found[field] for field in DOCUMENT_KEY]
     joined = keyed.join(facts.select(F.struct("*").alias(name)), same_key, "left")
-    return with_fields(joined, derive(found)).drop(name, *(name + field for field in DOCUMENT_KEY))
+    made = derive(found)
+    widened = joined.withColumns(made) if isinstance(made, dict) else with_fields(joined, made)
+    return widened.drop(name, *(name + field for field in DOCUMENT_KEY))
 
 
 def in_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:

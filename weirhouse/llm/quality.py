@@ -54,7 +54,7 @@ def apply_quality_rules(
     """
     text = text_or_empty()
 
-    def verdict(removed: Column) -> Column:
+    def verdict(removed: Column) -> dict[str, Column]:
         n_words, n_gone = F.col("n_words"), F.coalesce(removed["n_words"], F.lit(0))
         base_failed = (n_words < rules.min_words) | (
             100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
@@ -65,14 +65,14 @@ def apply_quality_rules(
         )
         rest = F.when(removed.isNotNull(), _without_lines(text, removed["lines"]))
         n_lines = F.coalesce(F.array_size(removed["lines"]), F.lit(0))
-        return F.struct(
-            F.coalesce(rest, F.col("text").cast("string")).alias("text"),
-            base_failed.alias("base_failed"),
-            n_lines.cast("long").alias("n_removed_lines"),
-            n_gone.cast("long").alias("n_removed_words"),
-            depleted.alias("depleted"),
-            (~base_failed & ~depleted).alias("kept"),
-        )
+        return {
+            "text": F.coalesce(rest, F.col("text").cast("string")),
+            "base_failed": base_failed,
+            "n_removed_lines": n_lines.cast("long"),
+            "n_removed_words": n_gone.cast("long"),
+            "depleted": depleted,
+            "kept": ~base_failed & ~depleted,
+        }
 
     return with_facts(with_text_measures(docs), _boilerplate(docs, host, rules), verdict)
 
@@ -134,7 +134,12 @@ def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     lines = materialize(_hashed_lines(docs, host), "hashed-lines")
     n_documents = F.count_distinct(*DOCUMENT_KEY)
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
-    hosts = lines.groupBy("host").agg(n_documents.alias("of_host")).select("*", every_salt)
+    hosts = (
+        lines.groupBy("host")
+        .agg(n_documents.alias("of_host"))
+        .where(F.col("of_host") > rules.max_line_documents)
+        .select("*", every_salt)
+    )
     filled = lines.where(F.col("n_words") > 0)
     condemned = (
         filled.groupBy("host", "hash")
@@ -143,11 +148,11 @@ def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
         .withColumn("salt", F.pmod(F.hash("hash"), F.lit(_SALTS)))
         .join(hosts, ["host", "salt"])
         .where(F.col("with_line") > rules.max_line_share * F.col("of_host"))
-        .select("host", "hash", every_salt)
+        .select("host", "hash")
     )
+    # Both sides come straight from storage, so Spark splits the rows of a very common line.
     return (
-        filled.withColumn("salt", F.pmod(F.hash("id"), F.lit(_SALTS)))
-        .join(materialize(condemned, "boilerplate"), ["host", "hash", "salt"])
+        filled.join(materialize(condemned, "boilerplate"), ["host", "hash"])
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set(F.struct("number", "n_words")).alias("found"))
         .select(
