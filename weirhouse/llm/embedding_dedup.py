@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.llm import links
 from weirhouse.llm.frames import LARGEST_ID
-from weirhouse.llm.workers import expose_package
+from weirhouse.llm.workers import prepare_workers
 
 # The axes are a square matrix that every task gets: 32 MB at most.
 _MAX_ROTATED_DIMENSIONS = 2048
@@ -44,7 +44,7 @@ def dedup_embeddings(
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
     spark = vectors.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     items = links.numbered(_comparable(vectors))
     members = links.collapse_copies(items.drop("embedding"))
     nodes = links.nodes_of(members).where(F.col("n_dimensions").isNotNull())

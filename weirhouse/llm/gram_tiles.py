@@ -7,8 +7,9 @@ import pyarrow as pa
 from xxhash import xxh3_128_digest
 
 from weirhouse.llm.minhash import gram_sets
-from weirhouse.llm.workers import utf8_list
+from weirhouse.llm.workers import runs, text_chunks, utf8_list
 
+_CHUNK_BYTES = 1 << 20
 _WORDS_AT_A_TIME = 1 << 16
 
 
@@ -18,12 +19,11 @@ def core_of(n: int, threshold: float, block: pa.Table) -> pa.Table:
     One minus the Jaccard index is a metric, so two sets within half the allowed distance of the
     same centre are linked, whichever blocks they are in.
     """
-    grams, bounds = gram_sets(utf8_list(block["text"]), n)
-    distinct, codes, n_holders = np.unique(grams, return_inverse=True, return_counts=True)
-    is_central = 2 * n_holders > len(block)
-    n_shared = np.add.reduceat(is_central[codes], bounds[:-1], dtype=np.int64)
-    similarity = n_shared / (np.diff(bounds) + is_central.sum() - n_shared)
-    centre = pa.repeat(xxh3_128_digest(distinct[is_central]), len(block))
+    sets = _sets_of(block, n)
+    central = _held_by(len(sets) // 2 + 1, sets)
+    n_shared = np.array([len(_places_in(central, own)) for own in sets])
+    similarity = n_shared / (np.array([len(own) for own in sets]) + len(central) - n_shared)
+    centre = pa.repeat(xxh3_128_digest(central), len(block))
     members = block.select(["node", "weight"]).append_column("centre", centre)
     return members.filter(similarity > (1 + threshold) / 2)
 
@@ -38,9 +38,8 @@ def verify(
     ones, others = ones[apart], others[apart]
     if not len(ones):
         return
-    grams, bounds = gram_sets(utf8_list(tile["text"]), n)
-    sizes = np.diff(bounds)
-    bits = _shared_grams(grams, sizes)
+    sets = _sets_of(tile, n)
+    sizes, bits = np.array([len(own) for own in sets]), _shared_grams(sets)
     step = max(1, _WORDS_AT_A_TIME // bits.shape[1])
     for begin in range(0, len(ones), step):
         one, other = ones[begin : begin + step], others[begin : begin + step]
@@ -68,13 +67,33 @@ def _own_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> tuple[np.
     return left[ones], right[others]
 
 
-def _shared_grams(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _sets_of(nodes: pa.Table, n: int) -> list[np.ndarray]:
+    chunks = text_chunks(nodes.select(["text"]).to_batches(), _CHUNK_BYTES)
+    per_chunk = (gram_sets(utf8_list(chunk["text"]), n) for chunk in chunks)
+    return [own for grams, bounds in per_chunk for own in np.split(grams, bounds[1:-1])]
+
+
+def _held_by(n_sets: int, sets: list[np.ndarray]) -> np.ndarray:
+    """The sorted n-grams that are in at least so many of the sets."""
+    grams = np.sort(np.concatenate(sets))
+    later = grams[n_sets - 1 :]
+    frequent = later[later == grams[: len(later)]]
+    return frequent[runs(frequent)[0]]
+
+
+def _places_in(known: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Where those of the sorted n-grams stand that are among the sorted known ones."""
+    places = np.searchsorted(known, grams)
+    places = places[places < len(known)]
+    return places[known[places] == grams[: len(places)]]
+
+
+def _shared_grams(sets: list[np.ndarray]) -> np.ndarray:
     """Each set as a row of bits, one for every n-gram that at least two of the sets hold."""
-    _, codes, n_holders = np.unique(grams, return_inverse=True, return_counts=True)
-    is_shared = n_holders > 1
-    held = is_shared[codes]
-    word, bit = np.divmod((np.cumsum(is_shared) - 1)[codes[held]], 64)
-    bits = np.zeros((len(sizes), is_shared.sum() // 64 + 1), np.uint64)
-    rows = np.repeat(np.arange(len(sizes)), sizes)[held]
-    np.add.at(bits.ravel(), rows * bits.shape[1] + word, np.uint64(1) << bit.astype(np.uint64))
+    shared = _held_by(2, sets)
+    bits = np.empty((len(sets), len(shared) // 64 + 1), np.uint64)
+    for row, own in zip(bits, sets):
+        held = np.zeros(64 * len(row), bool)
+        held[_places_in(shared, own)] = True
+        row[:] = np.packbits(held).view(np.uint64)
     return bits

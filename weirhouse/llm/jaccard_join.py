@@ -31,7 +31,7 @@ from weirhouse.llm.frames import (
 )
 from weirhouse.llm.gram_tiles import core_of, verify
 from weirhouse.llm.minhash import Banding, gram_sets
-from weirhouse.llm.workers import expose_package, text_chunks, utf8_list
+from weirhouse.llm.workers import prepare_workers, text_chunks, utf8_list
 from weirhouse.storage import materialize
 
 _CHUNK_BYTES = 1 << 20
@@ -90,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(docs: DataFrame, similarity: Similarity, blanks_alike: bool = False) -> DataFrame:
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     banding = Banding.for_recall(similarity.threshold, similarity.recall, similarity.max_hashes)
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(doc_id, *document_key(), text_or_empty().alias("text"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.llm.frames import with_fields
-from weirhouse.llm.workers import expose_package, text_chunks, utf8_list
+from weirhouse.llm.workers import prepare_workers, text_chunks, utf8_list
 from weirhouse.session import report_frame
 from weirhouse.storage import materialize
 
@@ -65,7 +65,7 @@ def fit_languages(
     a letter teach nothing, and copies of a text count once. Without any example the model knows no
     language. More than ``MAX_LANGUAGES`` languages are refused.
     """
-    expose_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     examples = materialize(_examples(labelled, examples_per_language), "language-examples")
     holders = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
     counted = holders.toArrow()
@@ -98,7 +98,7 @@ def identify_languages(
     unless a result takes their name.
     """
     spark = docs.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
     verdict = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 

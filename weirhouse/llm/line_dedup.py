@@ -18,7 +18,7 @@ from weirhouse.llm.frames import (
     with_fields,
 )
 from weirhouse.llm.line_index import LINES_PER_SHARD, RESIDENT_SHARDS, LineIndex, hash_pairs
-from weirhouse.llm.workers import expose_package, text_array, text_chunks, utf8_list
+from weirhouse.llm.workers import prepare_workers, text_array, text_chunks, utf8_list
 
 _RESULT = "text string, n_lines long, n_dropped long"
 _CHUNK_BYTES = 4 << 20
@@ -47,7 +47,7 @@ def dedup_lines(
     """
     if min_documents < 2:
         raise ValueError("a shared line is in at least 2 documents")
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(SMALLEST_ID)).alias("rank")
     text = F.col("text").cast("string").alias("text")
     holders = docs.select(rank, text).mapInArrow(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.llm.packing_plan import Run, plan_runs
 from weirhouse.llm.tokens import ID_BYTES, default_tokenizer, token_ids
-from weirhouse.llm.workers import expose_package
+from weirhouse.llm.workers import prepare_workers
 from weirhouse.session import report_frame
 from weirhouse.storage import materialize
 
@@ -43,7 +43,7 @@ def pack_documents(
     """
     if not 2 <= window <= MAX_WINDOW:
         raise ValueError(f"a window has 2 to {MAX_WINDOW} tokens")
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     ids = token_ids(F.col("text").cast("string"), tokenizer_path or default_tokenizer(), end_id)
     tokenised = docs.select("doc_id", ids.alias("ids"))
     pieces = materialize(_cut_at_windows(tokenised, window), "token-pieces")
@@ -71,7 +71,7 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
         rows = (np.frombuffer(b"".join(parts), "<i4") for parts in ids.to_pylist())
         return pa.array([_padded(row, window, pad_id) for row in rows], pa.list_(pa.int32()))
 
-    expose_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         pieces.groupBy("sequence_id")

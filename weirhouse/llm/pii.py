@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.workers import expose_package, utf8_list
+from weirhouse.llm.workers import prepare_workers, utf8_list
 
 _SPANS = "array<struct<kind: string, start: long, end: long, score: double, base: boolean>>"
 _SPAN = pa.struct(
@@ -63,7 +63,7 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     repeated rows and null ids are nothing special. An empty table stays empty, and other columns
     pass through unless they are called ``spans``.
     """
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def find(texts: pa.Array) -> pa.Array:
         suspect = pc.match_substring_regex(texts, _TELLTALE).fill_null(False)

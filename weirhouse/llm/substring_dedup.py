@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from weirhouse.llm.frames import DOCUMENT_KEY, document_key, text_or_empty, with_facts
 from weirhouse.llm.words import Words, word_starts
-from weirhouse.llm.workers import expose_package, runs, text_array, text_chunks, utf8_list
+from weirhouse.llm.workers import prepare_workers, runs, text_array, text_chunks, utf8_list
 from weirhouse.session import overridden
 from weirhouse.storage import materialize
 
@@ -57,7 +57,7 @@ def dedup_substrings(
     if not 1 <= minimiser <= window:
         raise ValueError("a minimiser has at least one word and fits in a window")
     spark = docs.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     texts = docs.select(*document_key(), text_or_empty().alias("text"))
     n_phrases, common = _census(texts.select("text"), minimiser)
     n_buckets = max(

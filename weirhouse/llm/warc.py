@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from weirhouse.llm.frames import text_or_empty, with_group_totals
 from weirhouse.llm.warc_records import Archive, Record, encode_record, split_message
-from weirhouse.llm.workers import expose_package, open_storage
+from weirhouse.llm.workers import open_storage, prepare_workers
 from weirhouse.storage import Folder
 
 _MANIFEST = "manifest"
@@ -63,7 +63,7 @@ def write_warc(
     attempts that count, so a lost executor leaves at most files that ``read_warc`` ignores.
     """
     spark = pages.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     rows = pages.select(
         F.col("page_id").cast("long"),
         text_or_empty("url").cast("binary").alias("url"),
@@ -90,7 +90,7 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 64 << 20) ->
     A revisit has a null payload, and the size that its HTTP headers declare. An empty folder gives
     no rows, and a damaged archive fails the job.
     """
-    expose_package(spark)
+    prepare_workers(spark)
     files = _archives(Folder(spark, folder)).where(F.col("n_bytes") > 0)
     n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
     task_bytes = max(split_bytes, _BATCH_BYTES)

@@ -11,12 +11,18 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the application found it.
 
-    That serves local sessions and shared mounts. Elsewhere, submit it with ``--py-files``.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and feed them in small batches.
+
+    They look where the application found the package, which serves local sessions and shared
+    mounts; elsewhere, submit it with ``--py-files``. Spark's batches of ten thousand texts are held
+    several times over, outside the heap, so they are cut to 6 MB unless the session names a size.
     """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(6 << 20))
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     home = str(Path(__file__).resolve().parents[2])
