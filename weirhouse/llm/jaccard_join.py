@@ -82,11 +82,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .agg(F.min("tag").alias("tag"))
         .select(DOCUMENT_KEY)
     )
-    name = unused_name(docs) + "key"
-    key = F.col(name)
-    marked = with_facts(docs, materialize(chosen, "chosen"), lambda it: F.struct(it.alias(name)))
-    first = F.row_number().over(Window.partitionBy(*document_key()).orderBy(key))
-    return marked.where(key.isNotNull()).withColumn(name, first).where(key == 1).drop(name)
+    place = unused_name(docs)
+    key = [place + field for field in DOCUMENT_KEY]
+    # The join uses the partitioning of the window, so texts are shuffled once.
+    return (
+        docs.withColumns(dict(zip(key, document_key())))
+        .withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+        .where(F.col(place) == 1)
+        .join(materialize(chosen, "chosen").toDF(*key), key, "left_semi")
+        .drop(place, *key)
+    )
 
 
 def _classes(docs: DataFrame, similarity: Similarity, blanks_alike: bool = False) -> DataFrame:
