@@ -1,5 +1,7 @@
 """JSON payloads: parsing under a fixed schema, inspecting without one, and writing."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -92,8 +94,8 @@ def caseless_members(entries: Column, schema: StructType) -> Column:
 
     def last(field: StructField) -> Column:
         def choose(found: Column, entry: Column) -> Column:
-            name, member, wanted = entry["key"], entry["value"], field.name.lower()
-            is_twin = (F.octet_length(name) == len(wanted)) & (F.lower(name) == wanted)
+            member = entry["value"]
+            is_twin = entry["key"].rlike(rf"(?i)^{re.escape(field.name)}\z")
             wins = is_twin & ~F.is_variant_null(member) & (found.isNull() | _fits(found, field))
             return F.when(wins, member).otherwise(found)
 
