@@ -19,7 +19,7 @@ from weirhouse.llm.workers import text_chunks
 ID_BYTES = 4
 
 _CHUNK_BYTES = 2 << 20
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 330_000
 _LONGEST_REMEMBERED = 32
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))

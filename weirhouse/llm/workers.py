@@ -46,6 +46,9 @@ def text_chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.
         part = (np.cumsum(sizes, dtype=np.int64) - sizes) // n_bytes
         for begin, end in zip(*runs(part)):
             yield batch.slice(begin, end - begin)
+        # Arrow would keep what it has freed, beside what numpy needs next.
+        if batch.nbytes > n_bytes:
+            pa.default_memory_pool().release_unused()
 
 
 def utf8_list(texts: pa.Array) -> list[bytes | None]:
