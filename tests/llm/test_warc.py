@@ -65,6 +65,16 @@ def test_pages_come_back_whole_and_copies_as_revisits(spark, frame, tmp_path):
     assert (revisit.payload_bytes, revisit.url) == (1000, "http://a.example/%C3%A9%0D%0AX:%20y")
 
 
+def test_a_page_is_no_revisit_just_for_sharing_its_id_with_one(spark, frame, tmp_path):
+    copied, own = prose(1, 400), prose(2, 400)
+    rows = [(page_id, None, copied) for page_id in range(500)] + [(1, None, own), (1, None, "")]
+    write_warc(frame(rows, PAGES).repartition(3), str(tmp_path / "crawl"))
+    records = read_warc(spark, str(tmp_path / "crawl")).collect()
+    found = Counter((row.payload, row.headers.get("warc-refers-to-page-id")) for row in records)
+    responses = {(html.encode(), None): 1 for html in (copied, own, "")}
+    assert found == {(None, "499"): 499, **responses}
+
+
 def test_archives_of_other_writers_need_no_manifest(spark, tmp_path):
     assert read_warc(spark, str(tmp_path)).isEmpty()
     (tmp_path / "a crawl").mkdir()

@@ -105,10 +105,20 @@ def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose key occurs in ``wanted``, and few others, without shuffling the rows.
 
     This is a Bloom filter ahead of a join. It is broadcast as at most a million 64-bit words, and
-    beyond some ten million keys it lets ever more rows through.
+    beyond some ten million keys it lets ever more rows through. A null key occurs nowhere.
     """
+    return _probed(rows, wanted, key).where("maybe").drop("maybe")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that ``maybe_among`` leaves out, and that can therefore go around the join."""
+    return _probed(rows, wanted, key).where("maybe IS NOT TRUE").drop("maybe")
+
+
+def _probed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS)).alias("word")
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3)))
     words = wanted.groupBy(word).agg(F.bit_or(bits).alias("bits"))
-    probed = rows.select("*", word).join(F.broadcast(words), "word")
-    return probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("word", "bits")
+    maybe = F.col(key).isNotNull() & (F.col("bits").bitwiseAND(bits) == bits)
+    probed = rows.select("*", word).join(F.broadcast(words), "word", "left")
+    return probed.withColumn("maybe", maybe).drop("word", "bits")

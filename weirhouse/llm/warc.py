@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from weirhouse.llm.frames import text_or_empty, with_group_totals
+from weirhouse.llm.frames import maybe_among, surely_not_among, text_or_empty, with_group_totals
 from weirhouse.llm.warc_records import Archive, Record, encode_record, split_message
 from weirhouse.llm.workers import open_storage, prepare_workers
-from weirhouse.storage import Folder
+from weirhouse.storage import Folder, materialize
 
 _MANIFEST = "manifest"
 _FILES = "name string, n_bytes long"
@@ -69,16 +69,12 @@ def write_warc(
         text_or_empty("url").cast("binary").alias("url"),
         text_or_empty("html").cast("binary").alias("payload"),
     )
-    may_revisit = (F.length("payload") >= revisit_from) & F.col("page_id").isNotNull()
-    digested = rows.where(may_revisit).withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    resolved = with_group_totals(digested, ["digest"], "page_id", {"response": (F.max, "page_id")})
-    alone = rows.where(~may_revisit).withColumn("response", F.col("page_id"))
+    resolved = _with_responses(rows, revisit_from)
 
     target = Folder(spark, folder).make()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, target.uri, date, file_bytes)
-    files = resolved.drop("digest").unionByName(alone).mapInArrow(write, _FILES)
-    files.write.parquet((target / _MANIFEST).path)
+    resolved.mapInArrow(write, _FILES).write.parquet((target / _MANIFEST).path)
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = 64 << 20) -> DataFrame:
@@ -104,6 +100,27 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 64 << 20) ->
     )
 
 
+def _with_responses(pages: DataFrame, revisit_from: int) -> DataFrame:
+    """Add the id of the ``response`` that holds a page's payload, which is mostly its own.
+
+    Copies are found by their digests alone. Only the pages that may be revisits are shuffled to
+    meet that verdict, and the others are written by the tasks that read them.
+    """
+    may_revisit = (F.length("payload") >= revisit_from) & F.col("page_id").isNotNull()
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    digests = materialize(pages.where(may_revisit).select("page_id", digest), "payload-digests")
+    resolved = with_group_totals(digests, ["digest"], "page_id", {"response": (F.max, "page_id")})
+    revisits = materialize(resolved.where("response != page_id").distinct(), "revisits")
+    return (
+        maybe_among(pages, revisits, "page_id")
+        .select("*", digest)
+        .join(revisits, ["page_id", "digest"], "left")
+        .drop("digest")
+        .unionByName(surely_not_among(pages, revisits, "page_id"), allowMissingColumns=True)
+        .withColumn("response", F.coalesce("response", "page_id"))
+    )
+
+
 def _archives(folder: Folder) -> DataFrame:
     reader = folder.spark.read
     if (folder / _MANIFEST).exists():
