@@ -86,11 +86,13 @@ def exact_members(element: Column, schema: StructType) -> Column:
     return element.try_cast(StructType([StructField(name, VariantType()) for name in schema.names]))
 
 
-def caseless_members(entries: Column, schema: StructType) -> Column:
-    """From the entries of a map of variants, the last non-null one per name in any ASCII case.
+def caseless_members(members: Column, schema: StructType) -> Column:
+    """From a map of variants, the last non-null one per name in any ASCII case.
 
-    One of the wrong type is never replaced, so that ``is_well_typed`` gets to see it.
+    One of the wrong type is never replaced, so that ``is_well_typed`` gets to see it. Most objects
+    have just the schema's names in its order, and need no search.
     """
+    entries = F.map_entries(members)
 
     def last(field: StructField) -> Column:
         def choose(found: Column, entry: Column) -> Column:
@@ -101,7 +103,9 @@ def caseless_members(entries: Column, schema: StructType) -> Column:
 
         return F.aggregate(entries, F.lit(None).cast("variant"), choose).alias(field.name)
 
-    return F.struct(*map(last, schema))
+    is_regular = F.map_keys(members) == F.lit(schema.names)
+    as_written = F.struct(*(members[name].alias(name) for name in schema.names))
+    return F.when(is_regular, as_written).otherwise(F.struct(*map(last, schema)))
 
 
 def object_members(payload: Column) -> Column:

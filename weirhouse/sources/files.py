@@ -70,7 +70,7 @@ def parse_strictly(files: DataFrame, schema: StructType, exact: bool = False) ->
     content = F.col("content")
     caseless = F.transform(
         parse_array(content, "map<string, variant>"),
-        lambda members: caseless_members(F.map_entries(members), schema),
+        lambda members: caseless_members(members, schema),
     )
     is_no_array = F.col("elements").isNull() & parse_array(content, "variant").isNull()
     reason = F.when(_all_well_typed(schema), None).when(is_no_array, "not_an_array")
