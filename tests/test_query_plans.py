@@ -6,6 +6,8 @@ import pytest
 
 from weirhouse.plans.invoices.ingestion import recorded_topic, to_bronze
 from weirhouse.plans.reports import REPORTS
+from weirhouse.plans.runs import without_keys
+from weirhouse.plans.sensors.feed import recorded_sensors
 from weirhouse.session import overridden
 
 
@@ -81,3 +83,13 @@ def test_the_size_of_its_folder_does_not_shape_a_stream(spark, data_root):
 )
 def test_only_the_needed_fields_of_a_payload_are_parsed(plan_of, name, unused):
     assert unused not in plan_of(name)
+
+
+def test_a_replay_without_keys_does_not_read_them(spark, data_root):
+    messages = without_keys(recorded_sensors(spark, str(data_root / "sf0.001")).read())
+    plan = messages._jdf.queryExecution().executedPlan().toString()
+    assert "msg_value" in plan and "msg_key" not in plan
+
+
+def test_running_totals_are_cut_into_blocks_of_an_hour(plan_of):
+    assert re.search(r"\b3600(000000)?\b", plan_of("customer_running_total"))
